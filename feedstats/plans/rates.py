@@ -48,7 +48,7 @@ def rate_time_weighted_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = stretches.groupBy("hour_start").agg(
         F.coalesce(F.sum(F.col("held") * F.col("previous_rate")), F.lit(0.0)).alias("area"),
         last_arrived("number").alias("last"),
-        F.min(F.when(F.col("previous_rate").isNull(), F.col("arrival_time")).otherwise(F.col("hour_start"))).alias("since"),
+        F.max(F.when(F.col("previous_rate").isNull(), F.col("arrival_time")).otherwise(F.col("hour_start"))).alias("since"),
     )
     ended = hours.withColumn("hour_end", F.col("hour_start") + duration(HOUR))
     covered = seconds_between("since", "hour_end")

@@ -1,0 +1,61 @@
+"""Every batch job with a fixed result gives what its SQL statement gives."""
+
+import pytest
+
+from feedstats.plans import audits, blocks, indexing, ingest, maintenance, rates, transactions, windows
+from tests.checks import assert_matches_sql
+
+JOBS = (
+    ingest.ingest_transactions,
+    ingest.ingest_rates,
+    ingest.ingest_blocks,
+    ingest.ingest_rejects,
+    ingest.reject_repair_replay,
+    ingest.feed_timeline,
+    ingest.feed_archive,
+    audits.feed_reconciliation,
+    audits.payload_key_profile,
+    audits.producer_quality,
+    audits.offset_audit,
+    audits.consumer_lag,
+    audits.watermark_loss_profile,
+    windows.transaction_stats_5m,
+    windows.transaction_stats_1h,
+    windows.tx_dedup_last,
+    windows.window_last_rate,
+    windows.transaction_stats_carried_rate,
+    windows.volume_rollup,
+    windows.valuation_compare_daily,
+    transactions.transactions_in_euro,
+    transactions.top_transactions_daily,
+    transactions.amount_histogram_daily,
+    transactions.cross_window_duplicates,
+    transactions.transaction_ledger_merge,
+    rates.rate_candles_hourly,
+    rates.rate_time_weighted_hourly,
+    rates.rate_volatility_daily,
+    rates.rate_outlier_impact,
+    blocks.block_stats,
+    blocks.block_conflicts,
+    blocks.block_interval_activity,
+    blocks.miner_leaderboard,
+    blocks.miner_concentration_daily,
+    indexing.backfill_feeds_to_store,
+    indexing.document_ids,
+    indexing.document_params,
+    maintenance.store_bulk_load,
+    maintenance.store_dedup_replays,
+    maintenance.store_merge_worker_summaries,
+    maintenance.store_reprice_blocks,
+    maintenance.store_dashboard_daily,
+    maintenance.store_rate_retention,
+)
+# Statements are named after their job, except where several jobs share one.
+STATEMENTS = {indexing.backfill_feeds_to_store: "indexed_documents"}
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_job_matches_its_statement(spark, request, job, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(job(spark, data_dir), STATEMENTS.get(job, job.__name__), data_dir)

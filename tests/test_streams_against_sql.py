@@ -1,0 +1,33 @@
+"""Every streaming job with a fixed result gives what its SQL statement gives, however the feeds are cut."""
+
+import pytest
+
+from feedstats.settings import JobSettings
+from feedstats.streaming import alerts, event_time, first_seen, indexing, resume, sliding, upsert
+from tests.checks import assert_matches_sql
+
+STATEMENTS = {
+    indexing.stream_feeds_to_store: "indexed_documents",
+    indexing.stream_transaction_stats: "transaction_stats_5m",
+    indexing.stream_block_stats: "block_stats",
+    indexing.stream_rate_documents: "rate_documents",
+    resume.resume_from_commits: "unread_documents",
+    upsert.stream_store_upsert: "upserted_store",
+    event_time.stream_event_time_stats: "on_time_summaries",
+    event_time.stream_window_corrections: "corrected_summaries",
+    event_time.stream_block_stats_event_time: "blocks_by_event_time",
+    sliding.stream_sliding_stats: "sliding_summaries",
+    first_seen.stream_dedup_transactions: "passed_transactions",
+    first_seen.stream_miner_totals: "miner_totals",
+    alerts.stream_large_transactions: "large_transactions",
+    alerts.stream_rate_jumps: "rate_jumps",
+    alerts.stream_feed_silence: "feed_silences",
+    alerts.stream_reject_monitor: "reject_shares",
+}
+
+
+@pytest.mark.parametrize(("tables", "deliveries"), [("awkward_dir", 4), ("sample_dir", None), ("empty_dir", None)])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_statement(spark, request, job, tables, deliveries):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(job(spark, data_dir, JobSettings(deliveries=deliveries)), STATEMENTS[job], data_dir)
