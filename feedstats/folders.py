@@ -19,6 +19,9 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def is_local(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedstats.folders import Folder
 from feedstats.session import empty_frame, session_settings, shuffle_width
 from feedstats.sinks.table import Table
 
@@ -16,6 +17,12 @@ _STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On local disks Spark's default way of renaming checkpoint files starts several processes per file.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -99,7 +106,8 @@ class StreamJob:
         return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
 
     def _start(self, writers: Sequence[DataStreamWriter]) -> list[StreamingQuery]:
-        settings = {key: value for key, value in _STREAM_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
+        defaults = _STREAM_DEFAULTS | (_LOCAL_DEFAULTS if Folder(self.spark, self.folder).is_local() else {})
+        settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         settings["spark.sql.shuffle.partitions"] = str(self._parallelism or shuffle_width(self.spark))
         queries: list[StreamingQuery] = []
         # A query copies the session's settings when it starts.
