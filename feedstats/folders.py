@@ -33,7 +33,11 @@ class Folder:
         """Sorted names of the entries; none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._hadoop_path))
+        # Joined inside the JVM, because a call per entry would slow a long-running stream down batch by batch.
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._hadoop_path))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def size(self) -> int:
         """Bytes in all files at or below the path."""

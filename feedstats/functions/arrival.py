@@ -7,10 +7,10 @@ from feedstats.functions.clock import epoch_micros
 from feedstats.schemas import RATE, TRANSACTION
 
 
-def arrival_position() -> Column:
-    """A struct that sorts the messages of all feeds into one sequence."""
+def arrival_position(time: str = "arrival_time") -> Column:
+    """A struct that sorts the messages of all feeds into one sequence, as if each had arrived at ``time``."""
     rank = F.expr(f"CASE feed WHEN '{RATE}' THEN 0 WHEN '{TRANSACTION}' THEN 1 ELSE 2 END")
-    return F.struct(epoch_micros("arrival_time").alias("micros"), rank.alias("rank"), "seq")
+    return F.struct(epoch_micros(time).alias("micros"), rank.alias("rank"), "seq")
 
 
 def stamped(*columns: str | Column) -> Column:

@@ -55,10 +55,10 @@ def duration(seconds: int) -> Column:
     return F.expr(f"INTERVAL {seconds} SECONDS")
 
 
-def floor_time(time: str, seconds: int) -> Column:
-    """Start of the epoch-aligned period of the given length that holds the named column."""
-    micros = _micros_sql(time)
-    return F.expr(_time_sql(f"({micros} - pmod({micros}, {seconds * MICROS_PER_SECOND}L))"))
+def floor_time(time: str, seconds: int, offset: int = 0) -> Column:
+    """Start of the period of ``seconds`` that holds the named column. One starts ``offset`` after the epoch."""
+    into_period = f"pmod({_micros_sql(time)} - {offset * MICROS_PER_SECOND}L, {seconds * MICROS_PER_SECOND}L)"
+    return F.expr(f"{time} - {_MICROSECOND} * {into_period}")
 
 
 def period_start(time: str, grain: str) -> Column:

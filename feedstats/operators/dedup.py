@@ -1,6 +1,7 @@
 """Rules for messages that were sent more than once.
 
 All are aggregates rather than ranking windows, so the copies of a hot key collapse before the shuffle.
+Spark sorts for these aggregates, fastest if the first key tells most rows apart, so the hash always leads.
 """
 
 from collections.abc import Sequence
@@ -20,7 +21,7 @@ def last_per_hash(
     All null hashes are one hash. The result has the ``keep`` columns, ``arrival_time`` and ``seq``.
     """
     return (
-        messages.groupBy(*period, "feed", "hash_text")
+        messages.groupBy("hash_text", *period, "feed")
         .agg(F.count("*").alias("messages"), last_arrived(*keep).alias("_last"))
         .select("*", "_last.*")
         .drop("_last")
@@ -30,7 +31,7 @@ def last_per_hash(
 def merge_last_per_hash(parts: DataFrame, *period: str) -> DataFrame:
     """Combine results of ``last_per_hash`` that were computed over different batches."""
     return (
-        parts.groupBy(*period, "feed", "hash_text")
+        parts.groupBy("hash_text", *period, "feed")
         .agg(F.sum("messages").alias("messages"), last_arrived("number", "time_text").alias("_last"))
         .select(*period, "feed", "hash_text", "messages", "_last.*")
     )

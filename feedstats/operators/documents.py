@@ -64,7 +64,8 @@ def parse_documents(stored: DataFrame, *indices: str) -> DataFrame:
 
     Documents outside the given indices, by default the three known ones, are invalid.
     """
-    return validate(stored, "document", {index: DOCUMENT_FIELDS[index] for index in indices or DOCUMENT_FIELDS}, "doc_index")
+    layouts = {index: DOCUMENT_FIELDS[index] for index in indices or DOCUMENT_FIELDS}
+    return validate(stored, "document", layouts, "doc_index")
 
 
 def document_report(documents: DataFrame) -> DataFrame:

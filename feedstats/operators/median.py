@@ -24,7 +24,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
         sliced.groupBy(*keys, SLICE)
         .agg(F.count("*").alias("size"))
         .withColumns({"through": F.sum("size").over(group.orderBy(SLICE)), "total": F.sum("size").over(group)})
-        .selectExpr(*keys, SLICE, "through", "through - size AS below", "(total + 1) DIV 2 AS low", "total DIV 2 + 1 AS high")
+        .selectExpr("*", "through - size AS below", "(total + 1) DIV 2 AS low", "total DIV 2 + 1 AS high")
         .where("below < high AND through >= low")
     )
     counts = sliced.groupBy(*keys, SLICE, value).agg(F.count("*").alias("copies"))

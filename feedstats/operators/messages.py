@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedstats.functions.clock import parse_utc_timestamp
 from feedstats.operators.validation import validate
-from feedstats.schemas import FEED_FIELDS, FEEDS
+from feedstats.schemas import FEED_FIELDS, FEEDS, TYPED_COLUMNS
 
 REJECT_COLUMNS = ("feed", "seq", "arrival_time", "msg_partition", "msg_offset", "msg_key", "msg_value", "reason")
 _TEXT_COLUMNS = ("time_text", "hash_text", "found_by")
@@ -47,3 +47,9 @@ def without_valid_text(parsed: DataFrame) -> DataFrame:
 def of_feed(messages: DataFrame, feed: str) -> DataFrame:
     """The rows of one feed."""
     return messages.where(F.col("feed") == feed)
+
+
+def typed(messages: DataFrame, feed: str) -> DataFrame:
+    """One feed's valid messages, with that feed's own names for the parsed columns."""
+    own = (F.col(source).alias(name) for name, _, source in TYPED_COLUMNS[feed])
+    return of_feed(messages, feed).select("feed", "seq", "arrival_time", *own, "event_time")

@@ -87,9 +87,8 @@ def with_preceding(
         counted = slicer.apply(contributors).unionByName(every_slice, allowMissingColumns=True)
     per_slice = counted.groupBy(*by, SLICE).agg(*(merge(value).alias(name) for name, (merge, value) in running.items()))
     earlier_slices = _preceding(by, SLICE)
-    carried = per_slice.select(
-        *by, SLICE, *(merge(name).over(earlier_slices).alias(f"_carried_{name}") for name, (merge, _) in running.items())
-    )
+    carries = {f"_carried_{name}": merge(name).over(earlier_slices) for name, (merge, _) in running.items()}
+    carried = per_slice.withColumns(carries).drop(*running)
 
     earlier_rows = _preceding([*by, SLICE], POSITION)
     local = sliced.withColumns({name: merge(value).over(earlier_rows) for name, (merge, value) in running.items()})

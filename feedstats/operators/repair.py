@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedstats.functions.json_text import with_json_object, with_member
 from feedstats.operators.messages import parse_messages
-from feedstats.operators.validation import TYPE_MISMATCH, with_json_object, with_member
+from feedstats.operators.validation import TYPE_MISMATCH
 from feedstats.schemas import FEED_FIELDS, NUMBER
+from feedstats.session import literal_map
 
 _NUMBER_KEYS = {feed: field.key for feed, fields in FEED_FIELDS.items() for field in fields if field.kind == NUMBER}
 # A JSON string that holds a plain decimal. The groups leave out leading zeros, which JSON numbers may not have.
@@ -18,11 +20,10 @@ def repair_quoted_numbers(quarantined: DataFrame) -> DataFrame:
     Returns the messages that now pass, parsed like any other. A quoted number is not enough: the message
     must have no second fault.
     """
-    keys = F.create_map(*(F.lit(text) for pair in _NUMBER_KEYS.items() for text in pair))
     suspects = quarantined.where(F.col("reason") == TYPE_MISMATCH).drop("reason")
     quoted = (
         with_json_object(suspects, "msg_value", "members")
-        .withColumn("key", keys[F.col("feed")])
+        .withColumn("key", literal_map(_NUMBER_KEYS)[F.col("feed")])
         .withColumn("sent", F.to_json(F.try_element_at("members", "key")))
         .where(F.col("sent").rlike(_QUOTED_DECIMAL))
     )

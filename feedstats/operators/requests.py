@@ -1,12 +1,15 @@
 """Index requests: which are complete, what their options say, and what they do to a store."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedstats.functions.clock import epoch_micros
+from feedstats.functions.json_text import json_type, with_json_object, with_json_tree
 from feedstats.operators.ordered import Slicer, with_preceding
-from feedstats.operators.validation import json_type, with_json_object, with_json_tree
 from feedstats.schemas import ADDRESS
+from feedstats.session import literal_map
 
 BAD_ADDRESS = "bad_address"
 BAD_DOCUMENT = "bad_document"
@@ -15,20 +18,30 @@ BAD_DOCUMENT = "bad_document"
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][-+.eE0-9]*+)'
 
 
+def unseen_requests(requests: DataFrame, seen: DataFrame) -> DataFrame:
+    """One copy of each request whose ``request_id`` is not among those ``seen``, which must be distinct.
+
+    Spark would move an anti join ahead of the removal of copies, and so shuffle all of an id's to one task.
+    """
+    marked = seen.select("request_id", F.lit(True).alias("_seen"))
+    return requests.distinct().join(marked, "request_id", "left").where(F.col("_seen").isNull()).drop("_seen")
+
+
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add a ``reason``, which is null if the address is whole and the document is one strict JSON object."""
     whole = " AND ".join(f"{part} <> ''" for part in ADDRESS)
     return with_json_object(requests, "document", "_members").selectExpr(
         *requests.columns,
-        f"CASE WHEN ({whole}) IS NOT TRUE THEN '{BAD_ADDRESS}' WHEN _members IS NULL THEN '{BAD_DOCUMENT}' END AS reason",
+        f"""CASE WHEN ({whole}) IS NOT TRUE THEN '{BAD_ADDRESS}'
+                 WHEN _members IS NULL THEN '{BAD_DOCUMENT}' END AS reason""",
     )
 
 
-def normalise_params(requests: DataFrame) -> DataFrame:
+def normalise_params(requests: DataFrame, default: Mapping[str, str] | None = None) -> DataFrame:
     """Add ``options``, the column ``params`` as a map from text to text, and ``defaulted``.
 
-    Anything but one strict JSON object takes the default, an empty map. JSON nulls stay null, numbers keep
-    the spelling that they were sent with, and nested values become JSON text.
+    Anything but one strict JSON object takes the ``default``, or else an empty map. JSON nulls stay null,
+    numbers keep the spelling that they were sent with, and nested values become JSON text.
     """
     quoted = requests.withColumn("_quoted", F.regexp_replace("params", _NEXT_NUMBER, '$1"$2"'))
     parsed = with_json_tree(with_json_object(quoted, "params", "_members"), "_quoted", "_spelled")
@@ -39,7 +52,7 @@ def normalise_params(requests: DataFrame) -> DataFrame:
     )
     return parsed.select(
         *requests.columns,
-        F.coalesce(options, F.create_map().cast("map<string, string>")).alias("options"),
+        F.coalesce(options, literal_map(default or {})).alias("options"),
         F.col("_members").isNull().alias("defaulted"),
     )
 
@@ -89,6 +102,6 @@ def request_outcomes(requests: DataFrame, stored: DataFrame) -> DataFrame:
     )
     return history.where(F.col("request_id").isNotNull()).selectExpr(
         "request_id",
-        "CASE WHEN before IS NULL THEN 'created' WHEN before.digest = digest THEN 'unchanged' ELSE 'updated' END AS outcome",
+        "IF(before IS NULL, 'created', IF(before.digest = digest, 'unchanged', 'updated')) AS outcome",
         "version_before + 1 AS doc_version",
     )

@@ -1,6 +1,10 @@
 """Exponential smoothing of one long series."""
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +23,8 @@ def smooth(ticks: DataFrame, slicer: Slicer, weight: float) -> DataFrame:
     """
     if not 0 < weight <= 1:
         raise ValueError("the weight must be above 0 and at most 1")
-
-    def smooth_slice(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["arrival_time", "seq"], ignore_index=True)
-        own = pd.concat([pd.Series([0.0]), rows["rate"]]).ewm(alpha=weight, adjust=False).mean().to_numpy()[1:]
-        return rows.assign(own=own, step=rows.index + 1, edge=rows.index.isin([0, len(rows) - 1]))
-
-    sliced = slicer.apply(ticks).select("seq", "arrival_time", "rate", SLICE)
-    schema = f"seq bigint, arrival_time timestamp_ntz, rate double, {SLICE} int, own double, step bigint, edge boolean"
-    local = stage(sliced.groupBy(SLICE).applyInPandas(smooth_slice, schema), "smoothing")
-
-    ends = local.where("edge").groupBy(SLICE).agg(
+    local = stage(_smooth_slices(slicer.apply(ticks), weight), "smoothing")
+    ends = local.groupBy(SLICE).agg(
         F.min_by("rate", "step").alias("first"), F.max_by("own", "step").alias("own"), F.max("step").alias("steps")
     )
     entries, level = [0.0] * slicer.count, None
@@ -44,3 +39,26 @@ def smooth(ticks: DataFrame, slicer: Slicer, weight: float) -> DataFrame:
     return local.select(
         "seq", "arrival_time", "rate", F.when(unmoved, F.col("rate")).otherwise(smoothed).alias("smoothed_rate")
     )
+
+
+def _smooth_slices(sliced: DataFrame, weight: float) -> DataFrame:
+    """Add each tick's ``step`` within its slice and the slice's ``own`` part of the smoothed rate.
+
+    Spark sorts the slices, so Python holds one Arrow batch at a time, however long a slice is.
+    """
+
+    def smooth_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached: dict[int, tuple[float, int]] = {}
+        for batch in batches:
+            runs = np.unique(batch[SLICE].to_numpy(), return_index=True, return_counts=True)
+            for number, start, size in zip(*runs):
+                run = batch.slice(start, size)
+                level, done = reached.get(number, (0.0, 0))
+                series = pd.Series(np.append(level, run["rate"].to_numpy()))
+                own = series.ewm(alpha=weight, adjust=False).mean().to_numpy()[1:]
+                reached[number] = own[-1], done + size
+                yield run.append_column("own", own).append_column("step", done + 1 + np.arange(size))
+
+    ticks = sliced.select("seq", "arrival_time", "rate", SLICE)
+    ordered = ticks.repartition(SLICE).sortWithinPartitions(SLICE, "arrival_time", "seq")
+    return ordered.mapInArrow(smooth_sorted, f"{ticks.schema.toDDL()}, own double, step bigint")

@@ -7,7 +7,14 @@ document_fields AS (
         nb_transaction, transaction_timestamp AS time_text
     FROM summary_report
     UNION ALL BY NAME
-    SELECT 'blocks' AS doc_index, 'block' AS doc_type, seq AS source_id, number AS amount, euro AS amount_euro, found_by, time_text
+    SELECT
+        'blocks' AS doc_index,
+        'block' AS doc_type,
+        seq AS source_id,
+        number AS amount,
+        euro AS amount_euro,
+        found_by,
+        time_text
     FROM priced WHERE feed = 'block'
     UNION ALL BY NAME
     SELECT 'rates' AS doc_index, 'rate' AS doc_type, seq AS source_id, number AS amount, time_text FROM rates

@@ -11,7 +11,10 @@ summaries AS (
         CASE WHEN nb_transaction = 0 THEN ''
              ELSE last(time_text ORDER BY arrival_time, seq) FILTER (feed = 'transaction') END AS last_timestamp
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY window_start, feed, hash_text ORDER BY arrival_time DESC, seq DESC) = 1 AS is_last
+        SELECT
+            *,
+            row_number() OVER (PARTITION BY window_start, feed, hash_text ORDER BY arrival_time DESC, seq DESC) = 1
+                AS is_last
         FROM placed
         WHERE feed <> 'block' AND window_start IS NOT NULL
     )

@@ -9,10 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from feedstats.functions.arrival import last_arrived, stamped
-from feedstats.functions.clock import FIVE_MINUTES, MICROS_PER_SECOND, duration, from_instant, micros_between
+from feedstats.functions.clock import FIVE_MINUTES, duration, floor_time, from_instant, seconds_between
 from feedstats.operators.dedup import last_per_hash
 from feedstats.operators.pricing import in_euro
 from feedstats.schemas import RATE, TRANSACTION
@@ -34,20 +33,24 @@ class Windowing:
         if not 0 <= self.offset < self.seconds:
             raise ValueError("a window needs a positive length and an offset below that length")
 
+    def start(self, time: str) -> Column:
+        """The ``window_start`` of the named column."""
+        return floor_time(time, self.seconds, self.offset).alias("window_start")
+
     def over(self, time: str) -> Column:
-        """The ``window`` struct of the named column. Selecting or grouping by it drops rows without a time."""
+        """The ``window`` struct of the named column, which a stream must group by for its windows to close."""
         return F.window(time, f"{self.seconds} seconds", startTime=f"{self.offset} seconds")
 
 
 def summarise_windows(messages: DataFrame, windowing: Windowing = Windowing(), time: str = "arrival_time") -> DataFrame:
     """One summary per window that holds a transaction or a rate. Rows of other feeds are ignored.
 
-    On a stream, ``time`` must carry a watermark; each window then appears once, when it closes.
+    On a stream, ``time`` must be a TIMESTAMP with a watermark; each window then appears once, when it closes.
     """
-    kept = last_per_hash(messages, windowing.over(time))
-    is_instant = isinstance(messages.schema[time].dataType, TimestampType)
-    start = from_instant("window.start") if is_instant else F.col("window.start")
-    return _summarise(_as_parts(kept), "window").withColumn("window_start", start).drop("window")
+    if not messages.isStreaming:
+        return summarise_kept(last_per_hash(messages.where(F.col(time).isNotNull()), windowing.start(time)))
+    kept = last_per_hash(messages, windowing.over(time)).withColumn("window_start", from_instant("window.start"))
+    return _summarise(_as_parts(kept), "window_start", "window").drop("window")
 
 
 def summarise_kept(kept: DataFrame) -> DataFrame:
@@ -65,8 +68,8 @@ def summarise_sliding(kept: DataFrame, length: int, slide: int) -> DataFrame:
     if length % slide:
         raise ValueError("the window length must be a multiple of the slide")
     overlap = length // slide
-    again = F.lead("pane").over(Window.partitionBy("feed", "hash_text").orderBy("pane"))
-    reach = F.least(F.lit(overlap), micros_between("pane", "again") / (slide * MICROS_PER_SECOND))
+    again = F.lead("pane").over(Window.partitionBy("hash_text", "feed").orderBy("pane"))
+    reach = F.least(F.lit(overlap), seconds_between("pane", "again") / slide)
     parts = (
         kept.withColumn("again", again)
         .groupBy("pane", "feed", reach.alias("reach"))
@@ -110,7 +113,7 @@ def _as_parts(kept: DataFrame) -> DataFrame:
     )
 
 
-def _summarise(parts: DataFrame, window: str) -> DataFrame:
+def _summarise(parts: DataFrame, *window: str) -> DataFrame:
     def of(feed: str, aggregate: str) -> str:
         return f"{aggregate} FILTER (WHERE feed = '{feed}')"
 
@@ -124,7 +127,7 @@ def _summarise(parts: DataFrame, window: str) -> DataFrame:
         "last_rate": of(RATE, "max(last)"),
     }
     return (
-        parts.groupBy(window)
+        parts.groupBy(*window)
         .agg(*(F.expr(sql).alias(name) for name, sql in totals.items()))
         .where("nb_transaction > 0 OR nb_rate > 0")
         .selectExpr(

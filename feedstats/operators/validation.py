@@ -1,18 +1,17 @@
 """Strict parsing of JSON payloads into typed columns, with a reason for every payload that fails.
 
-Spark has two JSON readers and neither is enough alone. ``from_json`` is fast, but cannot tell a missing
-key from a null or ``"12"`` from ``12``. ``try_parse_json`` keeps all that, at twice the cost. So
-``from_json`` settles the plain payloads and only the doubtful few are read again.
-
-Both readers stop after the first JSON value and ignore what follows. To notice trailing text, a checksum
-of the payload is placed behind it: the reader finds the checksum only if the payload ends where it should.
+``from_json`` cannot tell a missing key from a null, or ``"12"`` from ``12``. A VARIANT keeps all that, but
+building one for every row would be the largest cost of most jobs. So one regular expression settles the plain
+payloads, flat objects without escapes, and only the others are read as a VARIANT. Both ways agree.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedstats.functions.json_text import WHITE_SPACE, with_json_tree
 from feedstats.schemas import INTEGER, NUMBER, TEXT, Field
 
 Layouts = Mapping[str, Sequence[Field]]
@@ -26,12 +25,16 @@ MISSING_KEY = "missing_key"
 NULL_NUMERIC = "null_numeric"
 TYPE_MISMATCH = "type_mismatch"
 
-_WHITE_SPACE = r"' \t\r\n'"
-_STRICT_OPTIONS = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_corrupt')"
-)
-# What from_json puts into a string column when the value was an object, array, boolean or number.
-_NOT_SURELY_TEXT = r"""r'\A(?:[\[{"]|(?:true|false|-?[0-9][-+.eE0-9]*+)\z)'"""
+# What a JSON string cannot hold unescaped. Java tests a list of characters faster than a list with a range in it.
+_NEEDS_ESCAPE = r'"\\' + "".join(rf"\x{code:02x}" for code in range(0x20))
+# Values that need no unescaping and cannot overflow. A text is matched up to its closing quote.
+_PLAIN_VALUES = {
+    TEXT: f'"[^{_NEEDS_ESCAPE}]*',
+    INTEGER: r"-?(?:[1-9][0-9]{0,14}|0)",
+    NUMBER: r"-?(?:[1-9][0-9]{0,99}|0)(?:\.[0-9]+)?(?:[eE][-+]?[0-9][0-9]?)?",
+}
+# Java's regular expressions take stack space for each repetition of a group.
+_MOST_PLAIN_MEMBERS = 16
 
 
 def validate(rows: DataFrame, text: str, layouts: Layouts, selector: str) -> DataFrame:
@@ -42,134 +45,91 @@ def validate(rows: DataFrame, text: str, layouts: Layouts, selector: str) -> Dat
     numeric fields and strings or nulls for the others. Of a key given twice the last value counts. The
     fields of a rejected row are null.
     """
-    kinds = {field.key: field.kind for fields in layouts.values() for field in fields}
-    columns = {field.column: field.kind for fields in layouts.values() for field in fields}
-
-    def per_layout(sql: Callable[[Sequence[Field]], str]) -> str:
-        branches = " ".join(f"WHEN '{name}' THEN {sql(fields)}" for name, fields in layouts.items())
-        return f"CASE {selector} {branches} END"
-
-    def member(struct: str, column: str) -> str:
-        return per_layout(lambda fields: next((f"{struct}.`{f.key}`" for f in fields if f.column == column), "NULL"))
-
-    plain = f"_typed._checksum = xxhash64({text}) AND _typed._corrupt IS NULL AND {per_layout(_surely_valid_sql)}"
-    first_read = rows.withColumn("_typed", _read_typed(text, kinds)).selectExpr(
-        "*", f"coalesce({plain}, false) AS _plain"
+    kinds = {field.column: field.kind for fields in layouts.values() for field in fields}
+    uses = {
+        column: {name: field for name, fields in layouts.items() for field in fields if field.column == column}
+        for column in kinds
+    }
+    required = {
+        column: _among(selector, (name for name, field in fields.items() if field.required))
+        for column, fields in uses.items()
+    }
+
+    lines = _choose(selector, {name: _plain_lines(text, fields, list(kinds)) for name, fields in layouts.items()})
+    complete = " AND ".join(f"(_line_{column} <> '' OR NOT {required[column]})" for column in kinds)
+    screened = (
+        rows.selectExpr("*", rf"split({lines}, '\n') AS _lines")
+        .selectExpr("*", *(f"get(_lines, {place}) AS _line_{column}" for place, column in enumerate(kinds, start=1)))
+        .selectExpr("*", f"(get(_lines, 0) <> '' AND {complete}) IS TRUE AS _plain")
     )
-    members = ", ".join(f"`{key}`: VARIANT" for key in kinds)
-    second_read = with_json_tree(first_read, text, "_tree", only_if=~F.col("_plain")).selectExpr(
-        "*", f"try_cast(_tree AS STRUCT<{members}>) AS _members"
-    )
-    names = ", ".join(f"'{name}'" for name in layouts)
-    judged = second_read.selectExpr(
-        "*",
-        f"""CASE WHEN _plain THEN NULL
-                 WHEN coalesce(trim(BOTH {_WHITE_SPACE} FROM {text}), '') = '' THEN '{EMPTY}'
-                 WHEN _tree IS NULL THEN '{MALFORMED_JSON}'
-                 WHEN _members IS NULL THEN '{NOT_OBJECT}'
-                 WHEN {selector} IS NULL OR {selector} NOT IN ({names}) THEN '{UNKNOWN_LAYOUT}'
-                 ELSE {per_layout(_field_fault_sql)} END AS _reason""",
+
+    keys = ", ".join(dict.fromkeys(f"`{field.key}`: VARIANT" for fields in layouts.values() for field in fields))
+    members = {
+        column: _choose(selector, {name: f"_object.`{field.key}`" for name, field in fields.items()})
+        for column, fields in uses.items()
+    }
+    faults = {
+        EMPTY: [f"coalesce(trim(BOTH {WHITE_SPACE} FROM {text}), '') = ''"],
+        MALFORMED_JSON: ["_tree IS NULL"],
+        NOT_OBJECT: ["_object IS NULL"],
+        UNKNOWN_LAYOUT: [f"{_among(selector, layouts)} IS NOT TRUE"],
+        MISSING_KEY: [f"_{column} IS NULL AND {required[column]}" for column in kinds],
+        NULL_NUMERIC: [f"is_variant_null(_{column})" for column, kind in kinds.items() if kind != TEXT],
+        TYPE_MISMATCH: [_mismatch(f"_{column}", kind) for column, kind in kinds.items()],
+    }
+    verdicts = " ".join(f"WHEN {test} THEN '{reason}'" for reason, tests in faults.items() for test in tests)
+    judged = (
+        with_json_tree(screened, text, "_tree", only_if=F.expr("NOT _plain"))
+        .selectExpr("*", f"try_cast(_tree AS STRUCT<{keys}>) AS _object")
+        .selectExpr("*", *(f"{member} AS _{column}" for column, member in members.items()))
+        .selectExpr("*", f"CASE WHEN _plain THEN NULL {verdicts} END AS _reason")
     )
+
     values = ", ".join(
-        f"""CASE WHEN _plain THEN {member("_typed", column)}
-                 WHEN _reason IS NULL THEN try_cast({member("_members", column)} AS {kind}) END AS {column}"""
-        for column, kind in columns.items()
+        f"""CASE WHEN _plain THEN {_plain_value(f"_line_{column}", kind)}
+                 WHEN _reason IS NULL THEN try_cast(_{column} AS {kind}) END AS {column}"""
+        for column, kind in kinds.items()
     )
     # A generator keeps later filters from being pushed below the parse, which would repeat it for each.
     return judged.selectExpr(*rows.columns, f"inline(array(struct({values}, _reason AS reason)))")
 
 
-def with_json_tree(rows: DataFrame, text: str, name: str, only_if: Column | None = None) -> DataFrame:
-    """Add column ``text`` as a VARIANT, or null unless it is exactly one strict JSON value.
-
-    Switches the session to accepting doubled keys in VARIANT values, where the last one then counts.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    pair = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
-    tree = f"IF(try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({text}), variant_get(_pair, '$[0]'), NULL)"
-    paired = rows.withColumn("_pair", pair if only_if is None else F.when(only_if, pair))
-    return paired.selectExpr(*rows.columns, f"{tree} AS {name}")
-
-
-def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column ``text`` as a map from key to VARIANT, or null unless it is exactly one strict JSON object."""
-    return with_json_tree(rows, text, "_tree").selectExpr(
-        *rows.columns, f"explode(array(try_cast(_tree AS MAP<STRING, VARIANT>))) AS {name}"
-    )
-
-
-def json_type(value: Column) -> Column:
-    """The JSON type of a VARIANT: string, number, boolean, null, object or array."""
-    sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array')")
-    return F.coalesce(F.try_element_at(names, sql_type), F.lit("number"))
-
-
-def with_member(text: str, key: Column, value: Column) -> Column:
-    """The non-empty JSON object in column ``text`` with one more member, which overrides any of that key.
-
-    All other members keep their exact text. ``key`` must need no escaping and ``value`` must be JSON text.
-    """
-    return F.concat(F.expr(_unclosed_sql(text)), F.lit(',"'), key, F.lit('":'), value, F.lit("}"))
-
-
-def with_number(text: str, key: str, number: Column) -> Column:
-    """The JSON object in column ``text`` with another value for its numeric member ``key``.
-
-    Search stores refuse doubled keys, so the number is replaced where it stands if the key is written once
-    and nothing in the text is escaped in a way that could hide another. Otherwise a member is added.
-    """
-    member = rf'"{key}"[ \t\r\n]*:[ \t\r\n]*-?[0-9][-+.eE0-9]*'
-    spelled = number.cast("string")
-    is_plain = (F.regexp_count(text, F.lit(f'"{key}"')) == 1) & ~F.col(text).rlike(r"\\u00[5-7]")
-    in_place = F.regexp_replace(text, F.lit(member), F.concat(F.lit(f'"{key}":'), spelled))
-    return F.when(is_plain, in_place).otherwise(with_member(text, F.lit(key), spelled))
-
-
-def _unclosed_sql(text: str) -> str:
-    """The text before its closing brace, or null without one. Cutting bytes spares a scan of the characters."""
-
-    def cut(body: str) -> str:
-        return f"string(substring(binary({body}), 1, octet_length({body}) - 1))"
-
-    trimmed = f"trim(TRAILING {_WHITE_SPACE} FROM {text})"
-    return f"CASE WHEN endswith({text}, '}}') THEN {cut(text)} WHEN endswith({trimmed}, '}}') THEN {cut(trimmed)} END"
+def _choose(selector: str, choices: Mapping[str, str]) -> str:
+    branches = " ".join(f"WHEN '{name}' THEN {sql}" for name, sql in choices.items())
+    return f"CASE {selector} {branches} END"
 
 
-def _read_typed(text: str, kinds: Mapping[str, str]) -> Column:
-    schema = ", ".join(f"`{key}` {kind}" for key, kind in kinds.items())
-    sealed = f"""concat({_unclosed_sql(text)}, ',"_checksum":', xxhash64({text}), '}}')"""
-    return F.expr(f"from_json({sealed}, '{schema}, _checksum bigint, _corrupt string', {_STRICT_OPTIONS})")
+def _among(selector: str, names: Iterable[str]) -> str:
+    listed = ", ".join(f"'{name}'" for name in names)
+    return f"({selector} IN ({listed}))" if listed else "false"
 
 
-def _surely_valid_sql(fields: Sequence[Field]) -> str:
-    """True only if the typed read alone proves that the payload follows the layout."""
+def _plain_lines(text: str, fields: Sequence[Field], columns: Sequence[str]) -> str:
+    """A plain payload as lines: a mark, then each column's value as written. Any other gives empty lines."""
 
-    def proven(field: Field) -> str:
-        value = f"_typed.`{field.key}`"
-        if field.kind == NUMBER:
-            return f"abs({value}) < double('Infinity')"
-        if field.kind == INTEGER:
-            return f"{value} IS NOT NULL"
-        is_text = f"{value} NOT RLIKE {_NOT_SURELY_TEXT}"
-        return is_text if field.required else f"({value} IS NULL OR {is_text})"
+    def member(field: Field) -> str:
+        closing = '"' if field.kind == TEXT else ""
+        return f'"{re.escape(field.key)}": ?({_PLAIN_VALUES[field.kind]}){closing}'
 
-    return " AND ".join(map(proven, fields))
+    known = "|".join(f'"{re.escape(field.key)}"' for field in fields)
+    other = f'(?!{known}){_PLAIN_VALUES[TEXT]}": ?(?:{_PLAIN_VALUES[NUMBER]}|{_PLAIN_VALUES[TEXT]}")'
+    any_member = "|".join([*map(member, fields), other])
+    plain = rf'\{{(?:(?:{any_member})(?:, ?(?=")|(?=\}}))){{1,{_MOST_PLAIN_MEMBERS}}}(\}})\z'
+    groups = {field.column: f"${number}" for number, field in enumerate(fields, start=1)}
+    lines = r"\n".join([f"${len(fields) + 1}", *(groups.get(column, "") for column in columns)])
+    return rf"regexp_replace({text}, r'\A(?:{plain}|(?s:.*))', '{lines}')"
 
 
-def _field_fault_sql(fields: Sequence[Field]) -> str:
-    """The reason that the members of a JSON object break the layout, or null."""
+def _plain_value(line: str, kind: str) -> str:
+    """Cutting a text's opening quote off its bytes spares a scan of its characters."""
+    value = f"substring(binary({line}), 2)" if kind == TEXT else line
+    return f"IF({line} = '', NULL, CAST({value} AS {kind}))"
 
-    def mismatched(field: Field) -> str:
-        value = f"_members.`{field.key}`"
-        if field.kind == TEXT:
-            return f"schema_of_variant({value}) NOT IN ('STRING', 'VOID')"
-        number = f"try_cast({value} AS DOUBLE)"
-        fits = f"try_cast({value} AS BIGINT) = {number}" if field.kind == INTEGER else f"abs({number}) < double('Infinity')"
-        return f"(schema_of_variant({value}) IN ('STRING', 'BOOLEAN') OR ({fits}) IS NOT TRUE)"
 
-    missing = " OR ".join(f"_members.`{f.key}` IS NULL" for f in fields if f.required)
-    null_number = " OR ".join(f"is_variant_null(_members.`{f.key}`)" for f in fields if f.kind != TEXT)
-    return f"""CASE WHEN {missing or "false"} THEN '{MISSING_KEY}'
-                    WHEN {null_number or "false"} THEN '{NULL_NUMERIC}'
-                    WHEN {" OR ".join(map(mismatched, fields))} THEN '{TYPE_MISMATCH}' END"""
+def _mismatch(member: str, kind: str) -> str:
+    """Whether a VARIANT member is there, but not of the kind."""
+    if kind == TEXT:
+        return f"schema_of_variant({member}) NOT IN ('STRING', 'VOID')"
+    number = f"try_cast({member} AS DOUBLE)"
+    fits = f"try_cast({member} AS BIGINT) = {number}" if kind == INTEGER else f"abs({number}) < double('Infinity')"
+    return f"{member} IS NOT NULL AND (schema_of_variant({member}) IN ('STRING', 'BOOLEAN') OR ({fits}) IS NOT TRUE)"

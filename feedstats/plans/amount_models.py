@@ -9,7 +9,9 @@ from feedstats.schemas import TRANSACTION
 from feedstats.session import cached, literal_frame
 from feedstats.sources.tables import InputTables
 
-_CLASS_SCHEMA = "component int, weight double, log_mean double, log_deviation double, messages bigint, log_likelihood double"
+_CLASS_SCHEMA = (
+    "component int, weight double, log_mean double, log_deviation double, messages bigint, log_likelihood double"
+)
 
 
 def amount_outlier_bounds(spark: SparkSession, data_dir: str, deviations: float = 2.5) -> DataFrame:

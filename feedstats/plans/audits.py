@@ -1,23 +1,23 @@
-"""Checks on the health of the feeds: completeness, schema drift, producers, offsets and lateness."""
+"""Checks on the health of the feeds: completeness, schema drift, producers, lateness and resends."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.folders import stage
 from feedstats.functions.clock import FIVE_MINUTES, floor_time, seconds_between
-from feedstats.operators.groups import broadcast_if_small, join_on
+from feedstats.functions.json_text import json_type, with_json_object
+from feedstats.operators.gaps import pauses
+from feedstats.operators.groups import join_on
 from feedstats.operators.median import exact_median
 from feedstats.operators.messages import is_valid
-from feedstats.operators.offsets import PARTITION, saved_positions
 from feedstats.operators.ordered import Slicer, with_preceding
-from feedstats.operators.validation import json_type, with_json_object
-from feedstats.schemas import FEED_FIELDS, FEEDS, RATE, TRANSACTION
+from feedstats.schemas import BLOCK, FEED_FIELDS, FEEDS, RATE, TRANSACTION
 from feedstats.sources.tables import InputTables
 
 CANDIDATE_DELAYS = (0, 60, 300, 600, 4_000, 86_400)
-_OFFSETS_PER_SEGMENT = 1 << 20
+CANDIDATE_TIMEOUTS = (60, 300, 900, 4_000, 21_600, 86_400)
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,8 @@ def producer_quality(spark: SparkSession, data_dir: str, delayed_after: int = 30
     """Per feed and producer: how many messages were invalid, undated or delayed, and the exact median delay."""
     producer = ["feed", "msg_key"]
     delay = seconds_between("event_time", "arrival_time").alias("delay")
-    messages = stage(InputTables(spark, data_dir).parsed().select(*producer, is_valid().alias("valid"), delay), "delays")
+    parsed = InputTables(spark, data_dir).parsed()
+    messages = stage(parsed.select(*producer, is_valid().alias("valid"), delay), "delays")
     counts = messages.groupBy(*producer).agg(
         F.count("*").alias("received"),
         F.count_if(~F.col("valid")).alias("rejected"),
@@ -92,83 +93,6 @@ def producer_quality(spark: SparkSession, data_dir: str, delayed_after: int = 30
     return join_on(counts, exact_median(messages, producer, "delay", "median_delay"), producer, "left")
 
 
-def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Redelivered and missing offsets per feed partition: a check of at-least-once delivery.
-
-    Gaps are found inside segments of the log and then between them, so no task sorts a whole partition.
-    """
-    offsets = (
-        InputTables(spark, data_dir)
-        .raw()
-        .groupBy(*PARTITION, "msg_offset")
-        .agg(F.count("*").alias("deliveries"))
-        .selectExpr(
-            *PARTITION,
-            f"msg_offset DIV {_OFFSETS_PER_SEGMENT} AS segment",
-            "deliveries",
-            "1L AS offsets",
-            "msg_offset AS first_offset",
-            "msg_offset AS last_offset",
-            "0L AS gaps",
-            "0L AS longest_gap",
-        )
-    )
-    return _join_runs(_join_runs(offsets, [*PARTITION, "segment"]), PARTITION).selectExpr(
-        *PARTITION,
-        "deliveries",
-        "offsets",
-        "deliveries - offsets AS redelivered",
-        "first_offset",
-        "last_offset",
-        "gaps",
-        "last_offset - first_offset + 1 - offsets AS missing",
-        "longest_gap",
-    )
-
-
-def _join_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge each group's disjoint runs of offsets into one, counting the gaps between them."""
-    before = F.lag("last_offset").over(Window.partitionBy(*keys).orderBy("first_offset"))
-    return (
-        runs.withColumn("gap", F.coalesce(F.col("first_offset") - before - 1, F.lit(0)))
-        .groupBy(*keys)
-        .agg(
-            F.sum("deliveries").alias("deliveries"),
-            F.sum("offsets").alias("offsets"),
-            F.min("first_offset").alias("first_offset"),
-            F.max("last_offset").alias("last_offset"),
-            (F.sum("gaps") + F.count_if(F.col("gap") > 0)).alias("gaps"),
-            F.max(F.greatest("longest_gap", "gap")).alias("longest_gap"),
-        )
-    )
-
-
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each reader group would still have to read of each feed partition after a restart."""
-    inputs = InputTables(spark, data_dir)
-    raw, commits = inputs.raw(), inputs.offset_commits()
-    # Reader groups are configuration, not data: a handful of names that every partition is reported for.
-    groups = commits.agg(F.collect_set("consumer_group")).scalar()
-    readers = stage(
-        raw.select(*PARTITION)
-        .distinct()
-        .withColumn("groups", groups)
-        .select(F.explode("groups").alias("consumer_group"), *PARTITION)
-        .join(saved_positions(commits), ["consumer_group", *PARTITION], "left"),
-        "readers",
-    )
-    offsets = raw.groupBy(*PARTITION, "msg_offset").agg(F.min("arrival_time").alias("arrival_time"))
-    is_pending = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
-    return (
-        offsets.join(broadcast_if_small(readers), PARTITION)
-        .groupBy("consumer_group", *PARTITION, "next_offset")
-        .agg(
-            F.count_if(is_pending).alias("pending"),
-            F.min(F.when(is_pending, F.col("arrival_time"))).alias("oldest_pending"),
-        )
-    )
-
-
 def watermark_loss_profile(spark: SparkSession, data_dir: str, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
     """How many messages of each feed a watermark with each delay would lose, to help choose one.
 
@@ -186,3 +110,24 @@ def watermark_loss_profile(spark: SparkSession, data_dir: str, delays: Sequence[
         .select("feed", "messages", F.inline("losses"))
         .selectExpr("feed", "delay_seconds", "messages", "late", "late / messages AS late_share")
     )
+
+
+def resend_delay_profile(spark: SparkSession, data_dir: str, timeouts: Sequence[int] = CANDIDATE_TIMEOUTS) -> DataFrame:
+    """How many repeated transactions and blocks would slip through if hashes were forgotten after each timeout.
+
+    A repeat is a message whose hash its feed has carried before. It is missed if the last such message lies
+    further back than the timeout. Null hashes never repeat.
+    """
+    hashed = InputTables(spark, data_dir).valid(TRANSACTION, BLOCK).where(F.col("hash_text").isNotNull())
+    pause = F.col("silent_seconds")
+    misses = (
+        F.struct(F.lit(timeout).alias("timeout_seconds"), F.count_if(pause > timeout).alias("missed"))
+        for timeout in timeouts
+    )
+    return (
+        pauses(hashed, ["hash_text", "feed"], "arrival_time", min(timeouts))
+        .groupBy("feed")
+        .agg((F.sum("count") - F.count_if(pause.isNull())).alias("repeats"), F.array(*misses).alias("misses"))
+        .select("feed", "repeats", F.inline("misses"))
+        .selectExpr("feed", "timeout_seconds", "repeats", "missed", "try_divide(missed, repeats) AS missed_share")
+    )

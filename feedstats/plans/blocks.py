@@ -57,8 +57,9 @@ def block_interval_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ("feed", "seq", "arrival_time")
     blocks = first_announcements(inputs.valid(BLOCK)).select(*columns, stamped().alias("block"))
     events = inputs.valid(TRANSACTION).select(*columns, "number").unionByName(blocks, allowMissingColumns=True)
+    slicer = inputs.slicer(TRANSACTION, BLOCK)
     return (
-        with_preceding(events, inputs.slicer(TRANSACTION, BLOCK), maxima={"opener": F.col("block")}, contributors=blocks)
+        with_preceding(events, slicer, maxima={"opener": F.col("block")}, contributors=blocks)
         .groupBy(F.col("opener.seq").alias("opener_seq"), F.col("opener.arrival_time").alias("opened"))
         .agg(
             F.max("block.seq").alias("seq"),
@@ -120,7 +121,7 @@ def miner_concentration_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         "*",
         "blocks / all_blocks AS share",
         # How many of the tied miners it takes to pass one half, given those ahead of them.
-        "IF(blocks_ahead * 2 <= all_blocks, least(tied, (all_blocks DIV 2 - blocks_ahead) DIV blocks + 1), 0) AS needed",
+        "IF(blocks_ahead * 2 > all_blocks, 0, least(tied, (all_blocks DIV 2 - blocks_ahead) DIV blocks + 1)) AS needed",
     )
     return shares.groupBy("day").agg(
         F.max("all_blocks").alias("blocks"),

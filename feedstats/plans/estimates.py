@@ -40,7 +40,10 @@ def approx_distinct_transactions(spark: SparkSession, data_dir: str, folder: str
         sketches.read()
         .select("messages", "sketch", periods("hour_start", "hour", "day", "month"))
         .groupBy("grain", "period_start")
-        .agg(F.sum("messages").alias("messages"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_hashes"))
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_hashes"),
+        )
     )
 
 

@@ -19,10 +19,12 @@ from feedstats.operators.ordered import Slicer
 from feedstats.operators.pricing import price_blocks
 from feedstats.operators.requests import normalise_params
 from feedstats.operators.summaries import summarise_windows
+from feedstats.plans.blocks import priced_blocks
 from feedstats.schemas import BLOCK, BLOCKS_INDEX, RATE, RATES_INDEX, TRANSACTION, TRANSACTIONS_INDEX
 from feedstats.session import cached
 from feedstats.settings import JobSettings
 from feedstats.sinks.accepted import IngestTables
+from feedstats.sinks.bulk import BulkFiles
 from feedstats.sources.tables import InputTables
 
 _BACKFILL = "backfill"
@@ -40,15 +42,46 @@ def feed_documents(
     )
 
 
-def documents_all(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
-    """Window summaries, priced blocks and rates as JSON documents, each routed to its index and type."""
-    inputs = settings.inputs(spark, data_dir)
-    documents = feed_documents(
+def retained_documents(inputs: InputTables, settings: JobSettings) -> DataFrame:
+    """The documents of all three indices, straight from the input tables."""
+    return feed_documents(
         inputs.valid(TRANSACTION, RATE), inputs.valid(BLOCK), inputs.valid(RATE), inputs.slicer(BLOCK, RATE), settings
     )
+
+
+def documents_all(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
+    """Window summaries, priced blocks and rates as JSON documents, each routed to its index and type."""
+    return _as_requests(retained_documents(settings.inputs(spark, data_dir), settings))
+
+
+def documents_transactions(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
+    """The documents of the transactions index alone: one summary per window."""
+    summaries = summarise_windows(settings.inputs(spark, data_dir).valid(TRANSACTION, RATE), settings.windowing)
+    return _as_requests(summary_documents(summaries, settings.windowing.seconds, settings.ids))
+
+
+def documents_blocks(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
+    """The documents of the blocks index alone: each block with its reward in coins and in euro."""
+    return _as_requests(block_documents(priced_blocks(settings.inputs(spark, data_dir)), settings.ids))
+
+
+def documents_rates(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
+    """The documents of the rates index alone: each valid rate as it came."""
+    return _as_requests(rate_documents(settings.inputs(spark, data_dir).valid(RATE), settings.ids))
+
+
+def _as_requests(documents: DataFrame) -> DataFrame:
     return documents.select("doc_index", "source_id", "doc_type", "doc_id", "document", F.lit("{}").alias("params"))
 
 
+def export_bulk_files(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
+    """Write all documents as typed bulk requests for a search store, and return what the files hold."""
+    settings = settings.in_folder(spark, "bulk-export")
+    files = BulkFiles(f"{settings.folder}/bulk", typed=True)
+    files.put(retained_documents(settings.inputs(spark, data_dir), settings), "export")
+    return files.read(spark)
+
+
 def backfill_feeds_to_store(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
     """Rebuild all three indices from the retained feeds, with the result that streaming them would give.
 

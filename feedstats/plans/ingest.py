@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.folders import work_folder
-from feedstats.operators.messages import without_valid_text
+from feedstats.operators.messages import typed, without_valid_text
 from feedstats.operators.ordered import with_preceding
 from feedstats.operators.repair import repair_quoted_numbers
 from feedstats.schemas import BLOCK, FEEDS, RATE, TRANSACTION
@@ -16,7 +16,9 @@ from feedstats.sources.tables import InputTables
 _LOAD = "ingest"
 
 
-def ingest(spark: SparkSession, data_dir: str, feeds: tuple[str, ...] = FEEDS, folder: str | None = None) -> IngestTables:
+def ingest(
+    spark: SparkSession, data_dir: str, feeds: tuple[str, ...] = FEEDS, folder: str | None = None
+) -> IngestTables:
     """Parse the feeds once, write their valid messages to typed tables and quarantine the rest."""
     tables = IngestTables(spark, folder or work_folder(spark, "ingest"))
     label = "-".join((_LOAD, *feeds))
@@ -75,6 +77,20 @@ def reject_repair_replay(spark: SparkSession, data_dir: str, folder: str | None
     return replay_repairs(spark, folder)
 
 
+def transactions_and_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the window summaries are made from: valid transactions and rates in one table, tagged by feed."""
+    return _beside_rates(InputTables(spark, data_dir), TRANSACTION)
+
+
+def blocks_and_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the block prices are made from: valid blocks and rates in one table, tagged by feed."""
+    return _beside_rates(InputTables(spark, data_dir), BLOCK)
+
+
+def _beside_rates(inputs: InputTables, feed: str) -> DataFrame:
+    return typed(inputs.valid(feed), feed).unionByName(typed(inputs.valid(RATE), RATE), allowMissingColumns=True)
+
+
 def feed_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid messages as one log, numbered from 1 in arrival order. At equal times rates come first."""
     inputs = InputTables(spark, data_dir)

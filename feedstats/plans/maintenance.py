@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from feedstats.folders import work_folder
 from feedstats.functions.clock import FIVE_MINUTES, HOUR, floor_time
+from feedstats.functions.json_text import with_number
 from feedstats.operators.documents import parse_documents
+from feedstats.operators.gaps import silences
 from feedstats.operators.groups import with_group_totals
 from feedstats.operators.messages import is_valid
 from feedstats.operators.ordered import Slicer
 from feedstats.operators.pricing import in_euro, with_latest_rate
-from feedstats.operators.requests import apply_requests, check_requests, request_outcomes
-from feedstats.operators.validation import with_number
+from feedstats.operators.requests import apply_requests, check_requests, request_outcomes, unseen_requests
 from feedstats.schemas import (
     ADDRESS,
     BLOCK,
@@ -51,11 +52,10 @@ def bulk_load(store: DocumentStore, requests: DataFrame, folder: str) -> DataFra
     spark = requests.sparkSession
     outcomes = Table(spark, f"{folder}/outcomes", _OUTCOME_SCHEMA)
     label = f"bulk-{len(outcomes.labels())}"
-    new = requests.dropDuplicates(["request_id"]).join(outcomes.read(), "request_id", "left_anti")
-    with cached(check_requests(new)) as checked:
+    with cached(check_requests(unseen_requests(requests, outcomes.read()))) as checked:
         if not checked.isEmpty():
             complete, refused = checked.where(is_valid()), checked.where(~is_valid())
-            stored = store.read(before=label, matching=complete.select(*ADDRESS))
+            stored = store.read(before=label, matching=complete.select(*ADDRESS).distinct())
             Table(spark, f"{folder}/refused", REFUSED_REQUEST_SCHEMA).write(refused, label)
             store.put(apply_requests(complete, stored.withColumn("request_id", F.lit(None).cast("bigint"))), label)
             verdicts = refused.select("request_id", F.col("reason").alias("outcome"))
@@ -201,6 +201,12 @@ def store_dashboard_daily(spark: SparkSession, data_dir: str, folder: str | None
     )
 
 
+def store_coverage_gaps(spark: SparkSession, data_dir: str, longer_than: int = HOUR) -> DataFrame:
+    """Spells in which an index received no valid document: the holes in a dashboard, and what to backfill."""
+    documents = parse_documents(InputTables(spark, data_dir).stored_documents()).where(is_valid())
+    return silences(documents, ["doc_index"], "indexed_at", longer_than)
+
+
 def expire_rates(store: DocumentStore, hourly: Table, keep_days: int) -> None:
     """Replace the valid rate documents from before the last ``keep_days`` whole days by hourly aggregates.
 
@@ -233,7 +239,9 @@ def expire_rates(store: DocumentStore, hourly: Table, keep_days: int) -> None:
             store.put(stored.where(~is_old_rate).unionByName(unreadable), label, replace=True)
 
 
-def store_rate_retention(spark: SparkSession, data_dir: str, folder: str | None = None, keep_days: int = 30) -> DataFrame:
+def store_rate_retention(
+    spark: SparkSession, data_dir: str, folder: str | None = None, keep_days: int = 30
+) -> DataFrame:
     """Thin out old rate documents in a copy of the store, and return the hourly aggregates that replace them."""
     folder = folder or work_folder(spark, "retention")
     hourly = Table(spark, f"{folder}/hourly_rates", _HOURLY_RATE_SCHEMA)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedstats.folders import stage
 from feedstats.functions.arrival import first_arrived, last_arrived
 from feedstats.functions.clock import FIVE_MINUTES, HOUR, duration, floor_time, seconds_between
+from feedstats.operators.groups import broadcast_if_small
 from feedstats.operators.median import exact_median
 from feedstats.operators.pricing import with_latest_rate, with_previous_rate
 from feedstats.operators.smoothing import smooth
@@ -48,7 +49,7 @@ def rate_time_weighted_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = stretches.groupBy("hour_start").agg(
         F.coalesce(F.sum(F.col("held") * F.col("previous_rate")), F.lit(0.0)).alias("area"),
         last_arrived("number").alias("last"),
-        F.max(F.when(F.col("previous_rate").isNull(), F.col("arrival_time")).otherwise(F.col("hour_start"))).alias("since"),
+        F.expr("max(IF(previous_rate IS NULL, arrival_time, hour_start))").alias("since"),
     )
     ended = hours.withColumn("hour_end", F.col("hour_start") + duration(HOUR))
     covered = seconds_between("since", "hour_end")
@@ -84,11 +85,8 @@ def rate_outlier_impact(spark: SparkSession, data_dir: str, tolerance: float = 0
     A rate is implausible if it is not positive or strays from its hour's median by more than ``tolerance``.
     """
     inputs = InputTables(spark, data_dir)
-    rates = stage(inputs.valid(RATE).select("feed", "seq", "arrival_time", "number", _hour_of("arrival_time")), "rates")
-    median = F.col("hour_median")
-    outliers = rates.join(exact_median(rates, ["hour_start"], "number", "hour_median"), "hour_start").where(
-        (F.col("number") <= 0) | (F.abs(F.col("number") - median) > F.abs(median) * tolerance)
-    )
+    rates = stage(inputs.valid(RATE).select("feed", "seq", "arrival_time", "number"), "rates")
+    outliers = _against_hour_median(rates, tolerance).where("implausible")
     blocks = inputs.valid(BLOCK).select("feed", "seq", "arrival_time")
     uses = (
         with_latest_rate(blocks, rates, inputs.slicer(BLOCK, RATE))
@@ -110,12 +108,39 @@ def rate_outlier_impact(spark: SparkSession, data_dir: str, tolerance: float = 0
     )
 
 
+def ticker_deviation_daily(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
+    """Which rate producers stray from the consensus: their implausible rates and their bias, per day.
+
+    ``bias`` is the mean share by which a ticker's plausible rates exceed their hour's median over all tickers.
+    """
+    rates = stage(InputTables(spark, data_dir).valid(RATE).select("msg_key", "arrival_time", "number"), "rates")
+    return (
+        _against_hour_median(rates, tolerance)
+        .groupBy(F.to_date("arrival_time").alias("day"), "msg_key")
+        .agg(
+            F.count("*").alias("rates"),
+            F.count_if("implausible").alias("implausible"),
+            F.expr("avg(try_divide(number, hour_median) - 1) FILTER (WHERE NOT implausible)").alias("bias"),
+        )
+    )
+
+
 def rate_smoothing(spark: SparkSession, data_dir: str, weight: float = 0.1) -> DataFrame:
     """A steadier conversion rate at every tick: the exponential moving average of all positive rates."""
     inputs = InputTables(spark, data_dir)
     return smooth(_positive_rates(inputs).withColumnRenamed("number", "rate"), inputs.slicer(RATE), weight)
 
 
+def _against_hour_median(rates: DataFrame, tolerance: float) -> DataFrame:
+    """Add each rate's ``hour_median`` and whether it is ``implausible``. Reads the rates several times."""
+    hourly = rates.select("*", _hour_of("arrival_time"))
+    medians = stage(exact_median(hourly, ["hour_start"], "number", "hour_median"), "medians")
+    rate, median = F.col("number"), F.col("hour_median")
+    return hourly.join(broadcast_if_small(medians), "hour_start").withColumn(
+        "implausible", (rate <= 0) | (F.abs(rate - median) > F.abs(median) * tolerance)
+    )
+
+
 def _positive_rates(inputs: InputTables) -> DataFrame:
     return inputs.valid(RATE).where(F.col("number") > 0)
 

@@ -1,6 +1,9 @@
 WITH {{deliveries}},
 {{positions}},
-reads AS (SELECT *, unnest((SELECT list(DISTINCT consumer_group) FROM offset_commits)) AS consumer_group FROM deliveries)
+reads AS (
+    SELECT *, unnest((SELECT list(DISTINCT consumer_group) FROM offset_commits)) AS consumer_group
+    FROM deliveries
+)
 SELECT
     consumer_group,
     feed,

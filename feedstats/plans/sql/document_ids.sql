@@ -5,7 +5,8 @@ identified AS (
         'transaction-' || source_id AS doc_id, arrival_window AS arrival_time
     FROM valid WHERE feed <> 'block'
     UNION ALL SELECT 'rates', seq, 'rate-' || seq, arrival_time FROM rates
-    UNION ALL SELECT 'blocks', seq, coalesce('block-hash-' || sha256(hash_text), 'block-' || seq), arrival_time FROM blocks
+    UNION ALL
+    SELECT 'blocks', seq, coalesce('block-hash-' || sha256(hash_text), 'block-' || seq), arrival_time FROM blocks
 )
 SELECT
     doc_index,

@@ -1,5 +1,10 @@
 WITH {{all_messages}},
-miners AS (SELECT day, lower(trim(found_by, ' ')) AS miner, count(*) AS found FROM first_blocks WHERE miner <> '' GROUP BY ALL),
+miners AS (
+    SELECT day, lower(trim(found_by, ' ')) AS miner, count(*) AS found
+    FROM first_blocks
+    WHERE miner <> ''
+    GROUP BY ALL
+),
 ranked AS (
     SELECT
         *,

@@ -35,9 +35,8 @@ _ANOMALY_FEATURES = {
 def window_activity_clusters(spark: SparkSession, data_dir: str, kinds: int = 4) -> DataFrame:
     """Five-minute windows grouped by k-means on traffic and largest amount, numbered from the quietest up."""
     summaries = summarise_windows(InputTables(spark, data_dir).valid(TRANSACTION))
-    windows = stage(
-        summaries.selectExpr("window_start", "log1p(nb_transaction) AS log_count", "log1p(max_amount) AS log_max"), "activity"
-    )
+    logs = summaries.selectExpr("window_start", "log1p(nb_transaction) AS log_count", "log1p(max_amount) AS log_max")
+    windows = stage(logs, "activity")
     size, count_scale, max_scale = windows.agg(
         F.count_distinct("log_count", "log_max"), *map(_mean_and_deviation, ("log_count", "log_max"))
     ).first()
@@ -51,8 +50,8 @@ def window_activity_clusters(spark: SparkSession, data_dir: str, kinds: int = 4)
     with cached(points.groupBy("features").count().orderBy("features").withColumns(as_vector)) as distinct:
         for attempt in range(_CLUSTERING_ATTEMPTS):
             start = "random" if attempt else "k-means||"
-            model = KMeans(k=kinds, weightCol="count", initMode=start, seed=attempt, maxIter=200, tol=1e-3).fit(distinct)
-            clustered = model.transform(points.withColumns(as_vector))
+            kmeans = KMeans(k=kinds, weightCol="count", initMode=start, seed=attempt, maxIter=200, tol=1e-3)
+            clustered = kmeans.fit(distinct).transform(points.withColumns(as_vector))
             centres = clustered.groupBy("prediction").agg(F.avg("log_count"), F.avg("log_max")).collect()
             if len(centres) == min(kinds, size):
                 break

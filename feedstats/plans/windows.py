@@ -65,7 +65,7 @@ def window_last_rate(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.when(is_rate, F.col("messages")).otherwise(0)).alias("nb_rate"),
             F.max(F.when(is_rate, F.col("last"))).alias("last"),
         )
-        .selectExpr("window_start", "nb_transaction", "nb_rate", "coalesce(last.number, 0D) AS rate", "last.seq AS rate_seq")
+        .selectExpr("* EXCEPT (last)", "coalesce(last.number, 0D) AS rate", "last.seq AS rate_seq")
     )
 
 

@@ -45,6 +45,25 @@ FEED_FIELDS = {
     ),
 }
 
+# Name, type and parsed source column of each feed's own columns.
+TYPED_COLUMNS = {
+    TRANSACTION: (
+        ("transaction_total_amount", "double", "number"),
+        ("transaction_hash", "string", "hash_text"),
+        ("transaction_timestamp", "string", "time_text"),
+    ),
+    RATE: (
+        ("rate", "double", "number"),
+        ("rate_timestamp", "string", "time_text"),
+    ),
+    BLOCK: (
+        ("found_by", "string", "found_by"),
+        ("block_timestamp", "string", "time_text"),
+        ("block_reward", "double", "number"),
+        ("block_hash", "string", "hash_text"),
+    ),
+}
+
 TRANSACTIONS_INDEX = "transactions"
 BLOCKS_INDEX = "blocks"
 RATES_INDEX = "rates"

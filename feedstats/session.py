@@ -8,12 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# With a class loader per session, every streaming query compiles its generated code anew at each start.
+SHARED_CLASSES = {"spark.sql.artifact.isolation.enabled": "false"}
+
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    **SHARED_CLASSES,
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for these jobs. Without ``master`` it takes the one that ``spark-submit`` was given."""
-    builder = SparkSession.builder.appName("feedstats").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("feedstats").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -34,6 +42,11 @@ def literal_array(items: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(items))), f"array<{element_type}>")
 
 
+def literal_map(texts: Mapping[str, str]) -> Column:
+    """A constant map from text to text."""
+    return F.from_json(F.lit(json.dumps(dict(texts))), "map<string, string>")
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A bounded number of rows as a DataFrame, without the Python workers that ``createDataFrame`` starts."""
     struct = StructType.fromDDL(schema).simpleString()

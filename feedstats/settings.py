@@ -44,6 +44,7 @@ class JobSettings:
     def document_store(self, spark: SparkSession) -> DocumentStore:
         return DocumentStore(spark, self.store or f"{self.folder}/store")
 
-    def sink(self, spark: SparkSession) -> DocumentSink:
-        store = self.document_store(spark)
-        return ConsoleEcho(store) if self.echo else store
+    def sink(self, spark: SparkSession, destination: DocumentSink | None = None) -> DocumentSink:
+        """Where documents go: to ``destination`` or else the document store, and to the console if wanted."""
+        destination = destination or self.document_store(spark)
+        return ConsoleEcho(destination) if self.echo else destination

@@ -1,31 +1,11 @@
 """The typed tables of valid messages and the quarantine of invalid ones."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feedstats.operators.messages import accepted, of_feed, rejected
-from feedstats.schemas import BLOCK, RATE, RAW_MESSAGE_SCHEMA, TRANSACTION
+from feedstats.operators.messages import accepted, rejected, typed
+from feedstats.schemas import RAW_MESSAGE_SCHEMA, TYPED_COLUMNS
 from feedstats.sinks.table import Table
 
-# Name, type and parsed source column of each feed's own columns.
-_TYPED_COLUMNS = {
-    TRANSACTION: (
-        ("transaction_total_amount", "double", "number"),
-        ("transaction_hash", "string", "hash_text"),
-        ("transaction_timestamp", "string", "time_text"),
-    ),
-    RATE: (
-        ("rate", "double", "number"),
-        ("rate_timestamp", "string", "time_text"),
-    ),
-    BLOCK: (
-        ("found_by", "string", "found_by"),
-        ("block_timestamp", "string", "time_text"),
-        ("block_reward", "double", "number"),
-        ("block_hash", "string", "hash_text"),
-    ),
-}
-
 
 class IngestTables:
     """One typed table per feed, a quarantine that is split by feed, and a log of repairs, all in one folder."""
@@ -40,14 +20,13 @@ class IngestTables:
 
     def typed(self, feed: str) -> Table:
         """The table of the feed's valid messages."""
-        own = ", ".join(f"{name} {kind}" for name, kind, _ in _TYPED_COLUMNS[feed])
+        own = ", ".join(f"{name} {kind}" for name, kind, _ in TYPED_COLUMNS[feed])
         schema = f"seq bigint, arrival_time timestamp_ntz, {own}, event_time timestamp_ntz"
         return Table(self._spark, f"{self._folder}/accepted/{feed}", schema)
 
     def accept(self, parsed: DataFrame, feed: str, label: str) -> None:
         """Write the valid messages of the feed."""
-        own = (F.col(source).alias(name) for name, _, source in _TYPED_COLUMNS[feed])
-        self.typed(feed).write(accepted(of_feed(parsed, feed)).select("seq", "arrival_time", *own, "event_time"), label)
+        self.typed(feed).write(typed(accepted(parsed), feed), label)
 
     def reject(self, parsed: DataFrame, label: str) -> None:
         """Write the invalid messages with their raw text and reason."""

@@ -22,6 +22,8 @@ class Table:
     label again rewrites that folder in its old place in the history, so a retry never adds rows. With a
     ``key``, a load upserts: readers see each key's row from the latest load that has one. A load must not
     hold a key twice.
+
+    A table with a single writer may set ``max_loads``. It is then compacted whenever it has more.
     """
 
     def __init__(
@@ -31,12 +33,14 @@ class Table:
         schema: str | StructType,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        max_loads: int | None = None,
     ):
         self.path = path
         self._spark = spark
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key = list(key)
         self._partition_by = list(partition_by)
+        self._max_loads = max_loads
         self._markers = Folder(spark, f"{path}/_commits")
 
     def write(self, rows: DataFrame, label: str, replace: bool = False) -> None:
@@ -55,6 +59,8 @@ class Table:
         )
         if not earlier:
             (self._markers / commit).touch()
+        if self._max_loads and len(_live(self._markers.names(), None)) > self._max_loads:
+            self.compact(f"{label}.compacted")
 
     def labels(self) -> list[str]:
         """The labels of the loads that were written to their end, oldest first."""
@@ -65,7 +71,7 @@ class Table:
 
         A job that derives a load from the table passes the load's label as ``before``. It then sees the
         table as it was before that load, on the first attempt and on every retry. ``matching`` keeps only
-        the rows that agree with one of its rows in all of its columns.
+        the rows that agree with one of its rows, which should be distinct, in all of its columns.
         """
         commits = _live(self._markers.names(), before)
         if not commits:
@@ -76,7 +82,9 @@ class Table:
             rows = join_on(rows, matching, matching.columns, "left_semi")
         if self._key and len(commits) > 1:
             values = F.struct(*(name for name in self._schema.names if name not in self._key))
-            rows = rows.groupBy(*self._key).agg(F.max_by(values, _COMMIT).alias("_row")).select(*self._key, "_row.*")
+            # The hash adds nothing to the key, but settles most comparisons of the sort behind this aggregate.
+            versions = rows.groupBy(F.xxhash64(*self._key), *self._key)
+            rows = versions.agg(F.max_by(values, _COMMIT).alias("_row")).select(*self._key, "_row.*")
         return rows.select(*self._schema.names)
 
     def compact(self, label: str) -> None:

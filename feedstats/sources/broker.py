@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedstats.functions.clock import from_instant
 from feedstats.schemas import CLOCK, FEEDS
+from feedstats.session import literal_map
 
 # A message's number is its offset times this, plus its partition.
 MAX_PARTITIONS = 4_096
@@ -46,11 +47,12 @@ def raw_messages(records: DataFrame, topics: Mapping[str, str], arrival: str) ->
     ``seq`` follows the order within a partition, the only one that the broker keeps, and is the same whenever a
     record is read again.
     """
-    feeds = F.create_map(*(F.lit(name) for feed, topic in topics.items() for name in (topic, feed)))
+    feeds = literal_map({topic: feed for feed, topic in topics.items()})
     partition = F.col("partition").cast("bigint")
     too_many = F.raise_error(f"topics may have at most {MAX_PARTITIONS} partitions")
+    seq = F.when(partition < MAX_PARTITIONS, F.col("offset") * MAX_PARTITIONS + partition).otherwise(too_many)
     return records.select(
-        F.when(partition < MAX_PARTITIONS, F.col("offset") * MAX_PARTITIONS + partition).otherwise(too_many).alias("seq"),
+        seq.alias("seq"),
         from_instant(arrival).alias("arrival_time"),
         partition.alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
@@ -64,5 +66,7 @@ def wall_clock_ticks(spark: SparkSession) -> DataFrame:
     """A stream of one clock tick per second, stamped with the time of the batch that takes it."""
     seconds = spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
     return seconds.select(
-        F.col("value").alias("seq"), from_instant("current_timestamp()").alias("arrival_time"), F.lit(CLOCK).alias("feed")
+        F.col("value").alias("seq"),
+        from_instant("current_timestamp()").alias("arrival_time"),
+        F.lit(CLOCK).alias("feed"),
     )

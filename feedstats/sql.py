@@ -8,6 +8,7 @@ import re
 from importlib.resources import files
 
 _PACKAGES = ("sources", "operators", "plans", "streaming")
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def duckdb_sql(name: str) -> str:
@@ -15,5 +16,5 @@ def duckdb_sql(name: str) -> str:
     for package in _PACKAGES:
         file = files(f"{__package__}.{package}") / "sql" / f"{name}.sql"
         if file.is_file():
-            return re.sub(r"\{\{(\w+)\}\}", lambda match: duckdb_sql(match[1]), file.read_text(encoding="utf-8")).strip()
+            return _INCLUDE.sub(lambda match: duckdb_sql(match[1]), file.read_text(encoding="utf-8")).strip()
     raise KeyError(f"no SQL named {name!r}")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedstats.functions.clock import HOUR, floor_time, from_instant, seconds_between, to_instant
+from feedstats.functions.clock import HOUR, from_instant, to_instant
+from feedstats.operators.gaps import silences
 from feedstats.operators.messages import is_valid, of_feed
 from feedstats.operators.ordered import Slicer
 from feedstats.operators.pricing import in_euro, with_latest_rate, with_previous_rate
@@ -16,13 +17,17 @@ from feedstats.streaming.job import MicroBatch
 from feedstats.streaming.pricing import rates_with_carry
 from feedstats.streaming.replay import FeedReplay
 
+_LARGE_TRANSACTION_SCHEMA = (
+    "seq bigint, arrival_time timestamp_ntz, transaction_hash string, amount double, rate double, amount_euro double"
+)
+_JUMP_SCHEMA = "seq bigint, arrival_time timestamp_ntz, rate double, previous_rate double, ratio double"
+_SILENCE_SCHEMA = "feed string, silent_from timestamp_ntz, silent_until timestamp_ntz, silent_seconds double"
+_COUNTER_SCHEMA = "transaction_hash string, estimated_messages bigint, total_messages bigint"
+
 
 def watch_large_transactions(stream: FeedStream, threshold: float = 1_000_000.0) -> Table:
     """Append an alert for each transaction worth at least ``threshold`` euro at the latest rate."""
-    alerts = stream.table(
-        "large_transactions",
-        "seq bigint, arrival_time timestamp_ntz, transaction_hash string, amount double, rate double, amount_euro double",
-    )
+    alerts = stream.table("large_transactions", _LARGE_TRANSACTION_SCHEMA)
 
     def handle(batch: MicroBatch) -> None:
         rates = rates_with_carry(batch)
@@ -46,7 +51,7 @@ def stream_large_transactions(spark: SparkSession, data_dir: str, settings: JobS
 
 def watch_rate_jumps(stream: FeedStream, lowest: float = 0.99, highest: float = 1.01) -> Table:
     """Append an alert for each positive rate whose ratio to the one before lies outside the bounds."""
-    alerts = stream.table("rate_jumps", "seq bigint, arrival_time timestamp_ntz, rate double, previous_rate double, ratio double")
+    alerts = stream.table("rate_jumps", _JUMP_SCHEMA)
 
     def handle(batch: MicroBatch) -> None:
         # The carried rate comes first and has no predecessor here, so it raises no second alert.
@@ -66,21 +71,12 @@ def stream_rate_jumps(spark: SparkSession, data_dir: str, settings: JobSettings
 
 
 def watch_silence(stream: FeedStream, longer_than: int = 900) -> Table:
-    """Append each spell of more than ``longer_than`` seconds between two valid messages of a feed.
-
-    No such spell fits inside a period of that length, so each period's first and last arrival are enough.
-    """
-    spells = stream.table("silences", "feed string, silent_from timestamp_ntz, silent_until timestamp_ntz, silent_seconds double")
+    """Append each spell of more than ``longer_than`` seconds between two valid messages of a feed."""
+    spells = stream.table("silences", _SILENCE_SCHEMA)
 
     def handle(batch: MicroBatch) -> None:
         arrivals = batch.rows.unionByName(batch.carried("feed string, arrival_time timestamp_ntz"))
-        gaps = (
-            arrivals.groupBy("feed", floor_time("arrival_time", longer_than).alias("period"))
-            .agg(F.min("arrival_time").alias("silent_until"), F.max("arrival_time").alias("latest"))
-            .withColumn("silent_from", F.lag("latest").over(Window.partitionBy("feed").orderBy("period")))
-            .withColumn("silent_seconds", seconds_between("silent_from", "silent_until"))
-        )
-        spells.write(gaps.where(F.col("silent_seconds") > longer_than), batch.label)
+        spells.write(silences(arrivals, ["feed"], "arrival_time", longer_than), batch.label)
         batch.carry(arrivals.groupBy("feed").agg(F.max("arrival_time").alias("arrival_time")))
 
     stream.consume("silences", stream.valid(*FEEDS).select("feed", "arrival_time"), handle)
@@ -124,7 +120,7 @@ def count_frequent_hashes(stream: FeedStream, counters: int = 2_000) -> Table:
     Each batch's exact counts are added to the counters, and the count in the first place beyond them is taken
     off all. An estimate is thus never too high, and too low by at most the total over ``counters + 1``.
     """
-    summary = stream.table("frequent_hashes", "transaction_hash string, estimated_messages bigint, total_messages bigint")
+    summary = stream.table("frequent_hashes", _COUNTER_SCHEMA)
 
     def handle(batch: MicroBatch) -> None:
         known = summary.read(before=batch.label)
@@ -138,11 +134,11 @@ def count_frequent_hashes(stream: FeedStream, counters: int = 2_000) -> Table:
         )
         everyone = Window.partitionBy()
         cut = F.when(F.count("*").over(everyone) > counters, F.min("messages").over(everyone)).otherwise(0)
-        trimmed = leaders.withColumns({"estimated_messages": F.col("messages") - cut, "total_messages": F.lit(total).cast("bigint")})
-        summary.write(trimmed, batch.label, replace=True)
+        trimmed = {"estimated_messages": F.col("messages") - cut, "total_messages": F.lit(total).cast("bigint")}
+        summary.write(leaders.withColumns(trimmed), batch.label, replace=True)
 
-    hashes = stream.valid(TRANSACTION).where(F.col("hash_text").isNotNull())
-    stream.consume("frequent_hashes", hashes.selectExpr("hash_text AS transaction_hash", "1L AS estimated_messages"), handle)
+    hashes = stream.valid(TRANSACTION).selectExpr("hash_text AS transaction_hash", "1L AS estimated_messages")
+    stream.consume("frequent_hashes", hashes.where(F.col("transaction_hash").isNotNull()), handle)
     return summary
 
 

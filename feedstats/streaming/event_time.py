@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstats.functions.clock import duration, epoch_micros, to_instant
+from feedstats.functions.arrival import arrival_position
+from feedstats.functions.clock import duration, to_instant
 from feedstats.operators.dedup import last_per_hash, merge_last_per_hash
 from feedstats.operators.messages import of_feed
 from feedstats.operators.ordered import Slicer, with_preceding
@@ -30,8 +31,10 @@ _PRICED_BLOCK_SCHEMA = (
 )
 _KEPT_SCHEMA = (
     "window_start timestamp_ntz, feed string, hash_text string, messages bigint, "
-    "arrival_time timestamp_ntz, seq bigint, number double, time_text string, day date"
+    "arrival_time timestamp_ntz, seq bigint, number double, time_text string, shelf int"
 )
+# Days share this many folders in turn, so that misdated messages cannot make one for every day of a century.
+_SHELVES = 16
 
 
 def timing_fault(allowance: int) -> Column:
@@ -85,7 +88,7 @@ def price_blocks_by_event_time(stream: FeedStream, allowance: int = ALLOWANCE) -
     wait for the next batch, together with the last settled rate.
     """
     priced = stream.table("priced_blocks", _PRICED_BLOCK_SCHEMA)
-    position = F.struct(epoch_micros("event_time").alias("micros"), (F.col("feed") != RATE).cast("int").alias("rank"), "seq")
+    position = arrival_position("event_time")
     rate = F.when(F.col("feed") == RATE, F.struct("event_time", "arrival_time", "seq", "number"))
 
     def handle(batch: MicroBatch) -> None:
@@ -93,10 +96,11 @@ def price_blocks_by_event_time(stream: FeedStream, allowance: int = ALLOWANCE) -
         on_time = batch.rows.where(timing_fault(allowance).isNull()).unionByName(batch.carried(_WAITING_SCHEMA))
         with cached(on_time.withColumn("settled", F.coalesce(F.col("event_time") < horizon, F.lit(False)))) as rows:
             settled = rows.where("settled")
-            blocks = with_preceding(settled, Slicer.fit(settled, position), maxima={"held": rate})
-            valued = of_feed(blocks, BLOCK).selectExpr("*", "number AS block_reward", "coalesce(held.number, 0D) AS rate")
+            blocks = of_feed(with_preceding(settled, Slicer.fit(settled, position), maxima={"held": rate}), BLOCK)
+            valued = blocks.selectExpr("*", "number AS block_reward", "coalesce(held.number, 0D) AS rate")
             priced.write(valued.withColumn("block_reward_euro", in_euro("number")), batch.label)
-            last_rate = settled.agg(F.max(rate).alias("last")).where("last IS NOT NULL").select("last.*", F.lit(RATE).alias("feed"))
+            last = settled.agg(F.max(rate).alias("last")).where("last IS NOT NULL")
+            last_rate = last.select("last.*", F.lit(RATE).alias("feed"))
             batch.carry(rows.where("NOT settled").drop("settled").unionByName(last_rate, allowMissingColumns=True))
 
     columns = ("feed", "seq", "arrival_time", "event_time", "number", "found_by")
@@ -104,7 +108,9 @@ def price_blocks_by_event_time(stream: FeedStream, allowance: int = ALLOWANCE) -
     return priced
 
 
-def stream_block_stats_event_time(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
+def stream_block_stats_event_time(
+    spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()
+) -> DataFrame:
     """Blocks at the rate that held when they were found. Mistimed messages go to the table ``set_aside``."""
     stream = FeedReplay.of(spark, data_dir, (BLOCK, RATE), settings)
     set_aside_mistimed(stream, (BLOCK, RATE))
@@ -115,22 +121,23 @@ def correct_windows(stream: FeedStream, windowing: Windowing) -> Table:
     """Keep event-time summaries up to date, revising a window whenever a message reaches it, however late.
 
     A resent hash can lower a window's maximum, so a summary cannot be revised from itself. Each batch's last
-    amounts are kept in folders by day, and only the windows that a batch touches are summed again from them.
+    amounts are shelved by day, and only the windows that a batch touches are summed again from them.
     """
-    amounts = stream.table("amounts", _KEPT_SCHEMA, partition_by=["day"])
+    amounts = stream.table("amounts", _KEPT_SCHEMA, partition_by=["shelf"])
     summaries = stream.table("summaries", SUMMARY_SCHEMA, key=["window_start"])
+    shelf = F.pmod(F.unix_date(F.to_date("window_start")), F.lit(_SHELVES))
 
     def handle(batch: MicroBatch) -> None:
-        kept = last_per_hash(batch.rows, "window_start").withColumn("day", F.to_date("window_start"))
-        amounts.write(kept.hint("rebalance", "day"), batch.label)
+        kept = last_per_hash(batch.rows, "window_start").withColumn("shelf", shelf)
+        amounts.write(kept.hint("rebalance", "shelf"), batch.label)
         with cached(batch.rows.select("window_start").distinct()) as touched:
-            days = [row[0] for row in touched.select(F.to_date("window_start")).distinct().collect()]
-            history = amounts.read(matching=touched).where(F.col("day").isin(days))
+            shelves = [row[0] for row in touched.select(shelf).distinct().collect()]
+            history = amounts.read(matching=touched).where(F.col("shelf").isin(shelves))
             summaries.write(summary_report(summarise_kept(merge_last_per_hash(history, "window_start"))), batch.label)
 
     columns = ("feed", "seq", "arrival_time", "number", "time_text", "hash_text")
-    dated = stream.valid(TRANSACTION, RATE).select(*columns, windowing.over("event_time")["start"].alias("window_start"))
-    stream.consume("corrections", dated, handle)
+    dated = stream.valid(TRANSACTION, RATE).where(F.col("event_time").isNotNull())
+    stream.consume("corrections", dated.select(*columns, windowing.start("event_time")), handle)
     return summaries
 
 

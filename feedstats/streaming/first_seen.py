@@ -60,7 +60,11 @@ def total_miners(stream: FeedStream) -> Table:
         with cached(batch.rows) as rows:
             blocks = price_blocks(of_feed(rows, BLOCK), rates_with_carry(batch), Slicer.by_arrival(rows))
             added = blocks.selectExpr(
-                "found_by", "1L AS blocks", "number AS reward", "block_reward_euro AS reward_euro", "arrival_time AS last_arrival"
+                "found_by",
+                "1L AS blocks",
+                "number AS reward",
+                "block_reward_euro AS reward_euro",
+                "arrival_time AS last_arrival",
             )
             known = totals.read(before=batch.label, matching=of_feed(rows, BLOCK).select("found_by").distinct())
             changed = added.unionByName(known).groupBy("found_by").agg(

@@ -5,16 +5,17 @@ replay retained feeds through them and return what was stored.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstats.functions.clock import from_epoch_seconds, to_instant
+from feedstats.functions.clock import HOUR, from_epoch_seconds, to_instant
 from feedstats.operators.documents import block_documents, document_report, rate_documents, summary_documents
 from feedstats.operators.messages import of_feed
 from feedstats.operators.ordered import Slicer
 from feedstats.operators.pricing import price_blocks
-from feedstats.operators.summaries import summarise_windows
+from feedstats.operators.summaries import Windowing, summarise_windows
 from feedstats.schemas import BLOCK, BLOCKS_INDEX, FEEDS, RATE, RATES_INDEX, TRANSACTION, TRANSACTIONS_INDEX
 from feedstats.settings import JobSettings
 from feedstats.sinks.store import DocumentSink
@@ -31,8 +32,8 @@ def index_summaries(stream: FeedStream, sink: DocumentSink, settings: JobSetting
 
     One watermark follows all rows together. With one per feed, a silent rate feed would hold every window back.
     """
-    timed = stream.clocked(TRANSACTION, RATE).withColumn("time", to_instant("arrival_time")).withWatermark("time", "0 seconds")
-    summaries = summarise_windows(timed, settings.windowing, "time")
+    timed = stream.clocked(TRANSACTION, RATE).withColumn("time", to_instant("arrival_time"))
+    summaries = summarise_windows(timed.withWatermark("time", "0 seconds"), settings.windowing, "time")
     documents = summary_documents(summaries, settings.windowing.seconds, settings.ids)
     stream.consume("summaries", documents, lambda batch: sink.put(batch.rows, batch.label))
 
@@ -79,6 +80,11 @@ def stream_transaction_stats(spark: SparkSession, data_dir: str, settings: JobSe
     )
 
 
+def stream_hourly_stats(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
+    """The streamed summaries with windows of one hour."""
+    return stream_transaction_stats(spark, data_dir, replace(settings, windowing=Windowing(HOUR)))
+
+
 def stream_block_stats(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
     """Stream blocks, price each reward at the latest rate seen, and index them."""
     stream = FeedReplay.of(spark, data_dir, (BLOCK, RATE), settings)

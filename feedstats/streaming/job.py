@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedstats.folders import Folder
-from feedstats.session import empty_frame, session_settings, shuffle_width
+from feedstats.session import SHARED_CLASSES, empty_frame, session_settings, shuffle_width
 from feedstats.sinks.table import Table
 
 # Used unless the session chooses otherwise. RocksDB keeps state off the heap and uploads only what changed.
@@ -16,6 +17,9 @@ _STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Merging before the shuffle keeps a busy key's messages from meeting in one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    **SHARED_CLASSES,
 }
 # On local disks Spark's default way of renaming checkpoint files starts several processes per file.
 _LOCAL_DEFAULTS = {
@@ -23,6 +27,8 @@ _LOCAL_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+# Readers of a table with a key merge its loads, so their number must not grow with a stream's age.
+_LOADS_BEFORE_COMPACTION = 50
 
 
 @dataclass(frozen=True)
@@ -78,13 +84,16 @@ class StreamJob:
 
         self._consumers.append(self._checkpointed(name, rows.writeStream.outputMode(mode).foreachBatch(handle_batch)))
 
-    def table(self, name: str, schema: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
-        """An output table in the job's folder."""
-        return Table(self.spark, f"{self.folder}/{name}", schema, key, partition_by)
+    def table(
+        self, name: str, schema: str | StructType, key: Sequence[str] = (), partition_by: Sequence[str] = ()
+    ) -> Table:
+        """An output table in the job's folder, for one query to write."""
+        max_loads = _LOADS_BEFORE_COMPACTION if key else None
+        return Table(self.spark, f"{self.folder}/{name}", schema, key, partition_by, max_loads)
 
     def append(self, name: str, rows: DataFrame, mode: str = "append", key: Sequence[str] = ()) -> Table:
         """Add a query that writes ``rows`` to a table of the same name, and return that table."""
-        table = Table(self.spark, f"{self.folder}/{name}", rows.schema, key)
+        table = self.table(name, rows.schema, key)
         self.consume(name, rows, lambda batch: table.write(batch.rows, batch.label), mode)
         return table
 

@@ -35,12 +35,13 @@ class Replay:
         self._waiting = Folder(self._spark, f"{folder}/waiting")
         self._inbox = Folder(self._spark, f"{folder}/inbox").make()
         if not (self._waiting / "_CUT").exists():
-            _cut(rows, time, deliveries, ending).write.mode("overwrite").partitionBy(_DELIVERY).parquet(self._waiting.path)
+            numbered = _cut(rows, time, deliveries, ending)
+            numbered.write.mode("overwrite").partitionBy(_DELIVERY).parquet(self._waiting.path)
             (self._waiting / "_CUT").touch()
 
     def stream(self) -> DataFrame:
         """The rows delivered so far and from now on."""
-        return self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true").parquet(self._inbox.path)
+        return self._spark.readStream.schema(self._schema).parquet(self._inbox.path, recursiveFileLookup=True)
 
     def steps(self) -> Iterator[None]:
         """Make one more delivery per step. If all were made before, there is one step to finish their work."""
@@ -88,4 +89,6 @@ def _cut(rows: DataFrame, time: str, deliveries: int | None, ending: DataFrame |
     numbered = rows.withColumn(_DELIVERY, F.call_function("div", micros - first, F.lit(span)))
     if ending is not None:
         numbered = numbered.unionByName(ending.withColumn(_DELIVERY, F.lit(count - 1)), allowMissingColumns=True)
-    return numbered.withColumn(_DELIVERY, F.lpad(F.col(_DELIVERY).cast("string"), len(str(count)), "0"))
+    named = numbered.withColumn(_DELIVERY, F.lpad(F.col(_DELIVERY).cast("string"), len(str(count)), "0"))
+    # Unordered input would leave a small file per task and delivery. Rebalancing also splits large deliveries.
+    return named.hint("rebalance", _DELIVERY) if count > _FEWEST_DELIVERIES else named

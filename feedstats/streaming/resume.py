@@ -48,7 +48,8 @@ def finished_positions(stream: FeedReplay) -> DataFrame:
     """
     log = stream.logged()
     now = log.agg(F.max("arrival_time")).scalar()
-    is_waiting = (F.col("status") == ACCEPTED) & F.col("feed").isin(TRANSACTION, RATE) & (F.col("window.end") > F.col("now"))
+    is_windowed = (F.col("status") == ACCEPTED) & F.col("feed").isin(TRANSACTION, RATE)
+    is_waiting = is_windowed & (F.col("window.end") > F.col("now"))
     return (
         log.where(F.col("feed") != CLOCK)
         .withColumns({"window": stream.settings.windowing.over("arrival_time"), "now": now})

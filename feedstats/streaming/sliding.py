@@ -33,7 +33,7 @@ def summarise_past_hour(stream: FeedStream, length: int = HOUR, slide: int = FIV
         with cached(merge_last_per_hash(batch.rows.unionByName(open_panes), "pane")) as panes:
             before, now = (rows.agg(F.max("arrival_time")).scalar() for rows in (open_panes, panes))
             end = F.col("window_start") + duration(length)
-            closing = summarise_sliding(panes, length, slide).where((end <= now) & F.coalesce(end > before, F.lit(True)))
+            closing = summarise_sliding(panes, length, slide).where((end <= now) & (before.isNull() | (end > before)))
             summaries.write(summary_report(closing), batch.label)
             batch.carry(panes.where(F.col("pane") + duration(length) > now))
 

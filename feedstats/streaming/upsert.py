@@ -1,9 +1,10 @@
 """The store writer: a stream of index requests, applied to the documents by address."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedstats.operators.messages import is_valid
-from feedstats.operators.requests import apply_requests, check_requests
+from feedstats.operators.requests import apply_requests, check_requests, unseen_requests
 from feedstats.schemas import ADDRESS, REFUSED_REQUEST_SCHEMA
 from feedstats.session import cached
 from feedstats.settings import JobSettings
@@ -18,17 +19,22 @@ def write_requests(job: StreamJob, requests: DataFrame, store: DocumentStore) ->
     """Upsert each batch of requests into the store. Returns the quarantine of incomplete requests.
 
     Requests may come in any order and a copy may follow at any time, so their ids are remembered for good.
+    They are kept in a table, because a stream's ``dropDuplicates`` would send all copies of one id to one task.
     """
+    seen = job.table("seen", "request_id bigint")
     refused = job.table("refused", REFUSED_REQUEST_SCHEMA)
 
     def handle(batch: MicroBatch) -> None:
-        with cached(check_requests(batch.rows)) as checked:
+        lowest = batch.rows.agg(F.min("request_id")).scalar()
+        earlier = seen.read(before=batch.label).where(F.col("request_id") >= lowest)
+        with cached(check_requests(unseen_requests(batch.rows, earlier))) as checked:
+            seen.write(checked, batch.label)
             refused.write(checked.where(~is_valid()), batch.label)
             complete = checked.where(is_valid())
             stored = store.read(before=batch.label, matching=complete.select(*ADDRESS).distinct())
             store.put(apply_requests(complete, stored), batch.label)
 
-    job.consume("requests", requests.dropDuplicates(["request_id"]), handle)
+    job.consume("requests", requests, handle)
     return refused
 
 

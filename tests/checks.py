@@ -27,7 +27,8 @@ def query(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def valid_messages(data_dir: str, columns: str, view: str = "transactions") -> list[tuple]:
     """Columns of the valid messages in arrival order, parsed without Spark."""
-    return query(data_dir, f"WITH {duckdb_sql('all_messages')} SELECT {columns} FROM {view} ORDER BY arrival_time, seq")[1]
+    sql = f"WITH {duckdb_sql('all_messages')} SELECT {columns} FROM {view} ORDER BY arrival_time, seq"
+    return query(data_dir, sql)[1]
 
 
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:

@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,20 +12,41 @@ from tests.tables import write_awkward_tables, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
-        "local[4]",
+        "local[8]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.memory": "6g",
+            # Tiny jobs end before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "2",
             # A zone with daylight saving, whose skipped hour the test data covers. No result may depend on it.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def side_by_side(spark) -> Iterator[Callable]:
+    """Starts a check for each selected case of a module at once, since a tiny job leaves most cores idle.
+
+    The check gets a session of its own and the case's parameters. Each test then waits for its own outcome.
+    """
+    # The first foreachBatch of a process sets up what all later ones share, which two threads must not do.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+    pool = ThreadPoolExecutor(max_workers=5)
+
+    def start(request: pytest.FixtureRequest, check: Callable[..., None]) -> dict[pytest.Item, Future]:
+        cases = [item for item in request.session.items if request.fixturename in item.fixturenames]
+        return {case: pool.submit(check, spark.newSession(), **case.callspec.params) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -12,7 +12,14 @@ import pyarrow.parquet as pq
 START = datetime(2024, 2, 29, 23, 0)
 
 _TIME, _LONG, _TEXT = pa.timestamp("us"), pa.int64(), pa.string()
-_FEED = {"seq": _LONG, "arrival_time": _TIME, "msg_partition": _LONG, "msg_offset": _LONG, "msg_key": _TEXT, "msg_value": _TEXT}
+_FEED = {
+    "seq": _LONG,
+    "arrival_time": _TIME,
+    "msg_partition": _LONG,
+    "msg_offset": _LONG,
+    "msg_key": _TEXT,
+    "msg_value": _TEXT,
+}
 _ADDRESS = {"doc_index": _TEXT, "doc_type": _TEXT, "doc_id": _TEXT}
 COLUMNS = {
     "transaction_feed": _FEED,
@@ -52,7 +59,8 @@ def rate(seconds: float, value: object, time_text: object = "t") -> Message:
 
 
 def block(seconds: float, reward: object, miner: str | None = "m", time_text: object = "t", **more: object) -> Message:
-    return "block", seconds, json.dumps({"block_reward": reward, "block_found_by": miner, "block_timestamp": time_text, **more})
+    payload = {"block_reward": reward, "block_found_by": miner, "block_timestamp": time_text, **more}
+    return "block", seconds, json.dumps(payload)
 
 
 def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
@@ -79,9 +87,27 @@ _SPELLS = (0, 3_600, 2 * _DAY, 5 * _DAY, 9 * _DAY + 3 * 3_600)
 _HASHES = (None, "", "a", "A", "a ", "123", "true", "{b}", "é\n\"", *(f"h{n}" for n in range(40)))
 _MINERS = (None, "", " ", "Pool", "pool ", " POOL", "Poöl", "Poöl", "矿池", *(f"m{n}" for n in range(5)))
 _AMOUNTS = (0, -0.0, -3.5, 0.0001, 0.01, 1, 1000, 1e-12, 2e6, -4e6)
-_ODD_TIMES = (None, "", "1709247600", "2024-02-30T00:00:00Z", "2024-03-01 00:00:00", "1969-12-31T23:59:59Z", "2044-01-01T00:00:00Z")
+_ODD_TIMES = (
+    None,
+    "",
+    "1709247600",
+    "2024-02-30T00:00:00Z",
+    "2024-03-01 00:00:00",
+    "1969-12-31T23:59:59Z",
+    "2044-01-01T00:00:00Z",
+)
 _DELAYS = (0, 1, 5, 299, 300, 301, 599, 600, 601, -599, -600, -601, 4_000, 2 * _DAY)
-_PARAMS = (None, "", "{}", "[]", "x=1", '"s"', "{} {}", '{"a": null, "A": "\\u00e9\\"1", "a ": true}', '{"n": 1, "n": -2.5}')
+_PARAMS = (
+    None,
+    "",
+    "{}",
+    "[]",
+    "x=1",
+    '"s"',
+    "{} {}",
+    '{"a": null, "A": "\\u00e9\\"1", "a ": true}',
+    '{"n": 1, "n": -2.5}',
+)
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> str:
@@ -98,7 +124,9 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         for group, partitions in [rng.choice((("stats", 2), ("Stats", 5), ("archive", 1)))]
         for feed in [rng.choice(("transaction", "rate", "block", "RATE"))]
     ]
-    stored = [(*address, rng.randint(1, 3), _stored_time(rng), _document(rng, address[0])) for address in _addresses(rng)]
+    stored = [
+        (*address, rng.randint(1, 3), _stored_time(rng), _document(rng, address[0])) for address in _addresses(rng)
+    ]
     targets = [row[:3] for row in stored[:30]] + [("rates", "rate", "new"), ("a/b", "x", "1"), ("Rates", "rate", "new")]
     targets += [(None, "rate", "1"), ("rates", "", "1"), ("rates", "rate", None)]
     texts = (stored[0][5], stored[1][5], '{"a": 1}', '{"a":1}', None, "[]", '{"a": 1', '{"a": 1} x', " {}\n")
@@ -107,7 +135,11 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         for number in rng.sample(range(1_000), 200)
     ]
     return write_tables(
-        folder, **feeds, offset_commits=commits + commits[:5], stored_documents=stored, index_requests=requests + requests[:20]
+        folder,
+        **feeds,
+        offset_commits=commits + commits[:5],
+        stored_documents=stored,
+        index_requests=requests + requests[:20],
     )
 
 
@@ -170,7 +202,8 @@ def _roughen(rng: random.Random, payload: str) -> str | None:
 def _addresses(rng: random.Random) -> list[tuple[str, str, str]]:
     kinds = [("rates", "rate"), ("blocks", "block"), ("transactions", "transaction")] * 5
     kinds += [("rates", "draft"), ("blocks", "draft"), ("scratch", "rate"), ("", "block")]
-    return sorted({(*rng.choice(kinds), f"{rng.choice('aAé')}{rng.randrange(60)}") for _ in range(400)}, key=repr, reverse=True)
+    addresses = {(*rng.choice(kinds), f"{rng.choice('aAé')}{rng.randrange(60)}") for _ in range(400)}
+    return sorted(addresses, key=repr, reverse=True)
 
 
 def _stored_time(rng: random.Random) -> datetime:
@@ -182,9 +215,19 @@ def _document(rng: random.Random, index: str) -> str:
     euro = coins * rng.choice((0, 0, 100, 150.5))
     if index == "transactions":
         amounts = {"transaction_total_amount": coins, "transaction_total_amount_euro": euro, "max_amount": coins}
-        members = {**amounts, "max_amount_euro": euro, "nb_transaction": rng.choice((0, 3, 4, 4.5)), "transaction_timestamp": text}
+        members = {
+            **amounts,
+            "max_amount_euro": euro,
+            "nb_transaction": rng.choice((0, 3, 4, 4.5)),
+            "transaction_timestamp": text,
+        }
     elif index == "blocks":
-        members = {"block_reward": coins, "block_reward_euro": euro, "foundBy": rng.choice(_MINERS[:5]), "block_timestamp": text}
+        members = {
+            "block_reward": coins,
+            "block_reward_euro": euro,
+            "foundBy": rng.choice(_MINERS[:5]),
+            "block_timestamp": text,
+        }
     else:
         members = {"rate": rng.choice((0, -5, 100, 100.0, 150.5, 99)), "timestamp": text}
     return _roughen(rng, json.dumps(members)) or ""
