@@ -6,30 +6,8 @@ import pytest
 
 from feedstats.catalogue import JOBS
 from feedstats.settings import JobSettings
-from tests.checks import assert_matches_sql
+from tests.checks import assert_matches_sql, statement_of
 
-# Statements are named after their job, except these.
-STATEMENTS = {
-    "backfill_feeds_to_store": "indexed_documents",
-    "stream_feeds_to_store": "indexed_documents",
-    "stream_transaction_stats": "transaction_stats_5m",
-    "stream_hourly_stats": "hourly_summaries",
-    "stream_block_stats": "block_stats",
-    "stream_rate_documents": "rate_documents",
-    "resume_from_commits": "unread_documents",
-    "stream_store_upsert": "upserted_store",
-    "stream_event_time_stats": "on_time_summaries",
-    "stream_window_corrections": "corrected_summaries",
-    "stream_block_stats_event_time": "blocks_by_event_time",
-    "stream_sliding_stats": "sliding_summaries",
-    "stream_dedup_transactions": "passed_transactions",
-    "stream_miner_totals": "miner_totals",
-    "stream_producer_sessions": "producer_sessions",
-    "stream_large_transactions": "large_transactions",
-    "stream_rate_jumps": "rate_jumps",
-    "stream_feed_silence": "feed_silences",
-    "stream_reject_monitor": "reject_shares",
-}
 # Their results are JSON text, estimates or fitted models. Other modules test them.
 WITHOUT_STATEMENT = {
     "documents_all",
@@ -58,7 +36,7 @@ def comparisons(request, side_by_side, awkward_dir, sample_dir, empty_dir):
         job = JOBS[name]
         is_cut = tables == "awkward" and "settings" in inspect.signature(job).parameters
         result = job(spark, folders[tables], **({"settings": JobSettings(deliveries=4)} if is_cut else {}))
-        assert_matches_sql(result, STATEMENTS.get(name, name), folders[tables])
+        assert_matches_sql(result, statement_of(name), folders[tables])
 
     return side_by_side(request, compare)
 
