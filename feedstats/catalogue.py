@@ -79,6 +79,7 @@ TOPICS = {
         transactions.top_transactions_daily,
         transactions.amount_histogram_daily,
         transactions.cross_window_duplicates,
+        transactions.amount_revisions,
         transactions.transaction_ledger_merge,
     ),
     "Rates": (
@@ -93,8 +94,10 @@ TOPICS = {
         blocks.block_stats,
         blocks.block_conflicts,
         blocks.block_interval_activity,
+        blocks.block_wait_hourly,
         blocks.miner_leaderboard,
         blocks.miner_concentration_daily,
+        blocks.miner_streaks,
     ),
     "Health of the feeds": (
         audits.feed_reconciliation,
@@ -102,6 +105,7 @@ TOPICS = {
         audits.producer_quality,
         audits.watermark_loss_profile,
         audits.resend_delay_profile,
+        audits.redelivery_impact,
         delivery.offset_audit,
         delivery.consumer_lag,
         delivery.commit_rewinds,
@@ -129,3 +133,20 @@ TOPICS = {
 }
 
 JOBS = {job.__name__: job for jobs in TOPICS.values() for job in jobs}
+
+# Tables that the live job can keep beside its documents. Each function adds one query to the job's stream.
+LIVE_TABLES = {
+    "large_transactions": alerts.watch_large_transactions,
+    "rate_jumps": alerts.watch_rate_jumps,
+    "silences": alerts.watch_silence,
+    "reject_shares": alerts.watch_rejects,
+    "frequent_hashes": alerts.count_frequent_hashes,
+    "sessions": producers.track_producers,
+    "passed": first_seen.pass_new_transactions,
+    "miners": first_seen.total_miners,
+    "sliding_summaries": sliding.summarise_past_hour,
+    "on_time_summaries": event_time.summarise_by_event_time,
+    "corrected_summaries": event_time.correct_windows,
+    "priced_blocks": event_time.price_blocks_by_event_time,
+    "set_aside": event_time.set_aside_mistimed,
+}

@@ -2,10 +2,14 @@
 
 import argparse
 import inspect
+import logging
+import shlex
+import signal
+import sys
 from collections.abc import Sequence
 from dataclasses import replace
 
-from feedstats.catalogue import JOBS, TOPICS
+from feedstats.catalogue import JOBS, LIVE_TABLES, TOPICS
 from feedstats.functions.clock import FIVE_MINUTES
 from feedstats.operators.documents import Ids
 from feedstats.operators.summaries import Windowing
@@ -14,11 +18,13 @@ from feedstats.session import build_session
 from feedstats.settings import JobSettings
 from feedstats.sinks.store import SearchStore
 from feedstats.sources.broker import Broker
-from feedstats.streaming.live import live_job, run_until_failure
+from feedstats.streaming.live import live_job
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("feedstats").setLevel(logging.INFO)
     options.command(options)
 
 
@@ -56,7 +62,11 @@ def _live(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     search = options.search_nodes and SearchStore(options.search_nodes, dict(options.search_option), options.typed)
     job = live_job(broker.stream(spark), topics, settings.sink(spark, search), settings)
-    run_until_failure(job.start(options.interval))
+    for table in dict.fromkeys(options.tables):
+        LIVE_TABLES[table](job)
+    # Leaving by an exception lets the batches that are being written finish.
+    signal.signal(signal.SIGTERM, lambda *_: sys.exit())
+    job.run_until_failure(options.interval)
 
 
 def _settings(options: argparse.Namespace) -> JobSettings:
@@ -95,7 +105,9 @@ def _add_settings(parser: argparse.ArgumentParser, needs_folder: bool) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="feedstats", description=__doc__)
+    epilog = "An argument @FILE stands for the options in that file, where # starts a comment."
+    parser = argparse.ArgumentParser(prog="feedstats", description=__doc__, epilog=epilog, fromfile_prefix_chars="@")
+    parser.convert_arg_line_to_args = lambda line: shlex.split(line, comments=True)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="show the jobs and what they do").set_defaults(command=_list)
 
@@ -118,5 +130,13 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--search-option", type=_pair, action="append", default=[], metavar="KEY=VALUE")
     live.add_argument("--typed", action="store_true", help="send document types, for servers before version 7")
     live.add_argument("--interval", default="10 seconds", help="least time between two batches")
+    live.add_argument(
+        "--tables",
+        nargs="+",
+        default=[],
+        choices=LIVE_TABLES,
+        metavar="TABLE",
+        help="tables to keep in the folder as well: %(choices)s",
+    )
     _add_settings(live, needs_folder=True)
     return parser

@@ -7,10 +7,12 @@ from feedstats.functions.clock import epoch_micros
 from feedstats.schemas import RATE, TRANSACTION
 
 
-def arrival_position(time: str = "arrival_time") -> Column:
+def arrival_position(time: str = "arrival_time", backwards: bool = False) -> Column:
     """A struct that sorts the messages of all feeds into one sequence, as if each had arrived at ``time``."""
     rank = F.expr(f"CASE feed WHEN '{RATE}' THEN 0 WHEN '{TRANSACTION}' THEN 1 ELSE 2 END")
-    return F.struct(epoch_micros(time).alias("micros"), rank.alias("rank"), "seq")
+    fields = {"micros": epoch_micros(time), "rank": rank, "seq": F.col("seq")}
+    # Flipping all bits reverses the order of integers, and unlike negation it cannot overflow.
+    return F.struct(*((F.bitwise_not(field) if backwards else field).alias(name) for name, field in fields.items()))
 
 
 def stamped(*columns: str | Column) -> Column:

@@ -10,6 +10,15 @@ WHITE_SPACE = r"' \t\r\n'"
 _JSON_TYPES = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array')"
 
 
+def once(sql: str) -> str:
+    """The expression as a generator of one row, so that it is computed only once.
+
+    Spark pushes a filter on a projected column down by copying the column's expression, but stops at a
+    generator. It also starts a new Java method there, which keeps each small enough to be compiled.
+    """
+    return f"explode(array({sql}))"
+
+
 def with_json_tree(rows: DataFrame, text: str, name: str, only_if: Column | None = None) -> DataFrame:
     """Add column ``text`` as a VARIANT, or null unless it is exactly one strict JSON value.
 
@@ -22,14 +31,13 @@ def with_json_tree(rows: DataFrame, text: str, name: str, only_if: Column | None
     pair = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
     tree = f"IF(try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({text}), variant_get(_pair, '$[0]'), NULL)"
     paired = rows.withColumn("_pair", pair if only_if is None else F.when(only_if, pair))
-    return paired.selectExpr(*rows.columns, f"{tree} AS {name}")
+    return paired.selectExpr(*rows.columns, f"{once(tree)} AS {name}")
 
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add column ``text`` as a map from key to VARIANT, or null unless it is exactly one strict JSON object."""
-    return with_json_tree(rows, text, "_tree").selectExpr(
-        *rows.columns, f"explode(array(try_cast(_tree AS MAP<STRING, VARIANT>))) AS {name}"
-    )
+    members = once("try_cast(_tree AS MAP<STRING, VARIANT>)")
+    return with_json_tree(rows, text, "_tree").selectExpr(*rows.columns, f"{members} AS {name}")
 
 
 def json_type(value: Column) -> Column:

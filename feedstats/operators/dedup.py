@@ -40,8 +40,9 @@ def merge_last_per_hash(parts: DataFrame, *period: str) -> DataFrame:
 def first_announcements(blocks: DataFrame) -> DataFrame:
     """The first message of each block hash, and every block that has no hash."""
     unhashed = F.when(F.col("hash_text").isNull(), F.col("seq")).alias("_unhashed")
+    # Block hashes all begin with zeros, and a sort compares only the first bytes of a text cheaply.
     return (
-        blocks.groupBy("hash_text", unhashed)
+        blocks.groupBy(F.xxhash64("hash_text"), "hash_text", unhashed)
         .agg(first_arrived("feed", "number", "found_by").alias("_first"))
         .select("_first.*")
     )

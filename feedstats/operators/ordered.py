@@ -5,10 +5,11 @@ burst. Here the sequence is cut at sampled positions into slices of about equal
 on its own and then corrected by what all earlier slices add up to, which takes one row per slice.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedstats.functions.arrival import arrival_position
@@ -26,38 +27,50 @@ _SAMPLES_PER_SLICE = 8
 
 @dataclass(frozen=True)
 class Slicer:
-    """Cuts rows, ordered by the numeric struct ``position``, into ``count`` consecutive slices.
+    """Cuts rows, ordered by the ``fields`` of the numeric struct ``position``, into consecutive slices.
 
-    The cut points are fixed once sampled, so a task that is run again puts each row in the same slice.
-    They affect only the balance of the work, never a result.
+    Each of the ``levels`` is an array of positions that halve the slices of the level before. They are fixed
+    once sampled, so a task that is run again puts each row in the same slice. They affect only the balance of
+    the work, never a result.
     """
 
     position: Column
-    cuts: Column
-    count: int
+    fields: Sequence[str]
+    levels: Sequence[Column]
 
     @classmethod
     def fit(cls, rows: DataFrame, position: Column) -> "Slicer":
         """Choose cut points from a sample. Pass the cheapest frame that has the same spread of positions."""
         total = rows.count()
         wanted = min(MAX_SLICES, max(total // _ROWS_PER_SLICE, _SLICES_PER_TASK * shuffle_width(rows.sparkSession)))
-        fraction = min(1.0, wanted * _SAMPLES_PER_SLICE / max(total, 1))
+        depth = math.ceil(math.log2(wanted))
+        fraction = min(1.0, 2**depth * _SAMPLES_PER_SLICE / max(total, 1))
         sample = rows.sample(fraction, seed=0).select(position.alias(POSITION)).select(f"{POSITION}.*")
-        points = sorted(set(sample.collect()))[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE][: MAX_SLICES - 1]
-        return cls(position, literal_array(map(Row.asDict, points), sample.schema.simpleString()), len(points) + 1)
+        points = [point.asDict() for point in sorted(set(sample.collect()))]
+        point_type = sample.schema.simpleString()
+        levels = [literal_array(_middles(points, 2**level), point_type) for level in range(depth if points else 0)]
+        return cls(position, sample.columns, levels)
 
     @classmethod
     def by_arrival(cls, messages: DataFrame) -> "Slicer":
         """A slicer for arrival order. Raw rows will do, which spares parsing them."""
         return cls.fit(messages, arrival_position())
 
+    @property
+    def count(self) -> int:
+        """The number of slices. Some may be empty."""
+        return 2 ** len(self.levels)
+
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add each row's position and, by binary search among the cut points, its slice."""
-        steps = ", ".join(str(1 << bit) for bit in reversed(range(self.count.bit_length())))
-        search = f"""aggregate(array({steps}), 0,
-            (below, step) -> IF(try_element_at(_cuts, below + step) <= {POSITION}, below + step, below))"""
-        located = rows.withColumns({POSITION: self.position, "_cuts": self.cuts})
-        return located.withColumn(SLICE, F.expr(search)).drop("_cuts")
+        """Add each row's position and, by binary search, its slice.
+
+        The search takes a projection per level, which Spark compiles. A loop in a lambda would be interpreted.
+        """
+        position, number = F.col(POSITION), F.col(SLICE)
+        located = rows.withColumns({POSITION: self.position, SLICE: F.lit(0)})
+        for cuts in self.levels:
+            located = located.withColumn(SLICE, 2 * number + F.when(cuts[number] <= position, 1).otherwise(0))
+        return located
 
 
 def with_preceding(
@@ -66,17 +79,19 @@ def with_preceding(
     by: Sequence[str] = (),
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    minima: Mapping[str, Column] | None = None,
     contributors: DataFrame | None = None,
 ) -> DataFrame:
-    """Add sums and maxima over all rows that come strictly before each row.
+    """Add sums, maxima and minima over all rows that come strictly before each row.
 
-    Sums start at 0 and maxima at null; null values are skipped. The maximum of a struct that begins with
+    Sums start at 0 and the others at null; null values are skipped. The maximum of a struct that begins with
     the ordering columns is the previous value. With ``by``, whose columns must not be null, each group is a
     sequence of its own. The rows are read twice, unless ``contributors`` holds those of them that have
     values, which then takes the place of the first reading.
     """
     running = {name: (F.sum, value) for name, value in (sums or {}).items()}
     running |= {name: (F.max, value) for name, value in (maxima or {}).items()}
+    running |= {name: (F.min, value) for name, value in (minima or {}).items()}
     sliced = slicer.apply(rows)
 
     counted = sliced
@@ -86,18 +101,24 @@ def with_preceding(
         every_slice = rows.sparkSession.range(slicer.count, numPartitions=1).selectExpr(f"int(id) AS {SLICE}")
         counted = slicer.apply(contributors).unionByName(every_slice, allowMissingColumns=True)
     per_slice = counted.groupBy(*by, SLICE).agg(*(merge(value).alias(name) for name, (merge, value) in running.items()))
-    earlier_slices = _preceding(by, SLICE)
+    earlier_slices = _preceding(by, [SLICE])
     carries = {f"_carried_{name}": merge(name).over(earlier_slices) for name, (merge, _) in running.items()}
     carried = per_slice.withColumns(carries).drop(*running)
 
-    earlier_rows = _preceding([*by, SLICE], POSITION)
+    earlier_rows = _preceding([*by, SLICE], [f"{POSITION}.{field}" for field in slicer.fields])
     local = sliced.withColumns({name: merge(value).over(earlier_rows) for name, (merge, value) in running.items()})
     # Without groups there are at most MAX_SLICES carried rows. With groups the join reuses the window's shuffle.
     joined = local.join(carried if by else F.broadcast(carried), [*by, SLICE], "left")
     combined = {name: F.expr(f"coalesce({name}, 0) + coalesce(_carried_{name}, 0)") for name in sums or ()}
     combined |= {name: F.greatest(name, f"_carried_{name}") for name in maxima or ()}
+    combined |= {name: F.least(name, f"_carried_{name}") for name in minima or ()}
     return joined.withColumns(combined).select(*rows.columns, *running)
 
 
-def _preceding(partition: Sequence[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _preceding(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _middles(points: Sequence[dict], parts: int) -> list[dict]:
+    """The middle point of each of ``parts`` equal runs of the sorted points."""
+    return [points[(2 * part + 1) * len(points) // (2 * parts)] for part in range(parts)]

@@ -43,14 +43,18 @@ class Windowing:
 
 
 def summarise_windows(messages: DataFrame, windowing: Windowing = Windowing(), time: str = "arrival_time") -> DataFrame:
-    """One summary per window that holds a transaction or a rate. Rows of other feeds are ignored.
+    """One summary per window that holds a transaction or a rate. Rows of other feeds are ignored."""
+    return summarise_kept(last_per_hash(messages.where(F.col(time).isNotNull()), windowing.start(time)))
 
-    On a stream, ``time`` must be a TIMESTAMP with a watermark; each window then appears once, when it closes.
+
+def kept_until_closed(stream: DataFrame, windowing: Windowing, time: str) -> DataFrame:
+    """Hold each window's last message per hash in the state store, and emit them together when it closes.
+
+    ``time`` must be a TIMESTAMP with a watermark. Every batch of the result holds whole windows, so
+    ``summarise_kept`` needs no state of its own to add them up.
     """
-    if not messages.isStreaming:
-        return summarise_kept(last_per_hash(messages.where(F.col(time).isNotNull()), windowing.start(time)))
-    kept = last_per_hash(messages, windowing.over(time)).withColumn("window_start", from_instant("window.start"))
-    return _summarise(_as_parts(kept), "window_start", "window").drop("window")
+    kept = last_per_hash(stream, windowing.over(time))
+    return kept.withColumn("window_start", from_instant("window.start")).drop("window")
 
 
 def summarise_kept(kept: DataFrame) -> DataFrame:

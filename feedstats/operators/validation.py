@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedstats.functions.json_text import WHITE_SPACE, with_json_tree
+from feedstats.functions.json_text import WHITE_SPACE, once, with_json_tree
 from feedstats.schemas import INTEGER, NUMBER, TEXT, Field
 
 Layouts = Mapping[str, Sequence[Field]]
@@ -83,15 +83,15 @@ def validate(rows: DataFrame, text: str, layouts: Layouts, selector: str) -> Dat
         .selectExpr("*", f"try_cast(_tree AS STRUCT<{keys}>) AS _object")
         .selectExpr("*", *(f"{member} AS _{column}" for column, member in members.items()))
         .selectExpr("*", f"CASE WHEN _plain THEN NULL {verdicts} END AS _reason")
+        .selectExpr("*", f"{once('_reason')} AS reason")
     )
 
-    values = ", ".join(
+    values = (
         f"""CASE WHEN _plain THEN {_plain_value(f"_line_{column}", kind)}
-                 WHEN _reason IS NULL THEN try_cast(_{column} AS {kind}) END AS {column}"""
+                 WHEN reason IS NULL THEN try_cast(_{column} AS {kind}) END AS {column}"""
         for column, kind in kinds.items()
     )
-    # A generator keeps later filters from being pushed below the parse, which would repeat it for each.
-    return judged.selectExpr(*rows.columns, f"inline(array(struct({values}, _reason AS reason)))")
+    return judged.selectExpr(*rows.columns, *values, "reason")
 
 
 def _choose(selector: str, choices: Mapping[str, str]) -> str:

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.folders import stage
+from feedstats.functions.arrival import first_arrived
 from feedstats.functions.clock import FIVE_MINUTES, floor_time, seconds_between
 from feedstats.functions.json_text import json_type, with_json_object
 from feedstats.operators.gaps import pauses
 from feedstats.operators.groups import join_on
 from feedstats.operators.median import exact_median
 from feedstats.operators.messages import is_valid
+from feedstats.operators.offsets import PARTITION
 from feedstats.operators.ordered import Slicer, with_preceding
+from feedstats.operators.summaries import summarise_windows
 from feedstats.schemas import BLOCK, FEED_FIELDS, FEEDS, RATE, TRANSACTION
 from feedstats.sources.tables import InputTables
 
@@ -131,3 +134,29 @@ def resend_delay_profile(spark: SparkSession, data_dir: str, timeouts: Sequence[
         .select("feed", "repeats", F.inline("misses"))
         .selectExpr("feed", "timeout_seconds", "repeats", "missed", "try_divide(missed, repeats) AS missed_share")
     )
+
+
+def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-minute summaries that redelivery distorts, beside what they would be if each offset came once.
+
+    The summaries count a redelivered transaction again, and a redelivered rate can price a later window. The
+    ``once_`` columns go by the first delivery of each offset. A window appears if it holds a later one.
+    """
+    columns = ("number", "time_text", "hash_text")
+    valid = InputTables(spark, data_dir).valid(TRANSACTION, RATE)
+    messages = stage(valid.select(*PARTITION, "msg_offset", "arrival_time", "seq", *columns), "deliveries")
+    first_deliveries = (
+        messages.groupBy("msg_offset", *PARTITION).agg(first_arrived(*columns).alias("first")).select("feed", "first.*")
+    )
+
+    def figures(rows: DataFrame, prefix: str) -> DataFrame:
+        return summarise_windows(rows).selectExpr(
+            "window_start",
+            f"nb_transaction AS {prefix}nb_transaction",
+            f"nb_rate AS {prefix}nb_rate",
+            f"transaction_total_amount AS {prefix}total_amount",
+            f"transaction_total_amount_euro AS {prefix}total_amount_euro",
+        )
+
+    compared = figures(messages, "").join(figures(first_deliveries, "once_"), "window_start", "left").fillna(0)
+    return compared.where("nb_transaction > once_nb_transaction OR nb_rate > once_nb_rate")

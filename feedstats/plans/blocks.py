@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedstats.folders import stage
-from feedstats.functions.arrival import first_arrived, last_arrived, stamped
-from feedstats.functions.clock import periods, seconds_between
+from feedstats.functions.arrival import arrival_position, first_arrived, last_arrived, stamped
+from feedstats.functions.clock import HOUR, floor_time, periods, seconds_between
 from feedstats.operators.dedup import first_announcements
-from feedstats.operators.ordered import with_preceding
+from feedstats.operators.messages import of_feed
+from feedstats.operators.ordered import Slicer, with_preceding
 from feedstats.operators.pricing import price_blocks
 from feedstats.schemas import BLOCK, RATE, TRANSACTION
 from feedstats.sources.tables import InputTables
@@ -78,6 +79,50 @@ def block_interval_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def block_wait_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each hour's transactions waited for the next new block: the least time until a payment is settled.
+
+    Transactions after the last block are ``waiting`` and have no part in the mean or the longest wait.
+    """
+    inputs = InputTables(spark, data_dir)
+    columns = ("feed", "seq", "arrival_time")
+    blocks = first_announcements(inputs.valid(BLOCK)).select(*columns, F.col("arrival_time").alias("found"))
+    events = inputs.valid(TRANSACTION).select(*columns).unionByName(blocks, allowMissingColumns=True)
+    # With the order reversed, the blocks that precede a transaction are those that came after it.
+    slicer = Slicer.fit(inputs.raw(TRANSACTION, BLOCK), arrival_position(backwards=True))
+    wait = seconds_between("arrival_time", "next_block")
+    return (
+        of_feed(with_preceding(events, slicer, minima={"next_block": F.col("found")}, contributors=blocks), TRANSACTION)
+        .groupBy(floor_time("arrival_time", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("nb_transaction"),
+            F.count_if(wait.isNull()).alias("waiting"),
+            F.avg(wait).alias("mean_wait_seconds"),
+            F.max(wait).alias("longest_wait_seconds"),
+        )
+    )
+
+
+def miner_streaks(spark: SparkSession, data_dir: str, at_least: int = 2) -> DataFrame:
+    """Runs of successive blocks from one miner. Long ones hint at a miner that withholds blocks or holds a majority.
+
+    Only first announcements count. Names match exactly, and a block without a name belongs to no run.
+    """
+    first = first_announcements(InputTables(spark, data_dir).valid(BLOCK))
+    blocks = stage(first.select("feed", "seq", "arrival_time", "found_by"), "blocks")
+    slicer = Slicer.by_arrival(blocks)
+    numbered = stage(with_preceding(blocks, slicer, sums={"all_before": F.lit(1)}), "numbered-blocks")
+    named = numbered.where(F.col("found_by") != "")
+    # Throughout a run, the number of earlier blocks from others stays the same.
+    return (
+        with_preceding(named, slicer, by=["found_by"], sums={"own_before": F.lit(1)})
+        .groupBy("found_by", (F.col("all_before") - F.col("own_before")).alias("run"))
+        .agg(F.count("*").alias("blocks"), first_arrived().alias("first"), F.max("arrival_time").alias("last_arrival"))
+        .where(F.col("blocks") >= at_least)
+        .selectExpr("first.seq", "found_by", "blocks", "first.arrival_time AS first_arrival", "last_arrival")
+    )
+
+
 def miner_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Miners ranked per day and month by the blocks that they announced first, with their rewards."""
     inputs = InputTables(spark, data_dir)

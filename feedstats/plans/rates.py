@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from feedstats.folders import stage
 from feedstats.functions.arrival import first_arrived, last_arrived
-from feedstats.functions.clock import FIVE_MINUTES, HOUR, duration, floor_time, seconds_between
+from feedstats.functions.clock import HOUR, duration, floor_time, seconds_between
 from feedstats.operators.groups import broadcast_if_small
 from feedstats.operators.median import exact_median
 from feedstats.operators.pricing import with_latest_rate, with_previous_rate
 from feedstats.operators.smoothing import smooth
-from feedstats.plans.windows import counted_transactions
+from feedstats.plans.windows import closing_rates, counted_transactions
 from feedstats.schemas import BLOCK, RATE
 from feedstats.sources.tables import InputTables
 
@@ -59,12 +59,7 @@ def rate_time_weighted_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_volatility_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's realised volatility and deepest fall, from the closing rates of its five-minute windows."""
-    closes = (
-        _positive_rates(InputTables(spark, data_dir))
-        .groupBy(floor_time("arrival_time", FIVE_MINUTES).alias("window_start"))
-        .agg(last_arrived("number")["number"].alias("close"))
-        .withColumn("day", F.to_date("window_start"))
-    )
+    closes = closing_rates(_positive_rates(InputTables(spark, data_dir))).withColumn("day", F.to_date("window_start"))
     so_far = Window.partitionBy("day").orderBy("window_start")
     moves = closes.withColumns(
         {
@@ -93,17 +88,16 @@ def rate_outlier_impact(spark: SparkSession, data_dir: str, tolerance: float = 0
         .groupBy(F.col("rate_seq").alias("seq"))
         .agg(F.count("*").alias("blocks"))
     )
-    closes = rates.groupBy(floor_time("arrival_time", FIVE_MINUTES)).agg(last_arrived()["seq"].alias("seq"))
     return (
         outliers.join(uses, "seq", "left")
-        .join(closes.select("seq", F.lit(True).alias("closes")), "seq", "left")
+        .join(closing_rates(rates), "seq", "left")
         .selectExpr(
             "seq",
             "arrival_time",
             "number AS rate",
             "hour_median",
             "coalesce(blocks, 0) AS blocks_priced",
-            "closes IS NOT NULL AS prices_window",
+            "close IS NOT NULL AS prices_window",
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedstats.folders import work_folder
-from feedstats.functions.arrival import last_arrived
+from feedstats.functions.arrival import first_arrived, last_arrived
 from feedstats.functions.clock import seconds_between
 from feedstats.operators.dedup import last_per_hash
 from feedstats.operators.messages import accepted, parse_messages
@@ -91,6 +91,33 @@ def cross_window_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def amount_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashes that were sent with more than one amount, which points to a faulty relay or to tampering.
+
+    A summary keeps the last amount without a word; this shows what it replaced.
+    """
+    amounts = (
+        InputTables(spark, data_dir)
+        .valid(TRANSACTION)
+        .where(F.col("hash_text").isNotNull())
+        .groupBy(F.col("hash_text").alias("transaction_hash"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("number").alias("min_amount"),
+            F.max("number").alias("max_amount"),
+            first_arrived("number", "msg_key").alias("first"),
+            last_arrived("number", "msg_key").alias("last"),
+        )
+    )
+    return amounts.where(F.col("min_amount") < F.col("max_amount")).selectExpr(
+        "* EXCEPT (first, last)",
+        "first.number AS first_amount",
+        "last.number AS last_amount",
+        "first.msg_key AS first_sender",
+        "last.msg_key AS last_sender",
+    )
+
+
 class Ledger:
     """A table with the latest state of every transaction hash, loaded in runs of whole days."""
 

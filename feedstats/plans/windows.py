@@ -1,5 +1,7 @@
 """Transaction summaries per window, and the reports that explain or build on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,14 +36,14 @@ def transaction_stats_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     return transaction_stats(spark, data_dir, HOUR, "event")
 
 
-def counted_transactions(inputs: InputTables) -> DataFrame:
+def counted_transactions(inputs: InputTables, keep: Sequence[str] = ("number",)) -> DataFrame:
     """The transactions whose amounts count: the last of each hash in each five-minute ``window_start``."""
-    return last_per_hash(inputs.valid(TRANSACTION), floor_time("arrival_time", FIVE_MINUTES).alias("window_start"))
+    return last_per_hash(inputs.valid(TRANSACTION), Windowing().start("arrival_time"), keep=keep)
 
 
 def tx_dedup_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that count in each window, with the number of messages that each one stands for."""
-    return counted_transactions(InputTables(spark, data_dir)).selectExpr(
+    return counted_transactions(InputTables(spark, data_dir), keep=("number", "time_text")).selectExpr(
         "seq",
         "window_start",
         "hash_text AS transaction_hash",
@@ -53,19 +55,23 @@ def tx_dedup_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_last_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate that priced each window. A null ``rate_seq`` marks a window that had none and was valued at 0."""
-    is_rate = F.col("feed") == RATE
+    inputs = InputTables(spark, data_dir)
+    traffic = inputs.valid(TRANSACTION).groupBy(Windowing().start("arrival_time")).count()
+    return traffic.join(closing_rates(inputs.valid(RATE)), "window_start", "full").selectExpr(
+        "window_start",
+        "coalesce(count, 0) AS nb_transaction",
+        "coalesce(nb_rate, 0) AS nb_rate",
+        "coalesce(close, 0D) AS rate",
+        "seq AS rate_seq",
+    )
+
+
+def closing_rates(rates: DataFrame) -> DataFrame:
+    """Per five-minute ``window_start`` with rates: their number, and the last one's ``seq`` and value as ``close``."""
     return (
-        InputTables(spark, data_dir)
-        .valid(TRANSACTION, RATE)
-        .groupBy(floor_time("arrival_time", FIVE_MINUTES).alias("window_start"), "feed")
-        .agg(F.count("*").alias("messages"), last_arrived("number").alias("last"))
-        .groupBy("window_start")
-        .agg(
-            F.sum(F.when(is_rate, 0).otherwise(F.col("messages"))).alias("nb_transaction"),
-            F.sum(F.when(is_rate, F.col("messages")).otherwise(0)).alias("nb_rate"),
-            F.max(F.when(is_rate, F.col("last"))).alias("last"),
-        )
-        .selectExpr("* EXCEPT (last)", "coalesce(last.number, 0D) AS rate", "last.seq AS rate_seq")
+        rates.groupBy(Windowing().start("arrival_time"))
+        .agg(F.count("*").alias("nb_rate"), last_arrived("number").alias("last"))
+        .selectExpr("window_start", "nb_rate", "last.seq", "last.number AS close")
     )
 
 
@@ -149,11 +155,8 @@ def valuation_compare_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("rate_seq").isNull()).alias("unpriced_by_latest"),
         )
     )
-    closes = rates.groupBy(floor_time("arrival_time", FIVE_MINUTES).alias("window_start")).agg(
-        last_arrived("number")["number"].alias("close")
-    )
     return (
-        per_window.join(closes, "window_start", "left")
+        per_window.join(closing_rates(rates), "window_start", "left")
         .groupBy(F.to_date("window_start").alias("day"))
         .agg(
             F.sum("kept").alias("kept"),

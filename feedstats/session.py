@@ -8,14 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# With a class loader per session, every streaming query compiles its generated code anew at each start.
-SHARED_CLASSES = {"spark.sql.artifact.isolation.enabled": "false"}
+# Settings that streams also apply to a session that was built elsewhere, unless that session chooses otherwise.
+TUNING = {
+    # With a class loader per session, every streaming query compiles its generated code anew at each start.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Most tasks write to a few folders, such as valid and invalid rows, and then need not sort by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    **SHARED_CLASSES,
+    # Recording the Python line of every column expression slows down each plan that a micro-batch builds.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **TUNING,
 }
 
 

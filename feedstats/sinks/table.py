@@ -50,13 +50,7 @@ class Table:
         commits = self._markers.names()
         earlier = _find(commits, label)
         commit = earlier or f"{len(commits):010d}-{'all' if replace else 'add'}-{label}"
-        (
-            rows.select(*self._schema.names, F.lit(commit).alias(_COMMIT))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self._partition_by, _COMMIT)
-            .parquet(self.path)
-        )
+        self._write_files(rows.select(*self._schema.names), commit)
         if not earlier:
             (self._markers / commit).touch()
         if self._max_loads and len(_live(self._markers.names(), None)) > self._max_loads:
@@ -76,8 +70,7 @@ class Table:
         commits = _live(self._markers.names(), before)
         if not commits:
             return empty_frame(self._spark, self._schema)
-        stored = self._spark.read.schema(StructType(list(self._schema)).add(_COMMIT, "string")).parquet(self.path)
-        rows = stored.where(F.col(_COMMIT).isin(commits))
+        rows = self._read_files(commits)
         if matching is not None:
             rows = join_on(rows, matching, matching.columns, "left_semi")
         if self._key and len(commits) > 1:
@@ -96,6 +89,20 @@ class Table:
         commits = self._markers.names()
         return commits[: len(commits) - len(_live(commits, None))]
 
+    def _write_files(self, rows: DataFrame, commit: str) -> None:
+        if self._partition_by:
+            writer = rows.withColumn(_COMMIT, F.lit(commit)).write.partitionBy(*self._partition_by, _COMMIT)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        else:
+            rows.write.parquet(f"{self.path}/{_COMMIT}={commit}", mode="overwrite")
+
+    def _read_files(self, commits: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(StructType(list(self._schema)).add(_COMMIT, "string"))
+        if self._partition_by:
+            return reader.parquet(self.path).where(F.col(_COMMIT).isin(commits))
+        # Naming the folders spares listing those that a compaction has superseded.
+        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{_COMMIT}={commit}" for commit in commits))
+
 
 def _label(commit: str) -> str:
     return commit.split("-", 2)[2]

@@ -1,5 +1,6 @@
 """The retained input tables: Parquet files or folders that lie side by side in one data folder."""
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,17 +27,18 @@ class InputTables:
 
     def raw(self, *feeds: str) -> DataFrame:
         """Every delivery of the feeds, tagged with its ``feed``."""
-        return reduce(DataFrame.unionByName, map(self._feed, feeds or FEEDS))
+        return _union(self._feed, feeds)
 
     def spread(self, *feeds: str) -> DataFrame:
-        """Like ``raw``, but shared out among all cores if the files have too few splits for that."""
-        raw = self.raw(*feeds)
-        cores = self._spark.sparkContext.defaultParallelism
-        return raw.repartition(cores, "seq") if self._has_few_splits(feeds or FEEDS, cores) else raw
+        """Like ``raw``, but a feed is shared out among all cores if its files have too few splits for that."""
+        return _union(self._spread_feed, feeds)
 
     def parsed(self, *feeds: str) -> DataFrame:
-        """Every delivery of the feeds, with its parsed fields or the reason that it is invalid."""
-        return parse_messages(self.spread(*feeds), feeds or FEEDS)
+        """Every delivery of the feeds, with its parsed fields or the reason that it is invalid.
+
+        Each feed is parsed before the union, so that its scan, parse and filters run as one loop.
+        """
+        return _union(lambda feed: parse_messages(self._spread_feed(feed), [feed]), feeds)
 
     def valid(self, *feeds: str) -> DataFrame:
         """The valid messages of the feeds."""
@@ -61,9 +63,11 @@ class InputTables:
     def _feed(self, feed: str) -> DataFrame:
         return self._read(f"{feed}_feed", DELIVERY_SCHEMA).withColumn("feed", F.lit(feed))
 
-    def _has_few_splits(self, feeds: tuple[str, ...], cores: int) -> bool:
-        size = sum(Folder(self._spark, self._path(f"{feed}_feed")).size() for feed in feeds)
-        return _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES // 2
+    def _spread_feed(self, feed: str) -> DataFrame:
+        cores = self._spark.sparkContext.defaultParallelism
+        size = Folder(self._spark, self._path(f"{feed}_feed")).size()
+        has_few_splits = _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES // 2
+        return self._feed(feed).repartition(cores, "seq") if has_few_splits else self._feed(feed)
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(self._path(table))
@@ -78,5 +82,9 @@ class ArchivedFeeds(InputTables):
     def _feed(self, feed: str) -> DataFrame:
         return of_feed(read_archive(self._spark, self._data_dir), feed).drop("day")
 
-    def _has_few_splits(self, feeds: tuple[str, ...], cores: int) -> bool:
-        return False
+    def _spread_feed(self, feed: str) -> DataFrame:
+        return self._feed(feed)
+
+
+def _union(read: Callable[[str], DataFrame], feeds: Sequence[str]) -> DataFrame:
+    return reduce(DataFrame.unionByName, map(read, feeds or FEEDS))

@@ -1,18 +1,17 @@
 """Jobs that go by the messages' own timestamps and so must cope with late and misdated ones."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.functions.arrival import arrival_position
-from feedstats.functions.clock import duration, to_instant
+from feedstats.functions.clock import DAY, duration, to_instant
 from feedstats.operators.dedup import last_per_hash, merge_last_per_hash
+from feedstats.operators.groups import broadcast_if_small
 from feedstats.operators.messages import of_feed
 from feedstats.operators.ordered import Slicer, with_preceding
 from feedstats.operators.pricing import in_euro
-from feedstats.operators.summaries import SUMMARY_SCHEMA, Windowing, summarise_kept, summarise_windows, summary_report
-from feedstats.schemas import BLOCK, CLOCK, RATE, TRANSACTION
+from feedstats.operators.summaries import SUMMARY_SCHEMA, kept_until_closed, summarise_kept, summary_report
+from feedstats.schemas import BLOCK, CLOCK, FEEDS, RATE, TRANSACTION
 from feedstats.session import cached
 from feedstats.settings import JobSettings
 from feedstats.sinks.table import Table
@@ -31,10 +30,11 @@ _PRICED_BLOCK_SCHEMA = (
 )
 _KEPT_SCHEMA = (
     "window_start timestamp_ntz, feed string, hash_text string, messages bigint, "
-    "arrival_time timestamp_ntz, seq bigint, number double, time_text string, shelf int"
+    "arrival_time timestamp_ntz, seq bigint, number double, time_text string, shelf string"
 )
-# Days share this many folders in turn, so that misdated messages cannot make one for every day of a century.
-_SHELVES = 16
+# Messages dated further from their arrival share one shelf, or they could make one for every day of a century.
+_PLAUSIBLE_DELAY = 7 * DAY
+_MISDATED = "misdated"
 
 
 def timing_fault(allowance: int) -> Column:
@@ -47,18 +47,23 @@ def timing_fault(allowance: int) -> Column:
     )
 
 
-def set_aside_mistimed(stream: FeedStream, feeds: tuple[str, ...], allowance: int = ALLOWANCE) -> Table:
+def set_aside_mistimed(stream: FeedStream, allowance: int = ALLOWANCE) -> Table:
     """Keep the valid messages that are not on time in a side table, with their fault."""
-    mistimed = stream.valid(*feeds).withColumn("fault", timing_fault(allowance)).where(F.col("fault").isNotNull())
+    mistimed = stream.valid(*FEEDS).withColumn("fault", timing_fault(allowance)).where(F.col("fault").isNotNull())
     return stream.append("set_aside", mistimed.drop("msg_value", "reason", "status"))
 
 
-def summarise_by_event_time(stream: FeedStream, windowing: Windowing, allowance: int = ALLOWANCE) -> Table:
+def summarise_by_event_time(stream: FeedStream, allowance: int = ALLOWANCE) -> Table:
     """Write each event-time window once, when no on-time message can reach it any more.
 
     An on-time message may be dated one allowance ahead, and a later one one allowance back, so the watermark
     trails by two. Mistimed rows count as ticks at their arrival: they can neither stall nor rush it.
     """
+    summaries = stream.table("on_time_summaries", SUMMARY_SCHEMA)
+
+    def handle(batch: MicroBatch) -> None:
+        summaries.write(summary_report(summarise_kept(batch.rows)), batch.label)
+
     on_time = timing_fault(allowance).isNull()
     timed = (
         stream.clocked(TRANSACTION, RATE)
@@ -71,14 +76,15 @@ def summarise_by_event_time(stream: FeedStream, windowing: Windowing, allowance:
         )
         .withWatermark("time", f"{2 * allowance} seconds")
     )
-    return stream.append("summaries", summary_report(summarise_windows(timed, windowing, "time")))
+    stream.consume("on_time_summaries", kept_until_closed(timed, stream.settings.windowing, "time"), handle)
+    return summaries
 
 
 def stream_event_time_stats(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
     """Window summaries by event time. Late, early and undated messages go to the table ``set_aside``."""
     stream = FeedReplay.of(spark, data_dir, (TRANSACTION, RATE), settings)
-    set_aside_mistimed(stream, (TRANSACTION, RATE))
-    return stream.result_of(partial(summarise_by_event_time, windowing=settings.windowing))
+    set_aside_mistimed(stream)
+    return stream.result_of(summarise_by_event_time)
 
 
 def price_blocks_by_event_time(stream: FeedStream, allowance: int = ALLOWANCE) -> Table:
@@ -104,7 +110,7 @@ def price_blocks_by_event_time(stream: FeedStream, allowance: int = ALLOWANCE) -
             batch.carry(rows.where("NOT settled").drop("settled").unionByName(last_rate, allowMissingColumns=True))
 
     columns = ("feed", "seq", "arrival_time", "event_time", "number", "found_by")
-    stream.consume("blocks", stream.clocked(BLOCK, RATE).select(*columns), handle)
+    stream.consume("priced_blocks", stream.clocked(BLOCK, RATE).select(*columns), handle)
     return priced
 
 
@@ -113,35 +119,37 @@ def stream_block_stats_event_time(
 ) -> DataFrame:
     """Blocks at the rate that held when they were found. Mistimed messages go to the table ``set_aside``."""
     stream = FeedReplay.of(spark, data_dir, (BLOCK, RATE), settings)
-    set_aside_mistimed(stream, (BLOCK, RATE))
+    set_aside_mistimed(stream)
     return stream.result_of(price_blocks_by_event_time)
 
 
-def correct_windows(stream: FeedStream, windowing: Windowing) -> Table:
+def correct_windows(stream: FeedStream) -> Table:
     """Keep event-time summaries up to date, revising a window whenever a message reaches it, however late.
 
     A resent hash can lower a window's maximum, so a summary cannot be revised from itself. Each batch's last
-    amounts are shelved by day, and only the windows that a batch touches are summed again from them.
+    amounts are shelved by day. A batch reads only the shelves and sums only the windows that it touches, however
+    many days the stream has seen.
     """
     amounts = stream.table("amounts", _KEPT_SCHEMA, partition_by=["shelf"])
-    summaries = stream.table("summaries", SUMMARY_SCHEMA, key=["window_start"])
-    shelf = F.pmod(F.unix_date(F.to_date("window_start")), F.lit(_SHELVES))
+    summaries = stream.table("corrected_summaries", SUMMARY_SCHEMA, key=["window_start"])
+    day = F.to_date("window_start").cast("string")
+    is_plausible = F.abs(F.col("arrival_time") - F.col("window_start")) <= duration(_PLAUSIBLE_DELAY)
+    shelf = F.when(is_plausible, day).otherwise(_MISDATED)
 
     def handle(batch: MicroBatch) -> None:
         kept = last_per_hash(batch.rows, "window_start").withColumn("shelf", shelf)
         amounts.write(kept.hint("rebalance", "shelf"), batch.label)
         with cached(batch.rows.select("window_start").distinct()) as touched:
-            shelves = [row[0] for row in touched.select(shelf).distinct().collect()]
-            history = amounts.read(matching=touched).where(F.col("shelf").isin(shelves))
+            days = [row[0] for row in touched.select(day).distinct().collect()]
+            history = amounts.read(matching=broadcast_if_small(touched)).where(F.col("shelf").isin(_MISDATED, *days))
             summaries.write(summary_report(summarise_kept(merge_last_per_hash(history, "window_start"))), batch.label)
 
     columns = ("feed", "seq", "arrival_time", "number", "time_text", "hash_text")
     dated = stream.valid(TRANSACTION, RATE).where(F.col("event_time").isNotNull())
-    stream.consume("corrections", dated.select(*columns, windowing.start("event_time")), handle)
+    stream.consume("corrected_summaries", dated.select(*columns, stream.settings.windowing.start("event_time")), handle)
     return summaries
 
 
 def stream_window_corrections(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
     """Event-time summaries that are published after every batch and revised for late messages."""
-    stream = FeedReplay.of(spark, data_dir, (TRANSACTION, RATE), settings)
-    return stream.result_of(partial(correct_windows, windowing=settings.windowing))
+    return FeedReplay.of(spark, data_dir, (TRANSACTION, RATE), settings).result_of(correct_windows)

@@ -15,7 +15,7 @@ from feedstats.operators.documents import block_documents, document_report, rate
 from feedstats.operators.messages import of_feed
 from feedstats.operators.ordered import Slicer
 from feedstats.operators.pricing import price_blocks
-from feedstats.operators.summaries import Windowing, summarise_windows
+from feedstats.operators.summaries import Windowing, kept_until_closed, summarise_kept
 from feedstats.schemas import BLOCK, BLOCKS_INDEX, FEEDS, RATE, RATES_INDEX, TRANSACTION, TRANSACTIONS_INDEX
 from feedstats.settings import JobSettings
 from feedstats.sinks.store import DocumentSink
@@ -32,10 +32,13 @@ def index_summaries(stream: FeedStream, sink: DocumentSink, settings: JobSetting
 
     One watermark follows all rows together. With one per feed, a silent rate feed would hold every window back.
     """
+
+    def handle(batch: MicroBatch) -> None:
+        sink.put(summary_documents(summarise_kept(batch.rows), settings.windowing.seconds, settings.ids), batch.label)
+
     timed = stream.clocked(TRANSACTION, RATE).withColumn("time", to_instant("arrival_time"))
-    summaries = summarise_windows(timed.withWatermark("time", "0 seconds"), settings.windowing, "time")
-    documents = summary_documents(summaries, settings.windowing.seconds, settings.ids)
-    stream.consume("summaries", documents, lambda batch: sink.put(batch.rows, batch.label))
+    closed = kept_until_closed(timed.withWatermark("time", "0 seconds"), settings.windowing, "time")
+    stream.consume("summaries", closed, handle)
 
 
 def index_blocks(stream: FeedStream, sink: DocumentSink, settings: JobSettings) -> None:

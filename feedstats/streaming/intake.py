@@ -8,29 +8,36 @@ from pyspark.sql import functions as F
 from feedstats.folders import Folder
 from feedstats.operators.messages import REJECT_COLUMNS, is_valid, parse_messages, without_valid_text
 from feedstats.schemas import CLOCK
+from feedstats.settings import JobSettings
 from feedstats.streaming.job import StreamJob
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 
+_SPLIT_BY = ("status", "feed")
+
 
 class FeedStream(StreamJob):
     """Validates a stream of raw rows for any number of queries that read the result.
 
-    The log is split by ``status`` into accepted messages, the quarantine and clock ticks. No payload can stop
-    it, and Spark's file sink makes each batch visible exactly once and as a whole.
+    The log is split by ``status`` into accepted messages, the quarantine and clock ticks, and then by feed, so
+    that a query opens only the files of the feeds that it reads. No payload can stop it, and Spark's file sink
+    makes each batch visible exactly once and as a whole.
 
     The queries rely on one property of ``raw``: every batch is later in ``arrival_time`` than the batches
     before it. Within a batch the order does not matter.
     """
 
-    def __init__(self, raw: DataFrame, feeds: Sequence[str], folder: str, parallelism: int | None = None):
-        super().__init__(raw.sparkSession, folder, parallelism)
-        self._log_path = Folder(self.spark, f"{folder}/messages").make().path
+    def __init__(self, raw: DataFrame, feeds: Sequence[str], settings: JobSettings):
+        super().__init__(raw.sparkSession, settings.folder, settings.parallelism)
+        self.settings = settings
+        self._log_path = Folder(self.spark, f"{self.folder}/messages").make().path
         status = F.when(F.col("feed") == CLOCK, CLOCK).when(is_valid(), ACCEPTED).otherwise(QUARANTINE)
         log = without_valid_text(parse_messages(raw, feeds)).withColumn("status", status)
-        self._log_schema = log.schema
-        self.produce("intake", log.writeStream.format("parquet").partitionBy("status").option("path", self._log_path))
+        # A reader gets the columns that name folders last, even if it starts while the log is still empty.
+        self._log_schema = log.select(*log.drop(*_SPLIT_BY).columns, *_SPLIT_BY).schema
+        writer = log.writeStream.format("parquet").partitionBy(*_SPLIT_BY).option("path", self._log_path)
+        self.produce("intake", writer)
 
     def log(self) -> DataFrame:
         """Every row as a stream: valid and invalid messages and clock ticks."""

@@ -1,25 +1,33 @@
 """A group of streaming queries that share a folder and are started and stopped together."""
 
-from collections.abc import Callable, Sequence
+import logging
+import time
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedstats.folders import Folder
-from feedstats.session import SHARED_CLASSES, empty_frame, session_settings, shuffle_width
+from feedstats.session import TUNING, empty_frame, session_settings, shuffle_width
 from feedstats.sinks.table import Table
 
+_log = logging.getLogger(__name__)
+
 # Used unless the session chooses otherwise. RocksDB keeps state off the heap and uploads only what changed.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state takes a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Merging before the shuffle keeps a busy key's messages from meeting in one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    **SHARED_CLASSES,
+    **TUNING,
 }
 # On local disks Spark's default way of renaming checkpoint files starts several processes per file.
 _LOCAL_DEFAULTS = {
@@ -29,6 +37,7 @@ _LOCAL_DEFAULTS = {
 }
 # Readers of a table with a key merge its loads, so their number must not grow with a stream's age.
 _LOADS_BEFORE_COMPACTION = 50
+_POLL_SECONDS = 1
 
 
 @dataclass(frozen=True)
@@ -60,6 +69,40 @@ class MicroBatch:
         rows.write.mode("overwrite").parquet(f"{self.carry_folder}/{self.number % 2}")
 
 
+class _Handler:
+    """Hands a query's batches to a function, and can hold them back while the query is stopped."""
+
+    def __init__(self, name: str, handle: Callable[[MicroBatch], None], carry_folder: str):
+        self._name = name
+        self._handle = handle
+        self._carry_folder = carry_folder
+        self._turn = Lock()
+
+    def __call__(self, rows: DataFrame, number: int) -> None:
+        # Waiting would block the stop, and returning would mark the batch as done.
+        if not self._turn.acquire(blocking=False):
+            raise InterruptedError(f"{self._name} is stopping and leaves batch {number} to its next start")
+        try:
+            start = time.monotonic()
+            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self._handle(MicroBatch(rows, number, f"{self._name}-{query_id}-{number}", self._carry_folder))
+            _log.info("%s wrote batch %d in %.1f s", self._name, number, time.monotonic() - start)
+        finally:
+            self._turn.release()
+
+    def stop(self, query: StreamingQuery) -> None:
+        """Let the batch that is being written finish, then stop the query."""
+        with self._turn:
+            query.stop()
+
+
+@dataclass(frozen=True)
+class _Query:
+    name: str
+    writer: DataStreamWriter
+    stop: Callable[[StreamingQuery], None] = StreamingQuery.stop
+
+
 class StreamJob:
     """Collects queries and runs them. All progress lies in ``folder``; none is kept in this object."""
 
@@ -67,22 +110,17 @@ class StreamJob:
         self.spark = spark
         self.folder = folder
         self._parallelism = parallelism
-        self._producers: list[DataStreamWriter] = []
-        self._consumers: list[DataStreamWriter] = []
+        self._producers: list[_Query] = []
+        self._consumers: list[_Query] = []
 
     def produce(self, name: str, writer: DataStreamWriter) -> None:
         """Add a query whose output the other queries read."""
-        self._producers.append(self._checkpointed(name, writer))
+        self._add(self._producers, _Query(name, writer))
 
     def consume(self, name: str, rows: DataFrame, handle: Callable[[MicroBatch], None], mode: str = "append") -> None:
         """Add a query that hands each batch of ``rows`` to ``handle``, which must be safe to repeat."""
-        carry_folder = f"{self.folder}/carried/{name}"
-
-        def handle_batch(batch: DataFrame, number: int) -> None:
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(MicroBatch(batch, number, f"{name}-{query_id}-{number}", carry_folder))
-
-        self._consumers.append(self._checkpointed(name, rows.writeStream.outputMode(mode).foreachBatch(handle_batch)))
+        handler = _Handler(name, handle, f"{self.folder}/carried/{name}")
+        self._add(self._consumers, _Query(name, rows.writeStream.outputMode(mode).foreachBatch(handler), handler.stop))
 
     def table(
         self, name: str, schema: str | StructType, key: Sequence[str] = (), partition_by: Sequence[str] = ()
@@ -99,39 +137,41 @@ class StreamJob:
 
     def run_available(self) -> None:
         """Start from the checkpoints, process all input that is there now, and stop."""
-        for writers in (self._producers, self._consumers):
-            queries = self._start([writer.trigger(availableNow=True) for writer in writers])
-            try:
+        for stage in (self._producers, self._consumers):
+            with self._started(stage, availableNow=True) as queries:
                 for query in queries:
                     query.awaitTermination()
-            finally:
-                stop_all(queries)
 
-    def start(self, interval: str) -> list[StreamingQuery]:
-        """Start all queries to run without end, with a batch at most every ``interval``."""
-        return self._start([writer.trigger(processingTime=interval) for writer in self._producers + self._consumers])
-
-    def _checkpointed(self, name: str, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+    def running(self, interval: str) -> AbstractContextManager[list[StreamingQuery]]:
+        """Run all queries for the length of a block, with a batch at most every ``interval``."""
+        return self._started(self._producers + self._consumers, processingTime=interval)
+
+    def run_until_failure(self, interval: str) -> None:
+        """Run without end. If any query ends, stop the others and raise its error."""
+        with self.running(interval) as queries:
+            while not (ended := [query for query in queries if not query.isActive]):
+                time.sleep(_POLL_SECONDS)
+            for query in ended:
+                query.awaitTermination()
+
+    def _add(self, stage: list[_Query], query: _Query) -> None:
+        if any(query.name == other.name for other in self._producers + self._consumers):
+            raise ValueError(f"two queries named {query.name!r} would share one checkpoint")
+        stage.append(query)
+
+    @contextmanager
+    def _started(self, queries: Sequence[_Query], **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
+        with ExitStack() as stops:
+            started = []
+            # A query copies the session's settings when it starts.
+            with session_settings(self.spark, self._settings()):
+                for query in queries:
+                    checkpoint = f"{self.folder}/checkpoints/{query.name}"
+                    started.append(query.writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                    stops.callback(query.stop, started[-1])
+            yield started
 
-    def _start(self, writers: Sequence[DataStreamWriter]) -> list[StreamingQuery]:
+    def _settings(self) -> dict[str, str]:
         defaults = _STREAM_DEFAULTS | (_LOCAL_DEFAULTS if Folder(self.spark, self.folder).is_local() else {})
-        settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-        settings["spark.sql.shuffle.partitions"] = str(self._parallelism or shuffle_width(self.spark))
-        queries: list[StreamingQuery] = []
-        # A query copies the session's settings when it starts.
-        with session_settings(self.spark, settings):
-            try:
-                for writer in writers:
-                    queries.append(writer.start())
-            except BaseException:
-                stop_all(queries)
-                raise
-        return queries
-
-
-def stop_all(queries: Sequence[StreamingQuery]) -> None:
-    """Stop those of the queries that still run."""
-    for query in queries:
-        if query.isActive:
-            query.stop()
+        unchosen = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        return {**unchosen, "spark.sql.shuffle.partitions": str(self._parallelism or shuffle_width(self.spark))}

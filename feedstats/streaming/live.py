@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from feedstats.folders import Folder
 from feedstats.schemas import FEEDS
@@ -14,11 +13,10 @@ from feedstats.sinks.store import DocumentSink
 from feedstats.sources.broker import raw_messages, wall_clock_ticks
 from feedstats.streaming.indexing import index_feeds
 from feedstats.streaming.intake import FeedStream
-from feedstats.streaming.job import stop_all
 
 
 def live_job(records: DataFrame, topics: Mapping[str, str], sink: DocumentSink, settings: JobSettings) -> FeedStream:
-    """Set up the job over a stream of Kafka records; ``start`` runs it.
+    """Set up the job over a stream of Kafka records; ``run_until_failure`` runs it.
 
     A message arrives when the job reads it, so none is ever late, not even in a backlog. Windows are counted
     from the job's first start, which a restart remembers, and close on time while all feeds are silent.
@@ -29,22 +27,11 @@ def live_job(records: DataFrame, topics: Mapping[str, str], sink: DocumentSink,
     offset = _first_start(Folder(spark, f"{settings.folder}/first_start")) % settings.windowing.seconds
     messages = raw_messages(records, topics, "current_timestamp()")
     raw = messages.unionByName(wall_clock_ticks(spark), allowMissingColumns=True)
-    stream = FeedStream(raw, FEEDS, settings.folder, settings.parallelism)
+    stream = FeedStream(raw, FEEDS, settings)
     index_feeds(stream, sink, replace(settings, windowing=replace(settings.windowing, offset=offset)))
     return stream
 
 
-def run_until_failure(queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
-    """Wait until any of the queries ends, stop the others, and raise its error if it had one."""
-    try:
-        while all(query.isActive for query in queries):
-            time.sleep(poll_seconds)
-    finally:
-        stop_all(queries)
-    for query in queries:
-        query.awaitTermination()
-
-
 def _first_start(record: Folder) -> int:
     """Epoch seconds of the job's first start, kept as the name of a file."""
     if not record.names():

@@ -58,9 +58,8 @@ class FeedReplay(FeedStream):
 
     def __init__(self, raw: DataFrame, feeds: Sequence[str], settings: JobSettings):
         ending = raw.sparkSession.sql(f"SELECT '{CLOCK}' AS feed, 0L AS seq, {_END_OF_TIME} AS arrival_time")
-        self.settings = settings
         self.replay = Replay(raw, "arrival_time", f"{settings.folder}/replay", settings.deliveries, ending)
-        super().__init__(self.replay.stream(), feeds, settings.folder, settings.parallelism)
+        super().__init__(self.replay.stream(), feeds, settings)
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, feeds: Sequence[str], settings: JobSettings) -> "FeedReplay":

@@ -26,7 +26,7 @@ def summarise_past_hour(stream: FeedStream, length: int = HOUR, slide: int = FIV
     A watermarked sliding aggregate would hold every hash once per overlapping window. Here each hash is kept
     once per pane of one slide, until the last window over that pane has closed.
     """
-    summaries = stream.table("summaries", SUMMARY_SCHEMA)
+    summaries = stream.table("sliding_summaries", SUMMARY_SCHEMA)
 
     def handle(batch: MicroBatch) -> None:
         open_panes = batch.carried(_PANE_SCHEMA)
@@ -47,7 +47,7 @@ def summarise_past_hour(stream: FeedStream, length: int = HOUR, slide: int = FIV
         "number",
         "time_text",
     )
-    stream.consume("sliding", messages, handle)
+    stream.consume("sliding_summaries", messages, handle)
     return summaries
 
 

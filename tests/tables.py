@@ -8,8 +8,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 START = datetime(2024, 2, 29, 23, 0)
+TOPICS = {feed: f"coin-{feed}" for feed in ("transaction", "rate", "block")}
 
 _TIME, _LONG, _TEXT = pa.timestamp("us"), pa.int64(), pa.string()
 _FEED = {
@@ -81,6 +83,18 @@ def write_feeds(folder: Path, messages: Iterable[Message], **rows: Iterable[Sequ
     return write_tables(folder, **feeds, **rows)
 
 
+def publish(spark: SparkSession, folder: Path, messages: Iterable[Message]) -> DataFrame:
+    """The messages as a stream of records in the shape that the Kafka connector gives."""
+    folder.mkdir()
+    records = [
+        {"key": b"producer", "value": payload.encode(), "topic": TOPICS[feed], "partition": 0, "offset": offset}
+        for offset, (feed, _, payload) in enumerate(messages)
+    ]
+    pq.write_table(pa.Table.from_pylist(records), folder / "records.parquet")
+    schema = "key binary, value binary, topic string, partition bigint, offset bigint"
+    return spark.readStream.schema(schema).parquet(str(folder))
+
+
 _DAY = 86_400
 # Both sides of a month's end, and the hour that New York skipped on 10 March 2024.
 _SPELLS = (0, 3_600, 2 * _DAY, 5 * _DAY, 9 * _DAY + 3 * 3_600)

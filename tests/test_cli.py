@@ -3,9 +3,11 @@
 import pytest
 
 from feedstats import cli
-from feedstats.catalogue import JOBS
+from feedstats.catalogue import JOBS, LIVE_TABLES
+from feedstats.sources.broker import Broker
+from feedstats.streaming.job import StreamJob
 from tests.checks import rows_of
-from tests.tables import rate, transaction, write_feeds
+from tests.tables import TOPICS, block, publish, rate, transaction, write_feeds
 
 
 @pytest.fixture
@@ -28,6 +30,25 @@ def test_run_passes_the_settings_on(spark, run, tmp_path, capsys):
     assert (tmp_path / "store" / "index=rates").is_dir() and "rate-0" in capsys.readouterr().out
 
 
+def test_the_live_job_takes_its_options_from_a_file_and_keeps_the_chosen_tables(spark, run, tmp_path, monkeypatch):
+    messages = [rate(0, 10), rate(0, 20), transaction(0, "a", 1e6), block(0, 3, block_hash="h")]
+    monkeypatch.setattr(Broker, "stream", lambda *_: publish(spark, tmp_path / "topics", messages))
+    monkeypatch.setattr(StreamJob, "run_until_failure", lambda job, _: job.run_available())
+    monkeypatch.setattr(cli.signal, "signal", lambda *_: None)
+    topics = (f"--{feed}-topic {topic}" for feed, topic in TOPICS.items())
+    (tmp_path / "options").write_text("\n".join(("# the broker", "--servers broker.invalid:9092", *topics)))
+
+    run(f"live @{tmp_path}/options --folder {tmp_path}/job --tables {' '.join(LIVE_TABLES)}")
+
+    def kept(table, *columns):
+        return rows_of(spark.read.parquet(f"{tmp_path}/job/{table}"), *columns)
+
+    assert {path.parent.name for path in tmp_path.glob("job/*/_commits")} == {"store", "amounts", *LIVE_TABLES}
+    assert kept("rate_jumps", "ratio") == [(2.0,)]
+    assert kept("large_transactions", "amount_euro") == [(2e7,)]
+    assert kept("miners", "found_by", "reward_euro") == [("m", 60.0)]
+
+
 @pytest.mark.parametrize(
     "line",
     [
@@ -37,6 +58,7 @@ def test_run_passes_the_settings_on(spark, run, tmp_path, capsys):
         "run stream_block_stats --data x --window-seconds 0",
         "live --servers x",
         "live --servers x --folder y --broker-option z",
+        "live --servers x --folder y --tables z",
     ],
 )
 def test_senseless_arguments_are_refused(run, line):

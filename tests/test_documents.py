@@ -45,7 +45,10 @@ def test_documents_parse_back_to_exactly_their_fields(spark, awkward_dir, expect
     assert [row[:3] for row in found] == sorted(address for address in expected if address[0] in indices)
     for *address, document in found:
         members = json.loads(document)
-        assert members == pytest.approx(expected[tuple(address)], rel=1e-9)
+        assert members == {
+            key: pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
+            for key, value in expected[tuple(address)].items()
+        }
         assert isinstance(members.get("nb_transaction", 0), int)
 
 

@@ -11,7 +11,7 @@ from feedstats.operators import groups
 from feedstats.operators.documents import parse_documents
 from feedstats.operators.median import exact_median
 from feedstats.operators.messages import parse_messages
-from feedstats.operators.ordered import SLICE, Slicer, with_preceding
+from feedstats.operators.ordered import MAX_SLICES, SLICE, Slicer, with_preceding
 from feedstats.plans import blocks, delivery, transactions, windows
 from feedstats.session import session_settings
 from feedstats.sources.tables import InputTables
@@ -47,6 +47,17 @@ def test_a_hot_instant_is_spread_over_many_slices(skewed):
     assert max(sizes)[0] < _ROWS / 15
 
 
+def test_the_finest_slicing_keeps_the_order_and_runs_as_compiled_code(spark, skewed, explained):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(MAX_SLICES)}):
+        slicer = Slicer.by_arrival(skewed)
+    sliced = slicer.apply(skewed)
+    slices = [number for *_, number in rows_of(sliced, "arrival_time", "seq", SLICE)]
+    assert slicer.count == MAX_SLICES and slices == sorted(set(slices))
+    assert all("*(1)" in line for line in explained(sliced).splitlines() if "Project" in line)
+    counted = with_preceding(skewed, slicer, sums={"earlier": F.lit(1)})
+    assert [earlier for *_, earlier in rows_of(counted, "arrival_time", "seq", "earlier")] == list(range(_ROWS))
+
+
 def test_running_values_cross_slices_within_each_group(skewed):
     expected = []
     for _, group in itertools.groupby(rows_of(skewed, "key", "arrival_time", "seq", "number"), lambda row: row[0]):

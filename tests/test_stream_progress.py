@@ -1,10 +1,9 @@
 """What the streams have published, and what they remember, while their input is still coming."""
 
+import threading
 import time
 from functools import partial
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,14 +13,11 @@ from feedstats.schemas import FEEDS
 from feedstats.settings import JobSettings
 from feedstats.sources.broker import Broker
 from feedstats.streaming import event_time, first_seen, indexing, producers, resume
-from feedstats.streaming.job import stop_all
-from feedstats.streaming.live import live_job, run_until_failure
+from feedstats.streaming.job import StreamJob
+from feedstats.streaming.live import live_job
 from feedstats.streaming.replay import FeedReplay
 from tests.checks import assert_matches_sql, rows_of
-from tests.tables import at, block, rate, stamp, transaction, write_feeds
-
-_RECORD_SCHEMA = "key binary, value binary, topic string, partition bigint, offset bigint"
-_TOPICS = {feed: f"coin-{feed}" for feed in FEEDS}
+from tests.tables import TOPICS, at, block, publish, rate, stamp, transaction, write_feeds
 
 
 @pytest.fixture
@@ -72,7 +68,7 @@ def test_a_block_waits_for_a_rate_that_may_still_come(replay):
         rate(2_000, 8, None),
     )
     priced = event_time.price_blocks_by_event_time(stream)
-    set_aside = event_time.set_aside_mistimed(stream, FEEDS)
+    set_aside = event_time.set_aside_mistimed(stream)
     seen = after_each_delivery(stream, lambda: rows_of(priced.read(), "seq", "rate"))
     assert seen == [[(0, 0.0)], [(0, 0.0), (1, 5.0)]]
     assert rows_of(set_aside.read(), "seq", "fault") == [(1, "late"), (2, "early"), (3, "undated")]
@@ -82,12 +78,25 @@ def test_a_late_message_revises_its_window_and_no_other(spark, replay):
     stream = replay(
         transaction(0, "a", 9, stamp(0)), transaction(300, "b", 2, stamp(300)), transaction(90_000, "a", 1, stamp(5))
     )
-    summaries = event_time.correct_windows(stream, Windowing())
+    summaries = event_time.correct_windows(stream)
     seen = after_each_delivery(stream, lambda: rows_of(summaries.read(), "window_start", "max_amount"))
     assert seen == [[(at(0), 9.0), (at(300), 2.0)], [(at(0), 1.0), (at(300), 2.0)]]
     assert spark.read.parquet(summaries.path).count() == 3
 
 
+def test_a_message_that_is_months_late_still_replaces_its_hash(replay):
+    late = 100 * 86_400
+    stream = replay(
+        transaction(0, "a", 9, stamp(0)),
+        transaction(1, "b", 7, stamp(late)),
+        transaction(late, "a", 1, stamp(5)),
+        transaction(late, "c", 2, stamp(late)),
+    )
+    summaries = stream.result_of(event_time.correct_windows)
+    found = rows_of(summaries, "window_start", "nb_transaction", "transaction_total_amount")
+    assert found == [(at(0), 2, 1.0), (at(late), 2, 9.0)]
+
+
 def test_hashes_are_forgotten_after_the_timeout(spark, replay):
     sightings = ((0, "old"), (5_000, "a"), (9_000, "a"), (13_000, "a"), (17_000.5, "a"))
     stream = replay(*(transaction(seconds, hash_text, 1) for seconds, hash_text in sightings))
@@ -102,28 +111,15 @@ def test_a_session_is_reported_while_its_producer_is_still_silent(replay):
     assert seen == [[("rate", 2, 1)], [("block", 1, 0), ("rate", 1, 0), ("rate", 2, 1)]]
 
 
-def publish(spark, folder, messages):
-    """The messages as a stream of records in the shape that the Kafka connector gives."""
-    folder.mkdir()
-    records = [
-        {"key": b"producer", "value": payload.encode(), "topic": _TOPICS[feed], "partition": 0, "offset": offset}
-        for offset, (feed, _, payload) in enumerate(messages)
-    ]
-    pq.write_table(pa.Table.from_pylist(records), folder / "records.parquet")
-    return spark.readStream.schema(_RECORD_SCHEMA).parquet(str(folder))
-
-
 def test_the_wall_clock_closes_a_live_window_while_all_feeds_are_silent(spark, tmp_path):
     messages = [rate(0, 10), transaction(0, "a", 1), transaction(0, "a", 2), block(0, 3), rate(0, "bad")]
     settings = JobSettings(folder=str(tmp_path / "job"), windowing=Windowing(4))
     store = settings.document_store(spark)
-    job = live_job(publish(spark, tmp_path / "topics", messages), _TOPICS, store, settings)
-    queries, deadline = job.start("1 second"), time.monotonic() + 120
-    try:
+    job = live_job(publish(spark, tmp_path / "topics", messages), TOPICS, store, settings)
+    deadline = time.monotonic() + 120
+    with job.running("1 second"):
         while store.read().count() < 3 and time.monotonic() < deadline:
             time.sleep(1)
-    finally:
-        stop_all(queries)
 
     found = partial(rows_of, document_report(store.read()), "doc_index")
     assert found("amount", "amount_euro") == [("blocks", 3.0, 30.0), ("rates", 10.0, None), ("transactions", 2.0, 20.0)]
@@ -138,14 +134,36 @@ def test_a_failing_sink_stops_the_whole_live_job(spark, tmp_path):
             raise ConnectionError("the store is down")
 
     records = publish(spark, tmp_path / "topics", [rate(0, 1)])
-    queries = live_job(records, _TOPICS, Unreachable(), JobSettings(folder=str(tmp_path / "job"))).start("1 second")
+    job = live_job(records, TOPICS, Unreachable(), JobSettings(folder=str(tmp_path / "job")))
     with pytest.raises(StreamingQueryException, match="the store is down"):
-        run_until_failure(queries)
-    assert not any(query.isActive for query in queries)
+        job.run_until_failure("1 second")
+    assert spark.streams.active == []
+
+
+def test_a_stop_waits_for_the_batch_that_is_being_written(spark, tmp_path):
+    begun, active_at_the_end = threading.Event(), []
+
+    def handle(batch):
+        begun.set()
+        time.sleep(2)
+        active_at_the_end.append([query.isActive for query in spark.streams.active])
+
+    job = StreamJob(spark, str(tmp_path / "job"))
+    job.consume("slow", publish(spark, tmp_path / "topics", [rate(0, 1)]), handle)
+    with job.running("1 second"):
+        assert begun.wait(60)
+    assert (active_at_the_end, spark.streams.active) == ([[True]], [])
+
+
+def test_two_queries_cannot_share_a_checkpoint(replay):
+    stream = replay(rate(0, 1))
+    producers.track_producers(stream)
+    with pytest.raises(ValueError, match="checkpoint"):
+        producers.track_producers(stream)
 
 
 def test_broker_options_override_the_defaults():
-    assert Broker("broker.invalid:9092", _TOPICS, {"startingOffsets": "latest"}).reader_options() == {
+    assert Broker("broker.invalid:9092", TOPICS, {"startingOffsets": "latest"}).reader_options() == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "coin-transaction,coin-rate,coin-block",
         "startingOffsets": "latest",

@@ -24,6 +24,13 @@ def test_a_repeated_load_adds_nothing(spark, tmp_path, frame):
     assert (table.labels(), rows_of(table.read())) == (["one", "two"], [("a", 1), ("a", 2)])
 
 
+def test_a_load_that_is_repeated_without_rows_leaves_none(spark, tmp_path, frame):
+    table = Table(spark, str(tmp_path), _SCHEMA)
+    table.write(frame(("a", 1)), "one")
+    table.write(frame(), "one")
+    assert rows_of(table.read()) == []
+
+
 def test_a_repeated_load_does_not_undo_later_upserts(spark, tmp_path, frame):
     table = Table(spark, str(tmp_path), _SCHEMA, key=["name"])
     table.write(frame(("a", 1), (None, 1)), "one")
