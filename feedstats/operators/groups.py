@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
+_TABLE_COPIES = 256
 _SALTS = 1_024
 
 
@@ -18,9 +19,17 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(twins), agree, how).drop(*twins.values())
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count narrow rows and mark them for broadcast if they are few. Otherwise the join shuffles."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+def look_up(messages: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner, left or semi join of messages with a much smaller table of narrow rows, however hot a key is.
+
+    The table is counted, and broadcast if its rows are few. Otherwise it is copied for each of a few salts,
+    and the messages are spread over these by their ``seq``.
+    """
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return messages.join(F.broadcast(table), list(keys), how)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_TABLE_COPIES - 1))))
+    salted = messages.withColumn("_salt", F.pmod(F.hash("seq"), F.lit(_TABLE_COPIES)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(

@@ -1,24 +1,38 @@
-"""Reader positions in the feeds' partitioned logs."""
+"""Offsets and reader positions in the feeds' partitioned logs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedstats.operators.groups import broadcast_if_small
+from feedstats.operators.groups import look_up
 
 PARTITION = ["feed", "msg_partition"]
 
 
+def offset_word() -> Column:
+    """The ``word`` of 64 successive offsets that holds a delivery."""
+    return F.shiftright("msg_offset", 6).alias("word")
+
+
+def offset_mask() -> Column:
+    """Aggregate over a word: a ``mask`` with one bit set for each offset that was delivered at all.
+
+    Counting distinct offsets this way shuffles one row per word instead of one per offset.
+    """
+    return F.expr("bit_or(shiftleft(1L, int(msg_offset & 63)))").alias("mask")
+
+
 def saved_positions(commits: DataFrame) -> DataFrame:
     """Each group's ``next_offset`` per feed partition. The last commit counts, even if it moves backwards."""
     last = F.max(F.struct("committed_at", "commit_id", "next_offset"))
     return commits.groupBy("consumer_group", *PARTITION).agg(last["next_offset"].alias("next_offset"))
 
 
+def is_unread() -> Column:
+    """Whether a delivery lies at or above ``next_offset``. Without a position, all do."""
+    return F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
+
+
 def unread(raw: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """The deliveries at or above the group's positions, and all of partitions where it has none."""
     positions = saved_positions(commits.where(F.col("consumer_group") == group)).select(*PARTITION, "next_offset")
-    return (
-        raw.join(broadcast_if_small(positions), PARTITION, "left")
-        .where(F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset")))
-        .select(*raw.columns)
-    )
+    return look_up(raw, positions, PARTITION, "left").where(is_unread()).select(*raw.columns)

@@ -7,6 +7,7 @@ payloads, flat objects without escapes, and only the others are read as a VARIAN
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,16 +28,55 @@ TYPE_MISMATCH = "type_mismatch"
 
 # What a JSON string cannot hold unescaped. Java tests a list of characters faster than a list with a range in it.
 _NEEDS_ESCAPE = r'"\\' + "".join(rf"\x{code:02x}" for code in range(0x20))
-# Values that need no unescaping and cannot overflow. A text is matched up to its closing quote.
+# JSON values that need no unescaping and cannot overflow.
+_PLAIN_STRING = f'"[^{_NEEDS_ESCAPE}]*"'
 _PLAIN_VALUES = {
-    TEXT: f'"[^{_NEEDS_ESCAPE}]*',
+    TEXT: f"{_PLAIN_STRING}|null",
     INTEGER: r"-?(?:[1-9][0-9]{0,14}|0)",
     NUMBER: r"-?(?:[1-9][0-9]{0,99}|0)(?:\.[0-9]+)?(?:[eE][-+]?[0-9][0-9]?)?",
 }
-# Java's regular expressions take stack space for each repetition of a group.
+_ANY_PLAIN_VALUE = f"{_PLAIN_VALUES[NUMBER]}|{_PLAIN_VALUES[TEXT]}|true|false"
+# Java's regular expressions take stack space for each repetition of a group. Larger objects are read as a VARIANT.
 _MOST_PLAIN_MEMBERS = 16
 
 
+@dataclass(frozen=True)
+class _Target:
+    """An output column and the field that fills it in each layout that has one."""
+
+    column: str
+    kind: str
+    fields: Mapping[str, Field]
+
+    @property
+    def token(self) -> str:
+        """The working column with the value as a plain payload spells it; empty if the key is absent."""
+        return f"_token_{self.column}"
+
+    @property
+    def member(self) -> str:
+        """The working column with the value of any other payload, as a VARIANT; null if the key is absent."""
+        return f"_member_{self.column}"
+
+    def is_required(self, selector: str) -> str:
+        return _among(selector, (name for name, field in self.fields.items() if field.required))
+
+    def is_mismatched(self) -> str:
+        """Whether the member is there, but not of the kind."""
+        sql_type, number = f"schema_of_variant({self.member})", f"try_cast({self.member} AS DOUBLE)"
+        if self.kind == TEXT:
+            return f"{sql_type} NOT IN ('STRING', 'VOID')"
+        fits = {INTEGER: f"try_cast({self.member} AS BIGINT) = {number}", NUMBER: f"abs({number}) < double('Infinity')"}
+        return f"{self.member} IS NOT NULL AND ({sql_type} IN ('STRING', 'BOOLEAN') OR ({fits[self.kind]}) IS NOT TRUE)"
+
+    def value(self) -> str:
+        # Cutting the quotes off a text's bytes spares a scan of its characters.
+        unquoted = f"substring(binary({self.token}), 2, octet_length({self.token}) - 2)"
+        plain = f"CAST({unquoted if self.kind == TEXT else self.token} AS {self.kind})"
+        return f"""CASE WHEN _plain THEN IF({self.token} = '' OR {self.token} = 'null', NULL, {plain})
+                        WHEN reason IS NULL THEN try_cast({self.member} AS {self.kind}) END AS {self.column}"""
+
+
 def validate(rows: DataFrame, text: str, layouts: Layouts, selector: str) -> DataFrame:
     """Add the parsed fields of column ``text`` and a ``reason``, which is null for valid payloads.
 
@@ -45,53 +85,71 @@ def validate(rows: DataFrame, text: str, layouts: Layouts, selector: str) -> Dat
     numeric fields and strings or nulls for the others. Of a key given twice the last value counts. The
     fields of a rejected row are null.
     """
-    kinds = {field.column: field.kind for fields in layouts.values() for field in fields}
-    uses = {
-        column: {name: field for name, fields in layouts.items() for field in fields if field.column == column}
-        for column in kinds
-    }
-    required = {
-        column: _among(selector, (name for name, field in fields.items() if field.required))
-        for column, fields in uses.items()
-    }
-
-    lines = _choose(selector, {name: _plain_lines(text, fields, list(kinds)) for name, fields in layouts.items()})
-    complete = " AND ".join(f"(_line_{column} <> '' OR NOT {required[column]})" for column in kinds)
-    screened = (
-        rows.selectExpr("*", rf"split({lines}, '\n') AS _lines")
-        .selectExpr("*", *(f"get(_lines, {place}) AS _line_{column}" for place, column in enumerate(kinds, start=1)))
-        .selectExpr("*", f"(get(_lines, 0) <> '' AND {complete}) IS TRUE AS _plain")
+    targets = _targets(layouts)
+    screened = _read_plain(rows, text, layouts, selector, targets)
+    judged = _judge(_read_others(screened, text, selector, targets), text, layouts, selector, targets)
+    return judged.selectExpr(*rows.columns, *(target.value() for target in targets), "reason")
+
+
+def _targets(layouts: Layouts) -> list[_Target]:
+    fillers: dict[tuple[str, str], dict[str, Field]] = {}
+    for name, fields in layouts.items():
+        for field in fields:
+            fillers.setdefault((field.column, field.kind), {})[name] = field
+    return [_Target(column, kind, fields) for (column, kind), fields in fillers.items()]
+
+
+def _read_plain(rows: DataFrame, text: str, layouts: Layouts, selector: str, targets: Sequence[_Target]) -> DataFrame:
+    """Add the targets' tokens, and ``_plain``: whether the payload is both plain and valid."""
+    lines = _choose(selector, {name: _plain_lines(text, fields, targets) for name, fields in layouts.items()})
+    complete = " AND ".join(f"({target.token} <> '' OR NOT {target.is_required(selector)})" for target in targets)
+    return rows.selectExpr("*", rf"split({lines}, '\n') AS _lines").selectExpr(
+        "*",
+        *(f"get(_lines, {place}) AS {target.token}" for place, target in enumerate(targets, start=1)),
+        f"(get(_lines, 0) <> '' AND {complete}) IS TRUE AS _plain",
     )
 
-    keys = ", ".join(dict.fromkeys(f"`{field.key}`: VARIANT" for fields in layouts.values() for field in fields))
+
+def _plain_lines(text: str, fields: Sequence[Field], targets: Sequence[_Target]) -> str:
+    """A plain payload as lines: its closing brace, then each target's token. Any other gives empty lines."""
+    keys = [f'"{re.escape(field.key)}"' for field in fields]
+    known = [f"{key}: ?({_PLAIN_VALUES[field.kind]})" for key, field in zip(keys, fields)]
+    unknown = f"(?!{'|'.join(keys)}){_PLAIN_STRING}: ?(?:{_ANY_PLAIN_VALUE})"
+    member = "|".join([*known, unknown])
+    plain = rf'\{{(?:(?:{member})(?:, ?(?=")|(?=\}}))){{1,{_MOST_PLAIN_MEMBERS}}}(\}})\z'
+    groups = {field.column: f"${number}" for number, field in enumerate(fields, start=1)}
+    lines = r"\n".join([f"${len(fields) + 1}", *(groups.get(target.column, "") for target in targets)])
+    return rf"regexp_replace({text}, r'\A(?:{plain}|(?s:.*))', '{lines}')"
+
+
+def _read_others(rows: DataFrame, text: str, selector: str, targets: Sequence[_Target]) -> DataFrame:
+    """Add the ``_tree`` of each payload that is not plain, that tree as an ``_object``, and the targets' members."""
+    keys = dict.fromkeys(f"`{field.key}`: VARIANT" for target in targets for field in target.fields.values())
     members = {
-        column: _choose(selector, {name: f"_object.`{field.key}`" for name, field in fields.items()})
-        for column, fields in uses.items()
+        target.member: _choose(selector, {name: f"_object.`{field.key}`" for name, field in target.fields.items()})
+        for target in targets
     }
+    return (
+        with_json_tree(rows, text, "_tree", only_if=F.expr("NOT _plain"))
+        .selectExpr("*", f"try_cast(_tree AS STRUCT<{', '.join(keys)}>) AS _object")
+        .selectExpr("*", *(f"{member} AS {name}" for name, member in members.items()))
+    )
+
+
+def _judge(rows: DataFrame, text: str, layouts: Layouts, selector: str, targets: Sequence[_Target]) -> DataFrame:
+    """Add the ``reason``."""
     faults = {
         EMPTY: [f"coalesce(trim(BOTH {WHITE_SPACE} FROM {text}), '') = ''"],
         MALFORMED_JSON: ["_tree IS NULL"],
         NOT_OBJECT: ["_object IS NULL"],
         UNKNOWN_LAYOUT: [f"{_among(selector, layouts)} IS NOT TRUE"],
-        MISSING_KEY: [f"_{column} IS NULL AND {required[column]}" for column in kinds],
-        NULL_NUMERIC: [f"is_variant_null(_{column})" for column, kind in kinds.items() if kind != TEXT],
-        TYPE_MISMATCH: [_mismatch(f"_{column}", kind) for column, kind in kinds.items()],
+        MISSING_KEY: [f"{target.member} IS NULL AND {target.is_required(selector)}" for target in targets],
+        NULL_NUMERIC: [f"is_variant_null({target.member})" for target in targets if target.kind != TEXT],
+        TYPE_MISMATCH: [target.is_mismatched() for target in targets],
     }
     verdicts = " ".join(f"WHEN {test} THEN '{reason}'" for reason, tests in faults.items() for test in tests)
-    judged = (
-        with_json_tree(screened, text, "_tree", only_if=F.expr("NOT _plain"))
-        .selectExpr("*", f"try_cast(_tree AS STRUCT<{keys}>) AS _object")
-        .selectExpr("*", *(f"{member} AS _{column}" for column, member in members.items()))
-        .selectExpr("*", f"CASE WHEN _plain THEN NULL {verdicts} END AS _reason")
-        .selectExpr("*", f"{once('_reason')} AS reason")
-    )
-
-    values = (
-        f"""CASE WHEN _plain THEN {_plain_value(f"_line_{column}", kind)}
-                 WHEN reason IS NULL THEN try_cast(_{column} AS {kind}) END AS {column}"""
-        for column, kind in kinds.items()
-    )
-    return judged.selectExpr(*rows.columns, *values, "reason")
+    judged = rows.selectExpr("*", f"CASE WHEN _plain THEN NULL {verdicts} END AS _reason")
+    return judged.selectExpr("*", f"{once('_reason')} AS reason")
 
 
 def _choose(selector: str, choices: Mapping[str, str]) -> str:
@@ -102,34 +160,3 @@ def _choose(selector: str, choices: Mapping[str, str]) -> str:
 def _among(selector: str, names: Iterable[str]) -> str:
     listed = ", ".join(f"'{name}'" for name in names)
     return f"({selector} IN ({listed}))" if listed else "false"
-
-
-def _plain_lines(text: str, fields: Sequence[Field], columns: Sequence[str]) -> str:
-    """A plain payload as lines: a mark, then each column's value as written. Any other gives empty lines."""
-
-    def member(field: Field) -> str:
-        closing = '"' if field.kind == TEXT else ""
-        return f'"{re.escape(field.key)}": ?({_PLAIN_VALUES[field.kind]}){closing}'
-
-    known = "|".join(f'"{re.escape(field.key)}"' for field in fields)
-    other = f'(?!{known}){_PLAIN_VALUES[TEXT]}": ?(?:{_PLAIN_VALUES[NUMBER]}|{_PLAIN_VALUES[TEXT]}")'
-    any_member = "|".join([*map(member, fields), other])
-    plain = rf'\{{(?:(?:{any_member})(?:, ?(?=")|(?=\}}))){{1,{_MOST_PLAIN_MEMBERS}}}(\}})\z'
-    groups = {field.column: f"${number}" for number, field in enumerate(fields, start=1)}
-    lines = r"\n".join([f"${len(fields) + 1}", *(groups.get(column, "") for column in columns)])
-    return rf"regexp_replace({text}, r'\A(?:{plain}|(?s:.*))', '{lines}')"
-
-
-def _plain_value(line: str, kind: str) -> str:
-    """Cutting a text's opening quote off its bytes spares a scan of its characters."""
-    value = f"substring(binary({line}), 2)" if kind == TEXT else line
-    return f"IF({line} = '', NULL, CAST({value} AS {kind}))"
-
-
-def _mismatch(member: str, kind: str) -> str:
-    """Whether a VARIANT member is there, but not of the kind."""
-    if kind == TEXT:
-        return f"schema_of_variant({member}) NOT IN ('STRING', 'VOID')"
-    number = f"try_cast({member} AS DOUBLE)"
-    fits = f"try_cast({member} AS BIGINT) = {number}" if kind == INTEGER else f"abs({number}) < double('Infinity')"
-    return f"{member} IS NOT NULL AND (schema_of_variant({member}) IN ('STRING', 'BOOLEAN') OR ({fits}) IS NOT TRUE)"

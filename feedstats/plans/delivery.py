@@ -7,36 +7,40 @@ from pyspark.sql import functions as F
 
 from feedstats.folders import stage
 from feedstats.functions.clock import FIVE_MINUTES, epoch_micros, floor_time
-from feedstats.operators.groups import broadcast_if_small
-from feedstats.operators.offsets import PARTITION, saved_positions
+from feedstats.operators.groups import look_up
+from feedstats.operators.offsets import PARTITION, is_unread, offset_mask, offset_word, saved_positions
 from feedstats.operators.ordered import Slicer, with_preceding
 from feedstats.sources.tables import InputTables
 
-_OFFSETS_PER_SEGMENT = 1 << 20
+_WORDS_PER_SEGMENT = 1 << 14
 
 
 def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redelivered and missing offsets per feed partition: a check of at-least-once delivery.
 
-    Gaps are found inside segments of the log and then between them, so no task sorts a whole partition.
+    Gaps are found inside words of 64 offsets, then between the words of a segment and then between segments,
+    so no task sorts a whole partition.
     """
-    offsets = (
+    words = (
         InputTables(spark, data_dir)
         .raw()
-        .groupBy(*PARTITION, "msg_offset")
-        .agg(F.count("*").alias("deliveries"))
-        .selectExpr(
-            *PARTITION,
-            f"msg_offset DIV {_OFFSETS_PER_SEGMENT} AS segment",
-            "deliveries",
-            "1L AS offsets",
-            "msg_offset AS first_offset",
-            "msg_offset AS last_offset",
-            "0L AS gaps",
-            "0L AS longest_gap",
+        .groupBy(*PARTITION, offset_word())
+        .agg(
+            offset_mask(),
+            F.count("*").alias("deliveries"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
         )
     )
-    return _join_runs(_join_runs(offsets, [*PARTITION, "segment"]), PARTITION).selectExpr(
+    digits = "trim(BOTH '0' FROM bin(mask))"
+    runs = words.selectExpr(
+        "*",
+        f"word DIV {_WORDS_PER_SEGMENT} AS segment",
+        "bit_count(mask) AS offsets",
+        f"regexp_count({digits}, '0+') AS gaps",
+        f"length(array_max(split({digits}, '1+'))) AS longest_gap",
+    )
+    return _join_runs(_join_runs(runs, [*PARTITION, "segment"]), PARTITION).selectExpr(
         *PARTITION,
         "deliveries",
         "offsets",
@@ -70,6 +74,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each reader group would still have to read of each feed partition after a restart."""
     inputs = InputTables(spark, data_dir)
     raw, commits = inputs.raw(), inputs.offset_commits()
+    reader = ["consumer_group", *PARTITION]
     # Reader groups are configuration, not data: a handful of names that every partition is reported for.
     groups = commits.agg(F.collect_set("consumer_group")).scalar()
     readers = stage(
@@ -77,19 +82,18 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .withColumn("groups", groups)
         .select(F.explode("groups").alias("consumer_group"), *PARTITION)
-        .join(saved_positions(commits), ["consumer_group", *PARTITION], "left"),
+        .join(saved_positions(commits), reader, "left"),
         "readers",
     )
-    offsets = raw.groupBy(*PARTITION, "msg_offset").agg(F.min("arrival_time").alias("arrival_time"))
-    is_pending = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
-    return (
-        offsets.join(broadcast_if_small(readers), PARTITION)
-        .groupBy("consumer_group", *PARTITION, "next_offset")
-        .agg(
-            F.count_if(is_pending).alias("pending"),
-            F.min(F.when(is_pending, F.col("arrival_time"))).alias("oldest_pending"),
-        )
+    pending = (
+        look_up(raw, readers, PARTITION)
+        .where(is_unread())
+        .groupBy(*reader, offset_word())
+        .agg(offset_mask(), F.min("arrival_time").alias("oldest"))
+        .groupBy(*reader)
+        .agg(F.sum(F.bit_count("mask")).alias("pending"), F.min("oldest").alias("oldest_pending"))
     )
+    return readers.join(pending, reader, "left").fillna(0, "pending")
 
 
 def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedstats.folders import stage
 from feedstats.functions.arrival import first_arrived, last_arrived
 from feedstats.functions.clock import HOUR, duration, floor_time, seconds_between
-from feedstats.operators.groups import broadcast_if_small
+from feedstats.operators.groups import look_up
 from feedstats.operators.median import exact_median
 from feedstats.operators.pricing import with_latest_rate, with_previous_rate
 from feedstats.operators.smoothing import smooth
@@ -107,7 +107,7 @@ def ticker_deviation_daily(spark: SparkSession, data_dir: str, tolerance: float
 
     ``bias`` is the mean share by which a ticker's plausible rates exceed their hour's median over all tickers.
     """
-    rates = stage(InputTables(spark, data_dir).valid(RATE).select("msg_key", "arrival_time", "number"), "rates")
+    rates = stage(InputTables(spark, data_dir).valid(RATE).select("seq", "msg_key", "arrival_time", "number"), "rates")
     return (
         _against_hour_median(rates, tolerance)
         .groupBy(F.to_date("arrival_time").alias("day"), "msg_key")
@@ -130,7 +130,7 @@ def _against_hour_median(rates: DataFrame, tolerance: float) -> DataFrame:
     hourly = rates.select("*", _hour_of("arrival_time"))
     medians = stage(exact_median(hourly, ["hour_start"], "number", "hour_median"), "medians")
     rate, median = F.col("number"), F.col("hour_median")
-    return hourly.join(broadcast_if_small(medians), "hour_start").withColumn(
+    return look_up(hourly, medians, ["hour_start"]).withColumn(
         "implausible", (rate <= 0) | (F.abs(rate - median) > F.abs(median) * tolerance)
     )
 

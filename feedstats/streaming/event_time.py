@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedstats.functions.arrival import arrival_position
 from feedstats.functions.clock import DAY, duration, to_instant
 from feedstats.operators.dedup import last_per_hash, merge_last_per_hash
-from feedstats.operators.groups import broadcast_if_small
+from feedstats.operators.groups import look_up
 from feedstats.operators.messages import of_feed
 from feedstats.operators.ordered import Slicer, with_preceding
 from feedstats.operators.pricing import in_euro
@@ -141,7 +141,8 @@ def correct_windows(stream: FeedStream) -> Table:
         amounts.write(kept.hint("rebalance", "shelf"), batch.label)
         with cached(batch.rows.select("window_start").distinct()) as touched:
             days = [row[0] for row in touched.select(day).distinct().collect()]
-            history = amounts.read(matching=broadcast_if_small(touched)).where(F.col("shelf").isin(_MISDATED, *days))
+            shelved = amounts.read().where(F.col("shelf").isin(_MISDATED, *days))
+            history = look_up(shelved, touched, ["window_start"], "left_semi")
             summaries.write(summary_report(summarise_kept(merge_last_per_hash(history, "window_start"))), batch.label)
 
     columns = ("feed", "seq", "arrival_time", "number", "time_text", "hash_text")

@@ -37,7 +37,7 @@ _LOCAL_DEFAULTS = {
 }
 # Readers of a table with a key merge its loads, so their number must not grow with a stream's age.
 _LOADS_BEFORE_COMPACTION = 50
-_POLL_SECONDS = 1
+_POLL_SECONDS = 0.1
 
 
 @dataclass(frozen=True)
@@ -96,11 +96,18 @@ class _Handler:
             query.stop()
 
 
+def _stop_after_batch(query: StreamingQuery) -> None:
+    progress = query.lastProgress
+    while query.isActive and query.status["isTriggerActive"] and query.lastProgress == progress:
+        time.sleep(_POLL_SECONDS)
+    query.stop()
+
+
 @dataclass(frozen=True)
 class _Query:
     name: str
     writer: DataStreamWriter
-    stop: Callable[[StreamingQuery], None] = StreamingQuery.stop
+    stop: Callable[[StreamingQuery], None] = _stop_after_batch
 
 
 class StreamJob:

@@ -8,6 +8,12 @@ from pyspark.sql import SparkSession
 from feedstats.session import build_session
 from tests.tables import write_awkward_tables, write_tables
 
+# Tiny jobs end before the optimising compiler or a concurrent collector would pay off.
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g -XX:MetaspaceSize=512m "
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -16,8 +22,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
-            # Tiny jobs end before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "2",
             # A zone with daylight saving, whose skipped hour the test data covers. No result may depend on it.
             "spark.sql.session.timeZone": "America/New_York",

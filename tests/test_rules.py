@@ -1,13 +1,14 @@
-"""The rules for summaries and prices, each on a case that was worked by hand."""
+"""The rules for summaries, prices and offsets, each on a case that was worked by hand."""
 
 import pytest
 
 from feedstats.operators.summaries import Windowing, summarise_windows
 from feedstats.plans.blocks import block_stats
+from feedstats.plans.delivery import offset_audit
 from feedstats.plans.windows import transaction_stats_5m
 from feedstats.sources.tables import InputTables
 from tests.checks import rows_of
-from tests.tables import at, block, rate, transaction, write_feeds
+from tests.tables import at, block, rate, transaction, write_feeds, write_tables
 
 # Consecutive windows: their messages, and maximum, maximum in euro, total, total in euro, count and timestamp.
 WINDOWS = {
@@ -65,3 +66,9 @@ def test_a_block_takes_the_last_rate_up_to_its_own_instant_however_old(spark, tm
     messages = [block(0, 2), rate(1, 10), block(2, 3), block(3, 1), rate(3, 99), rate(3, 20), block(900_000, 2)]
     priced = block_stats(spark, write_feeds(tmp_path, messages))
     assert rows_of(priced, "seq", "block_reward_euro") == [(0, 0.0), (1, 30.0), (2, 20.0), (3, 40.0)]
+
+
+def test_gaps_are_counted_within_and_across_words_of_offsets(spark, tmp_path):
+    offsets = (-65, -64, -1, 0, 0, 62, 63, 64, 127, 200)
+    data_dir = write_tables(tmp_path, rate_feed=[(seq, at(0), 0, n, None, None) for seq, n in enumerate(offsets)])
+    assert rows_of(offset_audit(spark, data_dir)) == [("rate", 0, 10, 9, 1, -65, 200, 4, 62 + 61 + 62 + 72, 72)]

@@ -3,6 +3,7 @@
 import itertools
 import re
 import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,11 +77,18 @@ def test_medians_are_exact(skewed):
     assert_rows(exact_median(skewed, ["key"], "number", "median"), expected)
 
 
-def test_only_a_counted_few_rows_are_broadcast(spark, monkeypatch, explained):
+@pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (11, False)])
+def test_only_a_counted_few_rows_are_broadcast_and_others_are_salted(
+    spark, skewed, monkeypatch, explained, size, is_broadcast
+):
     monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", 10)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plans = [explained(spark.range(99).join(groups.broadcast_if_small(spark.range(n)), "id")) for n in (10, 11)]
-    assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = groups.look_up(skewed, spark.range(size).selectExpr("id AS key", "-id AS found"), ["key"], "left")
+        assert ("BroadcastHashJoin" in explained(joined)) == is_broadcast
+        placed = rows_of(joined.withColumn("task", F.spark_partition_id()), "seq", "found", "task")
+    expected = [(seq, -key if key < size else None) for seq, key in rows_of(skewed, "seq", "key")]
+    assert [row[:2] for row in placed] == expected
+    assert max(Counter(task for *_, task in placed).values()) < _ROWS / 6
 
 
 def test_summaries_parse_each_feed_once_and_reduce_before_both_shuffles(spark, sample_dir, explained):

@@ -1,5 +1,6 @@
 """Which payloads are valid, and what they parse to. Every payload here, the corrupt ones too, is made up."""
 
+import itertools
 import json
 import math
 import random
@@ -105,6 +106,15 @@ def test_each_fault_gets_its_reason(spark):
     assert {payload: reason for payload, (reason,) in zip(REASONS, found)} == REASONS
 
 
+def test_null_and_its_quoted_spelling_stay_apart_and_the_last_of_them_counts(spark):
+    spellings = ("null", '"null"', '""', '"a"', "true", "nul", "nullx", "NULL")
+    payloads = (
+        f'{{"rate": 1, "timestamp": {first}, "{key}": {second}}}'
+        for first, key, second in itertools.product(spellings, ("timestamp", "rate", "other"), spellings)
+    )
+    assert_parsed_like_python(spark, [("rate", payload) for payload in payloads])
+
+
 def test_only_real_utc_times_are_event_times(spark):
     undated = ("2023-02-29T00:00:00Z", "2024-03-01T24:00:00Z", "2024-03-01T09:30:60Z", "0000-01-01T00:00:00Z", None)
     misspelled = ("2024-03-01T09:30:00", "2024-03-01T09:30:00.0Z", "2024-03-01T09:30:00Z\n", "2024-3-01T09:30:00Z")
