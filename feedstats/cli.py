@@ -2,11 +2,12 @@
 
 import argparse
 import inspect
+import json
 import logging
 import shlex
 import signal
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from feedstats.catalogue import JOBS, LIVE_TABLES, TOPICS
@@ -20,6 +21,8 @@ from feedstats.sinks.store import SearchStore
 from feedstats.sources.broker import Broker
 from feedstats.streaming.live import live_job
 
+_COMMON_PARAMETERS = ("spark", "data_dir", "settings", "folder")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -33,19 +36,22 @@ def _list(_: argparse.Namespace) -> None:
         print(topic)
         for job in jobs:
             print(f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}")
+            for name, default in _own_parameters(job).items():
+                value = default if isinstance(default, str) else json.dumps(default)
+                print(f"{'':36}--set {name}={shlex.quote(value)}")
 
 
 def _run(options: argparse.Namespace) -> None:
-    job = JOBS[options.job]
+    job, keywords = JOBS[options.job], dict(options.set)
+    if unknown := keywords.keys() - _own_parameters(job).keys():
+        raise SystemExit(f"{options.job} has no parameter {', '.join(sorted(unknown))}")
     settings = replace(_settings(options), from_archive=options.from_archive, deliveries=options.deliveries)
     accepted = inspect.signature(job).parameters
     if "settings" in accepted:
-        keywords = {"settings": settings}
+        keywords["settings"] = settings
     elif "folder" in accepted and settings == JobSettings(folder=settings.folder):
-        keywords = {"folder": settings.folder}
-    elif settings == JobSettings():
-        keywords = {}
-    else:
+        keywords["folder"] = settings.folder
+    elif settings != JobSettings():
         raise SystemExit(f"{options.job} takes no job settings{' but --folder' if 'folder' in accepted else ''}")
 
     result = job(build_session(options.master), options.data, **keywords)
@@ -69,6 +75,12 @@ def _live(options: argparse.Namespace) -> None:
     job.run_until_failure(options.interval)
 
 
+def _own_parameters(job: Callable) -> dict[str, object]:
+    """The parameters of a job that no other option covers, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if each.name not in _COMMON_PARAMETERS}
+
+
 def _settings(options: argparse.Namespace) -> JobSettings:
     return JobSettings(
         folder=options.folder,
@@ -93,6 +105,14 @@ def _pair(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _typed_pair(text: str) -> tuple[str, object]:
+    key, value = _pair(text)
+    try:
+        return key, json.loads(value)
+    except ValueError:
+        return key, value
+
+
 def _add_settings(parser: argparse.ArgumentParser, needs_folder: bool) -> None:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, else local")
     add = parser.add_argument_group("job settings").add_argument
@@ -118,6 +138,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     run.add_argument("--from-archive", action="store_true", help="the data folder is one that feed_archive wrote")
     run.add_argument("--deliveries", type=_positive, help="micro-batches of a replay; by default by its size")
+    run.add_argument(
+        "--set",
+        type=_typed_pair,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="one of the job's own parameters, which the command list shows",
+    )
     _add_settings(run, needs_folder=False)
 
     live = commands.add_parser("live", help="run the main job without end, from Kafka")

@@ -25,6 +25,7 @@ from feedstats.session import cached
 from feedstats.settings import JobSettings
 from feedstats.sinks.accepted import IngestTables
 from feedstats.sinks.bulk import BulkFiles
+from feedstats.sinks.table import job_label
 from feedstats.sources.tables import InputTables
 
 _BACKFILL = "backfill"
@@ -85,8 +86,9 @@ def export_bulk_files(spark: SparkSession, data_dir: str, settings: JobSettings
 def backfill_feeds_to_store(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
     """Rebuild all three indices from the retained feeds, with the result that streaming them would give.
 
-    Each message is parsed once. Running again with the same folders, also after a failure, rewrites the same
-    documents in the same place. Returns the documents as read back from the store.
+    Each message is parsed once. Running again in the same folder, also after a failure, rewrites the same
+    documents in the same place. A run in another folder overwrites by id and leaves all other documents alone.
+    Returns the documents as read back from the store.
     """
     settings = settings.in_folder(spark, "backfill")
     inputs = settings.inputs(spark, data_dir)
@@ -100,7 +102,7 @@ def backfill_feeds_to_store(spark: SparkSession, data_dir: str, settings: JobSet
             inputs.slicer(BLOCK, RATE),
             settings,
         )
-        settings.sink(spark).put(documents, _BACKFILL)
+        settings.sink(spark).put(documents, job_label(_BACKFILL, settings.folder))
     return document_report(settings.document_store(spark).read())
 
 

@@ -58,7 +58,7 @@ def replay_repairs(spark: SparkSession, folder: str) -> DataFrame:
     repeated under the same label, and one that finds nothing to repair writes nothing.
     """
     tables = IngestTables(spark, folder)
-    label = f"repair-{len(tables.quarantine.labels())}"
+    label = tables.quarantine.next_label("repair")
     quarantined = tables.quarantine.read()
     with cached(repair_quoted_numbers(quarantined)) as repaired:
         feeds = [row.feed for row in repaired.select("feed").distinct().collect()]

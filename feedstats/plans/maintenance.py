@@ -29,7 +29,7 @@ from feedstats.schemas import (
 )
 from feedstats.session import cached
 from feedstats.sinks.store import DocumentStore
-from feedstats.sinks.table import Table
+from feedstats.sinks.table import Table, job_label
 from feedstats.sources.tables import InputTables
 
 _OUTCOME_SCHEMA = "request_id bigint, outcome string, doc_version bigint"
@@ -51,7 +51,7 @@ def bulk_load(store: DocumentStore, requests: DataFrame, folder: str) -> DataFra
     """
     spark = requests.sparkSession
     outcomes = Table(spark, f"{folder}/outcomes", _OUTCOME_SCHEMA)
-    label = f"bulk-{len(outcomes.labels())}"
+    label = outcomes.next_label(job_label("bulk", folder))
     with cached(check_requests(unseen_requests(requests, outcomes.read()))) as checked:
         if not checked.isEmpty():
             complete, refused = checked.where(is_valid()), checked.where(~is_valid())
@@ -129,7 +129,7 @@ def reprice_blocks(store: DocumentStore, repairs: Table) -> None:
     Only the euro value and the version change. The repairs are logged first and then applied under a label
     that the store's history supplies, so a stopped run is repeated and a finished one finds nothing to do.
     """
-    label = f"reprice-{len(store.table.labels())}"
+    label = store.table.next_label("reprice")
     stored = store.read(BLOCKS_INDEX, RATES_INDEX)
     # Stored documents have no arrival order, but the as-of join only needs a feed, a time and a tie-breaker.
     as_message = {
@@ -213,7 +213,7 @@ def expire_rates(store: DocumentStore, hourly: Table, keep_days: int) -> None:
     The aggregates are written before anything is removed, under a label that the store's history supplies. A
     run that stopped in between is repeated under that label, so nothing is lost or counted twice.
     """
-    label = f"retention-{len(store.table.labels())}"
+    label = store.table.next_label("retention")
     stored = store.read()
     newest = stored.agg(F.to_date(F.max("indexed_at"))).first()[0]
     if newest is None:

@@ -38,7 +38,7 @@ def reconcile_store(spark: SparkSession, data_dir: str, settings: JobSettings) -
     )
     mended = stage(faulty, "faults")
     if not mended.isEmpty():
-        store.put(mended, f"reconcile-{len(store.table.labels())}")
+        store.put(mended, store.table.next_label("reconcile"))
     return mended.select("doc_index", "source_id", "doc_id", "fault", "doc_version")
 
 

@@ -22,6 +22,8 @@ def transaction_stats(spark: SparkSession, data_dir: str, seconds: int, clock: s
 
     By event time, undated messages are left out and all others count, however late they came.
     """
+    if clock not in _TIME_COLUMNS:
+        raise ValueError(f"the clock must be {' or '.join(_TIME_COLUMNS)}, not {clock!r}")
     messages = InputTables(spark, data_dir).valid(TRANSACTION, RATE)
     return summary_report(summarise_windows(messages, Windowing(seconds), _TIME_COLUMNS[clock]))
 
@@ -31,9 +33,9 @@ def transaction_stats_5m(spark: SparkSession, data_dir: str) -> DataFrame:
     return transaction_stats(spark, data_dir, FIVE_MINUTES, "arrival")
 
 
-def transaction_stats_1h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same summary per hour of the messages' own timestamps."""
-    return transaction_stats(spark, data_dir, HOUR, "event")
+def transaction_stats_1h(spark: SparkSession, data_dir: str, seconds: int = HOUR, clock: str = "event") -> DataFrame:
+    """The transaction summary per hour of the messages' own timestamps, or for any other length and clock."""
+    return transaction_stats(spark, data_dir, seconds, clock)
 
 
 def counted_transactions(inputs: InputTables, keep: Sequence[str] = ("number",)) -> DataFrame:

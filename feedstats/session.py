@@ -62,12 +62,13 @@ def literal_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) ->
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows in memory or on disk while several writes read them."""
-    rows.persist()
+    """Keep the rows in memory or on disk while several writes read them. Rows that were cached before stay so."""
+    was_cached = rows.is_cached
     try:
-        yield rows
+        yield rows if was_cached else rows.persist()
     finally:
-        rows.unpersist()
+        if not was_cached:
+            rows.unpersist()
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """A Parquet table whose writes can be repeated safely."""
 
+import hashlib
 import re
 from collections.abc import Sequence
 
@@ -60,6 +61,11 @@ class Table:
         """The labels of the loads that were written to their end, oldest first."""
         return [_label(commit) for commit in self._markers.names()]
 
+    def next_label(self, series: str) -> str:
+        """The label for the next load of a series. It stays the same until that load is written to its end."""
+        written = sum(label.rpartition("-")[0] == series for label in self.labels())
+        return f"{series}-{written}"
+
     def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows.
 
@@ -81,13 +87,16 @@ class Table:
         return rows.select(*self._schema.names)
 
     def compact(self, label: str) -> None:
-        """Fold all loads into one, so that readers need not merge them."""
+        """Fold all loads into one, so that readers need not merge them. Nothing else may write meanwhile."""
         self.write(self.read(before=label), label, replace=True)
 
     def superseded(self) -> list[str]:
-        """Names of the ``commit=`` folders that no reader needs any more. Removing them is left to the owner."""
-        commits = self._markers.names()
-        return commits[: len(commits) - len(_live(commits, None))]
+        """Names of the ``commit=`` folders that no reader needs any more. Removing them is left to the owner.
+
+        What the last load replaced is not yet among them, since a retry of that load would read it.
+        """
+        settled = self._markers.names()[:-1]
+        return settled[: len(settled) - len(_live(settled, None))]
 
     def _write_files(self, rows: DataFrame, commit: str) -> None:
         if self._partition_by:
@@ -104,6 +113,11 @@ class Table:
         return reader.option("basePath", self.path).parquet(*(f"{self.path}/{_COMMIT}={commit}" for commit in commits))
 
 
+def job_label(name: str, folder: str) -> str:
+    """A label for tables that several jobs write to. Only runs in the same job folder share it."""
+    return f"{name}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def _label(commit: str) -> str:
     return commit.split("-", 2)[2]
 

@@ -17,6 +17,10 @@ from feedstats.streaming.job import MicroBatch
 from feedstats.streaming.pricing import rates_with_carry
 from feedstats.streaming.replay import FeedReplay
 
+# Euro from which a transaction is large, and seconds after which a feed's silence is an outage.
+LARGE_TRANSACTION = 1_000_000.0
+OUTAGE = 900
+
 _LARGE_TRANSACTION_SCHEMA = (
     "seq bigint, arrival_time timestamp_ntz, transaction_hash string, amount double, rate double, amount_euro double"
 )
@@ -25,7 +29,7 @@ _SILENCE_SCHEMA = "feed string, silent_from timestamp_ntz, silent_until timestam
 _COUNTER_SCHEMA = "transaction_hash string, estimated_messages bigint, total_messages bigint"
 
 
-def watch_large_transactions(stream: FeedStream, threshold: float = 1_000_000.0) -> Table:
+def watch_large_transactions(stream: FeedStream, threshold: float = LARGE_TRANSACTION) -> Table:
     """Append an alert for each transaction worth at least ``threshold`` euro at the latest rate."""
     alerts = stream.table("large_transactions", _LARGE_TRANSACTION_SCHEMA)
 
@@ -44,9 +48,12 @@ def watch_large_transactions(stream: FeedStream, threshold: float = 1_000_000.0)
     return alerts
 
 
-def stream_large_transactions(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
-    """The transactions that were worth at least a million euro when they arrived."""
-    return FeedReplay.of(spark, data_dir, (TRANSACTION, RATE), settings).result_of(watch_large_transactions)
+def stream_large_transactions(
+    spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings(), threshold: float = LARGE_TRANSACTION
+) -> DataFrame:
+    """The transactions that were worth at least a million euro, or another threshold, when they arrived."""
+    stream = FeedReplay.of(spark, data_dir, (TRANSACTION, RATE), settings)
+    return stream.result_of(watch_large_transactions, threshold=threshold)
 
 
 def watch_rate_jumps(stream: FeedStream, lowest: float = 0.99, highest: float = 1.01) -> Table:
@@ -70,7 +77,7 @@ def stream_rate_jumps(spark: SparkSession, data_dir: str, settings: JobSettings
     return FeedReplay.of(spark, data_dir, (RATE,), settings).result_of(watch_rate_jumps)
 
 
-def watch_silence(stream: FeedStream, longer_than: int = 900) -> Table:
+def watch_silence(stream: FeedStream, longer_than: int = OUTAGE) -> Table:
     """Append each spell of more than ``longer_than`` seconds between two valid messages of a feed."""
     spells = stream.table("silences", _SILENCE_SCHEMA)
 
@@ -83,9 +90,11 @@ def watch_silence(stream: FeedStream, longer_than: int = 900) -> Table:
     return spells
 
 
-def stream_feed_silence(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
-    """Outages: spells of over 15 minutes in which a feed delivered no valid message."""
-    return FeedReplay.of(spark, data_dir, FEEDS, settings).result_of(watch_silence)
+def stream_feed_silence(
+    spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings(), longer_than: int = OUTAGE
+) -> DataFrame:
+    """Outages: spells in which a feed delivered no valid message, by default of over 15 minutes."""
+    return FeedReplay.of(spark, data_dir, FEEDS, settings).result_of(watch_silence, longer_than=longer_than)
 
 
 def watch_rejects(stream: FeedStream, one_in: int = 10) -> Table:

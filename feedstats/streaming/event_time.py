@@ -80,11 +80,13 @@ def summarise_by_event_time(stream: FeedStream, allowance: int = ALLOWANCE) -> T
     return summaries
 
 
-def stream_event_time_stats(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
+def stream_event_time_stats(
+    spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings(), allowance: int = ALLOWANCE
+) -> DataFrame:
     """Window summaries by event time. Late, early and undated messages go to the table ``set_aside``."""
     stream = FeedReplay.of(spark, data_dir, (TRANSACTION, RATE), settings)
-    set_aside_mistimed(stream)
-    return stream.result_of(summarise_by_event_time)
+    set_aside_mistimed(stream, allowance)
+    return stream.result_of(summarise_by_event_time, allowance=allowance)
 
 
 def price_blocks_by_event_time(stream: FeedStream, allowance: int = ALLOWANCE) -> Table:
@@ -115,12 +117,12 @@ def price_blocks_by_event_time(stream: FeedStream, allowance: int = ALLOWANCE) -
 
 
 def stream_block_stats_event_time(
-    spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()
+    spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings(), allowance: int = ALLOWANCE
 ) -> DataFrame:
     """Blocks at the rate that held when they were found. Mistimed messages go to the table ``set_aside``."""
     stream = FeedReplay.of(spark, data_dir, (BLOCK, RATE), settings)
-    set_aside_mistimed(stream)
-    return stream.result_of(price_blocks_by_event_time)
+    set_aside_mistimed(stream, allowance)
+    return stream.result_of(price_blocks_by_event_time, allowance=allowance)
 
 
 def correct_windows(stream: FeedStream) -> Table:

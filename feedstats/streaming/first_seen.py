@@ -43,9 +43,11 @@ def pass_new_transactions(stream: FeedStream, timeout: int = REPLAY_TIMEOUT) ->
     return passed
 
 
-def stream_dedup_transactions(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
+def stream_dedup_transactions(
+    spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings(), timeout: int = REPLAY_TIMEOUT
+) -> DataFrame:
     """The transactions that remain once resent and replayed ones are suppressed."""
-    return FeedReplay.of(spark, data_dir, (TRANSACTION,), settings).result_of(pass_new_transactions)
+    return FeedReplay.of(spark, data_dir, (TRANSACTION,), settings).result_of(pass_new_transactions, timeout=timeout)
 
 
 def total_miners(stream: FeedStream) -> Table:

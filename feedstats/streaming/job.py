@@ -29,6 +29,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     **TUNING,
 }
+# Closed windows are written by the batch after the one that closes them, which must not wait for more input.
+_REQUIRED = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 # On local disks Spark's default way of renaming checkpoint files starts several processes per file.
 _LOCAL_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -97,10 +99,15 @@ class _Handler:
 
 
 def _stop_after_batch(query: StreamingQuery) -> None:
-    progress = query.lastProgress
-    while query.isActive and query.status["isTriggerActive"] and query.lastProgress == progress:
-        time.sleep(_POLL_SECONDS)
-    query.stop()
+    def last_report() -> str | None:
+        progress = query.lastProgress
+        return progress and progress.timestamp
+
+    if query.isActive:
+        reported = last_report()
+        while query.isActive and query.status["isTriggerActive"] and last_report() == reported:
+            time.sleep(_POLL_SECONDS)
+        query.stop()
 
 
 @dataclass(frozen=True)
@@ -181,4 +188,5 @@ class StreamJob:
     def _settings(self) -> dict[str, str]:
         defaults = _STREAM_DEFAULTS | (_LOCAL_DEFAULTS if Folder(self.spark, self.folder).is_local() else {})
         unchosen = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-        return {**unchosen, "spark.sql.shuffle.partitions": str(self._parallelism or shuffle_width(self.spark))}
+        width = self._parallelism or shuffle_width(self.spark)
+        return {**unchosen, **_REQUIRED, "spark.sql.shuffle.partitions": str(width)}

@@ -32,6 +32,7 @@ class Replay:
     ):
         self._spark = rows.sparkSession
         self._schema = rows.schema
+        self._ending = ending
         self._waiting = Folder(self._spark, f"{folder}/waiting")
         self._inbox = Folder(self._spark, f"{folder}/inbox").make()
         if not (self._waiting / "_CUT").exists():
@@ -50,6 +51,9 @@ class Replay:
             (self._waiting / name).move_to(self._inbox / name.removeprefix(f"{_DELIVERY}="))
             yield
         if not waiting:
+            # A restarted query runs no batch without new input, even if it still has closed windows to write.
+            if self._ending is not None:
+                self._ending.write.parquet(f"{self._inbox.path}/ending-{len(self._inbox.names())}")
             yield
 
 
@@ -72,9 +76,9 @@ class FeedReplay(FeedStream):
         for _ in self.replay.steps():
             self.run_available()
 
-    def result_of(self, add_queries: Callable[[FeedStream], Table]) -> DataFrame:
+    def result_of(self, add_queries: Callable[..., Table], **options: object) -> DataFrame:
         """Add a job's queries, run the replay to its end and read the job's output table."""
-        table = add_queries(self)
+        table = add_queries(self, **options)
         self.run()
         return table.read()
 

@@ -11,7 +11,7 @@ from feedstats.settings import JobSettings
 from feedstats.sinks.table import Table
 from feedstats.sources.tables import InputTables
 from feedstats.streaming.indexing import index_feeds
-from feedstats.streaming.intake import ACCEPTED
+from feedstats.streaming.intake import ACCEPTED, FeedStream
 from feedstats.streaming.replay import FeedReplay
 
 
@@ -36,25 +36,30 @@ def resume_from_commits(
     index_feeds(stream, settings.sink(spark), settings)
     for _ in stream.replay.steps():
         stream.run_available()
-        commits = _as_commits(finished_positions(stream), group, exported.unionByName(saved.read()))
-        saved.write(commits, f"positions-{len(saved.labels())}")
+        earlier = exported.unionByName(saved.read())
+        commits = _as_commits(finished_positions(stream, earlier, group), group, earlier)
+        saved.write(commits, saved.next_label("positions"))
     return document_report(settings.document_store(spark).read())
 
 
-def finished_positions(stream: FeedReplay) -> DataFrame:
-    """Per feed partition, the first offset whose documents a stopped job has not written yet.
+def finished_positions(stream: FeedStream, commits: DataFrame, group: str) -> DataFrame:
+    """Per feed partition that was read beyond the commits, the first offset whose documents are not written yet.
 
-    That is the first message in a window that is still open, or else the offset after the last one read.
+    For a stopped job that is the first offset that came only in a window that is still open, or else the one
+    after the last. Going back for a redelivered offset would make a restart rewrite closed windows from a part
+    of their messages.
     """
     log = stream.logged()
     now = log.agg(F.max("arrival_time")).scalar()
     is_windowed = (F.col("status") == ACCEPTED) & F.col("feed").isin(TRANSACTION, RATE)
-    is_waiting = is_windowed & (F.col("window.end") > F.col("now"))
+    first_waiting = F.min(F.when(F.col("waiting"), F.col("msg_offset")))
     return (
-        log.where(F.col("feed") != CLOCK)
+        unread(log.where(F.col("feed") != CLOCK), commits, group)
         .withColumns({"window": stream.settings.windowing.over("arrival_time"), "now": now})
+        .groupBy(*PARTITION, "msg_offset")
+        .agg(F.bool_and(is_windowed & (F.col("window.end") > F.col("now"))).alias("waiting"))
         .groupBy(*PARTITION)
-        .agg(F.coalesce(F.min(F.when(is_waiting, F.col("msg_offset"))), F.max("msg_offset") + 1).alias("next_offset"))
+        .agg(F.coalesce(first_waiting, F.max("msg_offset") + 1).alias("next_offset"))
     )
 
 

@@ -30,6 +30,12 @@ def test_run_passes_the_settings_on(spark, run, tmp_path, capsys):
     assert (tmp_path / "store" / "index=rates").is_dir() and "rate-0" in capsys.readouterr().out
 
 
+def test_run_sets_a_jobs_own_parameters(spark, run, tmp_path):
+    data_dir = write_feeds(tmp_path / "data", [transaction(1, "a", 3), transaction(61, "a", 4)])
+    run(f"run transaction_stats_1h --data {data_dir} --output {tmp_path}/out --set seconds=60 --set clock=arrival")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "max_amount") == [(3.0,), (4.0,)]
+
+
 def test_the_live_job_takes_its_options_from_a_file_and_keeps_the_chosen_tables(spark, run, tmp_path, monkeypatch):
     messages = [rate(0, 10), rate(0, 20), transaction(0, "a", 1e6), block(0, 3, block_hash="h")]
     monkeypatch.setattr(Broker, "stream", lambda *_: publish(spark, tmp_path / "topics", messages))
@@ -54,6 +60,7 @@ def test_the_live_job_takes_its_options_from_a_file_and_keeps_the_chosen_tables(
     [
         "run unknown --data x",
         "run block_stats --data x --echo",
+        "run block_stats --data x --set places=3",
         "run ingest_rates --data x --store y",
         "run stream_block_stats --data x --window-seconds 0",
         "live --servers x",

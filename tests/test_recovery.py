@@ -4,20 +4,26 @@ import inspect
 import itertools
 import re
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from feedstats.catalogue import JOBS
 from feedstats.folders import work_folder
 from feedstats.plans.indexing import backfill_feeds_to_store
+from feedstats.plans.maintenance import bulk_load, store_rate_retention
 from feedstats.plans.reconcile import reconcile_store
 from feedstats.settings import JobSettings
+from feedstats.sinks.store import DocumentStore
 from feedstats.sinks.table import Table
+from feedstats.sources.tables import InputTables
+from feedstats.streaming.indexing import stream_transaction_stats
 from feedstats.streaming.job import MicroBatch
 from feedstats.streaming.resume import resume_from_commits
 from tests.checks import assert_matches_sql, assert_rows, rows_of, statement_of
-from tests.tables import at, block, rate, transaction, write_feeds
+from tests.tables import at, block, rate, transaction, write_feeds, write_tables
 
 _CUT_OFF = "cut off by the test"
 _FRAGILE = "fragile"
@@ -88,6 +94,15 @@ def test_job_survives_a_failure_after_each_write_and_a_rerun(request, recoveries
     recoveries[request.node].result()
 
 
+def test_a_replay_that_stopped_right_after_its_last_input_still_writes_its_last_windows(spark, tmp_path, monkeypatch):
+    data_dir = write_feeds(tmp_path / "data", [transaction(0, "a", 1), transaction(300, "a", 2)])
+    settings = JobSettings(folder=str(tmp_path / "job"), deliveries=1)
+    with monkeypatch.context() as patch:
+        patch.setattr("feedstats.streaming.job._REQUIRED", {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+        assert stream_transaction_stats(spark, data_dir, settings).isEmpty()
+    assert rows_of(stream_transaction_stats(spark, data_dir, settings), "max_amount") == [(1.0,), (2.0,)]
+
+
 def test_a_second_loss_of_the_checkpoints_adds_nothing(spark, awkward_dir, tmp_path):
     settings, commits = JobSettings(store=str(tmp_path / "store")), str(tmp_path / "commits")
     resume_from_commits(spark, awkward_dir, settings, commits_path=commits)
@@ -97,6 +112,35 @@ def test_a_second_loss_of_the_checkpoints_adds_nothing(spark, awkward_dir, tmp_p
     assert set(Path(settings.store).rglob("*.parquet")) == written
 
 
+def test_a_backfill_of_later_feeds_keeps_what_an_earlier_one_stored(spark, tmp_path):
+    settings = JobSettings(store=str(tmp_path / "store"))
+    for name, messages in {"old": [(0, 1), (300, 2)], "new": [(300, 3), (600, 4)]}.items():
+        data_dir = write_feeds(tmp_path / name, [transaction(seconds, "a", amount) for seconds, amount in messages])
+        stored = backfill_feeds_to_store(spark, data_dir, settings)
+    assert rows_of(stored, "amount") == [(1.0,), (3.0,), (4.0,)]
+
+
+def test_bulk_loads_from_two_folders_share_a_store(spark, tmp_path):
+    store = DocumentStore(spark, str(tmp_path / "store"))
+    for name in ("one", "two"):
+        data_dir = write_tables(tmp_path / name, index_requests=[(0, at(0), "rates", "rate", name, "{}", None)])
+        bulk_load(store, InputTables(spark, data_dir).index_requests(), f"{data_dir}/job")
+    assert rows_of(store.read(), "doc_id") == [("one",), ("two",)]
+
+
+def test_retention_counts_once_although_the_store_was_written_before_its_retry(spark, tmp_path, monkeypatch):
+    text = rate(0, 2)[2]
+    documents = [("rates", "rate", str(days), 1, at(days * 86_400), text) for days in (0, 40)]
+    exported = InputTables(spark, write_tables(tmp_path / "data", stored_documents=documents)).stored_documents()
+    store = DocumentStore(spark, str(tmp_path / "job/store")).seed(exported)
+    run = partial(store_rate_retention, spark, str(tmp_path / "data"), str(tmp_path / "job"))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=_CUT_OFF):
+        patch.setattr(DocumentStore, "put", Mock(side_effect=RuntimeError(_CUT_OFF)))
+        run()
+    store.put(exported.where("doc_id = '40'"), "meanwhile")
+    assert rows_of(run(), "hour_start", "documents") == [(at(0), 1)]
+
+
 def test_reconciling_mends_what_a_restart_from_positions_got_wrong(spark, tmp_path):
     messages = [rate(0, 10), block(1, 2), transaction(2, "a", 1), rate(400, 20), block(401, 2)]
     data_dir = write_feeds(tmp_path / "data", messages, offset_commits=[(0, at(0), "stats", "rate", 0, 1)])

@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from feedstats.operators.documents import document_report
 from feedstats.operators.summaries import Windowing
-from feedstats.schemas import FEEDS
+from feedstats.schemas import COMMIT_SCHEMA, FEEDS
+from feedstats.session import empty_frame
 from feedstats.settings import JobSettings
 from feedstats.sources.broker import Broker
 from feedstats.streaming import event_time, first_seen, indexing, producers, resume
@@ -17,7 +18,7 @@ from feedstats.streaming.job import StreamJob
 from feedstats.streaming.live import live_job
 from feedstats.streaming.replay import FeedReplay
 from tests.checks import assert_matches_sql, rows_of
-from tests.tables import TOPICS, at, block, publish, rate, stamp, transaction, write_feeds
+from tests.tables import TOPICS, at, block, publish, rate, stamp, transaction, write_feeds, write_tables
 
 
 @pytest.fixture
@@ -35,6 +36,11 @@ def after_each_delivery(stream, look):
     return seen
 
 
+def positions_of(stream):
+    positions = resume.finished_positions(stream, empty_frame(stream.spark, COMMIT_SCHEMA), "stats")
+    return dict(rows_of(positions, "feed", "next_offset"))
+
+
 def test_a_window_is_written_when_it_closes_although_rates_are_silent(spark, replay):
     transactions = transaction(1, "a", 1), transaction(301, "a", 3), transaction(599, "b", 4)
     stream = replay(rate(0, 2), *transactions, block(700, 1))
@@ -42,8 +48,7 @@ def test_a_window_is_written_when_it_closes_although_rates_are_silent(spark, rep
     indexing.index_summaries(stream, store, stream.settings)
 
     def look():
-        positions = dict(rows_of(resume.finished_positions(stream), "feed", "next_offset"))
-        return rows_of(document_report(store.read()), "amount"), positions
+        return rows_of(document_report(store.read()), "amount"), positions_of(stream)
 
     assert after_each_delivery(stream, look) == [
         ([(1.0,)], {"rate": 1, "transaction": 1}),
@@ -52,6 +57,14 @@ def test_a_window_is_written_when_it_closes_although_rates_are_silent(spark, rep
     assert spark.read.parquet(store.table.path).count() == 2
 
 
+def test_a_redelivery_in_an_open_window_does_not_move_the_position_back(spark, tmp_path):
+    delivered = ((0, 0), (1, 1), (300, 0), (301, 2), (1_000, 3))
+    payload = rate(0, 1)[2]
+    rows = [(seq, at(seconds), 0, offset, None, payload) for seq, (seconds, offset) in enumerate(delivered)]
+    stream = FeedReplay.of(spark, write_tables(tmp_path, rate_feed=rows), FEEDS, JobSettings(deliveries=2))
+    assert after_each_delivery(stream, lambda: positions_of(stream)) == [{"rate": 2}, {"rate": 4}]
+
+
 def test_the_quarantine_holds_every_invalid_message_once(spark, awkward_dir):
     stream = FeedReplay.of(spark, awkward_dir, FEEDS, JobSettings())
     stream.run()

@@ -53,9 +53,11 @@ def test_compaction_keeps_the_rows_and_what_a_retry_reads(spark, tmp_path, frame
     table = Table(spark, str(tmp_path), _SCHEMA, key=["name"], max_loads=2)
     for number in (0, 1, 2, 2):
         table.write(frame(("a", number), (f"k{number}", number)), f"load-{number}")
-    assert len(table.superseded()) == 3
     assert rows_of(table.read()) == [("a", 2), ("k0", 0), ("k1", 1), ("k2", 2)]
     assert rows_of(table.read(before="load-2")) == [("a", 1), ("k0", 0), ("k1", 1)]
+    assert table.superseded() == []
+    table.write(frame(("a", 3)), "load-3")
+    assert len(table.superseded()) == 3
 
 
 def test_a_label_cannot_name_another_folder(spark, tmp_path, frame):
