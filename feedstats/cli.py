@@ -6,7 +6,7 @@ import json
 import logging
 import shlex
 import signal
-import sys
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -70,9 +70,9 @@ def _live(options: argparse.Namespace) -> None:
     job = live_job(broker.stream(spark), topics, settings.sink(spark, search), settings)
     for table in dict.fromkeys(options.tables):
         LIVE_TABLES[table](job)
-    # Leaving by an exception lets the batches that are being written finish.
-    signal.signal(signal.SIGTERM, lambda *_: sys.exit())
-    job.run_until_failure(options.interval)
+    stop = threading.Event()
+    signal.signal(signal.SIGTERM, lambda *_: stop.set())
+    job.run_until(stop, options.interval)
 
 
 def _own_parameters(job: Callable) -> dict[str, object]:

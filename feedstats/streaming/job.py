@@ -5,7 +5,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
-from threading import Lock
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -160,13 +160,14 @@ class StreamJob:
         """Run all queries for the length of a block, with a batch at most every ``interval``."""
         return self._started(self._producers + self._consumers, processingTime=interval)
 
-    def run_until_failure(self, interval: str) -> None:
-        """Run without end. If any query ends, stop the others and raise its error."""
+    def run_until(self, stop: Event, interval: str) -> None:
+        """Run until ``stop`` is set. If any query ends before that, stop the others and raise its error."""
         with self.running(interval) as queries:
-            while not (ended := [query for query in queries if not query.isActive]):
+            while not stop.is_set() and all(query.isActive for query in queries):
                 time.sleep(_POLL_SECONDS)
-            for query in ended:
-                query.awaitTermination()
+            for query in queries:
+                if not query.isActive:
+                    query.awaitTermination()
 
     def _add(self, stage: list[_Query], query: _Query) -> None:
         if any(query.name == other.name for other in self._producers + self._consumers):

@@ -16,7 +16,7 @@ from feedstats.streaming.intake import FeedStream
 
 
 def live_job(records: DataFrame, topics: Mapping[str, str], sink: DocumentSink, settings: JobSettings) -> FeedStream:
-    """Set up the job over a stream of Kafka records; ``run_until_failure`` runs it.
+    """Set up the job over a stream of Kafka records; ``run_until`` runs it.
 
     A message arrives when the job reads it, so none is ever late, not even in a backlog. Windows are counted
     from the job's first start, which a restart remembers, and close on time while all feeds are silent.

@@ -45,15 +45,24 @@ class Replay:
         return self._spark.readStream.schema(self._schema).parquet(self._inbox.path, recursiveFileLookup=True)
 
     def steps(self) -> Iterator[None]:
-        """Make one more delivery per step. If all were made before, there is one step to finish their work."""
+        """Make one more delivery per step. If all were made before, the steps finish what a stop left undone."""
         waiting = [name for name in self._waiting.names() if name.startswith(f"{_DELIVERY}=")]
         for name in waiting:
             (self._waiting / name).move_to(self._inbox / name.removeprefix(f"{_DELIVERY}="))
             yield
         if not waiting:
-            # A restarted query runs no batch without new input, even if it still has closed windows to write.
-            if self._ending is not None:
-                self._ending.write.parquet(f"{self._inbox.path}/ending-{len(self._inbox.names())}")
+            yield
+            yield from self._end_again()
+
+    def _end_again(self) -> Iterator[None]:
+        """Deliver the ending a second time, but never a third.
+
+        A restarted query runs no batch without new input, even if it still has closed windows to write.
+        """
+        prepared, delivered = self._waiting / "ending", self._inbox / "ending"
+        if self._ending is not None and not delivered.exists():
+            self._ending.write.parquet(prepared.path, mode="overwrite")
+            prepared.move_to(delivered)
             yield
 
 

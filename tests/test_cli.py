@@ -39,7 +39,7 @@ def test_run_sets_a_jobs_own_parameters(spark, run, tmp_path):
 def test_the_live_job_takes_its_options_from_a_file_and_keeps_the_chosen_tables(spark, run, tmp_path, monkeypatch):
     messages = [rate(0, 10), rate(0, 20), transaction(0, "a", 1e6), block(0, 3, block_hash="h")]
     monkeypatch.setattr(Broker, "stream", lambda *_: publish(spark, tmp_path / "topics", messages))
-    monkeypatch.setattr(StreamJob, "run_until_failure", lambda job, _: job.run_available())
+    monkeypatch.setattr(StreamJob, "run_until", lambda job, *_: job.run_available())
     monkeypatch.setattr(cli.signal, "signal", lambda *_: None)
     topics = (f"--{feed}-topic {topic}" for feed, topic in TOPICS.items())
     (tmp_path / "options").write_text("\n".join(("# the broker", "--servers broker.invalid:9092", *topics)))

@@ -10,9 +10,9 @@ from pyspark.errors import StreamingQueryException
 from feedstats.operators.documents import document_report
 from feedstats.operators.summaries import Windowing
 from feedstats.schemas import COMMIT_SCHEMA, FEEDS
-from feedstats.session import empty_frame
+from feedstats.session import empty_frame, literal_frame
 from feedstats.settings import JobSettings
-from feedstats.sources.broker import Broker
+from feedstats.sources.broker import MAX_PARTITIONS, Broker, raw_messages
 from feedstats.streaming import event_time, first_seen, indexing, producers, resume
 from feedstats.streaming.job import StreamJob
 from feedstats.streaming.live import live_job
@@ -149,7 +149,7 @@ def test_a_failing_sink_stops_the_whole_live_job(spark, tmp_path):
     records = publish(spark, tmp_path / "topics", [rate(0, 1)])
     job = live_job(records, TOPICS, Unreachable(), JobSettings(folder=str(tmp_path / "job")))
     with pytest.raises(StreamingQueryException, match="the store is down"):
-        job.run_until_failure("1 second")
+        job.run_until(threading.Event(), "1 second")
     assert spark.streams.active == []
 
 
@@ -181,3 +181,15 @@ def test_broker_options_override_the_defaults():
         "subscribe": "coin-transaction,coin-rate,coin-block",
         "startingOffsets": "latest",
     }
+
+
+def test_retained_records_arrive_at_their_broker_time_and_keep_their_place(spark):
+    record = {"key": "p", "value": "{}", "topic": TOPICS["block"], "partition": 3, "offset": 2, "timestamp": stamp(5)}
+    schema = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
+
+    def raw(**changes):
+        return rows_of(raw_messages(literal_frame(spark, [record | changes], schema), TOPICS, "timestamp"))
+
+    assert raw() == [(2 * MAX_PARTITIONS + 3, at(5), 3, 2, "p", "{}", "block")]
+    with pytest.raises(Exception, match="at most"):
+        raw(partition=MAX_PARTITIONS)
