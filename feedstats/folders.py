@@ -19,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, for readers other than Spark's."""
+        return self._files.makeQualified(self._hadoop_path).toUri().toString()
+
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
@@ -47,6 +51,13 @@ class Folder:
         """Create an empty file at the path."""
         self._files.create(self._hadoop_path).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        stream = self._files.create(self._hadoop_path)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: "Folder") -> None:
         if not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
