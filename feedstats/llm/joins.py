@@ -1,0 +1,34 @@
+"""Joins for a corpus: one for keys that may hold a third of all rows, and one for rows too wide to shuffle."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedstats.llm.bloom import BlockedBloomFilter
+from feedstats.session import shuffle_width
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Inner or left hash join that spreads the rows of each key over all tasks, by the columns ``spread_by``.
+
+    A row of the table is copied only for the salts that ask for its key, so rare keys cost nothing extra.
+    The key columns of ``rows`` are read twice. Null keys match nothing.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows.sparkSession))))
+    asked = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    copies = table.join(asked, list(keys)).withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def sparse_left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join that shuffles only the rows which may have a partner. The others pass straight through.
+
+    That trades a second scan of the rows for most of their shuffle. The table is read several times.
+    """
+    hashed = F.xxhash64(*keys)
+    probed = BlockedBloomFilter(table, hashed).probe(rows, hashed, "_possible")
+    joined = probed.where("_possible").join(table, list(keys), "left")
+    return probed.where("NOT _possible").unionByName(joined, allowMissingColumns=True).drop("_possible")
