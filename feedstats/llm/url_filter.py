@@ -66,8 +66,9 @@ def filter_urls(
 
     Results: ``host``, ``path``, ``rule`` (its host and path; null if none fits), ``listed`` and ``verdict``.
     """
-    if flawed := [rule for rule in rules if rule.verdict not in (ALLOW, BLOCK) or not rule.host or rule.path[:1] not in "/"]:
-        raise ValueError(f"a rule needs a verdict, a host, and a path that is empty or begins with a slash: {flawed}")
+    for rule in rules:
+        if rule.verdict not in (ALLOW, BLOCK) or not rule.host or rule.path[:1] not in ("", "/"):
+            raise ValueError(f"a rule needs a verdict, a host, and a path that is empty or begins with a slash: {rule}")
     rows = Rows(pages)
     urls = rows.frame.withColumn("url", F.coalesce(rows["url"], F.lit("")))
     entries = stage(_entries(pages, rules, listed), "url-entries")

@@ -21,6 +21,8 @@ def register_warc(spark: SparkSession) -> None:
     ship_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+    # Spark looks a format up in the thread's active session, which a new thread does not have.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
 
 
 def read_warc(
