@@ -7,8 +7,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedstats.session import shuffle_width
+
 MAX_BROADCAST_ROWS = 200_000
-_TABLE_COPIES = 256
 _SALTS = 1_024
 
 
@@ -19,16 +20,29 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(twins), agree, how).drop(*twins.values())
 
 
-def look_up(messages: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    messages: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str = "seq"
+) -> DataFrame:
     """Inner, left or semi join of messages with a much smaller table of narrow rows, however hot a key is.
 
-    The table is counted, and broadcast if its rows are few. Otherwise it is copied for each of a few salts,
-    and the messages are spread over these by their ``seq``.
+    The table is counted, and broadcast if its rows are few. Otherwise the join is salted.
     """
     if table.count() <= MAX_BROADCAST_ROWS:
         return messages.join(F.broadcast(table), list(keys), how)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_TABLE_COPIES - 1))))
-    salted = messages.withColumn("_salt", F.pmod(F.hash("seq"), F.lit(_TABLE_COPIES)))
+    return salted_join(messages, table, keys, [spread_by], how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Inner, left or semi join that spreads the rows of each key over all tasks, by the columns ``spread_by``.
+
+    A row of the table is copied only for the salts that ask for its key, so rare keys cost nothing extra.
+    The key columns of ``rows`` are read twice. Null keys match nothing.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows.sparkSession))))
+    asked = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    copies = table.join(asked, list(keys)).withColumn("_salt", F.explode("_salt"))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -7,6 +7,7 @@ from feedstats.folders import stage
 from feedstats.functions.arrival import arrival_position, first_arrived, last_arrived, stamped
 from feedstats.functions.clock import HOUR, floor_time, periods, seconds_between
 from feedstats.operators.dedup import first_announcements
+from feedstats.operators.groups import salted_join
 from feedstats.operators.messages import of_feed
 from feedstats.operators.ordered import Slicer, with_preceding
 from feedstats.operators.pricing import price_blocks
@@ -138,7 +139,7 @@ def miner_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     miners = stage(miners, "miners")
-    return miners.join(_standings(miners, period), [*period, "blocks"]).selectExpr(
+    return salted_join(miners, _standings(miners, period), [*period, "blocks"], ["found_by"]).selectExpr(
         "grain",
         "date(period_start) AS period_start",
         "found_by",
