@@ -3,7 +3,7 @@
 import json
 import re
 import zlib
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Elements that lay a page out.
@@ -16,9 +16,9 @@ _FLOW_TAGS = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 legend li ol p pre summary th ul".split()
 )
 # Elements whose content is not text for the reader.
-_MUTED_TAGS = frozenset(
-    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
-)
+_MUTED_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
+# The same, for those whose content is not markup either.
+_RAW_TAGS = ("iframe", "noscript", "script", "style", "textarea", "title")
 # Elements without content or end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # For each element that may go without an end tag: the open ones that it ends, and those that it does not look past.
@@ -30,6 +30,18 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr"}, {"table"}),
 }
+# A comment, a raw element, a tag or a declaration. Each may be cut off by the end of the page. The standard library's
+# parser raises on some broken markup, and takes quadratic time on other.
+_MARKUP = re.compile(
+    rf"""<!--(?:-?>|.*?(?:-->|\Z))
+    | <(?P<raw>{"|".join(_RAW_TAGS)})[\s>].*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*+"[^"]*"|=\s*+'[^']*'|[^>])*+)>?
+    | <[!?/][^>]*>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Such a reference is no character, and Python refuses to convert thousands of digits.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Deeper elements still part their blocks, but these count for the ancestor at this depth.
@@ -69,15 +81,21 @@ class Page(NamedTuple):
 
 def parse_outline(html: str) -> Page:
     """Never fails: missing and stray end tags are forgiven much as a browser would."""
-    parser = _OutlineParser()
-    parser.feed(html)
-    parser.close()
-    return parser.page
-
-
-class _OutlineParser(HTMLParser):
+    builder, place = _OutlineBuilder(), 0
+    for markup in _MARKUP.finditer(html):
+        builder.add_text(html[place : markup.start()])
+        place = markup.end()
+        if markup["end"]:
+            builder.end_tag(markup["tag"].lower())
+        elif markup["tag"]:
+            builder.start_tag(markup["tag"].lower(), markup["attributes"])
+    builder.add_text(html[place:])
+    builder.end_block()
+    return builder.page
+
+
+class _OutlineBuilder:
     def __init__(self):
-        super().__init__()
         self.page = Page([Element("body", "", -1)], [])
         self._open = [("body", 0)]
         self._too_deep = 0
@@ -86,12 +104,13 @@ class _OutlineParser(HTMLParser):
         self._in_link = False
         self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        given = {name: value or "" for name, value in attrs}
+    def start_tag(self, tag: str, attributes: str) -> None:
+        given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
         is_hidden = "hidden" in given or _HIDDEN_STYLE.search(given.get("style", ""))
-        if tag in _VOID_TAGS or tag in ("html", "head", "body"):
+        is_empty = tag in _VOID_TAGS or (attributes.endswith("/") and (self._muted or tag in _MUTED_TAGS))
+        if is_empty or tag in ("html", "head", "body"):
             if tag in ("br", "hr") and not self._muted:
-                self._end_block()
+                self.end_block()
         elif self._muted or tag in _MUTED_TAGS:
             if len(self._muted) < _MAX_DEPTH:
                 self._muted.append(tag)
@@ -103,31 +122,33 @@ class _OutlineParser(HTMLParser):
         elif tag == "a":
             self._in_link = "href" in given
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in self._muted:
             while self._muted.pop() != tag:
                 pass
         elif tag == "a":
             self._in_link = False
         elif tag in LAYOUT_TAGS or tag in _FLOW_TAGS:
-            self._end_block()
+            self.end_block()
             if self._too_deep:
                 self._too_deep -= 1
             elif self._close({tag}, {"table"} - {tag}):
                 self._muted.clear()
                 self._in_link = False
 
-    def handle_data(self, data: str) -> None:
-        if not self._muted:
-            self._parts.append(data)
-            self._link_chars += len(data.strip()) * self._in_link
+    def add_text(self, escaped: str) -> None:
+        if escaped and not self._muted:
+            text = unescape(_HUGE_REFERENCE.sub("&#xFFFD", escaped))
+            self._parts.append(text)
+            self._link_chars += len(text.strip()) if self._in_link else 0
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+    def end_block(self) -> None:
+        if text := " ".join("".join(self._parts).split()):
+            self.page.blocks.append(Block(self._open[-1][1], text, max(len(text) - self._link_chars, 0)))
+        self._parts, self._link_chars = [], 0
 
     def _begin(self, tag: str, names: str) -> None:
-        self._end_block()
+        self.end_block()
         if self._open[-1][0] == "p":
             self._open.pop()
         if tag in _IMPLIED_ENDS:
@@ -148,8 +169,3 @@ class _OutlineParser(HTMLParser):
             if self._open[depth][0] in fences:
                 break
         return False
-
-    def _end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self.page.blocks.append(Block(self._open[-1][1], text, max(len(text) - self._link_chars, 0)))
-        self._parts, self._link_chars = [], 0

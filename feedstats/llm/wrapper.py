@@ -180,14 +180,18 @@ def _dominant_child(node: _PageNode) -> _PageNode | None:
     parts = [child for child in node.children if child.tag in LAYOUT_TAGS and child.children and child.variation]
     if not parts:
         return None
-    best = max(parts, key=lambda part: part.variation)
+
+    def is_article(inner: _PageNode) -> bool:
+        is_weighty = 4 * inner.variation > node.variation or 2 * inner.plain_chars > node.plain_chars
+        return inner.tag in _ARTICLE_TAGS and is_weighty
+
+    marked = [part for part in parts if any(map(is_article, part.walk()))]
+    best = max(marked or parts, key=lambda part: part.variation)
     is_named = best.label[1] or best.tag in ("article", "section")
     if is_named and sum(part.label == best.label for part in parts) > 1:
         return None
-    if any(inner.tag in _ARTICLE_TAGS and 4 * inner.variation > node.variation for inner in best.walk()):
-        return best
     has_prose = any(child.tag == "p" and child.variation and not child.slot.is_constant for child in node.children)
-    return best if 2 * best.variation > node.variation and not has_prose else None
+    return best if marked or (2 * best.variation > node.variation and not has_prose) else None
 
 
 def _content(node: _PageNode, body: _PageNode) -> Iterator[_PageNode]:
