@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.folders import Folder, stage
-from feedstats.llm.joins import salted_join, sparse_left_join
+from feedstats.llm.bloom import sparse_left_join
 from feedstats.llm.rows import Rows
 from feedstats.llm.tasks import ship_library
 from feedstats.llm.warc_source import DEFAULT_SCHEMA, WarcDataSource
+from feedstats.operators.groups import salted_join
 
 # The profile that WARC 1.1 defines for a revisit with the payload of an earlier record.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -28,10 +29,15 @@ def register_warc(spark: SparkSession) -> None:
 def read_warc(
     spark: SparkSession, path: str, schema: str = DEFAULT_SCHEMA, where: Column | str = "true", **options: object
 ) -> DataFrame:
-    """The records of a file or folder that meet ``where``. ``warc_source`` describes columns and options."""
+    """The records of a file or folder that meet ``where``, whose conditions on headers are tested in the scan.
+
+    Later filters on the result are left to Spark. ``warc_source`` describes the columns and options.
+    """
     register_warc(spark)
     reader = spark.read.format("warc").schema(schema).option("minPartitions", spark.sparkContext.defaultParallelism)
-    return reader.load(Folder(spark, path).uri(), **options).where(where)
+    records = reader.load(Folder(spark, path).uri(), pushFilters=True, **options).where(where)
+    # Spark moves no filter past one that it takes for random, so every query of the result pushes the same ones.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options: object) -> None:

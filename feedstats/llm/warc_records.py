@@ -6,7 +6,7 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
-from typing import BinaryIO, NamedTuple
+from typing import BinaryIO, NamedTuple, NoReturn
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -53,8 +53,7 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
             file.seek(-len(start), io.SEEK_CUR)
             yield from _plain_records(gzip.GzipFile(fileobj=file) if start.startswith(_GZIP_MAGIC) else file)
             return
-        member = _Member(start + _read_exactly(file, size - len(start)))
-        yield _next_record(io.BufferedReader(member, _HEADER_STEP_BYTES)) or _refuse("a gzip member is empty")
+        yield _sized_record(start + _read_exactly(file, size - len(start)))
 
 
 def split_http(block: bytes) -> tuple[str, bytes]:
@@ -77,6 +76,19 @@ def _join_chunks(body: bytes) -> bytes:
     return body
 
 
+def _sized_record(member: bytes) -> Record:
+    stream = io.BufferedReader(_Member(member), _HEADER_STEP_BYTES)
+    record = _next_record(stream) or _refuse("a gzip member is empty")
+
+    def read_block() -> bytes:
+        block = record.read_block()
+        # The checksum is verified at the member's end.
+        stream.read()
+        return block
+
+    return Record(record.headers, read_block)
+
+
 def _plain_records(stream: BinaryIO) -> Iterator[Record]:
     while record := _next_record(stream):
         end = stream.tell() + int(record.headers["content-length"])
@@ -112,7 +124,7 @@ def _read_exactly(stream: BinaryIO, size: int) -> bytes:
     return content if len(content) == size else _refuse("the file ends within a record")
 
 
-def _refuse(reason: str):
+def _refuse(reason: str) -> NoReturn:
     raise CorruptArchive(reason)
 
 
@@ -128,6 +140,8 @@ class _Member(io.RawIOBase):
 
     def readinto(self, target: memoryview) -> int:
         content = self._inflater.decompress(self._packed, len(target))
+        if not content and not self._inflater.eof:
+            _refuse("a gzip member is damaged")
         self._packed = self._inflater.unconsumed_tail
         target[: len(content)] = content
         return len(content)

@@ -64,6 +64,9 @@ _COMPARISONS = {
 class WarcDataSource(spark_source.DataSource):
     """Options for reading: ``maxPartitionBytes``, ``minPartitions`` and ``ignoreCorruptFiles``, which keeps the
     records before the damage instead of failing. For writing: ``gzipLevel`` (0 for plain files) and ``maxFileBytes``.
+
+    Conditions are taken over only with the option ``pushFilters``. Spark 4.1 keeps those of a DataFrame's latest
+    query and applies them to its other queries too. ``read_warc`` sets the option and guards against that.
     """
 
     @classmethod
@@ -89,6 +92,7 @@ class WarcReader(spark_source.DataSourceReader):
         self._max_bytes = int(options.get("maxPartitionBytes", 128 << 20))
         self._min_partitions = int(options.get("minPartitions", 1))
         self._ignore_corrupt = options.get("ignoreCorruptFiles", "false").lower() == "true"
+        self._takes_conditions = options.get("pushFilters", "false").lower() == "true"
         self._headers = {
             field.name: (_header_name(field.name).lower(), isinstance(field.dataType, LongType))
             for field in schema
@@ -101,8 +105,8 @@ class WarcReader(spark_source.DataSourceReader):
         left = []
         for condition in filters:
             column = ".".join(getattr(condition, "child", condition).attribute)
-            is_known_early = column in self._headers or column == "file"
-            (self._conditions.setdefault(column, []) if is_known_early else left).append(condition)
+            is_taken = self._takes_conditions and (column in self._headers or column == "file")
+            (self._conditions.setdefault(column, []) if is_taken else left).append(condition)
         return left
 
     def partitions(self) -> list[spark_source.InputPartition]:
