@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from feedstats.folders import stage
 from feedstats.llm.arrays import bounds_of, lists, ranges, structs, tally
-from feedstats.llm.bloom import BlockedBloomFilter, possible_places
-from feedstats.llm.joins import salted_join, sparse_left_join
+from feedstats.llm.bloom import BlockedBloomFilter, possible_places, sparse_left_join
 from feedstats.llm.rows import ROW_KEY, Rows
 from feedstats.llm.tasks import map_texts, per_text
 from feedstats.llm.tiling import greedy_tiles
 from feedstats.llm.words import PUNCTUATION_AS_SPACE, Words
+from feedstats.operators.groups import salted_join
 
 _TILE = pa.struct({"item_start": pa.int64(), "doc_start": pa.int64(), "length": pa.int64()})
 

@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstats.folders import stage
-from feedstats.llm.bloom import BlockedBloomFilter
+from feedstats.llm.bloom import BlockedBloomFilter, sparse_left_join
 from feedstats.llm.components import connected_components
-from feedstats.llm.joins import salted_join, sparse_left_join
 from feedstats.llm.rows import Rows
 from feedstats.llm.shingles import SIGNATURE, Similarity, shingle_sets, signatures, verified_links
 from feedstats.llm.tasks import map_groups, map_texts, per_text
+from feedstats.operators.groups import salted_join
 from feedstats.session import empty_frame
 
 # A longer document takes up the room of several in a block.

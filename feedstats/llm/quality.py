@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from feedstats.folders import stage
 from feedstats.llm.arrays import bounds_of, count_per_row, covered, lists, mix, owners, strings, structs, tally
-from feedstats.llm.bloom import BlockedBloomFilter
-from feedstats.llm.joins import salted_join, sparse_left_join
+from feedstats.llm.bloom import BlockedBloomFilter, sparse_left_join
 from feedstats.llm.rows import ROW_KEY, Rows
 from feedstats.llm.tasks import per_text
 from feedstats.llm.words import DIGITS_AS_ZERO, Words, is_among
+from feedstats.operators.groups import salted_join
 
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
