@@ -19,7 +19,8 @@ LAYOUTS = {
         "<div><p>{legal}</p></div>"
     ),
     "table": (
-        "<table><tr><td>{menu}<td><h1>{title}</h1>{paragraphs}<td><p>{advert}<p>{legal}</table><center>{notice}</center>"
+        "<table><tr><td>{menu}<td><h1>{title}</h1>{paragraphs}<td><p>{advert}<p>{legal}</table>"
+        "<center>{notice}</center>"
     ),
     "coded names": (
         '<div class="q7"><h1>{notice}</h1></div><div class="zx"><h1>{title}</h1><div class="k-{n}">{paragraphs}'
@@ -99,10 +100,11 @@ def test_blocks_references_and_broken_markup(markup, text):
     assert articles(markup) == [text]
 
 
-_PIECES = [f"<{slash}{tag}>" for tag in "p div article header h1 li td tr table a svg nav".split() for slash in ("", "/")]
+_TAGS = "p div article header h1 li td tr table a svg nav".split()
+_PIECES = [*(f"<{slash}{tag}>" for tag in _TAGS for slash in ("", "/")), "a", "b ", "<", "<!", "<![", "&#", "&#xD800;"]
 
 
-@given(st.lists(st.lists(st.sampled_from([*_PIECES, "a", "b ", "<", "<!", "<![", "&#", "&#xD800;"])).map("".join), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(_PIECES)).map("".join), max_size=4))
 @settings(deadline=None, max_examples=300)
 def test_no_markup_is_too_broken(markup):
     assert len(articles(*markup)) == len(markup)

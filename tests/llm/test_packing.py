@@ -110,7 +110,8 @@ def test_lengths_that_cannot_be_placed_get_nulls(spark):
 
 
 def test_odd_documents_can_be_read_back_from_their_sequences(spark):
-    placed = pack_pieces(cut_into_pieces(documents(spark, odd_documents()), tokenizer_path(PACKING_TOKENIZER), 501), 501)
+    pieces = cut_into_pieces(documents(spark, odd_documents()), tokenizer_path(PACKING_TOKENIZER), 501)
+    placed = pack_pieces(pieces, 501)
     rows = results(placed)
     found = [tuple(row[name] for name in ("doc_id", "piece", "start", "length", "ids")) for row in rows]
     assert unordered(found) == unordered(expected_pieces(odd_documents(), 501))

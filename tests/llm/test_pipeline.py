@@ -40,7 +40,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     dropped = [before - after for before, after in zip([everyone, *survivors], survivors)]
     assert dropped == [{10, 9001, 9002, 9003, 9004, 9005, 9008}, {21, 22}, {32}, {40}]
     texts = {row["doc_id"]: row["text"] for row in rows}
-    assert [texts[n] for n in (1, 20, 30, 9009)] == [prose(1, 40), prose("near", 200), prose(30, 60), prose("twice", 60)]
+    expected = {1: prose(1, 40), 20: prose("near", 200), 30: prose(30, 60), 9009: prose("twice", 60)}
+    assert expected.items() <= texts.items()
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).toArrow().to_pylist()
     assert sequences_of(pieces, 2048) and sum(piece["piece"] == 0 for piece in pieces) == len(rows)

@@ -11,7 +11,8 @@ from feedstats.llm.vocabulary import tokenizer_path
 from tests.checks import assert_rows
 from tests.llm.corpus import documents, odd_documents, results, sample_rows, unordered
 
-_PARTS = [*"'stmd aZ7.,!\n\t\r\x1c\x85\u00a0\u2003\u3000é٣Σ\u0301\U0001f600", "re", "ve", "ll", "  ", "<|endoftext|>", "<|"]
+_CHARACTERS = "'stmd aZ7.,!\n\t\r\x1c\x85\u00a0\u2003\u3000é\u0663Σ\u0301\U0001f600"
+_PARTS = [*_CHARACTERS, "re", "ve", "ll", "  ", "<|endoftext|>", "<|"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(_PARTS) | st.characters(codec="utf-8"), max_size=25).map("".join))
 
 

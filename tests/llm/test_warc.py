@@ -18,7 +18,9 @@ from tests.llm.corpus import pages, prose, sample_rows
 HTTP = {"Content-Type": "application/http; msgtype=response"}
 RECORDS = [
     format_record({"WARC-Type": "warcinfo"}, b"software: none\r\n"),
-    format_record({"WARC-Type": "response", "WARC-Target-URI": "http://a.example/", **HTTP}, b"HTTP/1.1 200 OK\r\n\r\na"),
+    format_record(
+        {"WARC-Type": "response", "WARC-Target-URI": "http://a.example/", **HTTP}, b"HTTP/1.1 200 OK\r\n\r\na"
+    ),
     format_record(
         {"warc-type": "response", "WARC-Target-URI": "http://b.example/", "WARC-IP-Address": "192.0.2.1", **HTTP},
         b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nbb\r\n1;x\r\nb\r\n0\r\n\r\n",
