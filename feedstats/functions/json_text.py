@@ -9,6 +9,12 @@ WHITE_SPACE = r"' \t\r\n'"
 # JSON types by the SQL types that a VARIANT reports. All others are numbers.
 _JSON_TYPES = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array')"
 
+# A string with the colon that makes it a key, a number, a run of anything else, or a bracket.
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+(?:"(?:[ \t\r\n]*+:)?)?|[-0-9][-+.eE0-9]*+|[^-"\[\]{}0-9]++|.'
+_NUMBER = r"\A-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][-+]?[0-9]++)?\z"
+# Spark's reader refuses 1,000 levels of nesting, numbers of 1,000 digits and keys of 50,000 characters.
+_SAFE_DEPTH, _SAFE_NUMBER_LENGTH, _SAFE_KEY_LENGTH = 500, 900, 45_000
+
 
 def once(sql: str) -> str:
     """The expression as a generator of one row, so that it is computed only once.
@@ -25,10 +31,13 @@ def with_json_tree(rows: DataFrame, text: str, name: str, only_if: Column | None
     Spark's reader stops after the first value and ignores what follows. To notice trailing text, a checksum of
     the text is placed behind it in an array: the reader finds it there only if the text ends where it should.
 
+    A text that is refused, and long enough to have met one of the reader's limits, is read again within them.
+
     Switches the session to accepting doubled keys in VARIANT values, where the last one then counts.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    pair = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+    readings = (text, f"IF(octet_length({text}) > {_SAFE_NUMBER_LENGTH}, {_within_limits(text)}, NULL)")
+    pair = F.coalesce(*(F.expr(f"try_parse_json(concat('[', {sql}, ',', xxhash64({text}), ']'))") for sql in readings))
     tree = f"IF(try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({text}), variant_get(_pair, '$[0]'), NULL)"
     paired = rows.withColumn("_pair", pair if only_if is None else F.when(only_if, pair))
     return paired.selectExpr(*rows.columns, f"{once(tree)} AS {name}")
@@ -58,11 +67,61 @@ def with_member(text: str, key: Column, value: Column) -> Column:
 def with_number(text: str, key: str, number: Column) -> Column:
     """The JSON object in column ``text`` with another value for its numeric member ``key``.
 
-    Search stores refuse doubled keys, so the number is replaced where it stands if the key is written once
-    and nothing in the text is escaped in a way that could hide another. Otherwise a member is added.
+    Search stores refuse doubled keys, so the number that counts is replaced where it stands.
+    """
+    is_key = f"scan.depth = 1 AND endswith(token, ':') AND try_cast({_key_of('token')} AS STRING) = '{key}'"
+    # The number is the first token after the key that is not white space.
+    place = F.expr(
+        f"""aggregate(
+            {_tokens(text)},
+            named_struct('seen', 0, 'depth', 0, 'place', -1),
+            (scan, token) -> named_struct(
+                'seen', scan.seen + 1,
+                'depth', scan.depth + {_depth_change("token")},
+                'place', IF({is_key} OR scan.place = scan.seen AND trim(BOTH {WHITE_SPACE} FROM token) = '',
+                            scan.seen + 1, scan.place))
+        ).place"""
+    )
+    tokens = F.expr(_tokens(text))
+    before, after = F.slice(tokens, 1, place), F.slice(tokens, place + 2, F.size(tokens))
+    return F.concat_ws("", before, number.cast("string"), after)
+
+
+def _within_limits(text: str) -> str:
+    """A text that Spark can read, and that is strict JSON exactly if the given one is.
+
+    A very long number becomes the nearest double, and a very long key its digest. What lies very deep is checked
+    by itself and then left out.
     """
-    member = rf'"{key}"[ \t\r\n]*:[ \t\r\n]*-?[0-9][-+.eE0-9]*'
-    spelled = number.cast("string")
-    is_plain = (F.regexp_count(text, F.lit(f'"{key}"')) == 1) & ~F.col(text).rlike(r"\\u00[5-7]")
-    in_place = F.regexp_replace(text, F.lit(member), F.concat(F.lit(f'"{key}":'), spelled))
-    return F.when(is_plain, in_place).otherwise(with_member(text, F.lit(key), spelled))
+    tokens = f"""transform({_tokens(text)}, token -> CASE
+        WHEN length(token) > {_SAFE_NUMBER_LENGTH} AND token RLIKE r'{_NUMBER}'
+            THEN replace(string(double(token)), 'Infinity', '1e999')
+        WHEN length(token) > {_SAFE_KEY_LENGTH} AND token LIKE '"%:' AND length(to_json({_key_of("token")})) > 1000
+            THEN concat('"', sha2(token, 256), '":')
+        ELSE token END)"""
+    # ``parts`` holds the text so far, cut at every multiple of the safe depth, with the innermost part first.
+    shallow = f"""aggregate(
+        {tokens},
+        named_struct('depth', 0, 'parts', array('')),
+        (scan, token) -> named_struct(
+            'depth', scan.depth + {_depth_change("token")},
+            'parts', CASE
+                WHEN token IN ('[', '{{') AND (scan.depth + 1) % {_SAFE_DEPTH} = 0 THEN array(token) || scan.parts
+                WHEN token IN (']', '}}') AND scan.depth % {_SAFE_DEPTH} = 0 AND size(scan.parts) > 1
+                    THEN array(scan.parts[1] || IF(try_parse_json(scan.parts[0] || token) IS NULL, '?', '[]'))
+                         || slice(scan.parts, 3, size(scan.parts))
+                ELSE array(scan.parts[0] || token) || slice(scan.parts, 2, size(scan.parts)) END),
+        scan -> IF(size(scan.parts) = 1, scan.parts[0], NULL))"""
+    return rf"IF(regexp_count({text}, r'[\[{{]') < {_SAFE_DEPTH}, array_join({tokens}, ''), {shallow})"
+
+
+def _tokens(text: str) -> str:
+    return f"regexp_extract_all({text}, r'{_TOKEN}', 0)"
+
+
+def _depth_change(token: str) -> str:
+    return f"CASE WHEN {token} IN ('[', '{{') THEN 1 WHEN {token} IN (']', '}}') THEN -1 ELSE 0 END"
+
+
+def _key_of(token: str) -> str:
+    return f"try_parse_json(left({token}, length({token}) - 1))"

@@ -36,8 +36,6 @@ _PLAIN_VALUES = {
     NUMBER: r"-?(?:[1-9][0-9]{0,99}|0)(?:\.[0-9]+)?(?:[eE][-+]?[0-9][0-9]?)?",
 }
 _ANY_PLAIN_VALUE = f"{_PLAIN_VALUES[NUMBER]}|{_PLAIN_VALUES[TEXT]}|true|false"
-# Java's regular expressions take stack space for each repetition of a group. Larger objects are read as a VARIANT.
-_MOST_PLAIN_MEMBERS = 16
 
 
 @dataclass(frozen=True)
@@ -73,8 +71,10 @@ class _Target:
         # Cutting the quotes off a text's bytes spares a scan of its characters.
         unquoted = f"substring(binary({self.token}), 2, octet_length({self.token}) - 2)"
         plain = f"CAST({unquoted if self.kind == TEXT else self.token} AS {self.kind})"
-        return f"""CASE WHEN _plain THEN IF({self.token} = '' OR {self.token} = 'null', NULL, {plain})
-                        WHEN reason IS NULL THEN try_cast({self.member} AS {self.kind}) END AS {self.column}"""
+        value = f"""CASE WHEN _plain THEN IF({self.token} = '' OR {self.token} = 'null', NULL, {plain})
+                         WHEN reason IS NULL THEN try_cast({self.member} AS {self.kind}) END"""
+        # A VARIANT drops the sign of a zero, and adding zero does the same for a plain payload.
+        return f"{value}{' + 0D' if self.kind == NUMBER else ''} AS {self.column}"
 
 
 def validate(rows: DataFrame, text: str, layouts: Layouts, selector: str) -> DataFrame:
@@ -116,7 +116,8 @@ def _plain_lines(text: str, fields: Sequence[Field], targets: Sequence[_Target])
     known = [f"{key}: ?({_PLAIN_VALUES[field.kind]})" for key, field in zip(keys, fields)]
     unknown = f"(?!{'|'.join(keys)}){_PLAIN_STRING}: ?(?:{_ANY_PLAIN_VALUE})"
     member = "|".join([*known, unknown])
-    plain = rf'\{{(?:(?:{member})(?:, ?(?=")|(?=\}}))){{1,{_MOST_PLAIN_MEMBERS}}}(\}})\z'
+    # A possessive repetition takes no stack space, so an object may have any number of members.
+    plain = rf'\{{(?:(?:{member})(?:, ?(?=")|(?=\}})))++(\}})\z'
     groups = {field.column: f"${number}" for number, field in enumerate(fields, start=1)}
     lines = r"\n".join([f"${len(fields) + 1}", *(groups.get(target.column, "") for target in targets)])
     return rf"regexp_replace({text}, r'\A(?:{plain}|(?s:.*))', '{lines}')"

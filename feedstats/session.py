@@ -19,6 +19,7 @@ TUNING = {
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line of every column expression slows down each plan that a micro-batch builds.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

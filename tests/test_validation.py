@@ -9,7 +9,9 @@ from datetime import datetime
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from feedstats.functions.json_text import with_number
 from feedstats.operators.messages import parse_messages
 from feedstats.operators.requests import normalise_params
 from feedstats.schemas import FEED_FIELDS, NUMBER
@@ -106,6 +108,43 @@ def test_each_fault_gets_its_reason(spark):
     assert {payload: reason for payload, (reason,) in zip(REASONS, found)} == REASONS
 
 
+def test_the_verdict_does_not_depend_on_spacing_or_the_number_of_members(spark):
+    deep = "[" * 1_100 + "{}" + "]" * 1_100
+    extremes = (
+        f'"rate": 0.{"3" * 1_200}',
+        f'"rate": 0.{"0" * 1_200}25e1201',
+        f'"rate": -1{"0" * 1_200}',
+        f'"rate": 0{"1" * 1_200}',
+        f'"other": 1{"0" * 1_200}',
+        f'"{"k" * 55_000}": 1',
+        f'"{"k" * 55_000}\\x": 1',
+        f'"deep": {deep}',
+        f'"deep": [{deep}, "]", {deep}]',
+        f'"timestamp": {deep}',
+        f'"deep": {deep.replace("{}", "1,")}',
+        f'"deep": {deep.replace("{}]", "{}}")}',
+        f'"deep": {deep[1:]}',
+        f'"deep": {deep[:-700]}',
+        '"deep": ' + '{"a":' * 3_000 + "1" + "}" * 3_000,
+    )
+    payloads = [
+        pad + '{"rate": 1, "timestamp": "t", ' + "".join(f'"k{n}": 1, ' for n in range(others)) + extreme + "}"
+        for extreme, others, pad in itertools.product(extremes, (0, 13, 14), ("", " "))
+    ]
+    assert_parsed_like_python(spark, [("rate", payload) for payload in payloads])
+
+
+def test_a_negative_zero_loses_its_sign_however_it_is_written(spark):
+    found = parse(spark, [("rate", pad + '{"rate": -0.0, "timestamp": "t"}') for pad in ("", " ")], "number")
+    assert [repr(number) for (number,) in found] == ["0.0", "0.0"]
+
+
+def test_a_number_is_replaced_where_it_stands_and_no_key_is_added(spark):
+    texts = ('{"n":%s}', '{"in": {"n": 1}, "\\u006e" :\n %s , "s": "\\"n\\": 3"}', '{"n": "x", "n": %s, "l": ["n", 4]}')
+    given = spark.createDataFrame(pa.table({"text": [text % "-0e5" for text in texts]}))
+    assert rows_of(given.select(with_number("text", "n", F.lit(2.5)))) == sorted((text % "2.5",) for text in texts)
+
+
 def test_null_and_its_quoted_spelling_stay_apart_and_the_last_of_them_counts(spark):
     spellings = ("null", '"null"', '""', '"a"', "true", "nul", "nullx", "NULL")
     payloads = (
