@@ -6,6 +6,7 @@ from feedstats.plans import (
     blocks,
     delivery,
     estimates,
+    export,
     indexing,
     ingest,
     maintenance,
@@ -26,6 +27,7 @@ TOPICS = {
         stream_indexing.stream_block_stats,
         stream_indexing.stream_rate_documents,
         resume.resume_from_commits,
+        resume.stream_reader_positions,
         upsert.stream_store_upsert,
     ),
     "Streaming into tables": (
@@ -120,6 +122,8 @@ TOPICS = {
         maintenance.store_dashboard_daily,
         maintenance.store_coverage_gaps,
         reconcile.reconcile_store,
+        export.store_bulk_export,
+        export.store_to_tables,
     ),
     "Estimates and models": (
         estimates.approx_distinct_transactions,

@@ -13,13 +13,15 @@ from dataclasses import replace
 from feedstats.catalogue import JOBS, LIVE_TABLES, TOPICS
 from feedstats.functions.clock import FIVE_MINUTES
 from feedstats.operators.documents import Ids
+from feedstats.operators.offsets import positions_of
 from feedstats.operators.summaries import Windowing
 from feedstats.schemas import FEEDS
-from feedstats.session import build_session
+from feedstats.session import build_session, literal_frame
 from feedstats.settings import JobSettings
 from feedstats.sinks.store import SearchStore
 from feedstats.sources.broker import Broker
-from feedstats.streaming.live import live_job
+from feedstats.streaming.live import live_job, live_windows
+from feedstats.streaming.resume import GroupPositions, PositionSaver
 
 _COMMON_PARAMETERS = ("spark", "data_dir", "settings", "folder")
 
@@ -45,7 +47,8 @@ def _run(options: argparse.Namespace) -> None:
     job, keywords = JOBS[options.job], dict(options.set)
     if unknown := keywords.keys() - _own_parameters(job).keys():
         raise SystemExit(f"{options.job} has no parameter {', '.join(sorted(unknown))}")
-    settings = replace(_settings(options), from_archive=options.from_archive, deliveries=options.deliveries)
+    replayed = {name: getattr(options, name) for name in ("from_archive", "deliveries", "rows_per_delivery")}
+    settings = replace(_settings(options), **replayed)
     accepted = inspect.signature(job).parameters
     if "settings" in accepted:
         keywords["settings"] = settings
@@ -66,13 +69,20 @@ def _live(options: argparse.Namespace) -> None:
     topics = {feed: getattr(options, f"{feed}_topic") for feed in FEEDS}
     broker = Broker(options.servers, topics, dict(options.broker_option))
     spark = build_session(options.master)
+    positions = options.commits and GroupPositions(spark, options.commits, options.group)
+    if positions:
+        counts = {feed: getattr(options, f"{feed}_partitions") for feed in FEEDS}
+        named = [{"feed": feed, "msg_partition": number} for feed in FEEDS for number in range(counts[feed])]
+        partitions = literal_frame(spark, named, "feed string, msg_partition bigint")
+        starts = positions_of(partitions, positions.commits.read(), options.group)
+        broker = broker if starts.isEmpty() else broker.starting_at(starts)
     search = options.search_nodes and SearchStore(options.search_nodes, dict(options.search_option), options.typed)
     job = live_job(broker.stream(spark), topics, settings.sink(spark, search), settings)
     for table in dict.fromkeys(options.tables):
         LIVE_TABLES[table](job)
     stop = threading.Event()
     signal.signal(signal.SIGTERM, lambda *_: stop.set())
-    job.run_until(stop, options.interval)
+    job.run_until(stop, options.interval, positions and PositionSaver(job, positions, live_windows(spark, settings)))
 
 
 def _own_parameters(job: Callable) -> dict[str, object]:
@@ -137,7 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     run.add_argument("--from-archive", action="store_true", help="the data folder is one that feed_archive wrote")
-    run.add_argument("--deliveries", type=_positive, help="micro-batches of a replay; by default by its size")
+    run.add_argument("--deliveries", type=_positive, help="micro-batches of a replay; by default by its rows")
+    run.add_argument("--rows-per-delivery", type=_positive, default=JobSettings.rows_per_delivery)
     run.add_argument(
         "--set",
         type=_typed_pair,
@@ -153,6 +164,9 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--servers", required=True, help="Kafka's bootstrap servers")
     for feed in FEEDS:
         live.add_argument(f"--{feed}-topic", default=feed)
+        live.add_argument(f"--{feed}-partitions", type=_positive, default=0, help="needed if some have no commit yet")
+    live.add_argument("--commits", help="table of reader positions, to start from and to save new ones in")
+    live.add_argument("--group", default="stats", help="the reader group in that table")
     live.add_argument("--broker-option", type=_pair, action="append", default=[], metavar="KEY=VALUE")
     live.add_argument("--search-nodes", help="Elasticsearch nodes to index into, in place of the store of files")
     live.add_argument("--search-option", type=_pair, action="append", default=[], metavar="KEY=VALUE")

@@ -37,15 +37,11 @@ class Folder:
         """Sorted names of the entries; none if the folder is missing."""
         if not self.exists():
             return []
-        # Joined inside the JVM, because a call per entry would slow a long-running stream down batch by batch.
-        jvm = self._spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._hadoop_path))
-        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(path.rpartition("/")[2] for path in self._paths(self._files.listStatus(self._hadoop_path)))
 
-    def size(self) -> int:
-        """Bytes in all files at or below the path."""
-        return self._files.getContentSummary(self._hadoop_path).getLength()
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below this one that match the pattern."""
+        return self._paths(self._files.globStatus((self / pattern)._hadoop_path))
 
     def touch(self) -> None:
         """Create an empty file at the path."""
@@ -62,6 +58,14 @@ class Folder:
         if not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def _paths(self, statuses: object) -> list[str]:
+        if statuses is None:
+            return []
+        # Joined inside the JVM, because a call per entry would slow a long-running stream down batch by batch.
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        return jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.

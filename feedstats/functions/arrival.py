@@ -1,16 +1,36 @@
-"""Arrival order: by time, then rates before transactions before blocks, then by delivery number."""
+"""Arrival order: by time, then rates before transactions before blocks, then by delivery number.
 
-from pyspark.sql import Column
+All records that a live job reads in one batch arrive at the same time. Their ``seq`` is a struct, and its field
+``sent``, the time at which the broker took them, orders them across feeds and partitions.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedstats.functions.clock import epoch_micros
 from feedstats.schemas import RATE, TRANSACTION
 
 
-def arrival_position(time: str = "arrival_time", backwards: bool = False) -> Column:
+def is_from_broker(messages: DataFrame) -> bool:
+    return isinstance(messages.schema["seq"].dataType, StructType)
+
+
+def seq_field(messages: DataFrame) -> str:
+    """The column ``seq`` of these messages, as DDL."""
+    return f"seq {messages.schema['seq'].dataType.simpleString()}"
+
+
+def instant_of(messages: DataFrame) -> list[str]:
+    """The columns in which messages agree if only their feeds and numbers decide their order."""
+    return ["arrival_time", "seq.sent"] if is_from_broker(messages) else ["arrival_time"]
+
+
+def arrival_position(time: str = "arrival_time", backwards: bool = False, from_broker: bool = False) -> Column:
     """A struct that sorts the messages of all feeds into one sequence, as if each had arrived at ``time``."""
     rank = F.expr(f"CASE feed WHEN '{RATE}' THEN 0 WHEN '{TRANSACTION}' THEN 1 ELSE 2 END")
-    fields = {"micros": epoch_micros(time), "rank": rank, "seq": F.col("seq")}
+    sent = {"sent": F.col("seq.sent")} if from_broker else {}
+    fields = {"micros": epoch_micros(time), **sent, "rank": rank, "seq": F.col("seq")}
     # Flipping all bits reverses the order of integers, and unlike negation it cannot overflow.
     return F.struct(*((F.bitwise_not(field) if backwards else field).alias(name) for name, field in fields.items()))
 

@@ -40,6 +40,11 @@ def from_epoch_seconds(seconds: str) -> Column:
     return F.expr(f"{_EPOCH} + INTERVAL 1 SECOND * {seconds}")
 
 
+def from_epoch_micros(micros: int) -> Column:
+    """A constant time. A comparison with it can be pushed down to the files."""
+    return F.expr(_time_sql(f"{micros}L"))
+
+
 def micros_between(earlier: str, later: str) -> Column:
     """Microseconds from one named column to another; negative if ``later`` comes first."""
     return F.expr(f"({later} - {earlier}) DIV {_MICROSECOND}")

@@ -6,11 +6,16 @@ Spark sorts for these aggregates, fastest if the first key tells most rows apart
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedstats.functions.arrival import first_arrived, last_arrived
-from feedstats.functions.clock import duration, floor_time
+from feedstats.functions.arrival import first_arrived, last_arrived, stamped
+from feedstats.functions.clock import duration, to_instant
+
+# What ``last_per_hash`` gives by default, beside the period and ``seq``.
+KEPT_FIELDS = (
+    "feed string, hash_text string, messages bigint, arrival_time timestamp_ntz, number double, time_text string"
+)
 
 
 def last_per_hash(
@@ -48,24 +53,25 @@ def first_announcements(blocks: DataFrame) -> DataFrame:
     )
 
 
-def suppress_repeats(transactions: DataFrame, last_seen: DataFrame, timeout: int) -> DataFrame:
+def suppress_repeats(transactions: DataFrame, timeout: int) -> DataFrame:
     """Drop each transaction that follows one with its hash, passed or dropped, within ``timeout`` seconds.
 
-    ``last_seen`` has the ``hash_text`` and ``arrival_time`` of transactions from before this batch. Null
-    hashes always pass. Time is cut into periods as long as the timeout. Only a hash's first message in a
-    period can pass, so a flooding hash leaves one row per period to be compared with the period before.
+    Time is cut into periods as long as the timeout. Only a hash's first message in a period can pass, and only the
+    last one of the period before can stop it. On a stream these two are all that the state store holds of a hash,
+    and the watermark drops them when the period is over.
     """
-    columns = ("seq", "arrival_time", "hash_text", "number")
-    hashed = transactions.select(*columns).where(F.col("hash_text").isNotNull())
-    periods = (
-        hashed.unionByName(last_seen, allowMissingColumns=True)
-        .groupBy("hash_text", floor_time("arrival_time", timeout).alias("period"))
-        .agg(first_arrived("number").alias("first"), F.max("arrival_time").alias("latest"))
-    )
-    previous = F.lag("latest").over(Window.partitionBy("hash_text").orderBy("period"))
-    passed = (
-        periods.select("hash_text", "first.*", previous.alias("previous"))
-        .where(F.col("seq").isNotNull())
-        .where(F.col("previous").isNull() | (F.col("arrival_time") - F.col("previous") > duration(timeout)))
+    timed = transactions.withColumn("time", to_instant("arrival_time")).withWatermark("time", "0 seconds")
+    is_in_second_half = F.unix_seconds("time") >= F.unix_seconds("window.start") + timeout
+    return (
+        timed.withColumn("window", F.window("time", f"{2 * timeout} seconds", f"{timeout} seconds"))
+        .select("*", is_in_second_half.alias("is_current"))
+        .drop("time")
+        .groupBy("hash_text", "window")
+        .agg(
+            F.min(F.when(F.col("is_current"), stamped("number"))).alias("first"),
+            F.max(F.when(~F.col("is_current"), F.col("arrival_time"))).alias("previous"),
+        )
+        .where("first IS NOT NULL")
+        .where(F.col("previous").isNull() | (F.col("first.arrival_time") - F.col("previous") > duration(timeout)))
+        .select("hash_text", "first.*")
     )
-    return passed.select(*columns).unionByName(transactions.select(*columns).where(F.col("hash_text").isNull()))

@@ -6,6 +6,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedstats.functions.arrival import is_from_broker, stamped
 from feedstats.functions.clock import duration, epoch_seconds
 from feedstats.operators.validation import validate
 from feedstats.schemas import BLOCKS_INDEX, DOCUMENT_FIELDS, DOCUMENT_TYPES, RATES_INDEX, TRANSACTIONS_INDEX
@@ -18,6 +19,8 @@ class Ids(Enum):
     SOURCE = "source"
     # Like SOURCE, but all announcements of one block hash share an id, so that only the last stays.
     NATURAL = "natural"
+    # One id per partition and offset, which is what a live job gives. A redelivery overwrites its document.
+    OFFSET = "offset"
     # A new id for every write. A sink that sees a batch twice stores it twice.
     RANDOM = "random"
 
@@ -35,23 +38,19 @@ def document_id(index: str, source_id: Column, ids: Ids = Ids.SOURCE) -> Column:
 def summary_documents(summaries: DataFrame, window_seconds: int, ids: Ids = Ids.SOURCE) -> DataFrame:
     """One document per window summary, dated at the window's end."""
     window_end = F.col("window_start") + duration(window_seconds)
-    return _documents(summaries, TRANSACTIONS_INDEX, {}, epoch_seconds("window_start"), window_end, ids)
+    start = epoch_seconds("window_start")
+    doc_id = document_id(TRANSACTIONS_INDEX, start, ids)
+    return summaries.select(*_document_columns(TRANSACTIONS_INDEX, {}, start, doc_id, window_end))
 
 
 def block_documents(priced: DataFrame, ids: Ids = Ids.SOURCE) -> DataFrame:
-    """One document per priced block, without its hash. With natural ids, only the last of each id."""
-    renamed = {"foundBy": "found_by", "block_timestamp": "time_text"}
-    documents = _documents(priced, BLOCKS_INDEX, renamed, F.col("seq"), F.col("arrival_time"), ids)
-    if ids is not Ids.NATURAL:
-        return documents
-    last = F.max_by(F.struct(*documents.columns), F.struct("indexed_at", "source_id"))
-    return documents.groupBy("doc_id").agg(last.alias("last")).select("last.*")
+    """One document per priced block, without its hash."""
+    return _message_documents(priced, BLOCKS_INDEX, {"foundBy": "found_by", "block_timestamp": "time_text"}, ids)
 
 
 def rate_documents(rates: DataFrame, ids: Ids = Ids.SOURCE) -> DataFrame:
     """One document per rate message."""
-    renamed = {"rate": "number", "timestamp": "time_text"}
-    return _documents(rates, RATES_INDEX, renamed, F.col("seq"), F.col("arrival_time"), ids)
+    return _message_documents(rates, RATES_INDEX, {"rate": "number", "timestamp": "time_text"}, ids)
 
 
 def document_schema(*indices: str) -> str:
@@ -93,15 +92,29 @@ def document_report(documents: DataFrame) -> DataFrame:
     )
 
 
-def _documents(
-    rows: DataFrame, index: str, renamed: Mapping[str, str], source_id: Column, indexed_at: Column, ids: Ids
-) -> DataFrame:
+def _message_documents(messages: DataFrame, index: str, renamed: Mapping[str, str], ids: Ids) -> DataFrame:
+    """Of messages that share an id, only the last gives a document."""
+    name = source_id = F.col("seq")
+    if is_from_broker(messages):
+        name, source_id = F.concat_ws("-", "seq.partition", "seq.offset"), F.col("seq.offset")
+    elif ids is Ids.OFFSET:
+        name, source_id = F.concat_ws("-", "msg_partition", "msg_offset"), F.col("msg_offset")
+    doc_id = document_id(index, name, ids)
+    columns = _document_columns(index, renamed, source_id, doc_id, F.col("arrival_time"))
+    if ids is Ids.OFFSET or (ids is Ids.NATURAL and index == BLOCKS_INDEX):
+        return messages.groupBy(doc_id).agg(F.max_by(F.struct(*columns), stamped()).alias("last")).select("last.*")
+    return messages.select(*columns)
+
+
+def _document_columns(
+    index: str, renamed: Mapping[str, str], source_id: Column, doc_id: Column, indexed_at: Column
+) -> list[Column]:
     body = F.struct(*(F.col(renamed.get(field.key, field.key)).alias(field.key) for field in DOCUMENT_FIELDS[index]))
-    return rows.select(
+    return [
         F.lit(index).alias("doc_index"),
         source_id.alias("source_id"),
         F.lit(DOCUMENT_TYPES[index]).alias("doc_type"),
-        document_id(index, source_id, ids).alias("doc_id"),
+        doc_id.alias("doc_id"),
         F.to_json(body, {"ignoreNullFields": "false"}).alias("document"),
         indexed_at.alias("indexed_at"),
-    )
+    ]

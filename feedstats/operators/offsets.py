@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstats.operators.groups import look_up
+from feedstats.schemas import FEEDS
 
 PARTITION = ["feed", "msg_partition"]
 
@@ -32,7 +33,21 @@ def is_unread() -> Column:
     return F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
 
 
+def positions_of(partitions: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """The group's ``next_offset``, or null, for each feed partition that is among ``partitions`` or has a commit."""
+    return partitions.select(*PARTITION).distinct().join(_positions(commits, group), PARTITION, "full")
+
+
 def unread(raw: DataFrame, commits: DataFrame, group: str) -> DataFrame:
-    """The deliveries at or above the group's positions, and all of partitions where it has none."""
-    positions = saved_positions(commits.where(F.col("consumer_group") == group)).select(*PARTITION, "next_offset")
+    """The deliveries that the group has still to read."""
+    return from_positions(raw, _positions(commits, group))
+
+
+def from_positions(raw: DataFrame, positions: DataFrame) -> DataFrame:
+    """The deliveries at or above their partition's ``next_offset``, and all of partitions without one."""
     return look_up(raw, positions, PARTITION, "left").where(is_unread()).select(*raw.columns)
+
+
+def _positions(commits: DataFrame, group: str) -> DataFrame:
+    own = commits.where((F.col("consumer_group") == group) & F.col("feed").isin(*FEEDS))
+    return saved_positions(own).select(*PARTITION, "next_offset")

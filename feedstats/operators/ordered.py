@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedstats.functions.arrival import arrival_position
+from feedstats.functions.arrival import arrival_position, is_from_broker
 from feedstats.session import literal_array, shuffle_width
 
 POSITION = "_position"
@@ -46,7 +46,7 @@ class Slicer:
         depth = math.ceil(math.log2(wanted))
         fraction = min(1.0, 2**depth * _SAMPLES_PER_SLICE / max(total, 1))
         sample = rows.sample(fraction, seed=0).select(position.alias(POSITION)).select(f"{POSITION}.*")
-        points = [point.asDict() for point in sorted(set(sample.collect()))]
+        points = [point.asDict(recursive=True) for point in sorted(set(sample.collect()))]
         point_type = sample.schema.simpleString()
         levels = [literal_array(_middles(points, 2**level), point_type) for level in range(depth if points else 0)]
         return cls(position, sample.columns, levels)
@@ -54,7 +54,15 @@ class Slicer:
     @classmethod
     def by_arrival(cls, messages: DataFrame) -> "Slicer":
         """A slicer for arrival order. Raw rows will do, which spares parsing them."""
-        return cls.fit(messages, arrival_position())
+        return cls.fit(messages, arrival_position(from_broker=is_from_broker(messages)))
+
+    @classmethod
+    def at(cls, number: Column, cuts: Sequence[int]) -> "Slicer":
+        """A slicer for a whole number, which begins a new slice at each of the sorted ``cuts``."""
+        depth = len(cuts).bit_length()
+        points = [{"number": cut} for cut in (None, *cuts, *[2**63 - 1] * (2**depth - 1 - len(cuts)))]
+        levels = [literal_array(_middles(points, 2**level), "struct<number: bigint>") for level in range(depth)]
+        return cls(F.struct(number.alias("number")), ["number"], levels)
 
     @property
     def count(self) -> int:

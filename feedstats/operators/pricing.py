@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedstats.functions.arrival import last_arrived, stamped
+from feedstats.functions.arrival import instant_of, last_arrived, stamped
 from feedstats.operators.ordered import Slicer, with_preceding
 from feedstats.schemas import RATE
 
@@ -23,7 +23,7 @@ def with_latest_rate(rows: DataFrame, rates: DataFrame, slicer: Slicer) -> DataF
     """
     # Only an instant's last rate can ever apply. Both readings of the ticks share this aggregate's shuffle.
     ticks = (
-        rates.groupBy("arrival_time")
+        rates.groupBy(*instant_of(rates))
         .agg(last_arrived("number").alias("_tick"))
         .select(F.lit(RATE).alias("feed"), "arrival_time", "_tick.seq", "_tick")
     )

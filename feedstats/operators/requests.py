@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstats.functions.clock import epoch_micros
@@ -57,11 +57,26 @@ def normalise_params(requests: DataFrame, default: Mapping[str, str] | None = No
     )
 
 
+def options_of(documents: DataFrame) -> Column:
+    """The column ``options`` that ``normalise_params`` adds, or an empty map for documents that have none."""
+    return F.coalesce("options", literal_map({})) if "options" in documents.columns else literal_map({})
+
+
+def write_position() -> Column:
+    """A struct that sorts an address's writes: its stored document, which has no ``request_id``, then its requests."""
+    return F.struct(
+        F.col("request_id").isNotNull().cast("int").alias("requested"),
+        F.coalesce(epoch_micros("requested_at"), F.lit(0)).alias("micros"),
+        F.coalesce("request_id", F.lit(0)).alias("request_id"),
+    )
+
+
 def apply_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """The new rows of the addresses that complete, distinct requests write to.
 
     The last request by ``requested_at`` and ``request_id`` supplies the document, even if a later one was
-    applied in an earlier batch. Every request raises the version by one.
+    applied in an earlier batch. Every request raises the version by one. ``stored`` needs its ``document`` only
+    where that stays.
     """
     written = requests.groupBy(*ADDRESS).agg(
         F.count("*").alias("writes"), F.max(F.struct("requested_at", "request_id", "document")).alias("new")

@@ -28,6 +28,7 @@ document_values AS (
         max(number) FILTER (role = 'amount') AS amount,
         max(number) FILTER (role = 'euro') AS euro,
         max(number) FILTER (role = 'max') AS max_amount,
+        max(number) FILTER (role = 'max_euro') AS max_euro,
         max(number) FILTER (role = 'count') AS nb_transaction,
         max(value) FILTER (role = 'miner') AS found_by,
         max(value) FILTER (role = 'time') AS time_text

@@ -64,7 +64,7 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level keys and JSON types each feed sends, how often and since when. Shows schema drift."""
-    payloads = InputTables(spark, data_dir).spread().select("feed", "arrival_time", "msg_value")
+    payloads = InputTables(spark, data_dir).raw().select("feed", "arrival_time", "msg_value")
     known = F.lit(False)
     for feed, fields in FEED_FIELDS.items():
         known |= (F.col("feed") == feed) & F.col("json_key").isin([field.key for field in fields])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedstats.folders import stage
 from feedstats.functions.clock import FIVE_MINUTES, epoch_micros, floor_time
 from feedstats.operators.groups import look_up
-from feedstats.operators.offsets import PARTITION, is_unread, offset_mask, offset_word, saved_positions
+from feedstats.operators.offsets import PARTITION, offset_mask, offset_word, saved_positions
 from feedstats.operators.ordered import Slicer, with_preceding
 from feedstats.sources.tables import InputTables
 
@@ -85,13 +85,20 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(saved_positions(commits), reader, "left"),
         "readers",
     )
-    pending = (
-        look_up(raw, readers, PARTITION)
-        .where(is_unread())
-        .groupBy(*reader, offset_word())
+    # The groups' positions cut a partition into stretches. A message is counted once, in its stretch.
+    cuts = readers.groupBy(*PARTITION).agg(F.collect_set("next_offset").alias("cuts"))
+    stretches = (
+        look_up(raw, cuts, PARTITION)
+        .groupBy(*PARTITION, F.expr("array_max(filter(cuts, cut -> cut <= msg_offset))").alias("cut"), offset_word())
         .agg(offset_mask(), F.min("arrival_time").alias("oldest"))
+        .groupBy(*PARTITION, "cut")
+        .agg(F.sum(F.bit_count("mask")).alias("offsets"), F.min("oldest").alias("oldest"))
+    )
+    pending = (
+        stretches.join(readers, PARTITION)
+        .where("next_offset IS NULL OR cut >= next_offset")
         .groupBy(*reader)
-        .agg(F.sum(F.bit_count("mask")).alias("pending"), F.min("oldest").alias("oldest_pending"))
+        .agg(F.sum("offsets").alias("pending"), F.min("oldest").alias("oldest_pending"))
     )
     return readers.join(pending, reader, "left").fillna(0, "pending")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedstats.folders import stage
 from feedstats.functions.arrival import stamped
 from feedstats.functions.clock import FIVE_MINUTES, epoch_seconds, floor_time
 from feedstats.operators.documents import (
@@ -14,14 +15,13 @@ from feedstats.operators.documents import (
     summary_documents,
 )
 from feedstats.operators.groups import with_group_totals
-from feedstats.operators.messages import accepted, of_feed, without_valid_text
 from feedstats.operators.ordered import Slicer
 from feedstats.operators.pricing import price_blocks
 from feedstats.operators.requests import normalise_params
 from feedstats.operators.summaries import summarise_windows
 from feedstats.plans.blocks import priced_blocks
-from feedstats.schemas import BLOCK, BLOCKS_INDEX, RATE, RATES_INDEX, TRANSACTION, TRANSACTIONS_INDEX
-from feedstats.session import cached
+from feedstats.plans.ingest import ingest_from
+from feedstats.schemas import ADDRESS, BLOCK, BLOCKS_INDEX, RATE, RATES_INDEX, TRANSACTION, TRANSACTIONS_INDEX
 from feedstats.settings import JobSettings
 from feedstats.sinks.accepted import IngestTables
 from feedstats.sinks.bulk import BulkFiles
@@ -32,10 +32,10 @@ _BACKFILL = "backfill"
 
 
 def feed_documents(
-    windowed: DataFrame, blocks: DataFrame, rates: DataFrame, slicer: Slicer, settings: JobSettings
+    transactions: DataFrame, blocks: DataFrame, rates: DataFrame, slicer: Slicer, settings: JobSettings
 ) -> DataFrame:
-    """The documents of all three indices. ``windowed`` holds the valid transactions and rates together."""
-    summaries = summarise_windows(windowed, settings.windowing)
+    """The documents of all three indices, from valid messages. The rates are read three times."""
+    summaries = summarise_windows(transactions.unionByName(rates, allowMissingColumns=True), settings.windowing)
     return (
         summary_documents(summaries, settings.windowing.seconds, settings.ids)
         .unionByName(block_documents(price_blocks(blocks, rates, slicer), settings.ids))
@@ -44,10 +44,9 @@ def feed_documents(
 
 
 def retained_documents(inputs: InputTables, settings: JobSettings) -> DataFrame:
-    """The documents of all three indices, straight from the input tables."""
-    return feed_documents(
-        inputs.valid(TRANSACTION, RATE), inputs.valid(BLOCK), inputs.valid(RATE), inputs.slicer(BLOCK, RATE), settings
-    )
+    """The documents of all three indices, with each input table parsed once."""
+    rates = stage(inputs.valid(RATE).drop("msg_key", "event_time"), "rates")
+    return feed_documents(inputs.valid(TRANSACTION), inputs.valid(BLOCK), rates, inputs.slicer(BLOCK, RATE), settings)
 
 
 def documents_all(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
@@ -80,7 +79,7 @@ def export_bulk_files(spark: SparkSession, data_dir: str, settings: JobSettings
     settings = settings.in_folder(spark, "bulk-export")
     files = BulkFiles(f"{settings.folder}/bulk", typed=True)
     files.put(retained_documents(settings.inputs(spark, data_dir), settings), "export")
-    return files.read(spark)
+    return files.read(spark).select(*ADDRESS, "document")
 
 
 def backfill_feeds_to_store(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
@@ -91,18 +90,11 @@ def backfill_feeds_to_store(spark: SparkSession, data_dir: str, settings: JobSet
     Returns the documents as read back from the store.
     """
     settings = settings.in_folder(spark, "backfill")
-    inputs = settings.inputs(spark, data_dir)
-    with cached(without_valid_text(inputs.parsed())) as parsed:
-        IngestTables(spark, settings.folder).reject(parsed, _BACKFILL)
-        valid = accepted(parsed)
-        documents = feed_documents(
-            valid.where(F.col("feed") != BLOCK),
-            of_feed(valid, BLOCK),
-            of_feed(valid, RATE),
-            inputs.slicer(BLOCK, RATE),
-            settings,
-        )
-        settings.sink(spark).put(documents, job_label(_BACKFILL, settings.folder))
+    tables = ingest_from(settings.inputs(spark, data_dir), IngestTables(spark, settings.folder))
+    transactions, blocks, rates = map(tables.messages, (TRANSACTION, BLOCK, RATE))
+    slicer = Slicer.by_arrival(blocks.unionByName(rates, allowMissingColumns=True))
+    documents = feed_documents(transactions, blocks, rates, slicer, settings)
+    settings.sink(spark).put(documents, job_label(_BACKFILL, settings.folder))
     return document_report(settings.document_store(spark).read())
 
 
@@ -117,11 +109,13 @@ def document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         doc_id = document_id(index, F.col(source_id), Ids.NATURAL).alias("doc_id")
         return rows.select(F.lit(index).alias("doc_index"), F.col(source_id).alias("source_id"), doc_id, *more)
 
-    starts = inputs.valid(TRANSACTION, RATE).select(floor_time("arrival_time", FIVE_MINUTES).alias("start")).distinct()
+    rates = stage(inputs.valid(RATE).select("seq", "arrival_time"), "rates")
+    windowed = inputs.valid(TRANSACTION).select(*rates.columns).union(rates)
+    starts = windowed.select(floor_time("arrival_time", FIVE_MINUTES).alias("start")).distinct()
     windows = identified(starts.withColumn("seconds", epoch_seconds("start")), TRANSACTIONS_INDEX, "seconds")
-    unshared = windows.unionByName(identified(inputs.valid(RATE), RATES_INDEX, "seq"))
+    unshared = windows.unionByName(identified(rates, RATES_INDEX, "seq"))
     blocks = with_group_totals(
-        identified(inputs.valid(BLOCK), BLOCKS_INDEX, "seq", "arrival_time", "seq"),
+        stage(identified(inputs.valid(BLOCK), BLOCKS_INDEX, "seq", "arrival_time", "seq"), "blocks"),
         keys=["doc_id"],
         spread_by=["seq"],
         totals={"writes": (F.sum, F.lit(1)), "last": (F.max, stamped())},

@@ -1,73 +1,65 @@
 """Getting the raw feeds in: validation, quarantine, repair and archiving."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstats.folders import work_folder
-from feedstats.operators.messages import typed, without_valid_text
-from feedstats.operators.ordered import with_preceding
+from feedstats.folders import stage, work_folder
+from feedstats.operators.messages import typed
+from feedstats.operators.ordered import Slicer, with_preceding
 from feedstats.operators.repair import repair_quoted_numbers
 from feedstats.schemas import BLOCK, FEEDS, RATE, TRANSACTION
-from feedstats.session import cached
-from feedstats.sinks.accepted import IngestTables
+from feedstats.sinks.accepted import REPAIRED, IngestTables
 from feedstats.sources.archive import read_archive, write_archive
 from feedstats.sources.tables import InputTables
 
-_LOAD = "ingest"
-
 
 def ingest(
     spark: SparkSession, data_dir: str, feeds: tuple[str, ...] = FEEDS, folder: str | None = None
 ) -> IngestTables:
     """Parse the feeds once, write their valid messages to typed tables and quarantine the rest."""
-    tables = IngestTables(spark, folder or work_folder(spark, "ingest"))
-    label = "-".join((_LOAD, *feeds))
-    with cached(without_valid_text(InputTables(spark, data_dir).parsed(*feeds))) as parsed:
-        for feed in feeds:
-            tables.accept(parsed, feed, label)
-        tables.reject(parsed, label)
+    return ingest_from(InputTables(spark, data_dir), IngestTables(spark, folder or work_folder(spark, "ingest")), feeds)
+
+
+def ingest_from(inputs: InputTables, tables: IngestTables, feeds: tuple[str, ...] = FEEDS) -> IngestTables:
+    """Each feed takes one scan and one write. They run side by side, so the small feeds leave no cores idle."""
+    write = inheritable_thread_target(inputs.spark)(lambda feed: tables.write(inputs.parsed(feed), feed))
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(write, feeds))
     return tables
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Validate the transaction feed into a typed table, and return that table."""
-    return ingest(spark, data_dir, (TRANSACTION,), folder).typed(TRANSACTION).read()
+    return ingest(spark, data_dir, (TRANSACTION,), folder).typed(TRANSACTION)
 
 
 def ingest_rates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Validate the exchange-rate feed into a typed table, and return that table."""
-    return ingest(spark, data_dir, (RATE,), folder).typed(RATE).read()
+    return ingest(spark, data_dir, (RATE,), folder).typed(RATE)
 
 
 def ingest_blocks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Validate the block feed, whose hashes are optional, into a typed table, and return that table."""
-    return ingest(spark, data_dir, (BLOCK,), folder).typed(BLOCK).read()
+    return ingest(spark, data_dir, (BLOCK,), folder).typed(BLOCK)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Quarantine the invalid messages of all feeds, and return them with the reason each one failed."""
-    tables = IngestTables(spark, folder or work_folder(spark, "rejects"))
-    tables.reject(InputTables(spark, data_dir).parsed(), _LOAD)
-    return tables.quarantine.read().select("feed", "seq", "msg_value", "reason")
+    return ingest(spark, data_dir, folder=folder).quarantined().select("feed", "seq", "msg_value", "reason")
 
 
 def replay_repairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Move repairable messages from the quarantine in ``folder`` to the typed tables; return all ever moved.
+    """Move repairable messages from the quarantine in ``folder`` to the typed tables, and return them.
 
-    The quarantine is trimmed last and its history names the replay. So a replay that stopped halfway is
-    repeated under the same label, and one that finds nothing to repair writes nothing.
+    A feed's repairs are one write, which takes the place of any earlier one. So a second replay changes nothing.
     """
     tables = IngestTables(spark, folder)
-    label = tables.quarantine.next_label("repair")
-    quarantined = tables.quarantine.read()
-    with cached(repair_quoted_numbers(quarantined)) as repaired:
-        feeds = [row.feed for row in repaired.select("feed").distinct().collect()]
-        if feeds:
-            tables.repairs.write(repaired, label)
-            for feed in feeds:
-                tables.accept(repaired, feed, label)
-            tables.quarantine.write(quarantined.join(repaired, ["feed", "seq"], "left_anti"), label, replace=True)
-    return tables.repairs.read()
+    for feed in FEEDS:
+        tables.write_repairs(repair_quoted_numbers(tables.rejected(feed)), feed)
+    return tables.messages(status=REPAIRED).select("feed", "seq", "number", "time_text")
 
 
 def reject_repair_replay(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -93,17 +85,17 @@ def _beside_rates(inputs: InputTables, feed: str) -> DataFrame:
 
 def feed_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid messages as one log, numbered from 1 in arrival order. At equal times rates come first."""
-    inputs = InputTables(spark, data_dir)
-    messages = inputs.valid().select("feed", "seq", "arrival_time", "number", "time_text", "hash_text", "found_by")
-    return with_preceding(messages, inputs.slicer(), sums={"earlier": F.lit(1)}).selectExpr(
+    columns = ("feed", "seq", "arrival_time", "number", "time_text", "hash_text", "found_by")
+    messages = stage(InputTables(spark, data_dir).valid().select(*columns), "messages")
+    return with_preceding(messages, Slicer.by_arrival(messages), sums={"earlier": F.lit(1)}).selectExpr(
         "feed", "seq", "earlier + 1 AS ordinal", "arrival_time", "number", "time_text", "hash_text", "found_by"
     )
 
 
-def feed_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def feed_archive(spark: SparkSession, data_dir: str, folder: str | None = None, compression: str = "none") -> DataFrame:
     """Archive the raw feeds, then tally the files per feed and day to show that nothing was lost."""
     archive = folder or work_folder(spark, "archive")
-    write_archive(InputTables(spark, data_dir).raw(), archive)
+    write_archive(InputTables(spark, data_dir).raw(), archive, compression)
     return archive_totals(read_archive(spark, archive))
 
 

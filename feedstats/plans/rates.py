@@ -8,6 +8,7 @@ from feedstats.functions.arrival import first_arrived, last_arrived
 from feedstats.functions.clock import HOUR, duration, floor_time, seconds_between
 from feedstats.operators.groups import look_up
 from feedstats.operators.median import exact_median
+from feedstats.operators.ordered import Slicer
 from feedstats.operators.pricing import with_latest_rate, with_previous_rate
 from feedstats.operators.smoothing import smooth
 from feedstats.plans.windows import closing_rates, counted_transactions
@@ -38,11 +39,11 @@ def rate_time_weighted_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each arrival accounts for the stretch that it ends, and the hour's last one also for the rest of the hour.
     """
-    inputs = InputTables(spark, data_dir)
-    rates = _positive_rates(inputs).select("feed", "seq", "arrival_time", "number")
+    positive = _positive_rates(InputTables(spark, data_dir))
+    rates = stage(positive.select("feed", "seq", "arrival_time", "number"), "rates")
     held = seconds_between("greatest(previous_time, hour_start)", "arrival_time")
     stretches = (
-        with_previous_rate(rates, inputs.slicer(RATE))
+        with_previous_rate(rates, Slicer.by_arrival(rates))
         .select("*", _hour_of("arrival_time"))
         .withColumn("held", held)
     )

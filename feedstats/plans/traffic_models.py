@@ -3,13 +3,17 @@
 They learn from per-window or per-hour aggregates, whose number grows with the calendar and not the traffic.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedstats.folders import stage
-from feedstats.functions.clock import HOUR, duration, floor_time
+from feedstats.functions.clock import FIVE_MINUTES, HOUR, duration, epoch_micros, floor_time, seconds_between
+from feedstats.operators.ordered import Slicer, with_preceding
 from feedstats.operators.summaries import summarise_windows
 from feedstats.plans.windows import unbroken_windows
 from feedstats.schemas import TRANSACTION
@@ -22,12 +26,12 @@ _MAD_TO_DEVIATION = 1.4826
 # The width of a normal distribution from its 10th to its 90th percentile, in standard deviations.
 _DECILE_RANGE = 2.563
 
-# Each anomaly feature, and the least spread granted to it. Quiet hours would otherwise alert on any change.
+# The counts of messages that are scored, by the cause that they are reported as.
+_ANOMALY_COUNTS = {"traffic": "nb_transaction", "rate_traffic": "nb_rate"}
+# Each other feature, and the least spread granted to it. Quiet hours would otherwise alert on any change.
 _ANOMALY_FEATURES = {
-    "traffic": ("sqrt(nb_transaction)", 0.5),
-    "volume": ("ln(1 + abs(total_amount))", 0.5),
+    "volume": ("IF(nb_transaction > 0, ln(1 + abs(total_amount)), NULL)", 0.5),
     "repeats": ("sqrt(nb_transaction - nb_hash)", 0.5),
-    "rate_traffic": ("sqrt(nb_rate)", 0.5),
     "rate_move": ("rate_move", 0.002),
 }
 
@@ -112,9 +116,10 @@ def window_anomaly_scores(
 ) -> DataFrame:
     """Score the later five-minute windows, empty ones too, against what the earlier ones show to be normal.
 
-    The first ``training_share`` of the time span gives each feature a median and a robust spread per hour of
-    day, so that past incidents barely move them. A window's ``score`` is its greatest distance from normal, in
-    spreads, and ``cause`` names that feature. An hour of day that training never saw has no score.
+    The first ``training_share`` of the time span gives each feature a robust level and spread per hour of day, so
+    that past incidents barely move them. A count scores the powers of ten in its tail probability, so 6 is one in a
+    million, and a spell of empty windows is scored as a whole. The other features have long tails, and score their
+    distance in spreads. ``cause`` names the highest. An hour of day that training never saw has no score.
     """
     windows = unbroken_windows(InputTables(spark, data_dir))
     active = F.when(F.col("nb_transaction") + F.col("nb_rate") > 0, F.col("window_start"))
@@ -131,15 +136,19 @@ def window_anomaly_scores(
         )
     )
 
-    same_hour = Window.partitionBy(F.hour("window_start"))
-    distances = []
-    for name, (sql, least_spread) in _ANOMALY_FEATURES.items():
-        value = F.expr(sql)
-        deciles = F.percentile_approx(F.when(F.col("training"), value), [0.1, 0.5, 0.9]).over(same_hour)
-        spread = F.greatest((deciles[2] - deciles[0]) / _DECILE_RANGE, F.lit(least_spread))
-        distances.append(F.struct((F.abs(value - deciles[1]) / spread).alias("score"), F.lit(name).alias("cause")))
+    featured = stage(featured, "features")
+    last_active = {f"last_{name}": F.when(F.col(name) > 0, F.col("window_start")) for name in _ANOMALY_COUNTS.values()}
+    slicer = Slicer.fit(featured, F.struct(epoch_micros("window_start").alias("micros")))
+
+    scores = {cause: _count_score(name) for cause, name in _ANOMALY_COUNTS.items()}
+    for cause, (sql, least_spread) in _ANOMALY_FEATURES.items():
+        low, median, high = _training_deciles(F.expr(sql))
+        scores[cause] = F.abs(F.expr(sql) - median) / F.greatest((high - low) / _DECILE_RANGE, F.lit(least_spread))
+    worst = F.greatest(*(F.struct(score.alias("score"), F.lit(name).alias("cause")) for name, score in scores.items()))
     return (
-        featured.withColumn("worst", F.greatest(*distances))
+        with_preceding(featured, slicer, maxima=last_active)
+        .withColumns({f"high_{name}": _training_deciles(F.col(name))[2] for name in _ANOMALY_COUNTS.values()})
+        .withColumn("worst", worst)
         .where("NOT training")
         .selectExpr(
             "window_start",
@@ -153,3 +162,32 @@ def window_anomaly_scores(
             f"coalesce(worst.score > {alert_above}D, false) AS alert",
         )
     )
+
+
+def _in_training(aggregate: Callable[[Column], Column], value: Column) -> Column:
+    """An aggregate over the training windows of the same hour of day."""
+    return aggregate(F.when(F.col("training"), value)).over(Window.partitionBy(F.hour("window_start")))
+
+
+def _training_deciles(value: Column) -> list[Column]:
+    """The first, fifth and ninth."""
+    deciles = _in_training(lambda known: F.percentile_approx(known, [0.1, 0.5, 0.9]), value)
+    return [deciles[place] for place in range(3)]
+
+
+def _count_score(name: str) -> Column:
+    """The Chernoff bound on a Poisson count's tail, widened if the counts vary more than Poisson counts do.
+
+    For an empty window it is the chance of no message at all since the last window that had one.
+    """
+    count = F.col(name)
+    # Bursts are cut down for the mean. Half a message is added, so that an hour that had none still allows a few.
+    usual = F.least(count, 2 * F.col(f"high_{name}") + 1)
+    mean = F.try_divide(_in_training(F.sum, usual) + 0.5, _in_training(F.count, count))
+    # The root of a Poisson count varies by one half. Outages in training would blur the lower half of the spread.
+    _, median, high = _training_deciles(F.sqrt(count + 3 / 8))
+    dispersion = F.greatest((4 * (high - median) / _DECILE_RANGE) ** 2, F.lit(1.0))
+    since = f"coalesce(last_{name}, span.first - INTERVAL {FIVE_MINUTES} SECONDS)"
+    silence = mean * seconds_between(since, "window_start") / FIVE_MINUTES
+    surprise = (count * F.log(count / mean) - count + mean) / dispersion
+    return F.when(count == 0, silence).otherwise(surprise) / math.log(10)

@@ -1,19 +1,17 @@
 """Reports on single transactions, and the ledger of their latest state."""
 
-from datetime import date, timedelta
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedstats.folders import work_folder
+from feedstats.folders import stage, work_folder
 from feedstats.functions.arrival import first_arrived, last_arrived
-from feedstats.functions.clock import seconds_between
+from feedstats.functions.clock import epoch_micros, from_epoch_micros, seconds_between
 from feedstats.operators.dedup import last_per_hash
 from feedstats.operators.messages import accepted, parse_messages
 from feedstats.operators.pricing import in_euro, with_latest_rate
 from feedstats.plans.windows import counted_transactions
 from feedstats.schemas import RATE, TRANSACTION
-from feedstats.sinks.table import Table
+from feedstats.sinks.table import MAX_LOADS, Table
 from feedstats.sources.tables import InputTables
 
 # An amount's size band is the number of these bounds at or below it.
@@ -23,6 +21,7 @@ _LEDGER_SCHEMA = (
     "transaction_hash string, messages bigint, first_arrival timestamp_ntz, "
     "last struct<arrival_time: timestamp_ntz, seq: bigint, number: double, time_text: string>"
 )
+_LEDGER_MERGES = {"messages": F.sum, "first_arrival": F.min, "last": F.max}
 
 
 def transactions_in_euro(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,21 +118,22 @@ def amount_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Ledger:
-    """A table with the latest state of every transaction hash, loaded in runs of whole days."""
+    """A table with the latest state of every transaction hash. A load's label is the last message that it merged."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, _LEDGER_SCHEMA, key=["transaction_hash"])
+        self._table = Table(spark, path, _LEDGER_SCHEMA, key=["transaction_hash"], max_loads=MAX_LOADS)
 
-    def load_until(self, raw: DataFrame, end: date) -> None:
-        """Merge in the raw transactions from where the last load ended to the start of day ``end``.
+    def load(self, raw: DataFrame) -> None:
+        """Merge in the raw transactions that arrived after the last one merged, by time and then ``seq``.
 
         Earlier messages are not read again, only the load's own hashes are rewritten, and a repeat does nothing.
         """
-        start = max(map(date.fromisoformat, self._table.labels()), default=date.min)
-        if start < end:
-            since, until = (F.lit(day.isoformat()).cast("timestamp_ntz") for day in (start, end))
-            fresh = raw.where((F.col("arrival_time") >= since) & (F.col("arrival_time") < until))
-            self._merge(accepted(parse_messages(fresh, [TRANSACTION])), end.isoformat())
+        for label in self._table.labels()[-1:]:
+            raw = raw.where(_arrived_after(*map(int, label.split("_"))))
+        (last,) = raw.agg(F.max(F.struct(epoch_micros("arrival_time"), "seq"))).first()
+        if last:
+            fresh = raw.where(~_arrived_after(*last))
+            self._merge(accepted(parse_messages(fresh, [TRANSACTION])), "_".join(map(str, last)))
 
     def _merge(self, transactions: DataFrame, label: str) -> None:
         load = (
@@ -145,14 +145,15 @@ class Ledger:
                 last_arrived("number", "time_text").alias("last"),
             )
         )
-        known = self._table.read().selectExpr("transaction_hash", "struct(messages, first_arrival, last) AS known")
-        merged = load.join(known, "transaction_hash", "left").selectExpr(
-            "transaction_hash",
-            "messages + coalesce(known.messages, 0) AS messages",
-            "least(first_arrival, known.first_arrival) AS first_arrival",
-            "greatest(last, known.last) AS last",
-        )
-        self._table.write(merged, label)
+        if self._table.labels():
+            load = stage(load, "ledger-load")
+            known = self._table.read(matching=load.select("transaction_hash"))
+            load = (
+                load.unionByName(known)
+                .groupBy("transaction_hash")
+                .agg(*(merge(name).alias(name) for name, merge in _LEDGER_MERGES.items()))
+            )
+        self._table.write(load, label)
 
     def read(self) -> DataFrame:
         """Per hash: its messages, when it was first and last seen, and its last amount and timestamp."""
@@ -168,10 +169,15 @@ class Ledger:
 
 def transaction_ledger_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load all days but the last into the ledger, then merge in the last day as a nightly run would."""
-    inputs = InputTables(spark, data_dir)
+    raw = InputTables(spark, data_dir).raw(TRANSACTION)
     ledger = Ledger(spark, folder or work_folder(spark, "ledger"))
-    last_day = inputs.raw(TRANSACTION).agg(F.to_date(F.max("arrival_time"))).first()[0]
+    last_day = raw.agg(F.to_date(F.max("arrival_time"))).first()[0]
     if last_day:
-        ledger.load_until(inputs.spread(TRANSACTION), last_day)
-        ledger.load_until(inputs.raw(TRANSACTION), last_day + timedelta(days=1))
+        ledger.load(raw.where(F.col("arrival_time") < F.lit(last_day.isoformat()).cast("timestamp_ntz")))
+        ledger.load(raw)
     return ledger.read()
+
+
+def _arrived_after(micros: int, seq: int) -> Column:
+    time = from_epoch_micros(micros)
+    return (F.col("arrival_time") > time) | ((F.col("arrival_time") == time) & (F.col("seq") > seq))

@@ -1,6 +1,7 @@
 """Settings shared by the backfill and the streaming jobs."""
 
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -21,8 +22,8 @@ class JobSettings:
     lines instead of tables.
 
     ``parallelism`` is the number of shuffle and state partitions of a stream; it is fixed at the first start.
-    ``deliveries`` is the number of micro-batches that a replay is cut into, by default according to its size.
-    ``echo`` prints a few documents of every batch.
+    A replay is cut into micro-batches of about ``rows_per_delivery`` rows, unless ``deliveries`` gives their number
+    or the times to cut at. ``echo`` prints a few documents of every batch.
     """
 
     folder: str | None = None
@@ -31,7 +32,8 @@ class JobSettings:
     windowing: Windowing = Windowing()
     ids: Ids = Ids.SOURCE
     parallelism: int | None = None
-    deliveries: int | None = None
+    rows_per_delivery: int = 50_000_000
+    deliveries: int | tuple[datetime, ...] | None = None
     echo: bool = False
 
     def in_folder(self, spark: SparkSession, name: str) -> "JobSettings":

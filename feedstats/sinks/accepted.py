@@ -1,33 +1,72 @@
 """The typed tables of valid messages and the quarantine of invalid ones."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedstats.operators.messages import accepted, rejected, typed
-from feedstats.schemas import RAW_MESSAGE_SCHEMA, TYPED_COLUMNS
+from feedstats.operators.messages import REJECT_COLUMNS, is_valid, without_valid_text
+from feedstats.schemas import DELIVERY_SCHEMA, FEEDS, TYPED_COLUMNS
 from feedstats.sinks.table import Table
 
+ACCEPTED = "accepted"
+QUARANTINE = "quarantine"
+REPAIRED = "repaired"
+
 
 class IngestTables:
-    """One typed table per feed, a quarantine that is split by feed, and a log of repairs, all in one folder."""
+    """One table per feed, split by ``status``. Methods that take feeds default to all three.
+
+    A single write fills a feed's typed rows and its quarantine and replaces what was there, earlier repairs
+    included. So whichever jobs share the folder, each message of the last ingest is in exactly one of the two.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self.quarantine = Table(
-            spark, f"{folder}/quarantine", f"{RAW_MESSAGE_SCHEMA}, reason string", partition_by=("feed",)
-        )
-        self.repairs = Table(spark, f"{folder}/repairs", "feed string, seq bigint, number double, time_text string")
 
-    def typed(self, feed: str) -> Table:
-        """The table of the feed's valid messages."""
+    def write(self, parsed: DataFrame, feed: str) -> None:
+        """Replace the feed's messages by these."""
+        table, status = self._table(feed), F.when(is_valid(), ACCEPTED).otherwise(QUARANTINE)
+        table.write(_stored(parsed, feed).withColumn("status", status), table.next_label("ingest"), replace=True)
+
+    def write_repairs(self, repaired: DataFrame, feed: str) -> None:
+        """Accept these repaired versions of ``rejected`` messages, in place of any earlier repairs."""
+        table = self._table(feed)
+        label = f"repairs-before-{table.next_label('ingest')}"
+        table.write(_stored(repaired, feed).withColumn("status", F.lit(REPAIRED)), label)
+
+    def typed(self, feed: str) -> DataFrame:
+        """The feed's valid and repaired messages, under its own column names."""
+        own = (name for name, _, _ in TYPED_COLUMNS[feed])
+        return self._read(feed, ACCEPTED, REPAIRED).select("seq", "arrival_time", *own, "event_time")
+
+    def messages(self, *feeds: str, status: str = ACCEPTED) -> DataFrame:
+        """The messages that were valid as they came, or else the repaired ones, as parsing gave them."""
+
+        def read(feed: str) -> DataFrame:
+            shared_names = {name: source for name, _, source in TYPED_COLUMNS[feed]}
+            return self._read(feed, status).withColumnsRenamed(shared_names).drop("msg_value", "reason", "status")
+
+        return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), map(read, feeds or FEEDS))
+
+    def rejected(self, feed: str) -> DataFrame:
+        """The messages that were invalid as they came, with raw text and reason."""
+        return self._read(feed, QUARANTINE).select(*REJECT_COLUMNS)
+
+    def quarantined(self, *feeds: str) -> DataFrame:
+        """The rejected messages that have not been repaired."""
+        rejected = reduce(DataFrame.union, map(self.rejected, feeds or FEEDS))
+        return rejected.join(self.messages(*feeds, status=REPAIRED), ["feed", "seq"], "left_anti")
+
+    def _read(self, feed: str, *statuses: str) -> DataFrame:
+        return self._table(feed).read().where(F.col("status").isin(*statuses)).withColumn("feed", F.lit(feed))
+
+    def _table(self, feed: str) -> Table:
         own = ", ".join(f"{name} {kind}" for name, kind, _ in TYPED_COLUMNS[feed])
-        schema = f"seq bigint, arrival_time timestamp_ntz, {own}, event_time timestamp_ntz"
-        return Table(self._spark, f"{self._folder}/accepted/{feed}", schema)
+        schema = f"{DELIVERY_SCHEMA}, {own}, event_time timestamp_ntz, reason string, status string"
+        return Table(self._spark, f"{self._folder}/ingested/{feed}", schema, partition_by=("status",))
 
-    def accept(self, parsed: DataFrame, feed: str, label: str) -> None:
-        """Write the valid messages of the feed."""
-        self.typed(feed).write(typed(accepted(parsed), feed), label)
 
-    def reject(self, parsed: DataFrame, label: str) -> None:
-        """Write the invalid messages with their raw text and reason."""
-        self.quarantine.write(rejected(parsed), label)
+def _stored(parsed: DataFrame, feed: str) -> DataFrame:
+    return without_valid_text(parsed).withColumnsRenamed({source: name for name, _, source in TYPED_COLUMNS[feed]})

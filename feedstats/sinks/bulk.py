@@ -1,18 +1,26 @@
 """Documents as request bodies for a search store's bulk API, for stores that Spark cannot reach itself."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedstats.folders import Folder
+from feedstats.operators.requests import options_of
+
 # The bulk API takes either line ending. Ending only a document's line with this keeps pairs whole when read.
 _PAIR_END = "\r\n"
-_ACTION_SCHEMA = "index struct<_index: string, _type: string, _id: string>"
+# The members of an action line that hold the address.
+_ADDRESS_KEYS = {"_index": "doc_index", "_type": "doc_type", "_id": "doc_id"}
+_FILE_NUMBERS = r"\Apart-([0-9]+)-.*[-.]c([0-9]+)\."
 
 
 class BulkFiles:
     """Writes an action line and a source line per document, into one folder per label.
 
-    Each file is one request of at most ``per_file`` documents. Servers from version 7 on have no document
-    types; set ``typed`` for older ones.
+    The action line has the row's address and its ``options``, if it has that column. Each file is one request of
+    at most ``per_file`` documents, and the numbers in the files' names follow the order of the rows. Servers from
+    version 7 on have no document types; set ``typed`` for older ones.
     """
 
     def __init__(self, path: str, typed: bool = False, per_file: int = 50_000):
@@ -21,22 +29,40 @@ class BulkFiles:
         self._per_file = per_file
 
     def put(self, documents: DataFrame, label: str) -> None:
-        names = {"_index": "doc_index", **({"_type": "doc_type"} if self._typed else {}), "_id": "doc_id"}
-        address = F.struct(*(F.col(column).alias(name) for name, column in names.items()))
+        """A load appears whole. An earlier one of that label moves to the hidden folder ``_attempts``."""
+        keys = [key for key in _ADDRESS_KEYS if self._typed or key != "_type"]
+        address = F.create_map(*(part for key in keys for part in (F.lit(key), _ADDRESS_KEYS[key])))
+        options = F.map_filter(options_of(documents), lambda key, _: ~key.isin(*_ADDRESS_KEYS))
+        action = F.to_json(F.struct(F.map_concat(address, options).alias("index")))
         # In JSON text a bare line break can only be white space.
-        source = F.translate("document", "\r\n", "  ")
-        (
-            documents.select(F.concat_ws("\n", F.to_json(F.struct(address.alias("index"))), source))
-            .write.mode("overwrite")
-            .option("maxRecordsPerFile", self._per_file)
-            .text(f"{self._path}/load={label}", lineSep=_PAIR_END)
-        )
+        pairs = documents.select(F.concat_ws("\n", action, F.translate("document", "\r\n", "  ")))
+
+        root = Folder(documents.sparkSession, self._path)
+        attempt, replaced = (root / f"_attempts/{uuid.uuid4().hex}" for _ in range(2))
+        pairs.write.option("maxRecordsPerFile", self._per_file).text(attempt.path, lineSep=_PAIR_END)
+        load = root / f"load={label}"
+        if load.exists():
+            load.move_to(replaced)
+        attempt.move_to(load)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The address and text of every document in the files."""
-        lines = F.split("value", "\n")
-        return (
-            spark.read.text(self._path, lineSep=_PAIR_END)
-            .select(F.from_json(lines[0], _ACTION_SCHEMA)["index"].alias("action"), lines[1].alias("document"))
-            .selectExpr("action._index AS doc_index", "action._type AS doc_type", "action._id AS doc_id", "document")
+        """The address, text and ``options`` of every document, and a ``position`` that sorts those of a load."""
+        lines, action = F.split("value", "\n"), F.col("action")
+        task, file = (F.regexp_extract("_metadata.file_name", _FILE_NUMBERS, group).cast("long") for group in (1, 2))
+        position = F.struct(
+            task.alias("task"),
+            file.alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"),
+        )
+        pairs = spark.read.schema("value string").text(self._path, lineSep=_PAIR_END)
+        return pairs.select(
+            F.from_json(lines[0], "index map<string, string>")["index"].alias("action"),
+            lines[1].alias("document"),
+            position.alias("position"),
+        ).select(
+            *(action[key].alias(column) for key, column in _ADDRESS_KEYS.items()),
+            "document",
+            F.map_filter(action, lambda key, _: ~key.isin(*_ADDRESS_KEYS)).alias("options"),
+            "position",
         )

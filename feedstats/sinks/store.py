@@ -6,14 +6,20 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstats.operators.documents import document_schema
-from feedstats.schemas import ADDRESS, DOCUMENT_TYPES, STORED_DOCUMENT_SCHEMA
+from feedstats.operators.requests import options_of
+from feedstats.schemas import ADDRESS, STORED_DOCUMENT_SCHEMA
 from feedstats.session import cached
-from feedstats.sinks.table import Table
+from feedstats.sinks.table import MAX_LOADS, Table
 
 _PLAIN_INDEX_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,99}\z"
 _OTHER_INDICES = "_other"
 
+_TEXT_FIELD = "feedstats_text"
+# The ingest pipeline that a search cluster needs for ``SearchStore``. It turns the text that was sent into the source.
+UNPACKING_PIPELINE = {
+    "processors": [{"json": {"field": _TEXT_FIELD, "add_to_root": True}}, {"remove": {"field": _TEXT_FIELD}}]
+}
+
 
 class DocumentSink(Protocol):
     """Takes documents by address. Putting the same documents again must add none."""
@@ -30,7 +36,7 @@ class DocumentStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{STORED_DOCUMENT_SCHEMA}, source_id bigint, request_id bigint, index string"
-        self.table = Table(spark, path, schema, key=("index", *ADDRESS), partition_by=("index",))
+        self.table = Table(spark, path, schema, key=("index", *ADDRESS), partition_by=("index",), max_loads=MAX_LOADS)
 
     def put(self, documents: DataFrame, label: str, replace: bool = False) -> None:
         """Insert or overwrite the documents. With ``replace`` all others are dropped."""
@@ -40,9 +46,9 @@ class DocumentStore:
         index = F.when(F.col("doc_index").rlike(_PLAIN_INDEX_NAME), F.col("doc_index")).otherwise(_OTHER_INDICES)
         self.table.write(documents.withColumns({**filled, "index": index}), label, replace)
 
-    def read(self, *indices: str, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, *indices: str, **narrowing: object) -> DataFrame:
         """The documents of the given indices, or of all. See ``Table.read`` for the other arguments."""
-        documents = self.table.read(before, matching)
+        documents = self.table.read(**narrowing)
         return (documents.where(F.col("index").isin(*indices)) if indices else documents).drop("index")
 
     def seed(self, exported: DataFrame) -> "DocumentStore":
@@ -55,8 +61,10 @@ class DocumentStore:
 class SearchStore:
     """Indexes documents into Elasticsearch through the elasticsearch-hadoop connector, which must be installed.
 
-    Ids are sent along, so a repeated batch overwrites its documents. Servers from version 7 on have no
-    document types; set ``typed`` for older ones.
+    One write takes each row's own index, type, id, text and ``routing`` option, so a repeated batch overwrites its
+    documents. The connector cannot send a ready text under an address that lies outside it. So the text travels as
+    a field, and the cluster must have ``UNPACKING_PIPELINE`` under the name ``pipeline``. For any other option of
+    a request, use ``BulkFiles``. Servers from version 7 on have no document types; set ``typed`` for older ones.
     """
 
     def __init__(
@@ -64,31 +72,26 @@ class SearchStore:
         nodes: str,
         options: Mapping[str, str] | None = None,
         typed: bool = False,
+        pipeline: str = "feedstats-unpack",
         connector: str = "org.elasticsearch.spark.sql",
     ):
-        self._options = {
+        self.options = {
             "es.nodes": nodes,
             "es.write.operation": "index",
             "es.mapping.id": "doc_id",
-            "es.mapping.exclude": "doc_id",
-            "es.spark.dataframe.write.null": "true",
+            "es.mapping.routing": "routing",
+            "es.mapping.include": _TEXT_FIELD,
+            "es.ingest.pipeline": pipeline,
             **(options or {}),
         }
-        self._typed = typed
+        self._resource = "{doc_index}/{doc_type}" if typed else "{doc_index}"
         self._connector = connector
 
     def put(self, documents: DataFrame, label: str) -> None:
-        with cached(documents):
-            for index, doc_type in DOCUMENT_TYPES.items():
-                (
-                    documents.where(F.col("doc_index") == index)
-                    .select("doc_id", F.from_json("document", document_schema(index)).alias("source"))
-                    .select("doc_id", "source.*")
-                    .write.format(self._connector)
-                    .options(**self._options)
-                    .mode("append")
-                    .save(f"{index}/{doc_type}" if self._typed else index)
-                )
+        # A search store routes by the id unless it is told otherwise.
+        routing = F.coalesce(options_of(documents)["routing"], "doc_id")
+        rows = documents.select(*ADDRESS, routing.alias("routing"), F.col("document").alias(_TEXT_FIELD))
+        rows.write.format(self._connector).options(**self.options).mode("append").save(self._resource)
 
 
 class ConsoleEcho:

@@ -2,29 +2,59 @@
 
 import hashlib
 import re
+import uuid
+from collections import defaultdict
 from collections.abc import Sequence
+from threading import Lock
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedstats.folders import Folder
 from feedstats.operators.groups import join_on
-from feedstats.session import empty_frame
+from feedstats.session import empty_frame, literal_array
+
+# A reader names and merges all live loads, so a table that a stream writes to should have no more than this.
+MAX_LOADS = 30
 
 _COMMIT = "commit"
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
+# By a table's path. The queries of one job share a table from several threads.
+_committing: defaultdict[str, Lock] = defaultdict(Lock)
+_compacting: defaultdict[str, Lock] = defaultdict(Lock)
+
+
+class _Load(NamedTuple):
+    """A finished write, which stands for ``span`` places of the history up to its own. A compaction has no label."""
+
+    place: int
+    span: int
+    attempt: int
+    folder: str
+    label: str
+
+    @classmethod
+    def of(cls, marker: str) -> "_Load":
+        *numbers, folder, label = marker.split("-", 4)
+        return cls(*map(int, numbers), folder, label)
+
+    @property
+    def marker(self) -> str:
+        return "-".join(map(str, self))
+
 
 class Table:
     """Rows written in labelled loads, such as a day's import or a stream's micro-batch.
 
-    Each load has a folder of its own and becomes visible when its marker appears in ``_commits``. Writing a
-    label again rewrites that folder in its old place in the history, so a retry never adds rows. With a
-    ``key``, a load upserts: readers see each key's row from the latest load that has one. A load must not
-    hold a key twice.
+    Every write goes to a new folder and becomes visible when its marker appears in ``_commits``. Writing a label
+    again takes the earlier write's place in the history, so a retry never adds rows and a failure never loses any.
+    With a ``key``, a load upserts: readers see each key's row from the latest load that has one. A load must not
+    hold a key twice. Files are sorted by ``order_by``, so that filters on these columns skip most of their pages.
 
-    A table with a single writer may set ``max_loads``. It is then compacted whenever it has more.
+    With ``max_loads``, recent loads are merged whenever there are more. Only one process may do so for a table.
     """
 
     def __init__(
@@ -35,6 +65,7 @@ class Table:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         max_loads: int | None = None,
+        order_by: Sequence[str] = (),
     ):
         self.path = path
         self._spark = spark
@@ -42,75 +73,117 @@ class Table:
         self._key = list(key)
         self._partition_by = list(partition_by)
         self._max_loads = max_loads
-        self._markers = Folder(spark, f"{path}/_commits")
+        self._order_by = list(order_by)
+        self._root = Folder(spark, path)
+        self._markers = self._root / "_commits"
+        self._retired = self._root / "_superseded"
 
     def write(self, rows: DataFrame, label: str, replace: bool = False) -> None:
         """Add or upsert the rows. With ``replace`` they become the whole content of the table."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        commits = self._markers.names()
-        earlier = _find(commits, label)
-        commit = earlier or f"{len(commits):010d}-{'all' if replace else 'add'}-{label}"
-        self._write_files(rows.select(*self._schema.names), commit)
-        if not earlier:
-            (self._markers / commit).touch()
-        if self._max_loads and len(_live(self._markers.names(), None)) > self._max_loads:
-            self.compact(f"{label}.compacted")
+        folder = self._write_files(rows)
+        with _committing[self.path]:
+            loads = _loads(self._markers)
+            if earlier := _find(loads, label):
+                load = earlier._replace(attempt=earlier.attempt + 1, folder=folder)
+            else:
+                place = loads[-1].place + 1 if loads else 1
+                load = _Load(place, place if replace else 1, 0, folder, label)
+            (self._markers / load.marker).touch()
+        if self._max_loads and len(_live(sorted([*loads, load]))) > self._max_loads:
+            self.compact(self._max_loads)
 
     def labels(self) -> list[str]:
-        """The labels of the loads that were written to their end, oldest first."""
-        return [_label(commit) for commit in self._markers.names()]
+        """The labels of all loads that were ever written to their end, oldest first."""
+        return list(dict.fromkeys(load.label for load in _loads(self._markers, self._retired) if load.label))
 
     def next_label(self, series: str) -> str:
         """The label for the next load of a series. It stays the same until that load is written to its end."""
         written = sum(label.rpartition("-")[0] == series for label in self.labels())
         return f"{series}-{written}"
 
-    def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: str | None = None,
+        matching: DataFrame | None = None,
+        where: Column | None = None,
+        columns: Sequence[str] = (),
+    ) -> DataFrame:
         """The current rows.
 
         A job that derives a load from the table passes the load's label as ``before``. It then sees the
-        table as it was before that load, on the first attempt and on every retry. ``matching`` keeps only
-        the rows that agree with one of its rows, which should be distinct, in all of its columns.
+        table as it was before that load, on the first attempt and on every retry.
+
+        The other arguments apply before the loads are merged. ``matching`` keeps only the rows that agree with
+        one of its rows, which should be distinct, in all of its columns. ``where`` is pushed to the files; with a key,
+        it must not pass a row and fail one that replaces it. ``columns`` names those to read beside the key.
         """
-        commits = _live(self._markers.names(), before)
-        if not commits:
-            return empty_frame(self._spark, self._schema)
-        rows = self._read_files(commits)
-        if matching is not None:
-            rows = join_on(rows, matching, matching.columns, "left_semi")
-        if self._key and len(commits) > 1:
-            values = F.struct(*(name for name in self._schema.names if name not in self._key))
-            # The hash adds nothing to the key, but settles most comparisons of the sort behind this aggregate.
-            versions = rows.groupBy(F.xxhash64(*self._key), *self._key)
-            rows = versions.agg(F.max_by(values, _COMMIT).alias("_row")).select(*self._key, "_row.*")
-        return rows.select(*self._schema.names)
+        names = [name for name in self._schema.names if not columns or name in (*self._key, *columns)]
+        return self._merged(_live(_loads(self._markers), before), names, matching, where)
+
+    def compact(self, max_loads: int = 1) -> None:
+        """Merge loads until at most ``max_loads`` are left.
 
-    def compact(self, label: str) -> None:
-        """Fold all loads into one, so that readers need not merge them. Nothing else may write meanwhile."""
-        self.write(self.read(before=label), label, replace=True)
+        Unless that takes more, a load is rewritten only once the later ones add up to its own span. So the number
+        of times that a row is copied grows with the logarithm of the table's age.
+        """
+        with _compacting[self.path]:
+            with _committing[self.path]:
+                loads = _loads(self._markers)
+            live = _live(loads)
+            if len(live) <= max_loads:
+                return
+            outweighed = (index for index, load in enumerate(live) if load.span <= live[-1].place - load.place)
+            merged = live[min(next(outweighed, len(live)), max_loads - 1) :]
+            folder = self._write_files(self._merged(merged, self._schema.names))
+            (self._markers / _Load(live[-1].place, sum(load.span for load in merged), 0, folder, "").marker).touch()
+            # Moving their markers aside keeps the listing of every read and write short.
+            for load in set(loads) - set(live):
+                (self._markers / load.marker).move_to(self._retired.make() / load.marker)
 
     def superseded(self) -> list[str]:
         """Names of the ``commit=`` folders that no reader needs any more. Removing them is left to the owner.
 
         What the last load replaced is not yet among them, since a retry of that load would read it.
         """
-        settled = self._markers.names()[:-1]
-        return settled[: len(settled) - len(_live(settled, None))]
-
-    def _write_files(self, rows: DataFrame, commit: str) -> None:
+        loads = _loads(self._markers, self._retired)
+        needed = {*_live(loads), *(load for label in self.labels()[-1:] for load in _live(loads, label))}
+        return [load.folder for load in loads if load not in needed and load.place < loads[-1].place]
+
+    def _write_files(self, rows: DataFrame) -> str:
+        folder, rows = uuid.uuid4().hex, rows.select(*self._schema.names)
+        if self._order_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._order_by)
         if self._partition_by:
-            writer = rows.withColumn(_COMMIT, F.lit(commit)).write.partitionBy(*self._partition_by, _COMMIT)
+            writer = rows.withColumn(_COMMIT, F.lit(folder)).write.partitionBy(*self._partition_by, _COMMIT)
+            # Nothing is overwritten. Unlike appending, this mode gives writers that run at once a work folder each.
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         else:
-            rows.write.parquet(f"{self.path}/{_COMMIT}={commit}", mode="overwrite")
-
-    def _read_files(self, commits: Sequence[str]) -> DataFrame:
+            rows.write.parquet(f"{self.path}/{_COMMIT}={folder}")
+        return folder
+
+    def _merged(
+        self, loads: Sequence[_Load], names: list[str], matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        # Naming the folders spares listing those that are superseded.
+        partitions = "".join(f"{column}=*/" for column in self._partition_by)
+        paths = [path for load in loads for path in self._root.glob(f"{partitions}{_COMMIT}={load.folder}")]
+        if not paths:
+            return empty_frame(self._spark, self._schema).select(*names)
         reader = self._spark.read.schema(StructType(list(self._schema)).add(_COMMIT, "string"))
-        if self._partition_by:
-            return reader.parquet(self.path).where(F.col(_COMMIT).isin(commits))
-        # Naming the folders spares listing those that a compaction has superseded.
-        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{_COMMIT}={commit}" for commit in commits))
+        rows = reader.option("basePath", self.path).parquet(*paths)
+        if where is not None:
+            rows = rows.where(where)
+        if matching is not None:
+            rows = join_on(rows, matching, matching.columns, "left_semi")
+        if self._key and len(loads) > 1:
+            values = F.struct(*(name for name in names if name not in self._key))
+            recency = F.array_position(literal_array((load.folder for load in loads), "string"), F.col(_COMMIT))
+            # The hash adds nothing to the key, but settles most comparisons of the sort behind this aggregate.
+            versions = rows.groupBy(F.xxhash64(*self._key), *self._key)
+            rows = versions.agg(F.max_by(values, recency).alias("_row")).select(*self._key, "_row.*")
+        return rows.select(*names)
 
 
 def job_label(name: str, folder: str) -> str:
@@ -118,17 +191,18 @@ def job_label(name: str, folder: str) -> str:
     return f"{name}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def _label(commit: str) -> str:
-    return commit.split("-", 2)[2]
+def _loads(*markers: Folder) -> list[_Load]:
+    return sorted({_Load.of(name) for folder in markers for name in folder.names()})
 
 
-def _find(commits: Sequence[str], label: str) -> str | None:
-    return next((commit for commit in commits if _label(commit) == label), None)
+def _find(loads: Sequence[_Load], label: str | None) -> _Load | None:
+    return next((load for load in reversed(loads) if load.label == label), None)
 
 
-def _live(commits: Sequence[str], before: str | None) -> Sequence[str]:
-    """The commits from the last full replacement up to the one labelled ``before``."""
-    own = _find(commits, before) if before else None
-    history = commits[: commits.index(own)] if own else commits
-    replacements = [place for place, commit in enumerate(history) if commit.split("-")[1] == "all"]
-    return history[max(replacements, default=0) :]
+def _live(loads: Sequence[_Load], before: str | None = None) -> list[_Load]:
+    """The loads that no later one stands for, oldest first, up to the one labelled ``before``."""
+    own, live = _find(loads, before), []
+    for load in reversed(loads):
+        if (not own or load.place < own.place) and (not live or load.place <= live[-1].place - live[-1].span):
+            live.append(load)
+    return live[::-1]

@@ -9,12 +9,16 @@ from feedstats.schemas import RAW_MESSAGE_SCHEMA
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def write_archive(raw: DataFrame, path: str) -> None:
-    """Archive raw rows, valid or not. Each feed and day among them is replaced; all others stay."""
+def write_archive(raw: DataFrame, path: str, compression: str = "none") -> None:
+    """Archive raw rows, valid or not. Each feed and day among them is replaced; all others stay.
+
+    Rebalancing gives a day few files of even size, in whatever order the rows come. ``compression`` may be ``gzip``.
+    """
     (
         raw.withColumn("day", F.to_date("arrival_time"))
+        .hint("rebalance", "feed", "day")
         .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", **_OPTIONS)
+        .options(partitionOverwriteMode="dynamic", compression=compression, **_OPTIONS)
         .partitionBy("feed", "day")
         .json(path)
     )

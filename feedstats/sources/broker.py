@@ -1,17 +1,20 @@
 """The live feeds, read from Kafka. Needs Spark's Kafka connector on the class path."""
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedstats.folders import stage
 from feedstats.functions.clock import from_instant
+from feedstats.operators.ordered import Slicer, with_preceding
 from feedstats.schemas import CLOCK, FEEDS
 from feedstats.session import literal_map
 
-# A message's number is its offset times this, plus its partition.
-MAX_PARTITIONS = 4_096
+# The connector's offset for the oldest record that a partition still has.
+_EARLIEST = -2
 
 
 @dataclass(frozen=True)
@@ -31,28 +34,40 @@ class Broker:
             **self.options,
         }
 
+    def starting_at(self, positions: DataFrame) -> "Broker":
+        """The same broker, read from these positions. A stream that has a checkpoint goes by that instead."""
+        return replace(self, options={**self.options, "startingOffsets": starting_offsets(positions, self.topics)})
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topics' records as they come. The job's checkpoint keeps its positions."""
         return spark.readStream.format("kafka").options(**self.reader_options()).load()
 
     def retained(self, spark: SparkSession) -> DataFrame:
-        """All that the broker still holds, as raw rows that arrived at the broker's timestamps."""
-        records = spark.read.format("kafka").options(**self.reader_options()).load()
-        return raw_messages(records, self.topics, "timestamp")
+        """All that the broker still holds, as ``retained_messages``."""
+        return retained_messages(spark.read.format("kafka").options(**self.reader_options()).load(), self.topics)
+
+
+def starting_offsets(positions: DataFrame, topics: Mapping[str, str]) -> str:
+    """The connector's option of that name, from one row per ``feed`` and ``msg_partition`` with its ``next_offset``.
+
+    The connector wants every partition named, so give those without a position a null.
+    """
+    offsets: dict[str, dict[int, int]] = {}
+    for feed, partition, offset in positions.select("feed", "msg_partition", "next_offset").collect():
+        offsets.setdefault(topics[feed], {})[partition] = _EARLIEST if offset is None or offset < 0 else offset
+    return json.dumps(offsets, sort_keys=True)
 
 
 def raw_messages(records: DataFrame, topics: Mapping[str, str], arrival: str) -> DataFrame:
     """Kafka records as raw feed rows. ``arrival`` is a TIMESTAMP column or SQL expression.
 
-    ``seq`` follows the order within a partition, the only one that the broker keeps, and is the same whenever a
-    record is read again.
+    Offsets of different partitions cannot be compared, so ``seq`` is no number here. It is a struct of when the
+    broker took the record (``sent``), its partition and its offset, and the same whenever the record is read again.
     """
     feeds = literal_map({topic: feed for feed, topic in topics.items()})
     partition = F.col("partition").cast("bigint")
-    too_many = F.raise_error(f"topics may have at most {MAX_PARTITIONS} partitions")
-    seq = F.when(partition < MAX_PARTITIONS, F.col("offset") * MAX_PARTITIONS + partition).otherwise(too_many)
     return records.select(
-        seq.alias("seq"),
+        F.struct(F.unix_micros("timestamp").alias("sent"), partition.alias("partition"), "offset").alias("seq"),
         from_instant(arrival).alias("arrival_time"),
         partition.alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
@@ -62,11 +77,14 @@ def raw_messages(records: DataFrame, topics: Mapping[str, str], arrival: str) ->
     )
 
 
+def retained_messages(records: DataFrame, topics: Mapping[str, str]) -> DataFrame:
+    """Records as the rows of a retained feed: they arrived at the broker's timestamps, and are numbered in order."""
+    raw = stage(raw_messages(records, topics, "timestamp"), "records")
+    numbered = with_preceding(raw, Slicer.by_arrival(raw), sums={"earlier": F.lit(1)})
+    return numbered.withColumn("seq", F.col("earlier")).drop("earlier")
+
+
 def wall_clock_ticks(spark: SparkSession) -> DataFrame:
     """A stream of one clock tick per second, stamped with the time of the batch that takes it."""
     seconds = spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
-    return seconds.select(
-        F.col("value").alias("seq"),
-        from_instant("current_timestamp()").alias("arrival_time"),
-        F.lit(CLOCK).alias("feed"),
-    )
+    return seconds.select(from_instant("current_timestamp()").alias("arrival_time"), F.lit(CLOCK).alias("feed"))

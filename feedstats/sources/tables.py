@@ -6,39 +6,29 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstats.folders import Folder
 from feedstats.operators.messages import accepted, of_feed, parse_messages
 from feedstats.operators.ordered import Slicer
 from feedstats.schemas import COMMIT_SCHEMA, DELIVERY_SCHEMA, FEEDS, INDEX_REQUEST_SCHEMA, STORED_DOCUMENT_SCHEMA
 from feedstats.sources.archive import read_archive
 
-# Spark reads at least this much per task, so a smaller share per core leaves cores idle.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-# Below this, parsing is over before a shuffle would be.
-_WORTH_SPREADING_BYTES = 2 << 20
-
 
 class InputTables:
     """Reads the input tables with their declared schemas. Methods that take feeds default to all three."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark = spark
+        self.spark = spark
         self._data_dir = data_dir
 
     def raw(self, *feeds: str) -> DataFrame:
         """Every delivery of the feeds, tagged with its ``feed``."""
         return _union(self._feed, feeds)
 
-    def spread(self, *feeds: str) -> DataFrame:
-        """Like ``raw``, but a feed is shared out among all cores if its files have too few splits for that."""
-        return _union(self._spread_feed, feeds)
-
     def parsed(self, *feeds: str) -> DataFrame:
         """Every delivery of the feeds, with its parsed fields or the reason that it is invalid.
 
         Each feed is parsed before the union, so that its scan, parse and filters run as one loop.
         """
-        return _union(lambda feed: parse_messages(self._spread_feed(feed), [feed]), feeds)
+        return _union(lambda feed: parse_messages(self._feed(feed), [feed]), feeds)
 
     def valid(self, *feeds: str) -> DataFrame:
         """The valid messages of the feeds."""
@@ -63,27 +53,15 @@ class InputTables:
     def _feed(self, feed: str) -> DataFrame:
         return self._read(f"{feed}_feed", DELIVERY_SCHEMA).withColumn("feed", F.lit(feed))
 
-    def _spread_feed(self, feed: str) -> DataFrame:
-        cores = self._spark.sparkContext.defaultParallelism
-        size = Folder(self._spark, self._path(f"{feed}_feed")).size()
-        has_few_splits = _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES // 2
-        return self._feed(feed).repartition(cores, "seq") if has_few_splits else self._feed(feed)
-
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(self._path(table))
-
-    def _path(self, table: str) -> str:
-        return f"{self._data_dir}/{table}.parquet"
+        return self.spark.read.schema(schema).parquet(f"{self._data_dir}/{table}.parquet")
 
 
 class ArchivedFeeds(InputTables):
     """Takes the feeds from an archive that ``write_archive`` made, instead of from tables."""
 
     def _feed(self, feed: str) -> DataFrame:
-        return of_feed(read_archive(self._spark, self._data_dir), feed).drop("day")
-
-    def _spread_feed(self, feed: str) -> DataFrame:
-        return self._feed(feed)
+        return of_feed(read_archive(self.spark, self._data_dir), feed).drop("day")
 
 
 def _union(read: Callable[[str], DataFrame], feeds: Sequence[str]) -> DataFrame:

@@ -21,17 +21,15 @@ from feedstats.streaming.replay import FeedReplay
 LARGE_TRANSACTION = 1_000_000.0
 OUTAGE = 900
 
-_LARGE_TRANSACTION_SCHEMA = (
-    "seq bigint, arrival_time timestamp_ntz, transaction_hash string, amount double, rate double, amount_euro double"
-)
-_JUMP_SCHEMA = "seq bigint, arrival_time timestamp_ntz, rate double, previous_rate double, ratio double"
+_LARGE_FIELDS = "arrival_time timestamp_ntz, transaction_hash string, amount double, rate double, amount_euro double"
+_JUMP_FIELDS = "arrival_time timestamp_ntz, rate double, previous_rate double, ratio double"
 _SILENCE_SCHEMA = "feed string, silent_from timestamp_ntz, silent_until timestamp_ntz, silent_seconds double"
 _COUNTER_SCHEMA = "transaction_hash string, estimated_messages bigint, total_messages bigint"
 
 
 def watch_large_transactions(stream: FeedStream, threshold: float = LARGE_TRANSACTION) -> Table:
     """Append an alert for each transaction worth at least ``threshold`` euro at the latest rate."""
-    alerts = stream.table("large_transactions", _LARGE_TRANSACTION_SCHEMA)
+    alerts = stream.table("large_transactions", f"{stream.seq_field}, {_LARGE_FIELDS}")
 
     def handle(batch: MicroBatch) -> None:
         rates = rates_with_carry(batch)
@@ -58,7 +56,7 @@ def stream_large_transactions(
 
 def watch_rate_jumps(stream: FeedStream, lowest: float = 0.99, highest: float = 1.01) -> Table:
     """Append an alert for each positive rate whose ratio to the one before lies outside the bounds."""
-    alerts = stream.table("rate_jumps", _JUMP_SCHEMA)
+    alerts = stream.table("rate_jumps", f"{stream.seq_field}, {_JUMP_FIELDS}")
 
     def handle(batch: MicroBatch) -> None:
         # The carried rate comes first and has no predecessor here, so it raises no second alert.

@@ -1,11 +1,14 @@
 """Jobs that go by the messages' own timestamps and so must cope with late and misdated ones."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.functions.arrival import arrival_position
-from feedstats.functions.clock import DAY, duration, to_instant
-from feedstats.operators.dedup import last_per_hash, merge_last_per_hash
+from feedstats.functions.clock import duration, epoch_micros, from_epoch_micros, to_instant
+from feedstats.operators.dedup import KEPT_FIELDS, last_per_hash, merge_last_per_hash
 from feedstats.operators.groups import look_up
 from feedstats.operators.messages import of_feed
 from feedstats.operators.ordered import Slicer, with_preceding
@@ -22,19 +25,8 @@ from feedstats.streaming.replay import FeedReplay
 # Seconds by which an on-time message's event time may differ from its arrival, either way.
 ALLOWANCE = 600
 
-_WAITING_SCHEMA = (
-    "feed string, seq bigint, arrival_time timestamp_ntz, event_time timestamp_ntz, number double, found_by string"
-)
-_PRICED_BLOCK_SCHEMA = (
-    "seq bigint, event_time timestamp_ntz, found_by string, block_reward double, rate double, block_reward_euro double"
-)
-_KEPT_SCHEMA = (
-    "window_start timestamp_ntz, feed string, hash_text string, messages bigint, "
-    "arrival_time timestamp_ntz, seq bigint, number double, time_text string, shelf string"
-)
-# Messages dated further from their arrival share one shelf, or they could make one for every day of a century.
-_PLAUSIBLE_DELAY = 7 * DAY
-_MISDATED = "misdated"
+_WAITING_FIELDS = "feed string, arrival_time timestamp_ntz, event_time timestamp_ntz, number double, found_by string"
+_PRICED_FIELDS = "event_time timestamp_ntz, found_by string, block_reward double, rate double, block_reward_euro double"
 
 
 def timing_fault(allowance: int) -> Column:
@@ -95,13 +87,14 @@ def price_blocks_by_event_time(stream: FeedStream, allowance: int = ALLOWANCE) -
     Everything dated more than one allowance before the latest arrival is settled. Unsettled blocks and rates
     wait for the next batch, together with the last settled rate.
     """
-    priced = stream.table("priced_blocks", _PRICED_BLOCK_SCHEMA)
+    priced = stream.table("priced_blocks", f"{stream.seq_field}, {_PRICED_FIELDS}")
     position = arrival_position("event_time")
     rate = F.when(F.col("feed") == RATE, F.struct("event_time", "arrival_time", "seq", "number"))
 
     def handle(batch: MicroBatch) -> None:
         horizon = batch.rows.agg(F.max("arrival_time") - duration(allowance)).scalar()
-        on_time = batch.rows.where(timing_fault(allowance).isNull()).unionByName(batch.carried(_WAITING_SCHEMA))
+        waiting = batch.carried(f"{stream.seq_field}, {_WAITING_FIELDS}")
+        on_time = batch.rows.where(timing_fault(allowance).isNull()).unionByName(waiting)
         with cached(on_time.withColumn("settled", F.coalesce(F.col("event_time") < horizon, F.lit(False)))) as rows:
             settled = rows.where("settled")
             blocks = of_feed(with_preceding(settled, Slicer.fit(settled, position), maxima={"held": rate}), BLOCK)
@@ -129,22 +122,19 @@ def correct_windows(stream: FeedStream) -> Table:
     """Keep event-time summaries up to date, revising a window whenever a message reaches it, however late.
 
     A resent hash can lower a window's maximum, so a summary cannot be revised from itself. Each batch's last
-    amounts are shelved by day. A batch reads only the shelves and sums only the windows that it touches, however
-    many days the stream has seen.
+    amounts are appended to a table in the order of their windows. A batch reads only the ranges of it, and sums
+    only the windows, that it touches, however many days the stream has seen.
     """
-    amounts = stream.table("amounts", _KEPT_SCHEMA, partition_by=["shelf"])
+    schema = f"window_start timestamp_ntz, {stream.seq_field}, {KEPT_FIELDS}"
+    amounts = stream.table("amounts", schema, order_by=["window_start"])
     summaries = stream.table("corrected_summaries", SUMMARY_SCHEMA, key=["window_start"])
-    day = F.to_date("window_start").cast("string")
-    is_plausible = F.abs(F.col("arrival_time") - F.col("window_start")) <= duration(_PLAUSIBLE_DELAY)
-    shelf = F.when(is_plausible, day).otherwise(_MISDATED)
 
     def handle(batch: MicroBatch) -> None:
-        kept = last_per_hash(batch.rows, "window_start").withColumn("shelf", shelf)
-        amounts.write(kept.hint("rebalance", "shelf"), batch.label)
+        amounts.write(last_per_hash(batch.rows, "window_start"), batch.label)
         with cached(batch.rows.select("window_start").distinct()) as touched:
-            days = [row[0] for row in touched.select(day).distinct().collect()]
-            shelved = amounts.read().where(F.col("shelf").isin(_MISDATED, *days))
-            history = look_up(shelved, touched, ["window_start"], "left_semi")
+            (now,) = batch.rows.agg(F.max(epoch_micros("arrival_time"))).first()
+            nearby = amounts.read(where=_ranges_around(touched, now or 0))
+            history = look_up(nearby, touched, ["window_start"], "left_semi")
             summaries.write(summary_report(summarise_kept(merge_last_per_hash(history, "window_start"))), batch.label)
 
     columns = ("feed", "seq", "arrival_time", "number", "time_text", "hash_text")
@@ -156,3 +146,14 @@ def correct_windows(stream: FeedStream) -> Table:
 def stream_window_corrections(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
     """Event-time summaries that are published after every batch and revised for late messages."""
     return FeedReplay.of(spark, data_dir, (TRANSACTION, RATE), settings).result_of(correct_windows)
+
+
+def _ranges_around(windows: DataFrame, now: int) -> Column:
+    """A filter on ``window_start`` that passes these windows, and that files can test against their statistics.
+
+    There is one range for each doubling of the distance from ``now``, so no sender's dates can make many.
+    """
+    start = epoch_micros("window_start")
+    ranges = windows.groupBy(start < now, F.floor(F.log2(F.abs(start - now)))).agg(F.min(start), F.max(start))
+    tests = (F.col("window_start").between(*map(from_epoch_micros, ends[-2:])) for ends in ranges.collect())
+    return reduce(or_, tests, F.lit(False))

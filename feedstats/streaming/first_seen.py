@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.functions.arrival import first_arrived
-from feedstats.functions.clock import duration
+from feedstats.functions.clock import from_epoch_micros
 from feedstats.operators.dedup import suppress_repeats
 from feedstats.operators.messages import of_feed
 from feedstats.operators.ordered import Slicer
@@ -26,20 +26,20 @@ def pass_new_transactions(stream: FeedStream, timeout: int = REPLAY_TIMEOUT) ->
     """Append each transaction unless its hash was seen within ``timeout`` seconds, and then forget the hash.
 
     Every sighting restarts the timeout and the first by arrival must be the one that passes. Spark's
-    ``dropDuplicatesWithinWatermark`` does neither, so the recent hashes are carried as rows.
+    ``dropDuplicatesWithinWatermark`` does neither. Null hashes always pass.
     """
-    passed = stream.table("passed", "seq bigint, arrival_time timestamp_ntz, transaction_hash string, amount double")
+    schema = f"{stream.seq_field}, arrival_time timestamp_ntz, transaction_hash string, amount double"
+    passed = stream.table("passed", schema)
 
     def handle(batch: MicroBatch) -> None:
-        last_seen = batch.carried("hash_text string, arrival_time timestamp_ntz")
-        new = suppress_repeats(batch.rows, last_seen, timeout)
-        passed.write(new.withColumnsRenamed({"hash_text": "transaction_hash", "number": "amount"}), batch.label)
-        sightings = batch.rows.select(*last_seen.columns).unionByName(last_seen)
-        oldest = sightings.agg(F.max("arrival_time") - duration(timeout)).scalar()
-        recent = sightings.where(F.col("hash_text").isNotNull() & (F.col("arrival_time") >= oldest))
-        batch.carry(recent.groupBy("hash_text").agg(F.max("arrival_time").alias("arrival_time")))
-
-    stream.consume("passed", stream.valid(TRANSACTION).select("seq", "arrival_time", "hash_text", "number"), handle)
+        with cached(batch.rows):
+            new = _new_rows(batch).withColumnsRenamed({"hash_text": "transaction_hash", "number": "amount"})
+            passed.write(new, batch.label)
+
+    transactions = stream.valid(TRANSACTION).select("hash_text", "arrival_time", "seq", "number")
+    has_hash = F.col("hash_text").isNotNull()
+    unrepeated = suppress_repeats(transactions.where(has_hash), timeout).unionByName(transactions.where(~has_hash))
+    stream.consume("passed", unrepeated, handle, mode="update")
     return passed
 
 
@@ -60,7 +60,7 @@ def total_miners(stream: FeedStream) -> Table:
 
     def handle(batch: MicroBatch) -> None:
         with cached(batch.rows) as rows:
-            blocks = price_blocks(of_feed(rows, BLOCK), rates_with_carry(batch), Slicer.by_arrival(rows))
+            blocks = price_blocks(of_feed(_new_rows(batch), BLOCK), rates_with_carry(batch), Slicer.by_arrival(rows))
             added = blocks.selectExpr(
                 "found_by",
                 "1L AS blocks",
@@ -79,7 +79,7 @@ def total_miners(stream: FeedStream) -> Table:
     messages = stream.valid(BLOCK, RATE)
     has_hash = F.col("hash_text").isNotNull()
     others = messages.where(~has_hash).select(*columns)
-    stream.consume("miners", _new_announcements(messages.where(has_hash)).unionByName(others), handle, mode="update")
+    stream.consume("miners", _first_announcements(messages.where(has_hash)).unionByName(others), handle, mode="update")
     return totals
 
 
@@ -88,16 +88,12 @@ def stream_miner_totals(spark: SparkSession, data_dir: str, settings: JobSetting
     return FeedReplay.of(spark, data_dir, (BLOCK, RATE), settings).result_of(total_miners)
 
 
-def _new_announcements(blocks: DataFrame) -> DataFrame:
-    """In update mode, each hash's first message by arrival, in the batch that brings the hash for the first time.
+def _first_announcements(blocks: DataFrame) -> DataFrame:
+    """Each hash's first message by arrival. ``dropDuplicates`` would pick any of its first batch."""
+    return blocks.groupBy("hash_text").agg(first_arrived("feed", "number", "found_by").alias("first")).select("first.*")
 
-    ``dropDuplicates`` would pick any of that batch's messages. On a stream, ``current_timestamp`` is the time
-    of the batch and stays the same when the batch is repeated.
-    """
-    return (
-        blocks.withColumn("batch_time", F.current_timestamp())
-        .groupBy("hash_text")
-        .agg(first_arrived("feed", "number", "found_by").alias("first"), F.min("batch_time").alias("first_batch"))
-        .where(F.col("first_batch") == F.current_timestamp())
-        .select("first.*")
-    )
+
+def _new_rows(batch: MicroBatch) -> DataFrame:
+    """In update mode a key's first message comes again with each repeat. It is new if it is later than all before."""
+    before, _ = batch.advance_clock()
+    return batch.rows if before is None else batch.rows.where(F.col("arrival_time") > from_epoch_micros(before))

@@ -17,6 +17,7 @@ from feedstats.operators.ordered import Slicer
 from feedstats.operators.pricing import price_blocks
 from feedstats.operators.summaries import Windowing, kept_until_closed, summarise_kept
 from feedstats.schemas import BLOCK, BLOCKS_INDEX, FEEDS, RATE, RATES_INDEX, TRANSACTION, TRANSACTIONS_INDEX
+from feedstats.session import cached
 from feedstats.settings import JobSettings
 from feedstats.sinks.store import DocumentSink
 from feedstats.streaming.intake import FeedStream
@@ -45,11 +46,12 @@ def index_blocks(stream: FeedStream, sink: DocumentSink, settings: JobSettings)
     """Index each block with its reward at the latest rate, which survives restarts."""
 
     def handle(batch: MicroBatch) -> None:
-        priced = price_blocks(of_feed(batch.rows, BLOCK), rates_with_carry(batch), Slicer.by_arrival(batch.rows))
-        sink.put(block_documents(priced, settings.ids), batch.label)
+        with cached(batch.rows) as rows:
+            priced = price_blocks(of_feed(rows, BLOCK), rates_with_carry(batch), Slicer.by_arrival(rows))
+            sink.put(block_documents(priced, settings.ids), batch.label)
 
-    columns = ("feed", "seq", "arrival_time", "number", "time_text", "hash_text", "found_by")
-    stream.consume("blocks", stream.valid(BLOCK, RATE).select(*columns), handle)
+    unused = ("msg_key", "msg_value", "event_time", "reason", "status")
+    stream.consume("blocks", stream.valid(BLOCK, RATE).drop(*unused), handle)
 
 
 def index_rates(stream: FeedStream, sink: DocumentSink, settings: JobSettings) -> None:

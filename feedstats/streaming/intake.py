@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedstats.folders import Folder
+from feedstats.functions.arrival import seq_field
 from feedstats.operators.messages import REJECT_COLUMNS, is_valid, parse_messages, without_valid_text
 from feedstats.schemas import CLOCK
 from feedstats.settings import JobSettings
+from feedstats.sinks.accepted import ACCEPTED, QUARANTINE
 from feedstats.streaming.job import StreamJob
 
-ACCEPTED = "accepted"
-QUARANTINE = "quarantine"
-
 _SPLIT_BY = ("status", "feed")
 
 
@@ -31,6 +30,7 @@ class FeedStream(StreamJob):
     def __init__(self, raw: DataFrame, feeds: Sequence[str], settings: JobSettings):
         super().__init__(raw.sparkSession, settings.folder, settings.parallelism)
         self.settings = settings
+        self.seq_field = seq_field(raw)
         self._log_path = Folder(self.spark, f"{self.folder}/messages").make().path
         status = F.when(F.col("feed") == CLOCK, CLOCK).when(is_valid(), ACCEPTED).otherwise(QUARANTINE)
         log = without_valid_text(parse_messages(raw, feeds)).withColumn("status", status)

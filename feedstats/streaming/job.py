@@ -2,18 +2,22 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedstats.folders import Folder
-from feedstats.session import TUNING, empty_frame, session_settings, shuffle_width
-from feedstats.sinks.table import Table
+from feedstats.functions.clock import epoch_micros
+from feedstats.session import TUNING, empty_frame, literal_frame, session_settings, shuffle_width
+from feedstats.sinks.table import MAX_LOADS, Table
+
+Watcher = Callable[[list[StreamingQuery]], None]
 
 _log = logging.getLogger(__name__)
 
@@ -37,8 +41,6 @@ _LOCAL_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
-# Readers of a table with a key merge its loads, so their number must not grow with a stream's age.
-_LOADS_BEFORE_COMPACTION = 50
 _POLL_SECONDS = 0.1
 
 
@@ -70,6 +72,15 @@ class MicroBatch:
         """Leave rows for the next batch. A query that carries rows must do so in every batch."""
         rows.write.mode("overwrite").parquet(f"{self.carry_folder}/{self.number % 2}")
 
+    def advance_clock(self) -> tuple[int | None, int | None]:
+        """The latest ``arrival_time`` before this batch and with it, in epoch microseconds. Carries the second."""
+        clock = replace(self, carry_folder=f"{self.carry_folder}-clock")
+        earlier = clock.carried("micros bigint").withColumn("before", F.col("micros"))
+        times = self.rows.select(epoch_micros("arrival_time").alias("micros"))
+        before, now = times.unionByName(earlier, allowMissingColumns=True).agg(F.max("before"), F.max("micros")).first()
+        clock.carry(literal_frame(self.rows.sparkSession, [{"micros": now}], "micros bigint"))
+        return before, now
+
 
 class _Handler:
     """Hands a query's batches to a function, and can hold them back while the query is stopped."""
@@ -136,16 +147,13 @@ class StreamJob:
         handler = _Handler(name, handle, f"{self.folder}/carried/{name}")
         self._add(self._consumers, _Query(name, rows.writeStream.outputMode(mode).foreachBatch(handler), handler.stop))
 
-    def table(
-        self, name: str, schema: str | StructType, key: Sequence[str] = (), partition_by: Sequence[str] = ()
-    ) -> Table:
-        """An output table in the job's folder, for one query to write."""
-        max_loads = _LOADS_BEFORE_COMPACTION if key else None
-        return Table(self.spark, f"{self.folder}/{name}", schema, key, partition_by, max_loads)
+    def table(self, name: str, schema: str | StructType, **layout: Sequence[str]) -> Table:
+        """An output table in the job's folder, for one query to write. ``layout`` holds arguments of ``Table``."""
+        return Table(self.spark, f"{self.folder}/{name}", schema, max_loads=MAX_LOADS, **layout)
 
     def append(self, name: str, rows: DataFrame, mode: str = "append", key: Sequence[str] = ()) -> Table:
         """Add a query that writes ``rows`` to a table of the same name, and return that table."""
-        table = self.table(name, rows.schema, key)
+        table = self.table(name, rows.schema, key=key)
         self.consume(name, rows, lambda batch: table.write(batch.rows, batch.label), mode)
         return table
 
@@ -156,14 +164,29 @@ class StreamJob:
                 for query in queries:
                     query.awaitTermination()
 
+    def run_in_steps(self, steps: Iterable[None]) -> Iterator[None]:
+        """After each step, process all input that is there and yield. The queries run from the first step on."""
+        with ExitStack() as stops:
+            queries = []
+            for _ in steps:
+                queries = queries or stops.enter_context(self.running("0 seconds"))
+                for query in queries:
+                    query.processAllAvailable()
+                yield
+
     def running(self, interval: str) -> AbstractContextManager[list[StreamingQuery]]:
         """Run all queries for the length of a block, with a batch at most every ``interval``."""
         return self._started(self._producers + self._consumers, processingTime=interval)
 
-    def run_until(self, stop: Event, interval: str) -> None:
-        """Run until ``stop`` is set. If any query ends before that, stop the others and raise its error."""
+    def run_until(self, stop: Event, interval: str, watch: Watcher | None = None) -> None:
+        """Run until ``stop`` is set, showing the queries to ``watch`` several times a second.
+
+        If any query ends before that, stop the others and raise its error.
+        """
         with self.running(interval) as queries:
             while not stop.is_set() and all(query.isActive for query in queries):
+                if watch:
+                    watch(queries)
                 time.sleep(_POLL_SECONDS)
             for query in queries:
                 if not query.isActive:

@@ -4,9 +4,10 @@ import time
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedstats.folders import Folder
+from feedstats.operators.summaries import Windowing
 from feedstats.schemas import FEEDS
 from feedstats.settings import JobSettings
 from feedstats.sinks.store import DocumentSink
@@ -18,22 +19,23 @@ from feedstats.streaming.intake import FeedStream
 def live_job(records: DataFrame, topics: Mapping[str, str], sink: DocumentSink, settings: JobSettings) -> FeedStream:
     """Set up the job over a stream of Kafka records; ``run_until`` runs it.
 
-    A message arrives when the job reads it, so none is ever late, not even in a backlog. Windows are counted
-    from the job's first start, which a restart remembers, and close on time while all feeds are silent.
+    A message arrives when the job reads it, so none is ever late, not even in a backlog. Those of one batch are
+    ordered by the broker's timestamp, then partition and offset. Windows close on time while all feeds are silent.
     """
-    if not settings.folder:
-        raise ValueError("a live job needs a folder of its own to restart from")
     spark = records.sparkSession
-    offset = _first_start(Folder(spark, f"{settings.folder}/first_start")) % settings.windowing.seconds
+    windowing = live_windows(spark, settings)
     messages = raw_messages(records, topics, "current_timestamp()")
     raw = messages.unionByName(wall_clock_ticks(spark), allowMissingColumns=True)
     stream = FeedStream(raw, FEEDS, settings)
-    index_feeds(stream, sink, replace(settings, windowing=replace(settings.windowing, offset=offset)))
+    index_feeds(stream, sink, replace(settings, windowing=windowing))
     return stream
 
 
-def _first_start(record: Folder) -> int:
-    """Epoch seconds of the job's first start, kept as the name of a file."""
-    if not record.names():
-        (record / str(int(time.time()))).touch()
-    return int(record.names()[0])
+def live_windows(spark: SparkSession, settings: JobSettings) -> Windowing:
+    """The summaries' windows, counted from the job's first start. That is kept as the name of a file."""
+    if not settings.folder:
+        raise ValueError("a live job needs a folder of its own to restart from")
+    first_start = Folder(spark, f"{settings.folder}/first_start")
+    if not first_start.names():
+        (first_start / str(int(time.time()))).touch()
+    return replace(settings.windowing, offset=int(first_start.names()[0]) % settings.windowing.seconds)

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedstats.functions.arrival import last_arrived
+from feedstats.functions.arrival import last_arrived, seq_field
 from feedstats.operators.messages import of_feed
 from feedstats.schemas import RATE
 from feedstats.streaming.job import MicroBatch
 
-_LATEST_RATE_SCHEMA = "arrival_time timestamp_ntz, seq bigint, number double"
-
 
 def rates_with_carry(batch: MicroBatch) -> DataFrame:
     """The batch's rates and the last one from before it. Also carries the last of these to the next batch.
@@ -17,6 +15,6 @@ def rates_with_carry(batch: MicroBatch) -> DataFrame:
     With that one extra row the batch as-of join gives the same result as over the whole history.
     """
     own = of_feed(batch.rows, RATE).select("arrival_time", "seq", "number")
-    rates = own.unionByName(batch.carried(_LATEST_RATE_SCHEMA))
+    rates = own.unionByName(batch.carried(f"arrival_time timestamp_ntz, {seq_field(own)}, number double"))
     batch.carry(rates.agg(last_arrived("number").alias("last")).where("last IS NOT NULL").select("last.*"))
     return rates.withColumn("feed", F.lit(RATE))

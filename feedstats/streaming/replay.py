@@ -2,20 +2,23 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime, timedelta
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.folders import Folder
 from feedstats.functions.clock import epoch_micros
+from feedstats.operators.ordered import SLICE, Slicer
 from feedstats.schemas import CLOCK
+from feedstats.session import literal_array
 from feedstats.settings import JobSettings
 from feedstats.sinks.table import Table
 from feedstats.streaming.intake import FeedStream
+from feedstats.streaming.job import StreamJob
 
 _DELIVERY = "delivery"
-_FEWEST_DELIVERIES = 2
-_ROWS_PER_CORE = 1_000_000
 _END_OF_TIME = "TIMESTAMP_NTZ '9999-01-01 00:00:00'"
 
 
@@ -24,29 +27,38 @@ class Replay:
 
     A file stream takes files in the order of their modification, which says nothing about their rows. Here
     each delivery is a span of time in any number of files, and rows with equal times stay together. ``ending``
-    rows join the last delivery. A replay that is set up again on the same folder goes on where it was.
+    rows join the last delivery. A replay that is set up again in the same job folder goes on where it was. It
+    refuses other rows than it began with, since the windows that they belong to may have closed.
     """
 
-    def __init__(
-        self, rows: DataFrame, time: str, folder: str, deliveries: int | None = None, ending: DataFrame | None = None
-    ):
+    def __init__(self, rows: DataFrame, time: str, settings: JobSettings, ending: DataFrame | None = None):
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._ending = ending
-        self._waiting = Folder(self._spark, f"{folder}/waiting")
-        self._inbox = Folder(self._spark, f"{folder}/inbox").make()
+        self._waiting = Folder(self._spark, f"{settings.folder}/replay/waiting")
+        self._inbox = Folder(self._spark, f"{settings.folder}/replay/inbox").make()
+        whole = rows if ending is None else rows.unionByName(ending, allowMissingColumns=True)
         if not (self._waiting / "_CUT").exists():
-            numbered = _cut(rows, time, deliveries, ending)
+            numbered = _numbered(whole, time, _cuts(rows, time, settings))
             numbered.write.mode("overwrite").partitionBy(_DELIVERY).parquet(self._waiting.path)
             (self._waiting / "_CUT").touch()
+        elif fingerprint(whole) != fingerprint(self._all_deliveries()):
+            raise ValueError(f"the input has changed since the replay in {settings.folder} began; use a new folder")
 
     def stream(self) -> DataFrame:
         """The rows delivered so far and from now on."""
         return self._spark.readStream.schema(self._schema).parquet(self._inbox.path, recursiveFileLookup=True)
 
+    def run(self, job: StreamJob, after_each: Callable[[], None] = lambda: None) -> None:
+        """Let the job process delivery after delivery. Midway it stops once, and restarts from its checkpoints."""
+        steps = self.steps()
+        for half in (islice(steps, len(self._undelivered()) // 2), steps):
+            for _ in job.run_in_steps(half):
+                after_each()
+
     def steps(self) -> Iterator[None]:
         """Make one more delivery per step. If all were made before, the steps finish what a stop left undone."""
-        waiting = [name for name in self._waiting.names() if name.startswith(f"{_DELIVERY}=")]
+        waiting = self._undelivered()
         for name in waiting:
             (self._waiting / name).move_to(self._inbox / name.removeprefix(f"{_DELIVERY}="))
             yield
@@ -54,6 +66,13 @@ class Replay:
             yield
             yield from self._end_again()
 
+    def _undelivered(self) -> list[str]:
+        return [name for name in self._waiting.names() if name.startswith(f"{_DELIVERY}=")]
+
+    def _all_deliveries(self) -> DataFrame:
+        paths = self._waiting.glob(f"{_DELIVERY}=*") + self._inbox.glob("[0-9]*")
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
     def _end_again(self) -> Iterator[None]:
         """Deliver the ending a second time, but never a third.
 
@@ -71,19 +90,18 @@ class FeedReplay(FeedStream):
 
     def __init__(self, raw: DataFrame, feeds: Sequence[str], settings: JobSettings):
         ending = raw.sparkSession.sql(f"SELECT '{CLOCK}' AS feed, 0L AS seq, {_END_OF_TIME} AS arrival_time")
-        self.replay = Replay(raw, "arrival_time", f"{settings.folder}/replay", settings.deliveries, ending)
+        self.replay = Replay(raw, "arrival_time", settings, ending)
         super().__init__(self.replay.stream(), feeds, settings)
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, feeds: Sequence[str], settings: JobSettings) -> "FeedReplay":
         """A replay of the whole feeds in the data folder."""
         settings = settings.in_folder(spark, "-".join(("stream", *feeds)))
-        return cls(settings.inputs(spark, data_dir).spread(*feeds), feeds, settings)
+        return cls(settings.inputs(spark, data_dir).raw(*feeds), feeds, settings)
 
     def run(self) -> None:
-        """Process delivery after delivery. All queries stop after each and restart from their checkpoints."""
-        for _ in self.replay.steps():
-            self.run_available()
+        """Process all deliveries that are left."""
+        self.replay.run(self)
 
     def result_of(self, add_queries: Callable[..., Table], **options: object) -> DataFrame:
         """Add a job's queries, run the replay to its end and read the job's output table."""
@@ -92,15 +110,26 @@ class FeedReplay(FeedStream):
         return table.read()
 
 
-def _cut(rows: DataFrame, time: str, deliveries: int | None, ending: DataFrame | None) -> DataFrame:
-    micros = epoch_micros(time)
-    first, last, total = rows.agg(F.min(micros), F.max(micros), F.count("*")).first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    count = deliveries or max(_FEWEST_DELIVERIES, math.ceil(total / (cores * _ROWS_PER_CORE)))
-    first, span = (first, (last - first) // count + 1) if total else (0, 1)
-    numbered = rows.withColumn(_DELIVERY, F.call_function("div", micros - first, F.lit(span)))
-    if ending is not None:
-        numbered = numbered.unionByName(ending.withColumn(_DELIVERY, F.lit(count - 1)), allowMissingColumns=True)
-    named = numbered.withColumn(_DELIVERY, F.lpad(F.col(_DELIVERY).cast("string"), len(str(count)), "0"))
-    # Unordered input would leave a small file per task and delivery. Rebalancing also splits large deliveries.
-    return named.hint("rebalance", _DELIVERY) if count > _FEWEST_DELIVERIES else named
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes with any row, but not with their order."""
+    total = rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()[0]
+    return f"{int(total or 0) % 2**64:016x}"
+
+
+def _cuts(rows: DataFrame, time: str, settings: JobSettings) -> list[int]:
+    """The epoch microseconds at which the deliveries after the first begin."""
+    if isinstance(settings.deliveries, Sequence):
+        return sorted((cut - datetime(1970, 1, 1)) // timedelta(microseconds=1) for cut in settings.deliveries)
+    # It takes two deliveries to stop midway.
+    count = settings.deliveries or max(math.ceil(rows.count() / settings.rows_per_delivery), 2)
+    shares = literal_array((number / count for number in range(1, count + 1)), "double")
+    (ends,) = rows.agg(F.percentile_approx(epoch_micros(time), shares, 100 * count)).first()
+    return [end + 1 for end in (ends or [])[:-1]]
+
+
+def _numbered(rows: DataFrame, time: str, cuts: Sequence[int]) -> DataFrame:
+    """The rows with their delivery, laid out so that each has about a file per core, whatever the input's order."""
+    delivery = F.lpad(F.col(SLICE).cast("string"), len(str(len(cuts))), "0").alias(_DELIVERY)
+    lane = F.pmod(F.hash(*rows.columns), F.lit(rows.sparkSession.sparkContext.defaultParallelism))
+    numbered = Slicer.at(epoch_micros(time), cuts).apply(rows).select(*rows.columns, delivery, lane.alias("_lane"))
+    return numbered.hint("rebalance", _DELIVERY, "_lane").drop("_lane")

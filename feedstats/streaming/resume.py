@@ -1,18 +1,108 @@
-"""Restarting the main job from the positions saved at the broker, after its own checkpoints were lost."""
+"""A reader group's positions: starting the main job from them when it has no checkpoints, and saving new ones."""
+
+import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from feedstats.functions.clock import from_instant
+from feedstats.folders import Folder
+from feedstats.functions.clock import epoch_micros, from_epoch_micros, from_instant
 from feedstats.operators.documents import document_report
-from feedstats.operators.offsets import PARTITION, unread
+from feedstats.operators.groups import look_up
+from feedstats.operators.offsets import PARTITION, from_positions, is_unread, positions_of, unread
+from feedstats.operators.summaries import Windowing
 from feedstats.schemas import CLOCK, COMMIT_SCHEMA, FEEDS, RATE, TRANSACTION
+from feedstats.session import cached
 from feedstats.settings import JobSettings
-from feedstats.sinks.table import Table
+from feedstats.sinks.accepted import ACCEPTED
+from feedstats.sinks.table import MAX_LOADS, Table
+from feedstats.sources.broker import starting_offsets
 from feedstats.sources.tables import InputTables
 from feedstats.streaming.indexing import index_feeds
-from feedstats.streaming.intake import ACCEPTED, FeedStream
-from feedstats.streaming.replay import FeedReplay
+from feedstats.streaming.intake import FeedStream
+from feedstats.streaming.replay import FeedReplay, fingerprint
+
+# A query has written all that a log holds after the batch it is in, one that reads the rest, and one that writes
+# the windows which that closed. One more allows for an idle query, which reports its next batch.
+_BATCHES_TO_CATCH_UP = 4
+
+
+class GroupPositions:
+    """One reader group's positions in a log of commits, to which new ones are only ever appended."""
+
+    def __init__(self, spark: SparkSession, path: str, group: str):
+        self.commits = Table(spark, path, COMMIT_SCHEMA, max_loads=MAX_LOADS)
+        self.group = group
+        self._oldest_pending: int | None = None
+
+    def save(self, log: DataFrame, windowing: Windowing) -> None:
+        """Commit each partition's first offset whose documents are not written yet.
+
+        ``log`` is a feed stream's log up to a point that all its queries have passed. A position is then the first
+        offset that came only in a window that is still open, or else the one after the last. Going back for a
+        redelivered offset would make a restart rewrite closed windows from a part of their messages.
+
+        Only the first call reads the whole log. Later ones begin at the oldest message that was still pending.
+        """
+        if self._oldest_pending is not None:
+            log = log.where(F.col("arrival_time") >= from_epoch_micros(self._oldest_pending))
+        (now,) = log.agg(F.max(epoch_micros("arrival_time"))).first()
+        if now is None:
+            return
+        earlier = self.commits.read()
+        is_windowed = (F.col("status") == ACCEPTED) & F.col("feed").isin(TRANSACTION, RATE)
+        offsets = (
+            unread(log.where(F.col("feed") != CLOCK), earlier, self.group)
+            .withColumn("window", windowing.over("arrival_time"))
+            .groupBy(*PARTITION, "msg_offset")
+            .agg(
+                F.bool_and(is_windowed & (F.col("window.end") > from_epoch_micros(now))).alias("waiting"),
+                F.min(epoch_micros("arrival_time")).alias("arrived"),
+            )
+        )
+        first_waiting = F.min(F.when(F.col("waiting"), F.col("msg_offset")))
+        with cached(offsets):
+            next_offset = F.coalesce(first_waiting, F.max("msg_offset") + 1).alias("next_offset")
+            positions = offsets.groupBy(*PARTITION).agg(next_offset)
+            pending = look_up(offsets, positions, PARTITION, spread_by="msg_offset").where(is_unread())
+            (oldest,) = pending.agg(F.min("arrived")).first()
+            self.commits.write(self._as_commits(positions, earlier), f"positions-{uuid.uuid4().int}")
+        self._oldest_pending = now if oldest is None else oldest
+
+    def _as_commits(self, positions: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The positions as commits that come after all earlier ones, whatever the clocks that wrote those."""
+        last_id, last_time = (earlier.agg(F.max(name)).scalar() for name in ("commit_id", "committed_at"))
+        return positions.withColumns(
+            {
+                "commit_id": F.coalesce(last_id, F.lit(0)) + 1 + F.monotonically_increasing_id(),
+                "committed_at": F.greatest(from_instant("current_timestamp()"), last_time),
+                "consumer_group": F.lit(self.group),
+            }
+        )
+
+
+class PositionSaver:
+    """Saves the positions of a job that never pauses. Pass it to ``run_until``, which calls it again and again."""
+
+    def __init__(self, stream: FeedStream, positions: GroupPositions, windowing: Windowing):
+        self._stream = stream
+        self._windowing = windowing
+        self._positions = positions
+        self._log: DataFrame | None = None
+        self._batches: list[int] = []
+
+    def __call__(self, queries: list[StreamingQuery]) -> None:
+        reports = [query.lastProgress for query in queries]
+        if not all(reports):
+            return
+        batches = [report.batchId for report in reports]
+        if self._log is None:
+            self._log, self._batches = self._stream.logged(), [query.lastProgress.batchId for query in queries]
+        elif all(now >= then + _BATCHES_TO_CATCH_UP for now, then in zip(batches, self._batches)):
+            self._positions.save(self._log, self._windowing)
+            self._log = None
 
 
 def resume_from_commits(
@@ -24,52 +114,55 @@ def resume_from_commits(
 ) -> DataFrame:
     """Run the whole job over what the reader group has not read yet, and return the stored documents.
 
-    Skipped messages have no effect, so blocks before the first rate that is read are valued at 0. New positions
-    go to the table at ``commits_path`` whenever the job has stopped with its documents written. Keep that table
-    and the store outside the job's folder, and a start after another loss adds nothing twice.
+    Skipped messages have no effect, so blocks before the first rate that is read are valued at 0. The exported
+    commits are copied to the table at ``commits_path``, and new positions follow whenever a delivery's documents are
+    written. Keep that table and the store outside the job's folder, and a start after another loss adds nothing twice.
+    A start with feeds that have grown reads what was added.
     """
-    settings = settings.in_folder(spark, "resume")
-    saved = Table(spark, commits_path or f"{settings.folder}/commits", COMMIT_SCHEMA)
-    exported = InputTables(spark, data_dir).offset_commits()
-    raw = unread(settings.inputs(spark, data_dir).spread(), exported.unionByName(saved.read()), group)
-    stream = FeedReplay(raw, FEEDS, settings)
-    index_feeds(stream, settings.sink(spark), settings)
-    for _ in stream.replay.steps():
-        stream.run_available()
-        earlier = exported.unionByName(saved.read())
-        commits = _as_commits(finished_positions(stream, earlier, group), group, earlier)
-        saved.write(commits, saved.next_label("positions"))
-    return document_report(settings.document_store(spark).read())
-
-
-def finished_positions(stream: FeedStream, commits: DataFrame, group: str) -> DataFrame:
-    """Per feed partition that was read beyond the commits, the first offset whose documents are not written yet.
-
-    For a stopped job that is the first offset that came only in a window that is still open, or else the one
-    after the last. Going back for a redelivered offset would make a restart rewrite closed windows from a part
-    of their messages.
+    stream, _, _ = _resume(spark, data_dir, settings.in_folder(spark, "resume"), group, commits_path)
+    return document_report(stream.settings.document_store(spark).read())
+
+
+def stream_reader_positions(
+    spark: SparkSession,
+    data_dir: str,
+    settings: JobSettings = JobSettings(),
+    group: str = "stats",
+    commits_path: str | None = None,
+) -> DataFrame:
+    """Resume from the reader group's positions, and report per partition where it began, what it read and saved.
+
+    A null ``start_offset`` means the earliest. The same positions are left in the run's folder as
+    ``startingOffsets.json``, in the form that the broker source takes.
     """
-    log = stream.logged()
-    now = log.agg(F.max("arrival_time")).scalar()
-    is_windowed = (F.col("status") == ACCEPTED) & F.col("feed").isin(TRANSACTION, RATE)
-    first_waiting = F.min(F.when(F.col("waiting"), F.col("msg_offset")))
+    stream, starts, positions = _resume(spark, data_dir, settings.in_folder(spark, "positions"), group, commits_path)
+    saved = positions_of(starts, positions.commits.read(), group).withColumnRenamed("next_offset", "saved_offset")
     return (
-        unread(log.where(F.col("feed") != CLOCK), commits, group)
-        .withColumns({"window": stream.settings.windowing.over("arrival_time"), "now": now})
-        .groupBy(*PARTITION, "msg_offset")
-        .agg(F.bool_and(is_windowed & (F.col("window.end") > F.col("now"))).alias("waiting"))
-        .groupBy(*PARTITION)
-        .agg(F.coalesce(first_waiting, F.max("msg_offset") + 1).alias("next_offset"))
+        starts.join(stream.logged().groupBy(*PARTITION).count(), PARTITION, "left")
+        .join(saved, PARTITION)
+        .selectExpr(*PARTITION, "next_offset AS start_offset", "coalesce(count, 0) AS deliveries", "saved_offset")
     )
 
 
-def _as_commits(positions: DataFrame, group: str, earlier: DataFrame) -> DataFrame:
-    """The positions as commits that come after all earlier ones, whatever the clocks that wrote those."""
-    last_id, last_time = (earlier.agg(F.max(name)).scalar() for name in ("commit_id", "committed_at"))
-    return positions.withColumns(
-        {
-            "commit_id": F.coalesce(last_id, F.lit(0)) + 1 + F.monotonically_increasing_id(),
-            "committed_at": F.greatest(from_instant("current_timestamp()"), last_time),
-            "consumer_group": F.lit(group),
-        }
-    )
+def _resume(
+    spark: SparkSession, data_dir: str, settings: JobSettings, group: str, commits_path: str | None
+) -> tuple[FeedReplay, DataFrame, GroupPositions]:
+    """Each state of the feeds is a run with a folder of its own, which keeps the positions that it started from."""
+    positions = GroupPositions(spark, commits_path or f"{settings.folder}/commits", group)
+    if "export" not in positions.commits.labels():
+        positions.commits.write(InputTables(spark, data_dir).offset_commits(), "export")
+    raw = settings.inputs(spark, data_dir).raw()
+    folder = f"{settings.folder}/runs/{fingerprint(raw.select(*PARTITION, 'msg_offset', 'seq'))}"
+    run = replace(settings, folder=folder, store=settings.document_store(spark).table.path)
+
+    starts = Table(spark, f"{folder}/starts", "feed string, msg_partition bigint, next_offset bigint")
+    if not starts.labels():
+        with cached(positions_of(raw, positions.commits.read(), group)) as first:
+            offsets = starting_offsets(first, {feed: feed for feed in FEEDS})
+            Folder(spark, f"{folder}/startingOffsets.json").write_bytes(offsets.encode())
+            starts.write(first, "start")
+
+    stream = FeedReplay(from_positions(raw, starts.read()), FEEDS, run)
+    index_feeds(stream, run.sink(spark), run)
+    stream.replay.run(stream, after_each=lambda: positions.save(stream.logged(), run.windowing))
+    return stream, starts.read(), positions

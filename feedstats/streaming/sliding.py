@@ -1,53 +1,44 @@
 """The transaction summary of the past hour, refreshed every few minutes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstats.functions.clock import FIVE_MINUTES, HOUR, duration, floor_time
-from feedstats.operators.dedup import merge_last_per_hash
+from feedstats.functions.clock import FIVE_MINUTES, HOUR, MICROS_PER_SECOND, duration, floor_time, from_epoch_micros
+from feedstats.operators.dedup import KEPT_FIELDS, last_per_hash, merge_last_per_hash
 from feedstats.operators.summaries import SUMMARY_SCHEMA, summarise_sliding, summary_report
-from feedstats.schemas import RATE, TRANSACTION
-from feedstats.session import cached
+from feedstats.schemas import CLOCK, RATE, TRANSACTION
 from feedstats.settings import JobSettings
 from feedstats.sinks.table import Table
 from feedstats.streaming.intake import FeedStream
 from feedstats.streaming.job import MicroBatch
 from feedstats.streaming.replay import FeedReplay
 
-_PANE_SCHEMA = (
-    "pane timestamp_ntz, feed string, hash_text string, messages bigint, "
-    "arrival_time timestamp_ntz, seq bigint, number double, time_text string"
-)
-
 
 def summarise_past_hour(stream: FeedStream, length: int = HOUR, slide: int = FIVE_MINUTES) -> Table:
     """Write each sliding window once, in the batch whose latest arrival passes the window's end.
 
-    A watermarked sliding aggregate would hold every hash once per overlapping window. Here each hash is kept
-    once per pane of one slide, until the last window over that pane has closed.
+    A watermarked sliding aggregate would hold every hash once per overlapping window. Here a batch appends its
+    hashes once per pane of one slide. Only a batch that closes windows reads panes, and only those under them.
     """
     summaries = stream.table("sliding_summaries", SUMMARY_SCHEMA)
+    panes = stream.table("panes", f"pane timestamp_ntz, {stream.seq_field}, {KEPT_FIELDS}", order_by=["pane"])
+    step = slide * MICROS_PER_SECOND
 
     def handle(batch: MicroBatch) -> None:
-        open_panes = batch.carried(_PANE_SCHEMA)
-        with cached(merge_last_per_hash(batch.rows.unionByName(open_panes), "pane")) as panes:
-            before, now = (rows.agg(F.max("arrival_time")).scalar() for rows in (open_panes, panes))
-            end = F.col("window_start") + duration(length)
-            closing = summarise_sliding(panes, length, slide).where((end <= now) & (before.isNull() | (end > before)))
-            summaries.write(summary_report(closing), batch.label)
-            batch.carry(panes.where(F.col("pane") + duration(length) > now))
-
-    messages = stream.clocked(TRANSACTION, RATE).select(
-        floor_time("arrival_time", slide).alias("pane"),
-        F.lit(1).cast("bigint").alias("messages"),
-        "feed",
-        "hash_text",
-        "arrival_time",
-        "seq",
-        "number",
-        "time_text",
-    )
-    stream.consume("sliding_summaries", messages, handle)
+        messages = batch.rows.where(F.col("feed") != CLOCK)
+        panes.write(last_per_hash(messages, floor_time("arrival_time", slide).alias("pane")), batch.label)
+        before, now = batch.advance_clock()
+        if now is None or (before is not None and before // step == now // step):
+            return
+
+        def was_open(start: str) -> Column:
+            return F.lit(True) if before is None else F.col(start) > from_epoch_micros(before) - duration(length)
+
+        windows = summarise_sliding(merge_last_per_hash(panes.read(where=was_open("pane")), "pane"), length, slide)
+        has_ended = F.col("window_start") + duration(length) <= from_epoch_micros(now)
+        summaries.write(summary_report(windows.where(was_open("window_start") & has_ended)), batch.label)
+
+    stream.consume("sliding_summaries", stream.clocked(TRANSACTION, RATE).drop("found_by", "event_time"), handle)
     return summaries
 
 

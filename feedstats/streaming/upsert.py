@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedstats.functions.clock import epoch_micros, from_epoch_micros
 from feedstats.operators.messages import is_valid
 from feedstats.operators.requests import apply_requests, check_requests, unseen_requests
 from feedstats.schemas import ADDRESS, REFUSED_REQUEST_SCHEMA
@@ -21,18 +22,16 @@ def write_requests(job: StreamJob, requests: DataFrame, store: DocumentStore) ->
     Requests may come in any order and a copy may follow at any time, so their ids are remembered for good.
     They are kept in a table, because a stream's ``dropDuplicates`` would send all copies of one id to one task.
     """
-    seen = job.table("seen", "request_id bigint")
+    seen = job.table("seen", "request_id bigint", order_by=["request_id"])
     refused = job.table("refused", REFUSED_REQUEST_SCHEMA)
 
     def handle(batch: MicroBatch) -> None:
-        lowest = batch.rows.agg(F.min("request_id")).scalar()
-        earlier = seen.read(before=batch.label).where(F.col("request_id") >= lowest)
+        lowest, highest = batch.rows.agg(F.min("request_id"), F.max("request_id")).first()
+        earlier = seen.read(before=batch.label, where=F.col("request_id").between(lowest, highest))
         with cached(check_requests(unseen_requests(batch.rows, earlier))) as checked:
             seen.write(checked, batch.label)
             refused.write(checked.where(~is_valid()), batch.label)
-            complete = checked.where(is_valid())
-            stored = store.read(before=batch.label, matching=complete.select(*ADDRESS).distinct())
-            store.put(apply_requests(complete, stored), batch.label)
+            _upsert(store, checked.where(is_valid()), batch.label)
 
     job.consume("requests", requests, handle)
     return refused
@@ -43,9 +42,23 @@ def stream_store_upsert(spark: SparkSession, data_dir: str, settings: JobSetting
     settings = settings.in_folder(spark, "upsert")
     inputs = InputTables(spark, data_dir)
     store = settings.document_store(spark).seed(inputs.stored_documents())
-    replay = Replay(inputs.index_requests(), "requested_at", f"{settings.folder}/replay", settings.deliveries)
+    replay = Replay(inputs.index_requests(), "requested_at", settings)
     job = StreamJob(spark, settings.folder, settings.parallelism)
     write_requests(job, replay.stream(), store)
-    for _ in replay.steps():
-        job.run_available()
+    replay.run(job)
     return store.read().select(*ADDRESS, "doc_version", "indexed_at", "document")
+
+
+def _upsert(store: DocumentStore, requests: DataFrame, label: str) -> None:
+    """Look the versions up without their texts. Texts are read only for requests that a later one has overtaken."""
+    addresses = requests.select(*ADDRESS).distinct()
+    versions = store.read(before=label, matching=addresses, columns=("doc_version", "indexed_at", "request_id"))
+    with cached(apply_requests(requests, versions.withColumn("document", F.lit(None).cast("string")))) as written:
+        overtaken = written.where("document IS NULL").drop("document")
+        (since,) = overtaken.agg(F.min(epoch_micros("indexed_at"))).first()
+        documents = written.where("document IS NOT NULL")
+        if since is not None:
+            is_recent = F.col("request_id").isNotNull() & (F.col("indexed_at") >= from_epoch_micros(since))
+            texts = store.read(before=label, matching=overtaken.select(*ADDRESS), where=is_recent, columns=["document"])
+            documents = documents.unionByName(overtaken.join(texts, list(ADDRESS)))
+        store.put(documents, label)

@@ -18,6 +18,7 @@ _STATEMENTS = {
     "stream_block_stats": "block_stats",
     "stream_rate_documents": "rate_documents",
     "resume_from_commits": "unread_documents",
+    "stream_reader_positions": "reader_positions",
     "stream_store_upsert": "upserted_store",
     "stream_event_time_stats": "on_time_summaries",
     "stream_window_corrections": "corrected_summaries",

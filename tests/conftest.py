@@ -54,6 +54,8 @@ def side_by_side(spark) -> Iterator[Callable]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder of the sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -3,7 +3,7 @@
 import json
 import random
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -83,15 +83,19 @@ def write_feeds(folder: Path, messages: Iterable[Message], **rows: Iterable[Sequ
     return write_tables(folder, **feeds, **rows)
 
 
-def publish(spark: SparkSession, folder: Path, messages: Iterable[Message]) -> DataFrame:
-    """The messages as a stream of records in the shape that the Kafka connector gives."""
+def publish(
+    spark: SparkSession, folder: Path, messages: Sequence[Message], places: Sequence[tuple[int, int]] = ()
+) -> DataFrame:
+    """The messages as a stream in the shape that the Kafka connector gives. ``places`` are partitions and offsets."""
     folder.mkdir()
+    places = places or [(0, offset) for offset in range(len(messages))]
     records = [
-        {"key": b"producer", "value": payload.encode(), "topic": TOPICS[feed], "partition": 0, "offset": offset}
-        for offset, (feed, _, payload) in enumerate(messages)
+        {"key": b"producer", "value": payload.encode(), "topic": TOPICS[feed], "partition": partition, "offset": offset}
+        | {"timestamp": at(seconds).replace(tzinfo=UTC)}
+        for (feed, seconds, payload), (partition, offset) in zip(messages, places)
     ]
     pq.write_table(pa.Table.from_pylist(records), folder / "records.parquet")
-    schema = "key binary, value binary, topic string, partition bigint, offset bigint"
+    schema = "key binary, value binary, topic string, partition bigint, offset bigint, timestamp timestamp"
     return spark.readStream.schema(schema).parquet(str(folder))
 
 

@@ -1,13 +1,17 @@
 """The command line."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from feedstats import cli
 from feedstats.catalogue import JOBS, LIVE_TABLES
 from feedstats.sources.broker import Broker
+from feedstats.sources.tables import InputTables
 from feedstats.streaming.job import StreamJob
+from feedstats.streaming.resume import GroupPositions
 from tests.checks import rows_of
-from tests.tables import TOPICS, block, publish, rate, transaction, write_feeds
+from tests.tables import TOPICS, at, block, publish, rate, transaction, write_feeds
 
 
 @pytest.fixture
@@ -49,12 +53,25 @@ def test_the_live_job_takes_its_options_from_a_file_and_keeps_the_chosen_tables(
     def kept(table, *columns):
         return rows_of(spark.read.parquet(f"{tmp_path}/job/{table}"), *columns)
 
-    assert {path.parent.name for path in tmp_path.glob("job/*/_commits")} == {"store", "amounts", *LIVE_TABLES}
+    written = {path.parent.name for path in tmp_path.glob("job/*/_commits")}
+    assert written == {"store", "amounts", "panes", *LIVE_TABLES}
     assert kept("rate_jumps", "ratio") == [(2.0,)]
     assert kept("large_transactions", "amount_euro") == [(2e7,)]
     assert kept("miners", "found_by", "reward_euro") == [("m", 60.0)]
 
 
+def test_the_live_job_starts_from_its_groups_commits(spark, run, tmp_path, monkeypatch):
+    data_dir = write_feeds(tmp_path / "data", [], offset_commits=[(0, at(0), "mine", "rate", 1, 8)])
+    commits = GroupPositions(spark, f"{tmp_path}/commits", "mine").commits
+    commits.write(InputTables(spark, data_dir).offset_commits(), "export")
+    opened = Mock(return_value=publish(spark, tmp_path / "topics", [rate(0, 1)]))
+    monkeypatch.setattr(Broker, "stream", lambda broker, _: opened(broker.reader_options()["startingOffsets"]))
+    monkeypatch.setattr(StreamJob, "run_until", Mock())
+    monkeypatch.setattr(cli.signal, "signal", Mock())
+    run(f"live --servers x --folder {tmp_path}/job --commits {tmp_path}/commits --group mine --rate-partitions 2")
+    opened.assert_called_once_with('{"rate": {"0": -2, "1": 8}}')
+
+
 @pytest.mark.parametrize(
     "line",
     [

@@ -1,12 +1,12 @@
 """Document text, ids and the sinks that take documents."""
 
 import json
-from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from feedstats.operators.documents import Ids
+from feedstats.operators.requests import normalise_params
 from feedstats.plans import indexing
 from feedstats.schemas import ADDRESS, DOCUMENT_FIELDS
 from feedstats.session import literal_frame
@@ -16,7 +16,7 @@ from feedstats.sinks.store import SearchStore
 from feedstats.sql import duckdb_sql
 from feedstats.streaming.indexing import stream_block_stats
 from tests.checks import query, rows_of
-from tests.tables import block, rate, transaction, write_feeds
+from tests.tables import at, block, rate, write_feeds, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -66,36 +66,58 @@ def test_with_natural_ids_a_block_announced_again_overwrites_itself(spark, tmp_p
     assert rows_of(stream_block_stats(spark, data_dir, settings), "seq", "block_reward") == kept
 
 
+def test_with_offset_ids_a_redelivery_overwrites_its_document(spark, tmp_path):
+    places = ((0, 7), (5_000, 7), (0, 7))
+    rows = [(seq, at(seq), *place, None, rate(0, seq)[2]) for seq, place in enumerate(places)]
+    data_dir = write_tables(tmp_path, rate_feed=rows)
+    stored = indexing.backfill_feeds_to_store(spark, data_dir, JobSettings(ids=Ids.OFFSET))
+    assert rows_of(stored.where("doc_type = 'rate'"), "doc_id", "amount") == [("rate-0-7", 2.0), ("rate-5000-7", 1.0)]
+
+
 def test_random_ids_differ_between_runs(spark, tmp_path):
     data_dir = write_feeds(tmp_path, [rate(0, 1), rate(0, 1)])
     runs = [rows_of(indexing.documents_rates(spark, data_dir, JobSettings(ids=Ids.RANDOM)), "doc_id") for _ in range(2)]
     assert len({*runs[0], *runs[1]}) == 4
 
 
+def test_feed_documents_have_no_options(spark, awkward_dir):
+    assert set(rows_of(indexing.documents_rates(spark, awkward_dir), "params")) == {("{}",)}
+
+
 def test_bulk_files_hold_an_action_line_and_a_source_line_per_document(spark, tmp_path):
     rows = [{"doc_index": "rates", "doc_id": f'"{n}', "document": '{\r\n"text": "a\\nb"\n}'} for n in range(3)]
     files = BulkFiles(str(tmp_path), per_file=2)
     for _ in range(2):
         files.put(literal_frame(spark, rows, "doc_index string, doc_id string, document string"), "load")
-    bodies = [file.read_bytes() for file in sorted(Path(tmp_path).rglob("part-*.txt"))]
+    bodies = [file.read_bytes() for file in sorted(tmp_path.glob("load=*/part-*.txt"))]
     assert [body.count(b"\n") for body in bodies] == [4, 2]
     assert [json.loads(line) for line in b"".join(bodies).splitlines()] == [
         line for row in rows for line in ({"index": {"_index": "rates", "_id": row["doc_id"]}}, {"text": "a\nb"})
     ]
+    assert [row.doc_id for row in files.read(spark).orderBy("position").collect()] == [row["doc_id"] for row in rows]
 
 
-def test_the_search_connector_is_given_each_index_with_its_own_fields(spark, tmp_path, monkeypatch):
-    data_dir = write_feeds(tmp_path, [rate(0, 2, None), block(1, 3), transaction(2, "a", 4)])
-    saved = {}
+@pytest.fixture
+def requests(spark):
+    rows = [
+        ("any index", "Odd", "1", '{"extra": [1, 2.50]}', '{"routing": "r1", "version": 7, "x": null, "_id": "2"}'),
+        ("rates", "rate", "2", "{}", None),
+    ]
+    return normalise_params(spark.createDataFrame(rows, [*ADDRESS, "document", "params"]).coalesce(1))
 
-    def record(writer, resource):
-        saved[resource] = [row.asDict() for row in writer._df.collect()]
 
-    documents = indexing.documents_all(spark, data_dir)
-    monkeypatch.setattr(DataFrameWriter, "save", record)
-    SearchStore("search.invalid", typed=True).put(documents, "load")
-    assert saved["rates/rate"] == [{"doc_id": "rate-0", "rate": 2.0, "timestamp": None}]
-    assert saved["blocks/block"] == [
-        {"doc_id": "block-0", "block_reward": 3.0, "block_reward_euro": 6.0, "foundBy": "m", "block_timestamp": "t"}
+def test_a_requests_options_reach_its_own_action_line_but_cannot_change_its_address(requests, tmp_path):
+    BulkFiles(str(tmp_path), typed=True).put(requests, "load")
+    (file,) = tmp_path.glob("load=*/part-*.txt")
+    assert [json.loads(line)["index"] for line in file.read_bytes().splitlines()[::2]] == [
+        {"_index": "any index", "_type": "Odd", "_id": "1", "routing": "r1", "version": "7", "x": None},
+        {"_index": "rates", "_type": "rate", "_id": "2"},
     ]
-    assert [summary["max_amount_euro"] for summary in saved["transactions/transaction"]] == [8.0]
+
+
+def test_the_search_connector_is_given_any_index_type_and_text_unchanged(requests, monkeypatch):
+    saved = {}
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, resource: saved.update({resource: rows_of(writer._df)}))
+    SearchStore("search.invalid", typed=True).put(requests, "load")
+    rows = [("any index", "Odd", "1", "r1", '{"extra": [1, 2.50]}'), ("rates", "rate", "2", "2", "{}")]
+    assert saved == {"{doc_index}/{doc_type}": rows}

@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -133,6 +134,16 @@ def test_anomaly_scores_flag_the_planted_incidents_and_nothing_else(spark, tmp_p
     assert rows_of(scores.where("alert"), "window_start", "cause") == [(at(w * 300), c) for w, c in causes.items()]
 
 
+def test_anomaly_scores_flag_the_outages_of_the_sample_feeds_and_little_else(spark, sample_dir):
+    scores = traffic_models.window_anomaly_scores(spark, str(Path(sample_dir).with_name("sf0.1"))).toPandas()
+    scores = scores.sort_values("window_start")
+    assert scores.alert[scores.nb_transaction == 0].mean() > 0.8
+    # A single window without a rate is no rarity at some seven rates a window.
+    has_no_rate = scores.nb_rate == 0
+    assert scores.alert[has_no_rate & has_no_rate.shift(1) & has_no_rate.shift(2)].mean() == 1
+    assert scores.alert[(scores.nb_transaction > 0) & ~has_no_rate].mean() < 0.03
+
+
 def test_distinct_hashes_are_within_five_percent(spark, data_dir):
     hours = valid_messages(data_dir, "date_trunc('hour', arrival_time), hash_text")
     hashes = grouped(

@@ -2,6 +2,7 @@
 
 import inspect
 import itertools
+import json
 import re
 from dataclasses import replace
 from functools import partial
@@ -15,15 +16,17 @@ from feedstats.folders import work_folder
 from feedstats.plans.indexing import backfill_feeds_to_store
 from feedstats.plans.maintenance import bulk_load, store_rate_retention
 from feedstats.plans.reconcile import reconcile_store
+from feedstats.plans.transactions import transaction_ledger_merge
 from feedstats.settings import JobSettings
 from feedstats.sinks.store import DocumentStore
 from feedstats.sinks.table import Table
 from feedstats.sources.tables import InputTables
-from feedstats.streaming.indexing import stream_transaction_stats
+from feedstats.streaming.indexing import stream_rate_documents, stream_transaction_stats
 from feedstats.streaming.job import MicroBatch
-from feedstats.streaming.resume import resume_from_commits
+from feedstats.streaming.resume import resume_from_commits, stream_reader_positions
 from tests.checks import assert_matches_sql, assert_rows, rows_of, statement_of
 from tests.tables import at, block, rate, transaction, write_feeds, write_tables
+from tests.test_jobs_against_sql import WITHOUT_STATEMENT
 
 _CUT_OFF = "cut off by the test"
 _FRAGILE = "fragile"
@@ -31,6 +34,7 @@ _FRAGILE = "fragile"
 WRITING_JOBS = (
     "stream_feeds_to_store",
     "resume_from_commits",
+    "stream_reader_positions",
     "stream_store_upsert",
     "stream_event_time_stats",
     "stream_window_corrections",
@@ -38,6 +42,8 @@ WRITING_JOBS = (
     "stream_sliding_stats",
     "stream_dedup_transactions",
     "stream_miner_totals",
+    "stream_large_transactions",
+    "stream_frequent_hashes",
     "stream_rate_jumps",
     "stream_feed_silence",
     "stream_reject_monitor",
@@ -48,6 +54,8 @@ WRITING_JOBS = (
     "store_dedup_replays",
     "store_reprice_blocks",
     "store_rate_retention",
+    "store_bulk_export",
+    "store_to_tables",
 )
 
 
@@ -64,7 +72,7 @@ def recoveries(request, side_by_side, awkward_dir):
 
     def fragile_write(table, rows, label, replace=False):
         write(table, rows, label, replace)
-        cut_off_once(table.path, re.sub(r"positions-\d+", "positions", label))
+        cut_off_once(table.path, re.sub(r"(positions|ingest)-\d+", r"\1", label))
 
     def fragile_carry(batch, rows):
         carry(batch, rows)
@@ -81,7 +89,10 @@ def recoveries(request, side_by_side, awkward_dir):
                 if _CUT_OFF not in str(error) or failures > 20:
                     raise
         assert failures > 0
-        assert_matches_sql(job(spark, awkward_dir, place), statement_of(name), awkward_dir)
+        if name in WITHOUT_STATEMENT:
+            assert_rows(job(spark, awkward_dir, place), rows_of(job(spark, awkward_dir)))
+        else:
+            assert_matches_sql(job(spark, awkward_dir, place), statement_of(name), awkward_dir)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, "write", fragile_write)
@@ -112,6 +123,39 @@ def test_a_second_loss_of_the_checkpoints_adds_nothing(spark, awkward_dir, tmp_p
     assert set(Path(settings.store).rglob("*.parquet")) == written
 
 
+def test_a_finished_replay_refuses_other_input(spark, tmp_path):
+    settings = JobSettings(folder=str(tmp_path / "job"), deliveries=1)
+    stream_rate_documents(spark, write_feeds(tmp_path / "data", [rate(0, 1)]), settings)
+    for name, messages in {"grown": [rate(0, 1), rate(1, 2)], "corrected": [rate(0, 3)]}.items():
+        with pytest.raises(ValueError, match="has changed"):
+            stream_rate_documents(spark, write_feeds(tmp_path / name, messages), settings)
+
+
+def test_a_start_with_grown_feeds_reads_only_the_new_offsets(spark, tmp_path):
+    settings, commits = JobSettings(folder=str(tmp_path / "job"), deliveries=1), [(0, at(0), "stats", "rate", 0, 1)]
+    messages = [rate(0, 1), rate(1, 2), block(2, 1), rate(400, 3), rate(401, "bad")]
+
+    def start(count):
+        data_dir = write_feeds(tmp_path / str(count), messages[:count], offset_commits=commits)
+        return rows_of(stream_reader_positions(spark, data_dir, settings))
+
+    assert start(3) == [("block", 0, None, 1, 1), ("rate", 0, 1, 1, 2)]
+    (handed,) = tmp_path.glob("job/runs/*/startingOffsets.json")
+    assert json.loads(handed.read_text()) == {"block": {"0": -2}, "rate": {"0": 1}}
+    assert start(5) == [("block", 0, 1, 0, 1), ("rate", 0, 2, 2, 4)]
+    assert rows_of(settings.document_store(spark).read(), "doc_id") == [("block-0",), ("rate-1",), ("rate-2",)]
+
+
+def test_a_ledger_loaded_while_the_feed_grows_equals_a_single_load(spark, tmp_path):
+    noon = 13 * 3_600
+    arrivals = ((0, "a"), (noon, "b"), (noon + 60, "a"), (noon + 60, "a"), (noon + 60, "c"), (noon + 86_400, "b"))
+    messages = [transaction(seconds, hash_text, amount) for amount, (seconds, hash_text) in enumerate(arrivals)]
+    for step, count in enumerate((2, 3, 6, 6)):
+        data_dir = write_feeds(tmp_path / str(step), messages[:count])
+        ledger = transaction_ledger_merge(spark, data_dir, str(tmp_path / "ledger"))
+        assert_matches_sql(ledger, "transaction_ledger_merge", data_dir)
+
+
 def test_a_backfill_of_later_feeds_keeps_what_an_earlier_one_stored(spark, tmp_path):
     settings = JobSettings(store=str(tmp_path / "store"))
     for name, messages in {"old": [(0, 1), (300, 2)], "new": [(300, 3), (600, 4)]}.items():

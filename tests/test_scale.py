@@ -6,6 +6,7 @@ import statistics
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedstats.operators import groups
@@ -13,7 +14,7 @@ from feedstats.operators.documents import parse_documents
 from feedstats.operators.median import exact_median
 from feedstats.operators.messages import parse_messages
 from feedstats.operators.ordered import MAX_SLICES, SLICE, Slicer, with_preceding
-from feedstats.plans import blocks, delivery, transactions, windows
+from feedstats.plans import blocks, delivery, indexing, ingest, rates, transactions, windows
 from feedstats.session import session_settings
 from feedstats.sources.tables import InputTables
 from tests.checks import assert_rows, rows_of
@@ -97,6 +98,29 @@ def test_summaries_parse_each_feed_once_and_reduce_before_both_shuffles(spark, s
     assert plan.count("Exchange") == len(re.findall(r"Exchange.*\n.*partial_", plan)) == 2
 
 
+@pytest.mark.parametrize(
+    ("job", "feeds"),
+    [
+        (indexing.documents_all, 3),
+        (indexing.document_ids, 3),
+        (indexing.backfill_feeds_to_store, 3),
+        (ingest.feed_timeline, 3),
+        (rates.rate_time_weighted_hourly, 1),
+    ],
+)
+def test_all_steps_of_a_job_together_parse_each_feed_once(spark, awkward_dir, monkeypatch, job, feeds):
+    steps, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        steps.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    steps.append(job(spark, awkward_dir))
+    plans = "".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
+    assert plans.count("regexp_replace(msg_value") == feeds and "InMemoryRelation" not in plans
+
+
 @pytest.mark.parametrize("job", [blocks.block_stats, blocks.block_interval_activity, transactions.transactions_in_euro])
 def test_as_of_joins_form_no_pairs_and_stay_in_the_jvm(spark, sample_dir, explained, job):
     plan = explained(job(spark, sample_dir))

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from feedstats.plans import indexing, ingest, maintenance
+from feedstats.plans import export, indexing, ingest, maintenance
 from feedstats.schemas import ADDRESS, FEEDS
 from feedstats.settings import JobSettings
 from feedstats.sinks.accepted import IngestTables
@@ -13,6 +13,7 @@ from feedstats.sinks.store import DocumentStore
 from feedstats.sources.archive import read_archive, write_archive
 from feedstats.sources.tables import InputTables
 from tests.checks import assert_matches_sql, rows_of
+from tests.tables import at, rate, stamp, write_feeds, write_tables
 
 
 def by_address(documents):
@@ -37,9 +38,9 @@ def test_the_archive_returns_every_row_and_replaces_only_the_days_written(spark,
 
 def test_a_backfill_from_the_archive_fills_the_store_and_the_quarantine(spark, awkward_dir, tmp_path):
     archive, settings = str(tmp_path / "archive"), JobSettings(folder=str(tmp_path / "job"), from_archive=True)
-    ingest.feed_archive(spark, awkward_dir, archive)
+    ingest.feed_archive(spark, awkward_dir, archive, compression="gzip")
     assert_matches_sql(indexing.backfill_feeds_to_store(spark, archive, settings), "indexed_documents", awkward_dir)
-    quarantined = IngestTables(spark, settings.folder).quarantine.read()
+    quarantined = IngestTables(spark, settings.folder).quarantined()
     assert_matches_sql(quarantined.select("feed", "seq", "msg_value", "reason"), "ingest_rejects", awkward_dir)
     folders = sorted(path.name for path in tmp_path.glob("job/store/index=*"))
     assert folders == ["index=blocks", "index=rates", "index=transactions"]
@@ -49,12 +50,33 @@ def test_after_a_repair_every_message_is_either_accepted_or_quarantined(spark, a
     repaired = rows_of(ingest.reject_repair_replay(spark, awkward_dir, str(tmp_path)), "feed", "seq")
     ingest.replay_repairs(spark, str(tmp_path))
     tables = IngestTables(spark, str(tmp_path))
-    accepted = [(feed, seq) for feed in FEEDS for (seq,) in rows_of(tables.typed(feed).read(), "seq")]
-    quarantined = rows_of(tables.quarantine.read(), "feed", "seq")
+    accepted = [(feed, seq) for feed in FEEDS for (seq,) in rows_of(tables.typed(feed), "seq")]
+    quarantined = rows_of(tables.quarantined(), "feed", "seq")
     assert sorted(accepted + quarantined) == rows_of(InputTables(spark, awkward_dir).raw(), "feed", "seq")
     assert repaired and set(repaired) <= set(accepted)
 
 
+def test_ingest_jobs_that_share_a_folder_each_give_their_own_result(spark, awkward_dir, tmp_path):
+    names = ("ingest_rates", "reject_repair_replay", "ingest_rejects", "reject_repair_replay", "ingest_blocks")
+    for name in (*names, "ingest_transactions", "ingest_rates"):
+        assert_matches_sql(getattr(ingest, name)(spark, awkward_dir, str(tmp_path)), name, awkward_dir)
+
+
+def test_a_corrected_message_leaves_the_quarantine(spark, tmp_path):
+    for name, value in (("wrong", "bad"), ("right", 2)):
+        data_dir = write_feeds(tmp_path / name, [rate(0, 1), rate(1, value)])
+        tables = ingest.ingest(spark, data_dir, ("rate",), str(tmp_path / "job"))
+    assert (rows_of(tables.typed("rate"), "rate"), rows_of(tables.quarantined())) == ([(1.0,), (2.0,)], [])
+
+
+def test_a_second_migration_leaves_no_day_or_quarantined_document_of_the_first(spark, tmp_path):
+    for name, texts in {"first": (rate(0, 1, stamp(0))[2], "{"), "second": (rate(0, 1, stamp(86_400))[2],)}.items():
+        stored = [("rates", "rate", str(number), 1, at(0), text) for number, text in enumerate(texts)]
+        data_dir = write_tables(tmp_path / name, stored_documents=stored)
+        migrated = export.store_to_tables(spark, data_dir, str(tmp_path / "job"))
+    assert rows_of(migrated, "outcome", "day") == [("migrated", at(86_400).date())]
+
+
 def test_a_bulk_load_leaves_the_store_that_streaming_the_requests_would(spark, awkward_dir, tmp_path):
     outcomes = maintenance.store_bulk_load(spark, awkward_dir, str(tmp_path))
     stored = DocumentStore(spark, f"{tmp_path}/store").read().select(*ADDRESS, "doc_version", "indexed_at", "document")

@@ -1,5 +1,7 @@
 """What the streams have published, and what they remember, while their input is still coming."""
 
+import json
+import shutil
 import threading
 import time
 from functools import partial
@@ -8,14 +10,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedstats.operators.documents import document_report
+from feedstats.operators.offsets import positions_of, saved_positions
 from feedstats.operators.summaries import Windowing
-from feedstats.schemas import COMMIT_SCHEMA, FEEDS
-from feedstats.session import empty_frame, literal_frame
+from feedstats.schemas import FEEDS, INDEX_REQUEST_SCHEMA
+from feedstats.session import literal_frame
 from feedstats.settings import JobSettings
-from feedstats.sources.broker import MAX_PARTITIONS, Broker, raw_messages
-from feedstats.streaming import event_time, first_seen, indexing, producers, resume
+from feedstats.sinks.store import DocumentStore
+from feedstats.sinks.table import Table
+from feedstats.sources.broker import Broker, retained_messages
+from feedstats.sources.tables import InputTables
+from feedstats.streaming import event_time, first_seen, indexing, producers, resume, sliding, upsert
 from feedstats.streaming.job import StreamJob
-from feedstats.streaming.live import live_job
+from feedstats.streaming.live import live_job, live_windows
 from feedstats.streaming.replay import FeedReplay
 from tests.checks import assert_matches_sql, rows_of
 from tests.tables import TOPICS, at, block, publish, rate, stamp, transaction, write_feeds, write_tables
@@ -24,8 +30,24 @@ from tests.tables import TOPICS, at, block, publish, rate, stamp, transaction, w
 @pytest.fixture
 def replay(spark, tmp_path):
     """Two deliveries, cut in the middle of the messages' time span."""
-    settings = JobSettings(folder=str(tmp_path / "job"), deliveries=2)
-    return lambda *messages: FeedReplay.of(spark, write_feeds(tmp_path / "data", messages), FEEDS, settings)
+
+    def make(*messages):
+        times = [seconds for _, seconds, _ in messages]
+        settings = JobSettings(folder=str(tmp_path / "job"), deliveries=(at((min(times) + max(times)) / 2),))
+        return FeedReplay.of(spark, write_feeds(tmp_path / "data", messages), FEEDS, settings)
+
+    return make
+
+
+@pytest.fixture
+def save_positions(spark, tmp_path):
+    positions = resume.GroupPositions(spark, str(tmp_path / "commits"), "stats")
+
+    def save(stream):
+        positions.save(stream.logged(), stream.settings.windowing)
+        return dict(rows_of(saved_positions(positions.commits.read()), "feed", "next_offset"))
+
+    return save
 
 
 def after_each_delivery(stream, look):
@@ -36,19 +58,14 @@ def after_each_delivery(stream, look):
     return seen
 
 
-def positions_of(stream):
-    positions = resume.finished_positions(stream, empty_frame(stream.spark, COMMIT_SCHEMA), "stats")
-    return dict(rows_of(positions, "feed", "next_offset"))
-
-
-def test_a_window_is_written_when_it_closes_although_rates_are_silent(spark, replay):
+def test_a_window_is_written_when_it_closes_although_rates_are_silent(spark, replay, save_positions):
     transactions = transaction(1, "a", 1), transaction(301, "a", 3), transaction(599, "b", 4)
     stream = replay(rate(0, 2), *transactions, block(700, 1))
     store = stream.settings.document_store(spark)
     indexing.index_summaries(stream, store, stream.settings)
 
     def look():
-        return rows_of(document_report(store.read()), "amount"), positions_of(stream)
+        return rows_of(document_report(store.read()), "amount"), save_positions(stream)
 
     assert after_each_delivery(stream, look) == [
         ([(1.0,)], {"rate": 1, "transaction": 1}),
@@ -57,12 +74,12 @@ def test_a_window_is_written_when_it_closes_although_rates_are_silent(spark, rep
     assert spark.read.parquet(store.table.path).count() == 2
 
 
-def test_a_redelivery_in_an_open_window_does_not_move_the_position_back(spark, tmp_path):
+def test_a_redelivery_in_an_open_window_does_not_move_the_position_back(spark, tmp_path, save_positions):
     delivered = ((0, 0), (1, 1), (300, 0), (301, 2), (1_000, 3))
     payload = rate(0, 1)[2]
     rows = [(seq, at(seconds), 0, offset, None, payload) for seq, (seconds, offset) in enumerate(delivered)]
-    stream = FeedReplay.of(spark, write_tables(tmp_path, rate_feed=rows), FEEDS, JobSettings(deliveries=2))
-    assert after_each_delivery(stream, lambda: positions_of(stream)) == [{"rate": 2}, {"rate": 4}]
+    stream = FeedReplay.of(spark, write_tables(tmp_path, rate_feed=rows), FEEDS, JobSettings(deliveries=(at(500),)))
+    assert after_each_delivery(stream, lambda: save_positions(stream)) == [{"rate": 2}, {"rate": 4}]
 
 
 def test_the_quarantine_holds_every_invalid_message_once(spark, awkward_dir):
@@ -114,7 +131,63 @@ def test_hashes_are_forgotten_after_the_timeout(spark, replay):
     sightings = ((0, "old"), (5_000, "a"), (9_000, "a"), (13_000, "a"), (17_000.5, "a"))
     stream = replay(*(transaction(seconds, hash_text, 1) for seconds, hash_text in sightings))
     assert rows_of(stream.result_of(first_seen.pass_new_transactions), "seq") == [(0,), (1,), (4,)]
-    assert set(rows_of(spark.read.parquet(f"{stream.folder}/carried/passed/*"), "hash_text")) == {("a",)}
+    state = spark.read.format("statestore").load(f"{stream.folder}/checkpoints/passed")
+    assert set(rows_of(state, "key.hash_text")) == {("a",)}
+
+
+def test_deliveries_hold_equal_shares_of_a_burst_and_the_job_restarts_once(spark, tmp_path):
+    messages = [rate(seconds, 1) for seconds in (*range(22), 10_000, 90_000)]
+    stream = FeedReplay.of(spark, write_feeds(tmp_path, messages), FEEDS, JobSettings(rows_per_delivery=5))
+    batches = []
+
+    def handle(batch):
+        run_id = batch.rows.sparkSession.sparkContext.getLocalProperty("spark.jobGroup.id")
+        batches.append((run_id, batch.rows.count()))
+
+    stream.consume("sizes", stream.valid("rate"), handle)
+    stream.run()
+    runs, sizes = zip(*batches)
+    assert (len(set(runs)), sorted(sizes)) == (2, [4, 5, 5, 5, 5])
+
+
+def test_batches_write_their_own_state_once_and_read_only_what_is_near(spark, tmp_path, monkeypatch):
+    hours = range(0, 20 * 3_600, 3_600)
+    messages = [transaction(start + n, f"h{n}", 1, stamp(start - 3_600 * n)) for start in hours for n in range(2)]
+    stream = FeedReplay.of(spark, write_feeds(tmp_path, messages), FEEDS, JobSettings(deliveries=20))
+    sizes, read = [], Table.read
+
+    def measuring(table, **narrowing):
+        sizes.append(read(table, **narrowing).count())
+        return read(table, **narrowing)
+
+    sliding.summarise_past_hour(stream)
+    event_time.correct_windows(stream)
+    monkeypatch.setattr(Table, "read", measuring)
+    stream.run()
+    assert len(sizes) == 40 and max(sizes) <= 4
+    assert [spark.read.parquet(f"{stream.folder}/{name}").count() for name in ("panes", "amounts")] == [40, 40]
+
+
+def test_an_upsert_reads_stored_texts_only_for_an_overtaken_request(spark, tmp_path, monkeypatch):
+    def request(number, seconds):
+        return number, at(seconds), "rates", "rate", "a", f'{{"n": {number}}}', None
+
+    job, store = StreamJob(spark, str(tmp_path / "job")), DocumentStore(spark, str(tmp_path / "store"))
+    (tmp_path / "inbox").mkdir()
+    upsert.write_requests(job, spark.readStream.schema(INDEX_REQUEST_SCHEMA).parquet(f"{tmp_path}/inbox"), store)
+    with_text = []
+
+    def watching(**narrowing):
+        with_text.append("document" in narrowing["columns"])
+        return DocumentStore.read(store, **narrowing)
+
+    monkeypatch.setattr(store, "read", watching)
+    for number, seconds in enumerate((10, 30, 20)):
+        write_tables(tmp_path / "data", index_requests=[request(number, seconds)])
+        shutil.copy(tmp_path / "data/index_requests.parquet", tmp_path / f"inbox/{number}.parquet")
+        job.run_available()
+    assert with_text == [False, False, False, True]
+    assert rows_of(DocumentStore.read(store), "doc_version", "document") == [(3, '{"n": 1}')]
 
 
 def test_a_session_is_reported_while_its_producer_is_still_silent(replay):
@@ -141,6 +214,34 @@ def test_the_wall_clock_closes_a_live_window_while_all_feeds_are_silent(spark, t
     assert rows_of(job.quarantined(), "feed", "reason") == [("rate", "type_mismatch")]
 
 
+def test_a_live_batch_is_ordered_by_the_brokers_time_and_not_by_offsets(spark, tmp_path):
+    messages = [block(0, 1), rate(1, 100), rate(2, 200), block(2, 1)]
+    records = publish(spark, tmp_path / "topics", messages, [(0, 7), (0, 900), (1, 5), (5_000, 7)])
+    settings = JobSettings(folder=str(tmp_path / "job"))
+    store = settings.document_store(spark)
+    live_job(records, TOPICS, store, settings).run_available()
+    priced = rows_of(document_report(store.read("blocks")), "doc_id", "amount_euro")
+    assert priced == [("block-0-7", 0.0), ("block-5000-7", 200.0)]
+
+
+def test_the_live_job_saves_a_position_only_after_its_documents(spark, tmp_path):
+    settings = JobSettings(folder=str(tmp_path / "job"), windowing=Windowing(2))
+    store, stop = settings.document_store(spark), threading.Event()
+    job = live_job(publish(spark, tmp_path / "topics", [rate(0, 1)], [(3, 41)]), TOPICS, store, settings)
+    positions = resume.GroupPositions(spark, str(tmp_path / "commits"), "stats")
+    saver, deadline = resume.PositionSaver(job, positions, live_windows(spark, settings)), time.monotonic() + 180
+
+    def watch(queries):
+        saved = len(positions.commits.labels())
+        saver(queries)
+        assert time.monotonic() < deadline
+        if len(positions.commits.labels()) > saved and (42,) in rows_of(positions.commits.read(), "next_offset"):
+            assert rows_of(store.read(), "doc_index") == [("rates",), ("transactions",)]
+            stop.set()
+
+    job.run_until(stop, "1 second", watch)
+
+
 def test_a_failing_sink_stops_the_whole_live_job(spark, tmp_path):
     class Unreachable:
         def put(self, documents, label):
@@ -183,13 +284,19 @@ def test_broker_options_override_the_defaults():
     }
 
 
-def test_retained_records_arrive_at_their_broker_time_and_keep_their_place(spark):
-    record = {"key": "p", "value": "{}", "topic": TOPICS["block"], "partition": 3, "offset": 2, "timestamp": stamp(5)}
-    schema = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
+def test_saved_positions_become_the_starting_offsets_of_every_partition(spark, tmp_path):
+    commits = [(0, at(0), "stats", "rate", 1, 9), (1, at(1), "stats", "rate", 1, 4), (2, at(2), "other", "rate", 0, 6)]
+    inputs = InputTables(spark, write_feeds(tmp_path, [rate(0, 1), block(0, 1)], offset_commits=commits))
+    positions = positions_of(inputs.raw(), inputs.offset_commits(), "stats")
+    options = Broker("broker.invalid:9092", TOPICS).starting_at(positions).reader_options()
+    assert json.loads(options["startingOffsets"]) == {"coin-block": {"0": -2}, "coin-rate": {"0": -2, "1": 4}}
 
-    def raw(**changes):
-        return rows_of(raw_messages(literal_frame(spark, [record | changes], schema), TOPICS, "timestamp"))
 
-    assert raw() == [(2 * MAX_PARTITIONS + 3, at(5), 3, 2, "p", "{}", "block")]
-    with pytest.raises(Exception, match="at most"):
-        raw(partition=MAX_PARTITIONS)
+def test_retained_records_arrive_at_their_broker_time_and_keep_their_place(spark):
+    places = [(4, 9, 2**62), (5, 3, 2), (5, 3, 7), (5, 5_000, 1)]
+    base = {"key": "p", "value": "{}", "topic": TOPICS["block"]}
+    records = [base | {"timestamp": stamp(sent), "partition": part, "offset": offset} for sent, part, offset in places]
+    schema = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
+    assert rows_of(retained_messages(literal_frame(spark, records[::-1], schema), TOPICS)) == [
+        (seq, at(sent), partition, offset, "p", "{}", "block") for seq, (sent, partition, offset) in enumerate(places)
+    ]

@@ -1,5 +1,8 @@
 """Tables whose writes can be repeated, and the folder that jobs share."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 from pyspark import SparkContext
 from pyspark.errors import PySparkException
@@ -24,9 +27,12 @@ def test_a_repeated_load_adds_nothing(spark, tmp_path, frame):
     assert (table.labels(), rows_of(table.read())) == (["one", "two"], [("a", 1), ("a", 2)])
 
 
-def test_a_load_that_is_repeated_without_rows_leaves_none(spark, tmp_path, frame):
-    table = Table(spark, str(tmp_path), _SCHEMA)
-    table.write(frame(("a", 1)), "one")
+@pytest.mark.parametrize("partition_by", [[], ["name"]])
+def test_a_load_that_is_repeated_with_fewer_rows_leaves_no_others(spark, tmp_path, frame, partition_by):
+    table = Table(spark, str(tmp_path), _SCHEMA, partition_by=partition_by)
+    table.write(frame(("a", 1), ("b", 2)), "one")
+    table.write(frame(("a", 3)), "one")
+    assert rows_of(table.read()) == [("a", 3)]
     table.write(frame(), "one")
     assert rows_of(table.read()) == []
 
@@ -40,12 +46,14 @@ def test_a_repeated_load_does_not_undo_later_upserts(spark, tmp_path, frame):
     assert rows_of(table.read(before="two", matching=frame((None, 0)).select("name"))) == [(None, 1)]
 
 
-def test_a_failed_load_is_not_seen(spark, tmp_path, frame):
-    table = Table(spark, str(tmp_path), _SCHEMA)
+@pytest.mark.parametrize("partition_by", [[], ["value"]])
+@pytest.mark.parametrize("label", ["one", "two"])
+def test_a_failed_load_is_not_seen_and_harms_no_earlier_one(spark, tmp_path, frame, partition_by, label):
+    table = Table(spark, str(tmp_path), _SCHEMA, partition_by=partition_by)
     table.write(frame(("a", 1)), "one")
     failing = spark.range(8).selectExpr("'b' AS name", "IF(id = 7, raise_error('lost'), 2) AS value")
     with pytest.raises(PySparkException):
-        table.write(failing, "two", replace=True)
+        table.write(failing, label, replace=True)
     assert (table.labels(), rows_of(table.read())) == (["one"], [("a", 1)])
 
 
@@ -57,7 +65,21 @@ def test_compaction_keeps_the_rows_and_what_a_retry_reads(spark, tmp_path, frame
     assert rows_of(table.read(before="load-2")) == [("a", 1), ("k0", 0), ("k1", 1)]
     assert table.superseded() == []
     table.write(frame(("a", 3)), "load-3")
-    assert len(table.superseded()) == 3
+    # The three merged loads, and the second attempt at the last of them.
+    assert len(table.superseded()) == 4
+
+
+def test_a_hundred_loads_from_three_writers_stay_few_and_are_seldom_rewritten(spark, tmp_path, frame):
+    def write(number):
+        Table(spark, str(tmp_path), _SCHEMA, max_loads=6).write(frame(("a", number)), f"load-{number}")
+
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(write, range(100)))
+    table = Table(spark, str(tmp_path), _SCHEMA)
+    assert rows_of(table.read()) == [("a", number) for number in range(100)] and len(table.labels()) == 100
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 6
+    assert len(list(tmp_path.glob("_commits/[0-9]*"))) < 20
+    assert spark.read.parquet(str(tmp_path)).count() < 100 * 6
 
 
 def test_a_label_cannot_name_another_folder(spark, tmp_path, frame):
