@@ -24,6 +24,8 @@ _ARTICLE_TAGS = ("article", "main")
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # A longer row of siblings is taken for a list. That bounds the cost of matching.
 _MAX_SIBLINGS = 64
+# Fewer articles than this may all have the same paragraph by chance.
+_LEAST_EVIDENCE = 6
 
 
 @dataclass(eq=False)
@@ -46,6 +48,10 @@ class _TemplateNode:
         """The characters outside links that a page has here, on average. Recurring text counts less and less."""
         return sum(plain / pages for (_, plain), pages in self.texts.items()) / max(self.pages, 1)
 
+    def always_has(self, block: Block) -> bool:
+        """Whether nearly all pages have this block among texts that otherwise vary, such as a closing appeal."""
+        return not self.is_constant and self.texts[block[1:]] >= max(0.9 * self.pages, _LEAST_EVIDENCE)
+
 
 @dataclass(eq=False)
 class _PageNode:
@@ -64,9 +70,22 @@ class _PageNode:
     def plain_chars(self) -> int:
         return sum(block.plain_chars for block in self.blocks.values()) + sum(c.plain_chars for c in self.children)
 
+    @property
+    def own_variation(self) -> float:
+        return self.slot.variation if self.blocks else 0.0
+
     @cached_property
     def variation(self) -> float:
-        return self.slot.variation * bool(self.blocks) + sum(child.variation for child in self.children)
+        return self.own_variation + sum(child.variation for child in self.children)
+
+    @cached_property
+    def heaviest(self) -> "_PageNode":
+        """The node at or below this one whose own text varies most."""
+        return max([self, *(child.heaviest for child in self.children)], key=lambda node: node.own_variation)
+
+    @property
+    def is_headline(self) -> bool:
+        return self.tag == "h1" and not self.slot.is_constant
 
     def walk(self) -> Iterator["_PageNode"]:
         yield self
@@ -152,11 +171,11 @@ def _article(root: _PageNode) -> str:
     region, headline = root, []
     while region.tag != "article" and (inner := _dominant_child(region)):
         earlier = [node for child in region.children[: region.children.index(inner)] for node in child.walk()]
-        headline = [node for node in earlier if node.tag == "h1" and not node.slot.is_constant][-1:] or headline
+        headline = [node for node in earlier if node.is_headline][-1:] or headline
         region = inner
 
-    body = max(region.walk(), key=lambda node: node.slot.variation * bool(node.blocks))
-    blocks = {place: block for node in [*headline, *_content(region, body)] for place, block in node.blocks.items()}
+    nodes = [*headline, *_content(region, region.heaviest)]
+    blocks = {place: block for node in nodes for place, block in node.blocks.items() if not node.slot.always_has(block)}
     return "\n".join(blocks[place].text for place in sorted(blocks))
 
 
@@ -176,7 +195,11 @@ def _drop_furniture(node: _PageNode, page_chars: int, in_article: bool) -> None:
 
 
 def _dominant_child(node: _PageNode) -> _PageNode | None:
-    """The part of the layout that has most of the node's varying text, unless the article goes on beside it."""
+    """The part of the layout that holds the article, unless the article goes on beside it.
+
+    That is a weighty part which is marked as an article or has a headline above its prose. Failing that, it is the
+    part with most of the varying text, or with a slot that varies far more than any other.
+    """
     parts = [child for child in node.children if child.tag in LAYOUT_TAGS and child.children and child.variation]
     if not parts:
         return None
@@ -185,29 +208,43 @@ def _dominant_child(node: _PageNode) -> _PageNode | None:
         is_weighty = 4 * inner.variation > node.variation or 2 * inner.plain_chars > node.plain_chars
         return inner.tag in _ARTICLE_TAGS and is_weighty
 
-    marked = [part for part in parts if any(map(is_article, part.walk()))]
-    best = max(marked or parts, key=lambda part: part.variation)
+    def is_headed(part: _PageNode) -> bool:
+        is_weighty = 4 * part.heaviest.own_variation > node.heaviest.own_variation
+        return is_weighty and not part.heaviest.is_headline and any(inner.is_headline for inner in part.walk())
+
+    marked = [part for part in parts if any(map(is_article, part.walk()))] or list(filter(is_headed, parts))
+    best = max(marked or parts, key=lambda part: part.heaviest.own_variation)
+    others = [child for child in node.children if child is not best and child.variation]
     is_named = best.label[1] or best.tag in ("article", "section")
-    if is_named and sum(part.label == best.label for part in parts) > 1:
+    if is_named and any(other.label == best.label for other in others):
         return None
-    has_prose = any(child.tag == "p" and child.variation and not child.slot.is_constant for child in node.children)
-    return best if marked or (2 * best.variation > node.variation and not has_prose) else None
+    has_prose = any(other.tag == "p" and not other.slot.is_constant for other in others)
+    stands_out = all(best.heaviest.own_variation > 2 * other.heaviest.own_variation for other in others)
+    return best if marked or (not has_prose and (stands_out or 2 * best.variation > node.variation)) else None
 
 
 def _content(node: _PageNode, body: _PageNode) -> Iterator[_PageNode]:
-    """The slots at and below the node, without boxes of links. ``body`` is the slot that varies most.
+    """The slots at and below the node, without boxes of links and threads. ``body`` is the slot that varies most.
 
     If even that one is constant, the pages are copies of a few articles, and their prose is kept all the same.
     """
-    if node.tag in LAYOUT_TAGS or node.tag in ("body", "ol", "ul"):
-        inner = list(node.walk())
-        blocks = [block for part in inner for block in part.blocks.values()]
-        is_links = 4 * sum(block.plain_chars for block in blocks) < sum(len(block.text) for block in blocks)
-        if is_links and not (body in inner and body.variation):
-            return
+    is_box = node.tag in LAYOUT_TAGS or node.tag in ("body", "ol", "ul")
+    if is_box and not (node.heaviest is body and body.variation) and (_is_links(node) or _is_thread(node, body)):
+        return
     is_copied = body.slot.is_constant and node.tag not in LAYOUT_TAGS
-    is_headline = node.tag == "h1" and len(node.slot.texts) > 1
-    if node is body or is_copied or is_headline or not node.slot.is_constant:
+    if node is body or is_copied or not node.slot.is_constant or (node.tag == "h1" and len(node.slot.texts) > 1):
         yield node
     for child in node.children:
         yield from _content(child, body)
+
+
+def _is_links(box: _PageNode) -> bool:
+    blocks = [block for inner in box.walk() for block in inner.blocks.values()]
+    return 4 * sum(block.plain_chars for block in blocks) < sum(len(block.text) for block in blocks)
+
+
+def _is_thread(box: _PageNode, body: _PageNode) -> bool:
+    """Whether the box follows the body and holds, on any page, a row of like boxes such as readers' comments."""
+    labels = Counter(slot.label for slot in box.slot.children if slot.label[0] in ("article", "div"))
+    places = [place for inner in box.walk() for place in inner.blocks]
+    return max(labels.values(), default=0) > 1 and min(places, default=0) > max(body.blocks, default=0)

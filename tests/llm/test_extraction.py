@@ -12,7 +12,7 @@ from feedstats.llm.wrapper import extract_articles
 from tests.checks import assert_rows
 from tests.llm.corpus import pages, prose, results, sample_rows, unordered
 
-# Made-up layouts. The names in the first three say nothing, so only a comparison of pages can find their articles.
+# Made-up layouts. Only the last has telling names, so it takes a comparison of pages to find the others' articles.
 LAYOUTS = {
     "bare divs": (
         "<div>{menu}</div>{sometimes}<div><h1>{title}</h1><div>{notice}</div>{paragraphs}<div>{advert}</div></div>"
@@ -26,6 +26,11 @@ LAYOUTS = {
         '<div class="q7"><h1>{notice}</h1></div><div class="zx"><h1>{title}</h1><div class="k-{n}">{paragraphs}'
         '<p class="w">{notice}</p><ul>{teasers}</ul></div></div><div class="yy"><p>{legal}</p></div>'
     ),
+    "long threads": (
+        '<div class="a"><h1>{title}</h1>{paragraphs}<p>{notice}</p></div><ol class="b">{posts}</ol>'
+        '<div class="c"><p>{remark}</p></div><div class="d"><p>{remark}</p><p>{remark}</p></div>'
+    ),
+    "thread within": "<div><h1>{title}</h1>{paragraphs}<div><h2>{notice}</h2>{boxes}</div></div><p>{legal}</p>",
     "semantic": (
         '<header><h1>{notice}</h1><nav>{menu}</nav></header><div class="with-sidebar"><main><article><header>'
         '<h1>{title}</h1></header>{paragraphs}<aside>{remark}</aside><form><label>{remark}</label></form></article>'
@@ -43,6 +48,8 @@ def page_and_article(layout: str, n: int) -> tuple[str, str]:
         paragraphs="".join(f"<p>{block}</p>" for block in blocks[1:]),
         menu="".join(f'<a href="/{n}">{word}</a> ' for word in prose(("menu", n), 8).split()),
         teasers=f'<li><a href="/">{prose(("teaser", n), 9)}</a>',
+        posts="".join(f"<li><p>{prose(('post', n, post), 40)}</p>" for post in range(5)),
+        boxes="".join(f"<div><p>{prose(('box', n, box), 25)}</p></div>" for box in range(n % 4)),
         sometimes=f"<div>{prose('offer', 9)}</div>" * (n % 3 == 0),
         notice=prose("notice", 12),
         advert=prose(("advert", n % 3), 15),
@@ -63,9 +70,10 @@ def test_the_pages_of_a_host_reveal_their_articles(layout):
     assert articles(*markup) == list(expected)
 
 
-def test_a_page_by_itself_needs_telling_names():
+def test_a_page_by_itself_needs_telling_names_or_an_article_that_is_set_apart():
     alone = {layout: page_and_article(layout, 1) for layout in LAYOUTS}
-    assert [layout for layout, (page, article) in alone.items() if articles(page) == [article]] == ["semantic"]
+    found = [layout for layout, (page, article) in alone.items() if articles(page) == [article]]
+    assert found == ["table", "semantic"]
 
 
 def test_a_host_may_have_several_layouts():
