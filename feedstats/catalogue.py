@@ -122,6 +122,7 @@ TOPICS = {
         maintenance.store_dashboard_daily,
         maintenance.store_coverage_gaps,
         reconcile.reconcile_store,
+        reconcile.store_mend_by_source,
         export.store_bulk_export,
         export.store_to_tables,
     ),

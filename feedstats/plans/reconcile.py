@@ -4,13 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.folders import stage
-from feedstats.operators.documents import document_schema
+from feedstats.operators.documents import document_schema, parse_documents
+from feedstats.operators.groups import salted_join
+from feedstats.operators.messages import is_valid
 from feedstats.plans.indexing import retained_documents
 from feedstats.schemas import ADDRESS, DOCUMENT_FIELDS, NUMBER
 from feedstats.settings import JobSettings
+from feedstats.sinks.table import job_label
+from feedstats.sources.tables import InputTables
 
 # Sums of the same amounts in another order differ by less than this share.
 _TOLERANCE = 1e-9
+_SOURCE = ["doc_index", "source_id"]
 
 
 def reconcile_store(spark: SparkSession, data_dir: str, settings: JobSettings) -> DataFrame:
@@ -42,6 +47,37 @@ def reconcile_store(spark: SparkSession, data_dir: str, settings: JobSettings) -
     return mended.select("doc_index", "source_id", "doc_id", "fault", "doc_version")
 
 
+def store_mend_by_source(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
+    """Rebuild a store with random ids so that it has one right document per message and window.
+
+    Its documents are matched with the feeds by the source that they claim. The earliest right one of each source is
+    ``kept``, id and all, and a source without one gets a ``written`` one. The others are left out: as ``stray`` if
+    the feeds have no such source, ``damaged`` if invalid or of another type, ``stale`` if a value differs, or else
+    as ``duplicate``. Returns that ``outcome`` for every old and new document.
+    """
+    settings = settings.in_folder(spark, "mend")
+    wanted = stage(retained_documents(settings.inputs(spark, data_dir), settings), "wanted")
+    fault = (
+        F.when(F.col("wanted").isNull(), "stray")
+        .when(~is_valid() | (F.col("doc_type") != F.col("wanted.doc_type")), "damaged")
+        .when(_differ("document", "wanted.document"), "stale")
+    )
+    held = stage(parse_documents(InputTables(spark, data_dir).sourced_documents()), "held")
+    originals = wanted.select(*_SOURCE, F.struct("doc_type", "document").alias("wanted"))
+    compared = salted_join(held, originals, _SOURCE, ADDRESS, "left").select(*wanted.columns, fault.alias("fault"))
+    compared = stage(compared, "compared")
+
+    first = F.min(F.struct("indexed_at", "doc_id")).alias("first")
+    earliest = compared.where("fault IS NULL").groupBy(*_SOURCE).agg(first)
+    outcome = F.coalesce("fault", F.when(F.col("doc_id") == F.col("first.doc_id"), "kept").otherwise("duplicate"))
+    old = salted_join(compared, earliest, _SOURCE, ADDRESS, "left").select(*wanted.columns, outcome.alias("outcome"))
+    new = wanted.join(earliest, _SOURCE, "left_anti").withColumn("outcome", F.lit("written"))
+    judged = stage(old.unionByName(new), "judged")
+    staying = judged.where(F.col("outcome").isin("kept", "written"))
+    settings.document_store(spark).put(staying, job_label("mend", settings.folder))
+    return judged.select(*ADDRESS, "source_id", "outcome")
+
+
 def _differ(one: str, other: str) -> Column:
     """Whether two documents disagree in a text or a count, or in a number by more than rounding."""
     fields = [field for fields in DOCUMENT_FIELDS.values() for field in fields]

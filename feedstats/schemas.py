@@ -105,6 +105,12 @@ COMMIT_SCHEMA = (
 STORED_DOCUMENT_SCHEMA = (
     "doc_index string, doc_type string, doc_id string, doc_version bigint, indexed_at timestamp_ntz, document string"
 )
+# The column in which a store with random ids names the message or window behind a document of each index.
+SOURCE_COLUMNS = {TRANSACTIONS_INDEX: "window_epoch", BLOCKS_INDEX: "block_seq", RATES_INDEX: "rate_seq"}
+SOURCED_DOCUMENT_SCHEMA = (
+    "doc_index string, doc_type string, doc_id string, indexed_at timestamp_ntz, document string, "
+    "window_epoch bigint, block_seq bigint, rate_seq bigint"
+)
 INDEX_REQUEST_SCHEMA = (
     "request_id bigint, requested_at timestamp_ntz, doc_index string, doc_type string, doc_id string, "
     "document string, params string"

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from feedstats.operators.messages import accepted, of_feed, parse_messages
 from feedstats.operators.ordered import Slicer
-from feedstats.schemas import COMMIT_SCHEMA, DELIVERY_SCHEMA, FEEDS, INDEX_REQUEST_SCHEMA, STORED_DOCUMENT_SCHEMA
+from feedstats.schemas import (
+    COMMIT_SCHEMA,
+    DELIVERY_SCHEMA,
+    FEEDS,
+    INDEX_REQUEST_SCHEMA,
+    SOURCE_COLUMNS,
+    SOURCED_DOCUMENT_SCHEMA,
+    STORED_DOCUMENT_SCHEMA,
+)
 from feedstats.sources.archive import read_archive
 
 
@@ -46,6 +54,12 @@ class InputTables:
         """An export of the document store, one row per address."""
         return self._read("stored_documents", STORED_DOCUMENT_SCHEMA)
 
+    def sourced_documents(self) -> DataFrame:
+        """An export of a store with random ids, with the ``source_id`` that each document claims, or null."""
+        claims = (F.when(F.col("doc_index") == index, F.col(column)) for index, column in SOURCE_COLUMNS.items())
+        exported = self._read("feed_documents", SOURCED_DOCUMENT_SCHEMA)
+        return exported.withColumn("source_id", F.coalesce(*claims)).drop(*SOURCE_COLUMNS.values())
+
     def index_requests(self) -> DataFrame:
         """Writes that wait for the store. Rows with the same ``request_id`` are copies."""
         return self._read("index_requests", INDEX_REQUEST_SCHEMA)

@@ -37,6 +37,12 @@ COLUMNS = {
     },
     "stored_documents": {**_ADDRESS, "doc_version": _LONG, "indexed_at": _TIME, "document": _TEXT},
     "index_requests": {"request_id": _LONG, "requested_at": _TIME, **_ADDRESS, "document": _TEXT, "params": _TEXT},
+    "feed_documents": {
+        **_ADDRESS,
+        "indexed_at": _TIME,
+        **dict.fromkeys(("rate_seq", "block_seq", "window_epoch"), _LONG),
+        "document": _TEXT,
+    },
 }
 
 # A message is its feed, its arrival in seconds after START, and its payload.
@@ -158,9 +164,23 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         offset_commits=commits + commits[:5],
         stored_documents=stored,
         index_requests=requests + requests[:20],
+        feed_documents=_sourced_documents(rng, feeds, stored),
     )
 
 
+def _sourced_documents(rng: random.Random, feeds: dict[str, list], stored: list[tuple]) -> list[tuple]:
+    """Rates as they were sent, many of them more than once, and other documents that claim any source or none."""
+    rates = (_pick(rng, feeds["rate_feed"]) for _ in range(300))
+    rows = [
+        ("rates", rng.choice(("rate",) * 9 + ("draft",)), f"r{number}", at(rng.randrange(3)), seq, 1, None, text or "")
+        for number, (seq, *_, text) in enumerate(rates)
+    ]
+    window = int(at(3_900).replace(tzinfo=UTC).timestamp())
+    for *address, _, indexed_at, text in stored:
+        rows.append((*address, indexed_at, None, rng.choice(feeds["block_feed"])[0], rng.choice((window, 1)), text))
+    return rows
+
+
 def _pick(rng: random.Random, choices: Sequence):
     """One choice takes a third of all picks."""
     return choices[2] if rng.random() < 1 / 3 else rng.choice(choices)

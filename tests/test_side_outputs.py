@@ -5,14 +5,16 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from feedstats.plans import export, indexing, ingest, maintenance
+from feedstats.operators.documents import document_report
+from feedstats.plans import export, indexing, ingest, maintenance, reconcile
 from feedstats.schemas import ADDRESS, FEEDS
 from feedstats.settings import JobSettings
 from feedstats.sinks.accepted import IngestTables
 from feedstats.sinks.store import DocumentStore
 from feedstats.sources.archive import read_archive, write_archive
 from feedstats.sources.tables import InputTables
-from tests.checks import assert_matches_sql, rows_of
+from feedstats.sql import duckdb_sql
+from tests.checks import assert_matches_sql, assert_rows, query, rows_of
 from tests.tables import at, rate, stamp, write_feeds, write_tables
 
 
@@ -77,6 +79,14 @@ def test_a_second_migration_leaves_no_day_or_quarantined_document_of_the_first(s
     assert rows_of(migrated, "outcome", "day") == [("migrated", at(86_400).date())]
 
 
+def test_a_store_mended_by_source_differs_from_a_backfill_only_in_its_ids(spark, awkward_dir, tmp_path):
+    settings = JobSettings(folder=str(tmp_path))
+    outcomes = {row.outcome for row in reconcile.store_mend_by_source(spark, awkward_dir, settings).collect()}
+    assert outcomes == {"kept", "written", "stray", "damaged", "stale", "duplicate"}
+    _, backfilled = query(awkward_dir, f"SELECT * EXCLUDE (doc_id) FROM ({duckdb_sql('indexed_documents')})")
+    assert_rows(document_report(settings.document_store(spark).read()).drop("doc_id"), backfilled)
+
+
 def test_a_bulk_load_leaves_the_store_that_streaming_the_requests_would(spark, awkward_dir, tmp_path):
     outcomes = maintenance.store_bulk_load(spark, awkward_dir, str(tmp_path))
     stored = DocumentStore(spark, f"{tmp_path}/store").read().select(*ADDRESS, "doc_version", "indexed_at", "document")
