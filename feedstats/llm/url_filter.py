@@ -62,7 +62,8 @@ def filter_urls(
 
     ``listed`` has a column ``url``, whose nulls and repeats do no harm. Of two rules of equal length the blocking
     one wins. A null URL, or one without ``://``, has an empty host and path and is allowed. Repeated rows get the same
-    verdict. ``max_blocks`` bounds the Bloom filter and changes only the cost.
+    verdict. ``page_id`` only spreads the rows of one URL over tasks, and may be null. ``max_blocks`` bounds the Bloom
+    filter and changes only the cost.
 
     Results: ``host``, ``path``, ``rule`` (its host and path; null if none fits), ``listed`` and ``verdict``.
     """

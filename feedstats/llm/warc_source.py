@@ -10,6 +10,7 @@ opened. A schema without the two block columns never decodes a block.
 
 import io
 import operator
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
@@ -236,7 +237,8 @@ def _holds(condition: spark_source.Filter, value: str | int | None) -> bool | No
 
 
 def _file_system(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(path if urlsplit(path).scheme else abspath(path))
+    # Hadoop has a name of its own for the scheme of S3.
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", path) if urlsplit(path).scheme else abspath(path))
 
 
 def _archives(path: str) -> list[FileInfo]:
