@@ -117,7 +117,9 @@ def resume_from_commits(
     Skipped messages have no effect, so blocks before the first rate that is read are valued at 0. The exported
     commits are copied to the table at ``commits_path``, and new positions follow whenever a delivery's documents are
     written. Keep that table and the store outside the job's folder, and a start after another loss adds nothing twice.
-    A start with feeds that have grown reads what was added.
+
+    A start with feeds that have grown reads what was added. The end of the feeds closed their last window, so if
+    additions fall in it, its summary is written again from these alone. ``reconcile_store`` mends that.
     """
     stream, _, _ = _resume(spark, data_dir, settings.in_folder(spark, "resume"), group, commits_path)
     return document_report(stream.settings.document_store(spark).read())

@@ -143,7 +143,8 @@ def test_a_start_with_grown_feeds_reads_only_the_new_offsets(spark, tmp_path):
     (handed,) = tmp_path.glob("job/runs/*/startingOffsets.json")
     assert json.loads(handed.read_text()) == {"block": {"0": -2}, "rate": {"0": 1}}
     assert start(5) == [("block", 0, 1, 0, 1), ("rate", 0, 2, 2, 4)]
-    assert rows_of(settings.document_store(spark).read(), "doc_id") == [("block-0",), ("rate-1",), ("rate-2",)]
+    stored = settings.document_store(spark).read("blocks", "rates")
+    assert rows_of(stored, "doc_id") == [("block-0",), ("rate-1",), ("rate-2",)]
 
 
 def test_a_ledger_loaded_while_the_feed_grows_equals_a_single_load(spark, tmp_path):
