@@ -50,15 +50,21 @@ class BlockedBloomFilter:
         return F.pmod(hashed, F.lit(self.n_blocks))
 
 
-def sparse_left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sparse_left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], **derived: Column) -> DataFrame:
     """Left join that shuffles only the rows which may have a partner. The others pass straight through.
 
-    That trades a second scan of the rows for most of their shuffle. The table is read several times.
+    That trades a second scan of the rows for most of their shuffle. The table is read several times. ``derived``
+    columns are computed once per row and before the shuffle, so what they derive from need not go through it.
     """
+    possible, others = (part.withColumns(derived) for part in split_by_membership(rows, table, keys))
+    return others.unionByName(possible.join(table, list(keys), "left"), allowMissingColumns=True)
+
+
+def split_by_membership(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys the table may have, and those whose keys it certainly has not."""
     hashed = F.xxhash64(*keys)
     probed = BlockedBloomFilter(table, hashed).probe(rows, hashed, "_possible")
-    joined = probed.where("_possible").join(table, list(keys), "left")
-    return probed.where("NOT _possible").unionByName(joined, allowMissingColumns=True).drop("_possible")
+    return probed.where("_possible").drop("_possible"), probed.where("NOT _possible").drop("_possible")
 
 
 def possible_places(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:

@@ -64,8 +64,9 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), h
     measure = per_text(
         spark, partial(_measures, window=rules.repeat_window), ", ".join(f"{name} long" for name in MEASURES)
     )
-    judged = sparse_left_join(rows.keyed().select("*", host_key), removals, [*ROW_KEY, "host"]).withColumns(
-        {"own": measure(rows.text()), "lines": F.when(F.col("places").isNotNull(), F.split(rows["text"], "\n"))}
+    hosted = rows.keyed().select("*", host_key)
+    judged = sparse_left_join(hosted, removals, [*ROW_KEY, "host"], own=measure(rows.text())).withColumn(
+        "lines", F.when(F.col("places").isNotNull(), F.split(rows["text"], "\n"))
     )
     own, removed_words = F.col("own"), F.coalesce("words", F.lit(0))
     failed = (own.n_words < rules.min_words) | (100 * own.n_repeat_words > rules.max_repeat_percent * own.n_words)
