@@ -7,7 +7,7 @@ The doubling ends at the full length, since a longer repeat covers no word that
 
 The first probe is the short window with the least hash. That choice depends on nothing but the words, so equal
 windows have equal probes and no repeat is lost. Neighbouring windows mostly share their probe, so the only level
-that sees the whole corpus shuffles one row for about fourteen words.
+that sees the whole corpus shuffles one row for about fourteen words, and no text.
 """
 
 from collections.abc import Sequence
@@ -19,12 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedstats.folders import stage
 from feedstats.llm.arrays import OTHER_BASE, RollingHash, count_per_row, covered, lists, structs, tally
+from feedstats.llm.bloom import split_by_membership
 from feedstats.llm.rows import ROW_KEY, Rows
 from feedstats.llm.tasks import map_texts, per_text
 from feedstats.llm.words import Words
 
-_PROBES = "hash long, second_hash int, id long, text_hash int, probes int, place int"
+_PROBES = "hash long, second_hash int, id long, text_hash int, place int"
 _OUTCOME = "n_words long, n_removed long, removed_spans array<struct<start: long, length: long>>, text string"
 
 
@@ -44,59 +46,64 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, first_length: in
     while lengths[-1] < window:
         lengths.append(min(2 * lengths[-1], window))
 
-    # All levels form one plan and hand on all columns, so the texts are shuffled once and that shuffle is reused.
     rows = Rows(docs)
-    state = rows.keyed().withColumn("finished", F.lit(False))
-    for level in range(len(lengths)):
-        survivors = state.where("NOT finished").withColumn("text", rows.text()).drop(rows["text"])
-        probes = map_texts(survivors, partial(_probe_rows, lengths=lengths, level=level), _PROBES)
-        state = (
-            state.join(_lone_probes(probes), list(ROW_KEY), "left")
-            .withColumn("finished", F.col("finished") | F.col("all_lone").eqNullSafe(True))
-            .withColumnRenamed("lone", f"lone{level}")
-            .drop("all_lone")
-        )
+
+    def survivors(candidates: DataFrame, level: int) -> DataFrame:
+        texts = candidates.withColumn("text", rows.text()).drop(rows["text"])
+        return _survivors(map_texts(texts, partial(_probe_rows, lengths=lengths, level=level), _PROBES), level)
+
+    first = stage(survivors(rows.keyed(), 0), "survivors")
+    state, untouched = split_by_membership(rows.keyed(), first, ROW_KEY)
+    # The later levels form one plan and hand on all columns, so they share one shuffle of the surviving texts.
+    state = state.join(first, list(ROW_KEY), "left")
+    for level in range(1, len(lengths)):
+        state = state.join(survivors(state.where(f"lone{level - 1} IS NOT NULL"), level), list(ROW_KEY), "left")
 
     remove = per_text(docs.sparkSession, partial(_outcomes, lengths=lengths), _OUTCOME)
-    outcome = remove(rows.text(), "finished", *(f"lone{level}" for level in range(len(lengths))))
+    outcome = remove(rows.text(), *(f"lone{level}" for level in range(len(lengths))))
     return rows.restore(
-        state.withColumn("outcome", outcome),
+        state.unionByName(untouched, allowMissingColumns=True).withColumn("outcome", outcome),
         text=F.coalesce("outcome.text", rows["text"]),
         **{name: F.col("outcome")[name] for name in ("n_words", "n_removed", "removed_spans")},
     )
 
 
-def _lone_probes(probes: DataFrame) -> DataFrame:
-    """For each document, the places of its probes that occur once in the corpus, unless that holds for all.
+def _survivors(probes: DataFrame, level: int) -> DataFrame:
+    """The documents with a repeated probe, and the places of their other probes, which occur once in the corpus.
 
     Naming the lone probes instead of the repeated ones needs no join back to their occurrences, so a passage
     in a third of all documents shrinks to one row per task.
     """
     counted = probes.groupBy("hash", "second_hash").agg(
-        F.count("*").alias("occurrences"), *(F.min(name).alias(name) for name in (*ROW_KEY, "probes", "place"))
+        F.count("*").alias("occurrences"), *(F.min(name).alias(name) for name in (*ROW_KEY, "place"))
     )
-    all_lone = F.count("*") == F.min("probes")
+    lone = F.collect_list(F.when(F.col("place") >= 0, F.col("place")))
     return (
-        counted.where("occurrences = 1")
+        counted.where("occurrences = 1 OR place < 0")
         .groupBy(*ROW_KEY)
-        .agg(all_lone.alias("all_lone"), F.when(~all_lone, F.collect_list("place")).alias("lone"))
+        .agg(lone.alias("lone"), (-F.min("place")).alias("probes"))
+        .where("size(lone) < probes")
+        .select(*ROW_KEY, F.col("lone").alias(f"lone{level}"))
     )
 
 
 def _probe_rows(docs: pa.RecordBatch, lengths: Sequence[int], level: int) -> pa.RecordBatch:
+    """A row per probe. A document also sends one under its own key, whose place is minus its number of probes."""
     words = Words(docs["text"])
     starts, _ = tally(_surviving_probes(words, lengths, [docs[f"lone{earlier}"] for earlier in range(level)]))
     owners = words.text_of(starts)
+    senders, counts = tally(owners)
+    ids, text_hashes = (docs[name].to_numpy() for name in ROW_KEY)
     # A collision at a lower level only keeps a candidate for the next one, so a single hash will do there.
     is_last = level == len(lengths) - 1
     second = RollingHash(words.hashes, OTHER_BASE).of(starts, lengths[level]) if is_last else np.zeros_like(starts)
     return pa.record_batch(
         {
-            "hash": words.rolling.of(starts, lengths[level]),
-            "second_hash": second.astype(np.int32),
-            **{name: docs[name].take(owners) for name in ROW_KEY},
-            "probes": np.bincount(owners)[owners].astype(np.int32),
-            "place": (starts - words.bounds[owners]).astype(np.int32),
+            "hash": np.append(words.rolling.of(starts, lengths[level]), ids[senders]),
+            "second_hash": np.append(second, text_hashes[senders]).astype(np.int32),
+            "id": ids[np.append(owners, senders)],
+            "text_hash": text_hashes[np.append(owners, senders)],
+            "place": np.append(starts - words.bounds[owners], -counts).astype(np.int32),
         }
     )
 
@@ -128,7 +135,8 @@ def _least_short_windows(words: Words, length: int, window: int) -> np.ndarray:
     return least & 0xFFFFFFFF
 
 
-def _outcomes(texts: pa.Array, finished: pa.Array, *lone_by_level: pa.Array, lengths: Sequence[int]) -> pa.Array:
+def _outcomes(texts: pa.Array, *lone_by_level: pa.Array, lengths: Sequence[int]) -> pa.Array:
+    finished = lone_by_level[-1].is_null()
     words = Words(pc.if_else(finished, "", texts))
     lone_by_level = [pc.if_else(finished, None, lone) for lone in lone_by_level]
     is_removed = covered(_surviving_probes(words, lengths, lone_by_level), lengths[-1], len(words))

@@ -54,12 +54,13 @@ def test_no_documents(spark):
     assert results(remove_repeated_passages(documents(spark, []))) == []
 
 
-def test_all_levels_share_one_shuffle_of_the_texts(spark, sample_dir):
+def test_the_later_levels_share_one_shuffle_of_the_surviving_texts(spark, sample_dir):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         cleaned = remove_repeated_passages(read_table(spark, sample_dir, "documents"))
         cleaned.collect()
     final_plan = cleaned._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-    assert final_plan.count("FileScan") == 2
+    scans = [line for line in final_plan.splitlines() if "FileScan" in line and "text#" in line]
+    assert len(scans) == 2
 
 
 def test_the_job_matches_its_statement(spark, sample_dir):
