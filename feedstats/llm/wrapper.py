@@ -21,10 +21,11 @@ _FURNITURE = frozenset(
     "widget".split()
 )
 _ARTICLE_TAGS = ("article", "main")
+_TABLE_TAGS = ("table", "tbody", "td", "tfoot", "thead", "tr")
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # A longer row of siblings is taken for a list. That bounds the cost of matching.
 _MAX_SIBLINGS = 64
-# Fewer articles than this may all have the same paragraph by chance.
+# What fewer pages than this have in common, or do not, may be chance.
 _LEAST_EVIDENCE = 6
 
 
@@ -83,6 +84,11 @@ class _PageNode:
         """The node at or below this one whose own text varies most."""
         return max([self, *(child.heaviest for child in self.children)], key=lambda node: node.own_variation)
 
+    @cached_property
+    def extent(self) -> range:
+        """The places from its own first block to its last."""
+        return range(min(self.blocks, default=0), max(self.blocks, default=-1) + 1)
+
     @property
     def is_headline(self) -> bool:
         return self.tag == "h1" and not self.slot.is_constant
@@ -174,9 +180,8 @@ def _article(root: _PageNode) -> str:
         headline = [node for node in earlier if node.is_headline][-1:] or headline
         region = inner
 
-    nodes = [*headline, *_content(region, region.heaviest)]
-    blocks = {place: block for node in nodes for place, block in node.blocks.items() if not node.slot.always_has(block)}
-    return "\n".join(blocks[place].text for place in sorted(blocks))
+    blocks = [*(item for node in headline for item in node.blocks.items()), *_content(region, region.heaviest)]
+    return "\n".join(block.text for _, block in sorted(blocks))
 
 
 def _drop_furniture(node: _PageNode, page_chars: int, in_article: bool) -> None:
@@ -184,16 +189,22 @@ def _drop_furniture(node: _PageNode, page_chars: int, in_article: bool) -> None:
     kept = []
     for child in node.children:
         signs = _FURNITURE.intersection([child.tag, *child.label[1].split()])
-        tags = {inner.tag for inner in child.walk()} if signs else set()
-        if not signs or "main" in tags or ({"h1", "p"} <= tags and 2 * child.plain_chars > page_chars):
+        if signs == {"header"} and in_article and child.tag not in _ARTICLE_TAGS:
+            kept += [inner for inner in child.walk() if inner.tag in _HEADINGS and not inner.children]
+        elif not signs or _holds_article(child, page_chars):
             kept.append(child)
-        elif signs == {"header"} and in_article:
-            kept += [inner for inner in child.walk() if inner.tag in _HEADINGS]
     node.children = kept
     for child in node.children:
         _drop_furniture(child, page_chars, in_article or child.tag in _ARTICLE_TAGS)
 
 
+def _holds_article(node: _PageNode, page_chars: int) -> bool:
+    """It has the main element, or a headline and prose, where the headline is seen to vary or the text is the bulk."""
+    tags = {inner.tag for inner in node.walk()}
+    has_headline = any(inner.is_headline and inner.slot.pages >= _LEAST_EVIDENCE for inner in node.walk())
+    return "main" in tags or ({"h1", "p"} <= tags and (has_headline or 2 * node.plain_chars > page_chars))
+
+
 def _dominant_child(node: _PageNode) -> _PageNode | None:
     """The part of the layout that holds the article, unless the article goes on beside it.
 
@@ -223,19 +234,23 @@ def _dominant_child(node: _PageNode) -> _PageNode | None:
     return best if marked or (not has_prose and (stands_out or 2 * best.variation > node.variation)) else None
 
 
-def _content(node: _PageNode, body: _PageNode) -> Iterator[_PageNode]:
-    """The slots at and below the node, without boxes of links and threads. ``body`` is the slot that varies most.
+def _content(node: _PageNode, body: _PageNode, in_prose: bool = True) -> Iterator[tuple[int, Block]]:
+    """The blocks in the slots at and below the node, without boxes of links and threads.
 
-    If even that one is constant, the pages are copies of a few articles, and their prose is kept all the same.
+    ``body`` is the slot that varies most. Headings, lists and tables amid its prose belong to the article even if
+    other pages have the same, as all of it does if the pages are copies of a few articles.
     """
     is_box = node.tag in LAYOUT_TAGS or node.tag in ("body", "ol", "ul")
     if is_box and not (node.heaviest is body and body.variation) and (_is_links(node) or _is_thread(node, body)):
         return
-    is_copied = body.slot.is_constant and node.tag not in LAYOUT_TAGS
-    if node is body or is_copied or not node.slot.is_constant or (node.tag == "h1" and len(node.slot.texts) > 1):
-        yield node
+    is_slot = node is body or not node.slot.is_constant or (node.tag == "h1" and len(node.slot.texts) > 1)
+    for place, block in node.blocks.items():
+        is_own = body.slot.is_constant or place in body.extent or node.slot.texts[block[1:]] == 1
+        if (is_slot or (in_prose and is_own)) and not node.slot.always_has(block):
+            yield place, block
     for child in node.children:
-        yield from _content(child, body)
+        is_prose = child.tag in _TABLE_TAGS or (child.tag not in LAYOUT_TAGS and not child.label[1])
+        yield from _content(child, body, child.heaviest is body or (in_prose and is_prose))
 
 
 def _is_links(box: _PageNode) -> bool:
@@ -247,4 +262,4 @@ def _is_thread(box: _PageNode, body: _PageNode) -> bool:
     """Whether the box follows the body and holds, on any page, a row of like boxes such as readers' comments."""
     labels = Counter(slot.label for slot in box.slot.children if slot.label[0] in ("article", "div"))
     places = [place for inner in box.walk() for place in inner.blocks]
-    return max(labels.values(), default=0) > 1 and min(places, default=0) > max(body.blocks, default=0)
+    return max(labels.values(), default=0) > 1 and min(places, default=0) >= body.extent.stop

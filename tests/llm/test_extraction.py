@@ -81,6 +81,13 @@ def test_a_host_may_have_several_layouts():
     assert articles(*markup) == list(expected)
 
 
+def test_recurring_headings_amid_the_prose_stay_but_a_recurring_box_does_not():
+    layout = '<div class="has-comments"><h1>{}</h1><p>{}<h2>Results</h2><div><p>Buy now</div><p>{}<h2>End</h2></div>'
+    texts = [[prose((n, part), 20) for part in range(3)] for n in range(9)]
+    markup = [layout.format(*own) + f"<footer>{prose('legal', 300)}</footer>" for own in texts]
+    assert articles(*markup) == ["{}\n{}\nResults\n{}".format(*own) for own in texts]
+
+
 def test_one_article_on_all_pages_is_still_their_article():
     markup = [f"<div>{prose(n, 5)}</div><article><h1>Title</h1><p>{prose('body', 50)}</p></article>" for n in range(9)]
     assert set(articles(*markup)) == {f"Title\n{prose('body', 50)}"}
