@@ -54,7 +54,8 @@ class Table:
     With a ``key``, a load upserts: readers see each key's row from the latest load that has one. A load must not
     hold a key twice. Files are sorted by ``order_by``, so that filters on these columns skip most of their pages.
 
-    With ``max_loads``, recent loads are merged whenever there are more. Only one process may do so for a table.
+    With ``max_loads``, recent loads are merged whenever there are more. Only one process may do so for a table,
+    and a label should then be written again only with the same rows.
     """
 
     def __init__(
