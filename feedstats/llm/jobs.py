@@ -42,9 +42,10 @@ def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 512
 ) -> DataFrame:
     """Each document's bytes and tokens, and whether these are more than a model's ``limit``."""
-    counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
-    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    # Measured afterwards, the texts would have to go through the shuffle of the count's last join.
+    docs = read_table(spark, data_dir, "documents").withColumn("n_bytes", F.expr("coalesce(octet_length(text), 0L)"))
+    counted = count_tokens(docs, tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
 def page_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
