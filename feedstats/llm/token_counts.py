@@ -25,6 +25,8 @@ from feedstats.llm.vocabulary import SharedTokenizer
 _SLICE_BYTES = 2 << 20
 # A broadcast pre-token takes an offset and a count beside its own bytes.
 _ENTRY_BYTES = 8
+# One giant pre-token must not crowd the others out of the broadcast.
+_LONGEST_BROADCAST = 1024
 _FREQUENCIES = "id long, text_hash int, pre_token string, frequency long, known_pieces long"
 
 
@@ -66,7 +68,8 @@ def _pieces_per_pre_token(texts: DataFrame, tokenizer: SharedTokenizer) -> DataF
 
 def _most_frequent(pieces: DataFrame, max_bytes: int) -> pa.Table:
     """As many bands of frequency, from the top, as fit in ``max_bytes``. A band is half a power of two."""
-    banded = pieces.withColumn("band", F.floor(2 * F.log2("occurrences")))
+    short = pieces.where(F.octet_length("pre_token") <= _LONGEST_BROADCAST)
+    banded = short.withColumn("band", F.floor(2 * F.log2("occurrences")))
     sizes = banded.groupBy("band").agg(F.sum(F.octet_length("pre_token") + _ENTRY_BYTES)).collect()
     sizes.sort(reverse=True)
     fitting = [band for (band, _), total in zip(sizes, accumulate(size for _, size in sizes)) if total <= max_bytes]
@@ -79,7 +82,11 @@ def _frequencies(docs: pa.RecordBatch, splitter: PreTokenizer, common: pa.Table)
     encoded = pre_tokens.dictionary_encode()
     pairs, frequencies = tally(owners(bounds) << 32 | encoded.indices.to_numpy())
     texts, codes = pairs >> 32, pairs & 0xFFFFFFFF
-    pieces = common["pieces"].take(pc.index_in(encoded.dictionary, common["pre_token"])).fill_null(-1).to_numpy()[codes]
+    # The slice's pre-tokens are the smaller side, so the hash table is built of them.
+    found = common.append_column("code", pc.index_in(common["pre_token"], encoded.dictionary)).drop_null()
+    known = np.full(len(encoded.dictionary), -1)
+    known[found["code"].to_numpy()] = found["pieces"].to_numpy()
+    pieces = known[codes]
     is_rare = pieces < 0
     sums = np.bincount(texts, frequencies * np.maximum(pieces, 0), len(docs)).astype(np.int64)
 
