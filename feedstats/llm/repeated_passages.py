@@ -25,6 +25,7 @@ from feedstats.llm.bloom import split_by_membership
 from feedstats.llm.rows import ROW_KEY, Rows
 from feedstats.llm.tasks import map_texts, per_text
 from feedstats.llm.words import Words
+from feedstats.operators.groups import salted_join
 
 _PROBES = "hash long, second_hash int, id long, text_hash int, place int"
 _OUTCOME = "n_words long, n_removed long, removed_spans array<struct<start: long, length: long>>, text string"
@@ -52,15 +53,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, first_length: in
         texts = candidates.withColumn("text", rows.text()).drop(rows["text"])
         return _survivors(map_texts(texts, partial(_probe_rows, lengths=lengths, level=level), _PROBES), level)
 
-    first = stage(survivors(rows.keyed(), 0), "survivors")
+    first = stage(_with_originals(stage(survivors(rows.keyed(), 0), "survivors")), "survivors")
     state, untouched = split_by_membership(rows.keyed(), first, ROW_KEY)
     # The later levels form one plan and hand on all columns, so they share one shuffle of the surviving texts.
     state = state.join(first, list(ROW_KEY), "left")
     for level in range(1, len(lengths)):
-        state = state.join(survivors(state.where(f"lone{level - 1} IS NOT NULL"), level), list(ROW_KEY), "left")
+        candidates = state.where(f"lone{level - 1} IS NOT NULL AND coalesce(original, id) = id")
+        state = state.join(survivors(candidates, level).drop("words_hash"), list(ROW_KEY), "left")
 
     remove = per_text(docs.sparkSession, partial(_outcomes, lengths=lengths), _OUTCOME)
-    outcome = remove(rows.text(), *(f"lone{level}" for level in range(len(lengths))))
+    lone_by_level = (F.expr(f"IF(original IS NULL, lone{level}, array())") for level in range(len(lengths)))
+    outcome = remove(rows.text(), *lone_by_level)
     return rows.restore(
         state.unionByName(untouched, allowMissingColumns=True).withColumn("outcome", outcome),
         text=F.coalesce("outcome.text", rows["text"]),
@@ -78,28 +81,40 @@ def _survivors(probes: DataFrame, level: int) -> DataFrame:
         F.count("*").alias("occurrences"), *(F.min(name).alias(name) for name in (*ROW_KEY, "place"))
     )
     lone = F.collect_list(F.when(F.col("place") >= 0, F.col("place")))
+    words_hash = F.expr("min(IF(place < 0, hash ^ id, NULL))")
     return (
         counted.where("occurrences = 1 OR place < 0")
         .groupBy(*ROW_KEY)
-        .agg(lone.alias("lone"), (-F.min("place")).alias("probes"))
+        .agg(lone.alias("lone"), (-F.min("place")).alias("probes"), words_hash.alias("words_hash"))
         .where("size(lone) < probes")
-        .select(*ROW_KEY, F.col("lone").alias(f"lone{level}"))
+        .select(*ROW_KEY, "words_hash", F.col("lone").alias(f"lone{level}"))
     )
 
 
+def _with_originals(survivors: DataFrame) -> DataFrame:
+    """Give exact copies the least of their ids as ``original``.
+
+    All their windows are repeated. So only the original goes on, as a partner for the windows of other texts.
+    """
+    digest = ["words_hash", "text_hash"]
+    groups = survivors.groupBy(*digest).agg(F.min("id").alias("original"), F.count("*").alias("copies"))
+    return salted_join(survivors, groups.where("copies > 1"), digest, ["id"], "left").drop("words_hash", "copies")
+
+
 def _probe_rows(docs: pa.RecordBatch, lengths: Sequence[int], level: int) -> pa.RecordBatch:
-    """A row per probe. A document also sends one under its own key, whose place is minus its number of probes."""
+    """A row per probe, and one per document: its hash is of its words and its id, its place minus its probes."""
     words = Words(docs["text"])
     starts, _ = tally(_surviving_probes(words, lengths, [docs[f"lone{earlier}"] for earlier in range(level)]))
     owners = words.text_of(starts)
     senders, counts = tally(owners)
     ids, text_hashes = (docs[name].to_numpy() for name in ROW_KEY)
+    words_hashes = words.rolling.of(words.bounds[senders], words.counts[senders])
     # A collision at a lower level only keeps a candidate for the next one, so a single hash will do there.
     is_last = level == len(lengths) - 1
     second = RollingHash(words.hashes, OTHER_BASE).of(starts, lengths[level]) if is_last else np.zeros_like(starts)
     return pa.record_batch(
         {
-            "hash": np.append(words.rolling.of(starts, lengths[level]), ids[senders]),
+            "hash": np.append(words.rolling.of(starts, lengths[level]), words_hashes ^ ids[senders]),
             "second_hash": np.append(second, text_hashes[senders]).astype(np.int32),
             "id": ids[np.append(owners, senders)],
             "text_hash": text_hashes[np.append(owners, senders)],

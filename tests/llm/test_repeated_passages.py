@@ -31,12 +31,15 @@ def test_passages_go_from_the_window_length_on_and_odd_rows_do_no_harm(spark):
         *((n, f"a  b{n}\n{prose('long enough', 35)} c{n}\td ") for n in (4, 5)),
         (6, f"{prose('inner', 40)} between {prose('inner', 40)}"),
         (7, prose("long enough", 35).upper()),
+        *((n, prose("copied", 90)) for n in (8, 9, 10)),
+        (11, f"{prose('copied', 40)} own"),
         *odd_documents(),
     ]
     rows = results(remove_repeated_passages(documents(spark, docs)))
     assert_like_brute_force(rows, docs, 35)
     texts = {row["doc_id"]: row["text"] for row in rows if row["n_removed"]}
-    assert texts == {4: "a  b4\nc4\td", 5: "a  b5\nc5\td", 6: "between", 9008: "", 9009: ""}
+    emptied = dict.fromkeys((8, 9, 10, 9008, 9009), "")
+    assert texts == {4: "a  b4\nc4\td", 5: "a  b5\nc5\td", 6: "between", 11: "own"} | emptied
     assert all((row["doc_id"], row["text"]) in docs for row in rows if not row["n_removed"])
 
 
