@@ -32,7 +32,7 @@ _AFFIX_BYTES = (1, 2, 3, 4)
 _GRAM_BYTES = (2, 3)
 # A lexicon must not hold a word merely because its own training passage does.
 _LEAST_OCCURRENCES = 5
-_PASSAGE_WORDS, _PASSAGE_BYTES = 60, 2000
+_PASSAGE_WORDS, _PASSAGE_BYTES, _TEXTS_PER_LANE = 60, 2000, 4
 _EPOCHS, _PASSAGES_PER_TEXT, _PASSAGES_PER_BATCH = 4, 2, 400
 _BATCH_BYTES, _SLICE_BYTES = 64 << 20, 3 << 20
 _PREDICTION = "lang_pred string, score double, spans array<struct<lang: string, start: long, length: long>>"
@@ -118,12 +118,14 @@ def _word_counts(docs: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _sample_passages(texts: DataFrame, per_language: int) -> pa.Table:
-    """A passage from each of the distinct texts with the least hashes. Only the hashes are shuffled to find them."""
-    drawn = texts.withColumn("draw", F.xxhash64("text"))
-    chosen = drawn.select("label", "draw").distinct()
-    for group in (["label", F.col("draw") % 64], ["label"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
-        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= per_language).drop("rank")
+    """A passage from each of the distinct texts with the least hashes. Only the hashes are shuffled to find them.
+
+    A language is drawn in several lanes, so that no task ranks all of its texts.
+    """
+    drawn, lanes = texts.withColumn("draw", F.xxhash64("text")), max(per_language // _TEXTS_PER_LANE, 1)
+    lane = Window.partitionBy("label", F.pmod("draw", F.lit(lanes))).orderBy("draw")
+    ranked = drawn.select("label", "draw").distinct().withColumn("rank", F.row_number().over(lane))
+    chosen = ranked.where(F.col("rank") <= per_language // lanes)
     passage = per_text(texts.sparkSession, _passages, "string")("text", "draw")
     sample = drawn.join(F.broadcast(chosen), ["label", "draw"]).select("label", "draw", passage.alias("passage"))
     return sample.distinct().toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
