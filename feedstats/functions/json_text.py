@@ -13,7 +13,7 @@ _JSON_TYPES = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OB
 _TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+(?:"(?:[ \t\r\n]*+:)?)?|[-0-9][-+.eE0-9]*+|[^-"\[\]{}0-9]++|.'
 _NUMBER = r"\A-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][-+]?[0-9]++)?\z"
 # Spark's reader refuses 1,000 levels of nesting, numbers of 1,000 digits and keys of 50,000 characters.
-_SAFE_DEPTH, _SAFE_NUMBER_LENGTH, _SAFE_KEY_LENGTH = 500, 900, 45_000
+_SAFE_DEPTH, _SAFE_NUMBER_LENGTH, _SAFE_KEY_LENGTH = 500, 900, 20_000
 
 
 def once(sql: str) -> str:
@@ -96,7 +96,8 @@ def _within_limits(text: str) -> str:
     tokens = f"""transform({_tokens(text)}, token -> CASE
         WHEN length(token) > {_SAFE_NUMBER_LENGTH} AND token RLIKE r'{_NUMBER}'
             THEN replace(string(double(token)), 'Infinity', '1e999')
-        WHEN length(token) > {_SAFE_KEY_LENGTH} AND token LIKE '"%:' AND length(to_json({_key_of("token")})) > 1000
+        WHEN length(token) > {_SAFE_KEY_LENGTH} AND token LIKE '"%:'
+             AND length(to_json({_key_of("token")})) > {_SAFE_KEY_LENGTH}
             THEN concat('"', sha2(token, 256), '":')
         ELSE token END)"""
     # ``parts`` holds the text so far, cut at every multiple of the safe depth, with the innermost part first.
