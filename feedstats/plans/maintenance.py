@@ -78,22 +78,19 @@ def store_dedup_replays(spark: SparkSession, data_dir: str, folder: str | None =
     the removed addresses in the table ``removed``.
     """
     folder = folder or work_folder(spark, "dedup-replays")
-    parsed = parse_documents(InputTables(spark, data_dir).stored_documents(), BLOCKS_INDEX, RATES_INDEX)
-    # A document that cannot be a replay forms a group of its own through its id.
-    documents = parsed.withColumn("own_id", F.when(~is_valid(), F.col("doc_id")))
-    store = DocumentStore(spark, f"{folder}/store")
+    stored = InputTables(spark, data_dir).stored_documents()
+    values = ["amount", "found_by", "time_text"]
+    parsed = parse_documents(stored, BLOCKS_INDEX, RATES_INDEX).where(is_valid())
+    grouped = with_group_totals(
+        stage(parsed.select(*ADDRESS, "indexed_at", *values), "values"),
+        keys=["doc_index", "doc_type", *values],
+        spread_by=["doc_id"],
+        totals={"original": (F.min, F.struct("indexed_at", "doc_id"))},
+    )
     removals = Table(spark, f"{folder}/removed", _REMOVAL_SCHEMA)
-    with cached(documents):
-        grouped = with_group_totals(
-            documents,
-            keys=["doc_index", "doc_type", "own_id", "amount", "found_by", "time_text"],
-            spread_by=["doc_id"],
-            totals={"original": (F.min, F.struct("indexed_at", "doc_id"))},
-        )
-        with cached(grouped.withColumn("kept_id", F.col("original.doc_id"))) as judged:
-            is_kept = F.col("doc_id") == F.col("kept_id")
-            removals.write(judged.where(~is_kept), "compaction")
-            store.put(judged.where(is_kept), "compaction", replace=True)
+    removals.write(grouped.withColumn("kept_id", F.col("original.doc_id")).where("doc_id <> kept_id"), "compaction")
+    store = DocumentStore(spark, f"{folder}/store")
+    store.put(stored.join(removals.read(), list(ADDRESS), "left_anti"), "compaction", replace=True)
     removed = removals.read().groupBy("doc_index", "doc_type", F.col("kept_id").alias("doc_id")).count()
     return (
         store.read()
