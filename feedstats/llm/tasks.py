@@ -1,6 +1,7 @@
 """Running numpy code in Spark's tasks, on slices of text small enough to bound its memory."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -17,6 +18,9 @@ from feedstats.folders import Folder, work_folder
 
 SLICE_BYTES = 1 << 20
 
+# What the function that a Python worker is running keeps from task to task.
+worker_cache: dict[object, object] = {}
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -31,30 +35,31 @@ def per_text(
     spark: SparkSession, compute: Callable[..., pa.Array], result_type: str, size: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """A column function that applies ``compute`` to slices of texts without nulls, and of any further arguments."""
+    compute = _for_workers(spark, compute)
 
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in slices(columns[0], size)])
 
-    ship_library(spark)
-    return F.arrow_udf(apply, result_type)
+    # Marked as such, the function is not copied into a filter on its result, to run again in a second worker.
+    return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
 def map_texts(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, size: int = SLICE_BYTES
 ) -> DataFrame:
     """The rows that ``compute`` makes of each slice of a table whose column ``text`` has no nulls."""
+    compute = _for_workers(rows.sparkSession, compute)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from (compute(batch[part]) for part in slices(batch["text"], size))
 
-    ship_library(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """The rows that ``compute`` makes of each group. The caller sees to it that the groups are of bounded size."""
-    ship_library(rows.sparkSession)
+    compute = _for_workers(rows.sparkSession, compute)
     return rows.groupBy(*keys).applyInArrow(lambda group: compute(group), schema)
 
 
@@ -71,3 +76,22 @@ def ship_library(spark: SparkSession) -> None:
     target.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(target.path)
     _supplied.add(spark.sparkContext)
+
+
+def _for_workers(spark: SparkSession, compute: Callable) -> Callable:
+    """Spark reuses its Python workers, so the function first frees what another one has left in theirs."""
+    ship_library(spark)
+    owner = uuid.uuid4()
+
+    def run(*arguments: object) -> object:
+        _take_over_worker(owner)
+        return compute(*arguments)
+
+    return run
+
+
+def _take_over_worker(owner: uuid.UUID) -> None:
+    if owner not in worker_cache:
+        worker_cache.clear()
+        worker_cache[owner] = None
+        pa.default_memory_pool().release_unused()

@@ -10,10 +10,9 @@ from typing import TypeVar
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-Tool = TypeVar("Tool")
+from feedstats.llm.tasks import worker_cache
 
-# The one tool that this Python worker keeps from task to task, under its maker and the digest of its file.
-_latest: dict[tuple[Callable, str], object] = {}
+Tool = TypeVar("Tool")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -38,12 +37,11 @@ class SharedTokenizer:
     def tool(self, make: Callable[[Tokenizer], Tool]) -> Tool:
         """What ``make`` builds on the tokenizer, without truncation or padding. A worker's next task reuses it."""
         key = (make, self._digest)
-        if key not in _latest:
-            _latest.clear()
+        if key not in worker_cache:
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             tokenizer = Tokenizer.from_buffer(self._content.value)
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            _latest[key] = make(tokenizer)
-        return _latest[key]
+            worker_cache[key] = make(tokenizer)
+        return worker_cache[key]
