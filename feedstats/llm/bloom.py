@@ -57,7 +57,8 @@ def sparse_left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], **d
     columns are computed once per row and before the shuffle, so what they derive from need not go through it.
     """
     possible, others = (part.withColumns(derived) for part in split_by_membership(rows, table, keys))
-    return others.unionByName(possible.join(table, list(keys), "left"), allowMissingColumns=True)
+    # A hash join streams the wide rows, where a merge join would sort them.
+    return others.unionByName(possible.join(table.hint("shuffle_hash"), list(keys), "left"), allowMissingColumns=True)
 
 
 def split_by_membership(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
