@@ -130,8 +130,9 @@ def _neighbourhoods(keys: DataFrame) -> DataFrame:
 
 
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    ids, hashed = members.select("id"), F.xxhash64("id")
-    return BlockedBloomFilter(ids, hashed).possible_members(texts, hashed).join(ids, "id", "semi").distinct()
+    """The members' texts, each once, and a few more that no later join asks for."""
+    hashed = F.xxhash64("id")
+    return BlockedBloomFilter(members, hashed).possible_members(texts, hashed).distinct()
 
 
 def _verify(seated: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -150,7 +151,8 @@ def _links_between_blocks(
         return empty_frame(members.sparkSession, "id long, root long")
     members = stage(salted_join(members, divided.select("pivot"), ["pivot"], ["id"]), "divided")
     hopeful = _hopeful(texts.join(members, "id", "semi"), similarity)
-    return _verify(_tiles(stage(members.join(hopeful, "id"), "hopeful"), block_size), texts, similarity)
+    tiles = _tiles(stage(members.join(hopeful, "id"), "hopeful"), block_size)
+    return stage(_verify(tiles, texts, similarity), "links")
 
 
 def _hopeful(texts: DataFrame, similarity: Similarity) -> DataFrame:
