@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstats.folders import stage
-from feedstats.llm.arrays import GOLDEN, first_bytes, lists, ranges, run_starts, structs, tally
+from feedstats.llm.arrays import GOLDEN, first_bytes, lists, owners, ranges, run_starts, structs, tally
 from feedstats.llm.crf import N_FEATURES, ChainCrf, Features
 from feedstats.llm.rows import Rows
 from feedstats.llm.tasks import map_texts, per_text, slices
@@ -77,9 +77,9 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Label every word of ``text``, which is the only input. Words are parted by ASCII characters other than letters.
 
-    Results: ``lang_pred``, the language with the largest expected share of the words, or on a tie the first by name;
-    ``score``, that share; and ``spans``, the runs of words whose most probable language is the same. A null text, one
-    without a letter, or a model without languages gives ``UNDETERMINED``, a score of 0 and no spans.
+    Results: ``lang_pred``, the language with the largest expected share of the distinct words, or on a tie the first
+    by name; ``score``, that share; and ``spans``, the runs of words whose most probable language is the same. A null
+    text, one without a letter, or a model without languages gives ``UNDETERMINED``, a score of 0 and no spans.
     """
     spark, rows = docs.sparkSession, Rows(docs)
     shared = spark.sparkContext.broadcast(model)
@@ -155,10 +155,14 @@ def _training_batches(model: LanguageModel, sample: pa.Table) -> Iterator[tuple[
 
 def _predictions(model: LanguageModel, texts: pa.Array) -> pa.Array:
     words, names = _words(texts), pa.array([*model.languages, UNDETERMINED])
-    marginals, _ = model.crf.forward_backward(_features(model, words), words.bounds)
+    features = _features(model, words)
+    marginals, _ = model.crf.forward_backward(features, words.bounds)
+    # A word's occurrences in a text share one vote, so that a phrase repeated over and over cannot outvote the rest.
+    voters = pa.array(owners(words.bounds) << 32 | features.codes).dictionary_encode().indices.to_numpy()
+    votes = marginals / np.bincount(voters).astype(np.float32)[voters, None]
     has_words = words.counts > 0
     shares = np.zeros((len(texts), marginals.shape[1]))
-    shares[has_words] = np.add.reduceat(marginals, words.bounds[:-1][has_words], dtype=np.float64)
+    shares[has_words] = np.add.reduceat(votes, words.bounds[:-1][has_words], dtype=np.float64)
     shares[has_words] /= shares[has_words].sum(axis=1, keepdims=True)
 
     labels = marginals.argmax(axis=1)

@@ -63,6 +63,12 @@ def test_a_text_that_switches_languages_is_labelled_in_spans(spark, model):
     assert (row["lang_pred"], row["score"]) == ("xc", pytest.approx(0.6, abs=0.03))
 
 
+def test_a_repeated_phrase_does_not_outvote_the_text(spark, model):
+    text = speech("xb", -1, 30) + f" {speech('xa', -2, 2)}" * 500
+    (row,) = results(identify_languages(documents(spark, [(1, text)]), model))
+    assert (row["lang_pred"], [span["lang"] for span in row["spans"]]) == ("xb", ["xb", "xa"])
+
+
 def test_exactly_the_texts_without_a_letter_are_undetermined(spark, model):
     docs = [*odd_documents(), (1, "12 + 3 = … € \U0001f600"), (2, speech("xb", -1, 40_000))]
     rows = results(identify_languages(documents(spark, docs), model))
