@@ -4,22 +4,29 @@ import string
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import AddedToken, Tokenizer
 
-from feedstats.llm.arrays import bounds_of, hash_spans, ranges, strings, text_bytes
+from feedstats.llm.arrays import bounds_of, hash_spans, lists, ranges, strings, text_bytes
 from feedstats.llm.words import is_among, is_space
 
 # Together these take 88 MiB in each Python worker.
 _SLOTS = 1 << 22
 _REMEMBERED_IDS = 6 << 20
-_WORDS_PER_CALL = 4096
+_TEXTS_PER_CALL = 64
+_WORDS_PER_TEXT = 64
+# A code point that Unicode keeps for a program's own use.
+_SEPARATOR = "\uffff"
 
-_STOPS = b".,;:!?"
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
+# In UTF-8: the first byte of the accented Latin-1 letters, and the second bytes of the two signs among them.
+_ACCENTED, _NOT_LETTERS = 0xC3, b"\x97\xb7"
 # The last but one byte, in UTF-8, of each white-space character beyond ASCII.
 _BEFORE_WIDE_SPACE = b"\xc2\x80\x81\x9a\xa0"
 # A made-up text with each kind of place where ``_cuts`` cuts.
-_TRIAL = "It's the  end.\n\n Of it, 3.14; a:b  c!\t(d)?\r\nÉté à Zoë:  www.example.com... \n  x = [1,2]\n.\n"
+_TRIAL = "It's the  end.\n\n Of it, 3.14; a:b  c!\t(d)?\r\nÉté à Zoë:  www.example.com... \n  x = [1,2]\n.\n" + "".join(
+    f" it{sign}s 1{sign}0 é{sign}{sign}" for sign in string.punctuation
+)
 
 
 class WordwiseEncoder:
@@ -33,26 +40,28 @@ class WordwiseEncoder:
         self._slots = np.zeros(_SLOTS, [("hash", np.uint64), ("start", np.int32), ("size", np.int32)])
         self._ids = np.zeros(_REMEMBERED_IDS, np.uint32)
         self._used = 0
-        added = tokenizer.get_added_tokens_decoder().values()
-        trials = pa.array([_TRIAL, *(f"a {token.content} b" for token in added)])
-        self.is_wordwise = np.array_equal(self._encode_words(trials)[0], self._ask(trials)[0])
+        self._separating = _with_separator(tokenizer)
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._stops = string.punctuation.encode().translate(None, "".join(added).encode())
+        trials = pa.array([_TRIAL, *(f"a {token} b" for token in added)])
+        self.is_wordwise = np.array_equal(self._encode_words(trials)[0], _ask(tokenizer, trials)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and the bounds of each text's."""
-        return self._encode_words(texts) if self.is_wordwise else self._ask(texts)
+        return self._encode_words(texts) if self.is_wordwise else _ask(self._tokenizer, texts)
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._used > _REMEMBERED_IDS * 0.9:
             self._slots[:], self._used = 0, 0
         data, text_bounds = text_bytes(texts)
-        cuts = _cuts(data, text_bounds)
+        cuts = _cuts(data, text_bounds, self._stops)
         hashes = hash_spans(data, cuts[:-1], cuts[1:])
         slots = hashes.view(np.int64) & (_SLOTS - 1)
         entries = self._slots.take(slots)
 
         missed = np.flatnonzero(entries["hash"] != hashes)
         new = strings(data, cuts).take(missed).dictionary_encode()
-        bounds, codes = self._remember(*self._ask(new.dictionary)), new.indices.to_numpy()
+        bounds, codes = self._remember(*self._ask_together(new.dictionary)), new.indices.to_numpy()
         entries[missed] = np.rec.fromarrays([hashes[missed], bounds[codes], np.diff(bounds)[codes]], entries.dtype)
         self._slots[slots[missed]] = entries[missed]
 
@@ -66,22 +75,43 @@ class WordwiseEncoder:
         self._ids[start : self._used] = ids
         return start + bounds
 
-    def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, bounds = [], [0]
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            batch = texts[first : first + _WORDS_PER_CALL].to_pylist()
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                ids += encoding.ids
-                bounds.append(len(ids))
-        return np.array(ids, np.uint32), np.array(bounds)
+    def _ask_together(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Many words go in one text, as the library spends more on setting up a text than on a word."""
+        groups = lists(words, np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words)))
+        ids, _ = _ask(self._separating, pc.binary_join_element_wise(pc.binary_join(groups, _SEPARATOR), "", _SEPARATOR))
+        ends = np.flatnonzero(ids == self._separating.token_to_id(_SEPARATOR))
+        if len(ends) != len(words):
+            return _ask(self._tokenizer, words)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
 
-def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def _with_separator(tokenizer: Tokenizer) -> Tokenizer:
+    """A tokenizer on the same model that also has ``_SEPARATOR``, and so encodes each side of it by itself."""
+    separating = Tokenizer(tokenizer.model)
+    separating.normalizer, separating.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = [token for _, token in sorted(tokenizer.get_added_tokens_decoder().items())]
+    separating.add_tokens([*added, AddedToken(_SEPARATOR, normalized=False)])
+    return separating
+
+
+def _ask(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ids, bounds = [], [0]
+    for first in range(0, len(texts), _TEXTS_PER_CALL):
+        batch = texts[first : first + _TEXTS_PER_CALL].to_pylist()
+        for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False):
+            ids += encoding.ids
+            bounds.append(len(ids))
+    return np.array(ids, np.uint32), np.array(bounds)
+
+
+def _cuts(data: np.ndarray, text_bounds: np.ndarray, stops: bytes) -> np.ndarray:
     """Where a word ends: before white space that follows none, and before a stop that follows a letter or digit."""
     spaces = is_space(data)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = spaces[1:] & ~spaces[:-1]
     is_cut[2:-1] &= ~is_among(data[:-2], _BEFORE_WIDE_SPACE)
-    is_cut[1:-1] |= is_among(data[1:], _STOPS) & is_among(data[:-1], _ALPHANUMERIC)
+    signs = np.flatnonzero(is_among(data[1:], stops)) + 1
+    is_accented = (data[signs - 2] == _ACCENTED) & ~is_among(data[signs - 1], _NOT_LETTERS)
+    is_cut[signs[is_accented | is_among(data[signs - 1], _ALPHANUMERIC)]] = True
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)

@@ -1,7 +1,8 @@
 import random
+import string
 import zlib
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,15 @@ def test_ids_found_word_by_word_are_those_of_the_library(tokenizer_and_encoder,
     assert_same_ids(*tokenizer_and_encoder, texts)
 
 
+def test_any_sign_may_follow_any_kind_of_character(tokenizer_and_encoder):
+    befores, afters = ["", " ", "'", *"aZ7éÿß×÷ªΣ"], ["", "s", "ll", "0", "!", "\u0338", "|endoftext|>"]
+    assert_same_ids(*tokenizer_and_encoder, list(map("".join, product(befores, string.punctuation, afters))))
+
+
+def test_a_text_may_hold_the_separator_of_words(tokenizer_and_encoder):
+    assert_same_ids(*tokenizer_and_encoder, [token_ids._SEPARATOR.join(["one", "two three", "", ""]), "four"])
+
+
 def test_ids_stay_right_when_the_memory_of_words_overflows(monkeypatch):
     monkeypatch.setattr(token_ids, "_SLOTS", 16)
     monkeypatch.setattr(token_ids, "_REMEMBERED_IDS", 100)
