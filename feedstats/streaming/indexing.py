@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.functions.clock import HOUR, from_epoch_seconds, to_instant
+from feedstats.operators.dedup import last_per_hash, merge_last_per_hash
 from feedstats.operators.documents import block_documents, document_report, rate_documents, summary_documents
+from feedstats.operators.groups import look_up
 from feedstats.operators.messages import of_feed
 from feedstats.operators.ordered import Slicer
 from feedstats.operators.pricing import price_blocks
@@ -28,26 +30,44 @@ from feedstats.streaming.replay import FeedReplay
 Indexer = Callable[[FeedStream, DocumentSink, JobSettings], None]
 
 
-def index_summaries(stream: FeedStream, sink: DocumentSink, settings: JobSettings) -> None:
+def index_summaries(
+    stream: FeedStream, sink: DocumentSink, settings: JobSettings, earlier: DataFrame | None = None
+) -> None:
     """Index each window's summary once, when any later row closes the window.
 
     One watermark follows all rows together. With one per feed, a silent rate feed would hold every window back.
+    ``earlier`` transactions and rates count in those windows to which the stream adds any.
     """
 
+    def put(kept: DataFrame, label: str) -> None:
+        sink.put(summary_documents(summarise_kept(kept), settings.windowing.seconds, settings.ids), label)
+
     def handle(batch: MicroBatch) -> None:
-        sink.put(summary_documents(summarise_kept(batch.rows), settings.windowing.seconds, settings.ids), batch.label)
+        if earlier is None:
+            put(batch.rows, batch.label)
+            return
+        with cached(batch.rows) as kept:
+            windows = kept.where(F.col("feed").isin(TRANSACTION, RATE)).select("window_start").distinct()
+            begun = last_per_hash(earlier, settings.windowing.start("arrival_time"))
+            whole = kept.unionByName(look_up(begun, windows, ["window_start"], "left_semi"))
+            put(merge_last_per_hash(whole, "window_start"), batch.label)
 
     timed = stream.clocked(TRANSACTION, RATE).withColumn("time", to_instant("arrival_time"))
     closed = kept_until_closed(timed.withWatermark("time", "0 seconds"), settings.windowing, "time")
     stream.consume("summaries", closed, handle)
 
 
-def index_blocks(stream: FeedStream, sink: DocumentSink, settings: JobSettings) -> None:
-    """Index each block with its reward at the latest rate, which survives restarts."""
+def index_blocks(
+    stream: FeedStream, sink: DocumentSink, settings: JobSettings, earlier: DataFrame | None = None
+) -> None:
+    """Index each block with its reward at the latest rate, which survives restarts and may be an ``earlier`` one."""
 
     def handle(batch: MicroBatch) -> None:
         with cached(batch.rows) as rows:
-            priced = price_blocks(of_feed(rows, BLOCK), rates_with_carry(batch), Slicer.by_arrival(rows))
+            rates = rates_with_carry(batch)
+            if earlier is not None:
+                rates = rates.union(of_feed(earlier, RATE).select(*rates.columns))
+            priced = price_blocks(of_feed(rows, BLOCK), rates, Slicer.by_arrival(rows))
             sink.put(block_documents(priced, settings.ids), batch.label)
 
     unused = ("msg_key", "msg_value", "event_time", "reason", "status")
@@ -60,10 +80,13 @@ def index_rates(stream: FeedStream, sink: DocumentSink, settings: JobSettings) -
     stream.consume("rates", documents, lambda batch: sink.put(batch.rows, batch.label))
 
 
-def index_feeds(stream: FeedStream, sink: DocumentSink, settings: JobSettings) -> None:
-    """Fill all three indices."""
-    for index in (index_summaries, index_blocks, index_rates):
-        index(stream, sink, settings)
+def index_feeds(
+    stream: FeedStream, sink: DocumentSink, settings: JobSettings, earlier: DataFrame | None = None
+) -> None:
+    """Fill all three indices. ``earlier`` holds valid transactions and rates that another run has already indexed."""
+    index_summaries(stream, sink, settings, earlier)
+    index_blocks(stream, sink, settings, earlier)
+    index_rates(stream, sink, settings)
 
 
 def stream_feeds_to_store(spark: SparkSession, data_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:

@@ -13,6 +13,8 @@ from feedstats.settings import JobSettings
 from feedstats.sinks.accepted import ACCEPTED, QUARANTINE
 from feedstats.streaming.job import StreamJob
 
+LOG = "messages"
+
 _SPLIT_BY = ("status", "feed")
 
 
@@ -31,7 +33,7 @@ class FeedStream(StreamJob):
         super().__init__(raw.sparkSession, settings.folder, settings.parallelism)
         self.settings = settings
         self.seq_field = seq_field(raw)
-        self._log_path = Folder(self.spark, f"{self.folder}/messages").make().path
+        self._log_path = Folder(self.spark, f"{self.folder}/{LOG}").make().path
         status = F.when(F.col("feed") == CLOCK, CLOCK).when(is_valid(), ACCEPTED).otherwise(QUARANTINE)
         log = without_valid_text(parse_messages(raw, feeds)).withColumn("status", status)
         # A reader gets the columns that name folders last, even if it starts while the log is still empty.
@@ -58,9 +60,9 @@ class FeedStream(StreamJob):
             *(F.when(wanted, F.col(name)).alias(name) for name in fields),
         )
 
-    def logged(self) -> DataFrame:
-        """The log so far, as a table."""
-        return self.spark.read.schema(self._log_schema).parquet(self._log_path)
+    def logged(self, path: str | None = None) -> DataFrame:
+        """The log so far as a table, or the one that another run of the job left at ``path``."""
+        return self.spark.read.schema(self._log_schema).parquet(path or self._log_path)
 
     def quarantined(self) -> DataFrame:
         """The invalid messages so far, with feed, raw text and reason."""

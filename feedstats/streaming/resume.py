@@ -2,15 +2,18 @@
 
 import uuid
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedstats.folders import Folder
+from feedstats.folders import Folder, stage
+from feedstats.functions.arrival import stamped
 from feedstats.functions.clock import epoch_micros, from_epoch_micros, from_instant
 from feedstats.operators.documents import document_report
 from feedstats.operators.groups import look_up
+from feedstats.operators.messages import of_feed
 from feedstats.operators.offsets import PARTITION, from_positions, is_unread, positions_of, unread
 from feedstats.operators.summaries import Windowing
 from feedstats.schemas import CLOCK, COMMIT_SCHEMA, FEEDS, RATE, TRANSACTION
@@ -21,7 +24,7 @@ from feedstats.sinks.table import MAX_LOADS, Table
 from feedstats.sources.broker import starting_offsets
 from feedstats.sources.tables import InputTables
 from feedstats.streaming.indexing import index_feeds
-from feedstats.streaming.intake import FeedStream
+from feedstats.streaming.intake import LOG, FeedStream
 from feedstats.streaming.replay import FeedReplay, fingerprint
 
 # A query has written all that a log holds after the batch it is in, one that reads the rest, and one that writes
@@ -52,13 +55,12 @@ class GroupPositions:
         if now is None:
             return
         earlier = self.commits.read()
-        is_windowed = (F.col("status") == ACCEPTED) & F.col("feed").isin(TRANSACTION, RATE)
         offsets = (
             unread(log.where(F.col("feed") != CLOCK), earlier, self.group)
             .withColumn("window", windowing.over("arrival_time"))
             .groupBy(*PARTITION, "msg_offset")
             .agg(
-                F.bool_and(is_windowed & (F.col("window.end") > from_epoch_micros(now))).alias("waiting"),
+                F.bool_and(_is_windowed() & (F.col("window.end") > from_epoch_micros(now))).alias("waiting"),
                 F.min(epoch_micros("arrival_time")).alias("arrived"),
             )
         )
@@ -118,8 +120,8 @@ def resume_from_commits(
     commits are copied to the table at ``commits_path``, and new positions follow whenever a delivery's documents are
     written. Keep that table and the store outside the job's folder, and a start after another loss adds nothing twice.
 
-    A start with feeds that have grown reads what was added. The end of the feeds closed their last window, so if
-    additions fall in it, its summary is written again from these alone. ``reconcile_store`` mends that.
+    A start with feeds that have grown reads only what was added. It takes the latest rate, and the beginning of any
+    window that the additions continue, from what earlier starts logged in the job's folder.
     """
     stream, _, _ = _resume(spark, data_dir, settings.in_folder(spark, "resume"), group, commits_path)
     return document_report(stream.settings.document_store(spark).read())
@@ -154,7 +156,8 @@ def _resume(
     if "export" not in positions.commits.labels():
         positions.commits.write(InputTables(spark, data_dir).offset_commits(), "export")
     raw = settings.inputs(spark, data_dir).raw()
-    folder = f"{settings.folder}/runs/{fingerprint(raw.select(*PARTITION, 'msg_offset', 'seq'))}"
+    runs, name = Folder(spark, f"{settings.folder}/runs"), fingerprint(raw.select(*PARTITION, "msg_offset", "seq"))
+    folder = f"{runs.path}/{name}"
     run = replace(settings, folder=folder, store=settings.document_store(spark).table.path)
 
     starts = Table(spark, f"{folder}/starts", "feed string, msg_partition bigint, next_offset bigint")
@@ -165,6 +168,27 @@ def _resume(
             starts.write(first, "start")
 
     stream = FeedReplay(from_positions(raw, starts.read()), FEEDS, run)
-    index_feeds(stream, run.sink(spark), run)
+    others = (runs / other / LOG for other in runs.names() if other != name)
+    logs = [stream.logged(log.path) for log in others if log.exists()]
+    earlier = _still_needed(reduce(DataFrame.union, logs), raw, starts.read(), run.windowing) if logs else None
+    index_feeds(stream, run.sink(spark), run, earlier)
     stream.replay.run(stream, after_each=lambda: positions.save(stream.logged(), run.windowing))
     return stream, starts.read(), positions
+
+
+def _still_needed(logged: DataFrame, raw: DataFrame, starts: DataFrame, windowing: Windowing) -> DataFrame | None:
+    """The logged transactions and rates below ``starts`` from the first unread window on, and the last rate before."""
+    windows = from_positions(raw, starts).select(windowing.start("arrival_time"))
+    (since,) = windows.agg(F.min(epoch_micros("window_start"))).first()
+    if since is None:
+        return None
+    passed = look_up(logged.where(_is_windowed()), starts, PARTITION).where(~is_unread())
+    passed = passed.select("feed", "seq", "arrival_time", "number", "time_text", "hash_text")
+    is_recent = F.col("arrival_time") >= from_epoch_micros(since)
+    last_rate = of_feed(passed, RATE).where(~is_recent).orderBy(stamped().desc()).limit(1)
+    # What a run read but did not commit is in the next one's log too.
+    return stage(passed.where(is_recent).distinct().union(last_rate), "earlier-messages")
+
+
+def _is_windowed() -> Column:
+    return (F.col("status") == ACCEPTED) & F.col("feed").isin(TRANSACTION, RATE)

@@ -147,6 +147,18 @@ def test_a_start_with_grown_feeds_reads_only_the_new_offsets(spark, tmp_path):
     assert rows_of(stored, "doc_id") == [("block-0",), ("rate-1",), ("rate-2",)]
 
 
+def test_starts_while_the_feeds_grow_within_a_window_equal_a_single_one(spark, tmp_path):
+    settings, commits = JobSettings(folder=str(tmp_path / "job"), deliveries=1), [(0, at(0), "stats", "rate", 0, 1)]
+    additions = [
+        [rate(0, 99), rate(1, 10), transaction(301, "a", 1), transaction(302, "b", 8)],
+        [transaction(303, "a", 2), block(304, 1), rate(305, 20)],
+        [transaction(306, "c", 4), block(700, 1)],
+    ]
+    for step, messages in enumerate(itertools.accumulate(additions)):
+        data_dir = write_feeds(tmp_path / str(step), messages, offset_commits=commits)
+        assert_matches_sql(resume_from_commits(spark, data_dir, settings), "unread_documents", data_dir)
+
+
 def test_a_ledger_loaded_while_the_feed_grows_equals_a_single_load(spark, tmp_path):
     noon = 13 * 3_600
     arrivals = ((0, "a"), (noon, "b"), (noon + 60, "a"), (noon + 60, "a"), (noon + 60, "c"), (noon + 86_400, "b"))
