@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats.operators.requests import options_of
@@ -46,10 +46,12 @@ class DocumentStore:
         index = F.when(F.col("doc_index").rlike(_PLAIN_INDEX_NAME), F.col("doc_index")).otherwise(_OTHER_INDICES)
         self.table.write(documents.withColumns({**filled, "index": index}), label, replace)
 
-    def read(self, *indices: str, **narrowing: object) -> DataFrame:
+    def read(self, *indices: str, where: Column | None = None, **narrowing: object) -> DataFrame:
         """The documents of the given indices, or of all. See ``Table.read`` for the other arguments."""
-        documents = self.table.read(**narrowing)
-        return (documents.where(F.col("index").isin(*indices)) if indices else documents).drop("index")
+        if indices:
+            is_wanted = F.col("index").isin(*indices)
+            where = is_wanted if where is None else is_wanted & where
+        return self.table.read(where=where, **narrowing).drop("index")
 
     def seed(self, exported: DataFrame) -> "DocumentStore":
         """Start from an export of another store, unless that was done before."""

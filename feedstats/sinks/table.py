@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedstats.folders import Folder
-from feedstats.operators.groups import join_on
+from feedstats.operators.groups import MAX_BROADCAST_ROWS, join_on
 from feedstats.session import empty_frame, literal_array
 
 # A reader names and merges all live loads, so a table that a stream writes to should have no more than this.
@@ -119,6 +119,7 @@ class Table:
         The other arguments apply before the loads are merged. ``matching`` keeps only the rows that agree with
         one of its rows, which should be distinct, in all of its columns. ``where`` is pushed to the files; with a key,
         it must not pass a row and fail one that replaces it. ``columns`` names those to read beside the key.
+        Without ``matching``, the keys of several loads are scanned at once, to find those that need merging.
         """
         names = [name for name in self._schema.names if not columns or name in (*self._key, *columns)]
         return self._merged(_live(_loads(self._markers), before), names, matching, where)
@@ -178,13 +179,29 @@ class Table:
             rows = rows.where(where)
         if matching is not None:
             rows = join_on(rows, matching, matching.columns, "left_semi")
-        if self._key and len(loads) > 1:
-            values = F.struct(*(name for name in names if name not in self._key))
-            recency = F.array_position(literal_array((load.folder for load in loads), "string"), F.col(_COMMIT))
-            # The hash adds nothing to the key, but settles most comparisons of the sort behind this aggregate.
-            versions = rows.groupBy(F.xxhash64(*self._key), *self._key)
-            rows = versions.agg(F.max_by(values, recency).alias("_row")).select(*self._key, "_row.*")
-        return rows.select(*names)
+        if not self._key or len(loads) == 1:
+            return rows.select(*names)
+        return self._latest(rows, loads, names) if matching is not None else self._latest_of_all(rows, loads, names)
+
+    def _latest_of_all(self, rows: DataFrame, loads: Sequence[_Load], names: list[str]) -> DataFrame:
+        """Most keys are written once. While the others are few enough to broadcast, only their rows are shuffled."""
+        rows = rows.withColumn("_hash", F.xxhash64(*self._key))
+        counts = rows.groupBy("_hash").count()
+        hashes = counts.where("count > 1").select("_hash").limit(MAX_BROADCAST_ROWS + 1).toArrow()
+        if len(hashes) == 0:
+            return rows.select(*names)
+        if len(hashes) > MAX_BROADCAST_ROWS:
+            return self._latest(rows, loads, names)
+        rewritten = F.broadcast(self._spark.createDataFrame(hashes))
+        merged = self._latest(rows.join(rewritten, "_hash", "left_semi"), loads, names)
+        return rows.join(rewritten, "_hash", "left_anti").select(*names).union(merged)
+
+    def _latest(self, rows: DataFrame, loads: Sequence[_Load], names: list[str]) -> DataFrame:
+        values = F.struct(*(name for name in names if name not in self._key))
+        recency = F.array_position(literal_array((load.folder for load in loads), "string"), F.col(_COMMIT))
+        # The hash adds nothing to the key, but settles most comparisons of the sort behind this aggregate.
+        versions = rows.groupBy(F.xxhash64(*self._key), *self._key)
+        return versions.agg(F.max_by(values, recency).alias("_row")).select(*self._key, "_row.*").select(*names)
 
 
 def job_label(name: str, folder: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from feedstats.folders import shared_root, stage
 from feedstats.session import literal_frame
 from feedstats.sinks.table import Table
-from tests.checks import rows_of
+from tests.checks import assert_rows, rows_of
 
 _SCHEMA = "name string, value int"
 
@@ -46,6 +46,24 @@ def test_a_repeated_load_does_not_undo_later_upserts(spark, tmp_path, frame):
     assert rows_of(table.read(before="two", matching=frame((None, 0)).select("name"))) == [(None, 1)]
 
 
+@pytest.mark.parametrize(("rewritten", "merged"), [(0, 0), (3, 3), (4, 100)])
+def test_a_read_merges_only_the_keys_that_were_written_twice_while_they_are_few(
+    spark, tmp_path, monkeypatch, rewritten, merged
+):
+    table, sizes, latest = Table(spark, str(tmp_path), _SCHEMA, key=["name"]), [], Table._latest
+
+    def measuring(*arguments):
+        sizes.append(latest(*arguments).count())
+        return latest(*arguments)
+
+    monkeypatch.setattr("feedstats.sinks.table.MAX_BROADCAST_ROWS", 3)
+    monkeypatch.setattr(Table, "_latest", measuring)
+    for value, ids in enumerate((spark.range(-50, rewritten), spark.range(50))):
+        table.write(ids.selectExpr("string(nullif(id, 0)) AS name", f"{value} AS value"), f"load-{value}")
+    assert_rows(table.read(), [(str(number) if number else None, int(number >= 0)) for number in range(-50, 50)])
+    assert sum(sizes) == merged
+
+
 @pytest.mark.parametrize("partition_by", [[], ["value"]])
 @pytest.mark.parametrize("label", ["one", "two"])
 def test_a_failed_load_is_not_seen_and_harms_no_earlier_one(spark, tmp_path, frame, partition_by, label):
