@@ -8,7 +8,8 @@ half-keys of three give 171 tables from 57 minhashes, where plain banding would
 3. All buckets with the same least id, their *pivot*, make up a *neighbourhood*. It is cut into blocks of bounded
    size, and each block is verified on full sets together with the pivot. That settles a neighbourhood of one block,
    and any group of near copies that comes out connected, at a cost in proportion to its size.
-4. In the remaining neighbourhoods, blocks are verified against each other wherever a new link is still possible.
+4. In the remaining neighbourhoods, counts of the shingles that only one text or one component has rule most members
+   out. Blocks of the others are verified against each other wherever a new link is still possible.
 
 No step caps a bucket, and none emits pairs: a verification returns at most one link per document.
 """
@@ -151,8 +152,8 @@ def _links_between_blocks(
         return empty_frame(members.sparkSession, "id long, root long")
     members = stage(salted_join(members, divided.select("pivot"), ["pivot"], ["id"]), "divided")
     hopeful = _hopeful(texts.join(members, "id", "semi"), similarity)
-    tiles = _tiles(stage(members.join(hopeful, "id"), "hopeful"), block_size)
-    return stage(_verify(tiles, texts, similarity), "links")
+    members = _with_crowds_thinned(stage(members.join(hopeful, "id"), "hopeful"), texts, similarity, block_size)
+    return stage(_verify(_tiles(members, block_size), texts, similarity), "links")
 
 
 def _hopeful(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -177,12 +178,60 @@ def _hopeful(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return counted.where(~is_hopeless).select("id", is_distinctive.alias("distinctive"))
 
 
+def _with_crowds_thinned(members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """Apply a sharper and dearer bound where more than a block lies outside a neighbourhood's largest component.
+
+    Only there do the comparisons grow faster than the members, as between two large groups just below the threshold.
+    """
+    components = members.groupBy("pivot", "root").agg(F.sum("seats").alias("seats"))
+    outside = components.groupBy("pivot").agg((F.sum("seats") - F.max("seats")).alias("outside"))
+    is_crowd = F.col("outside") > block_size
+    if outside.where(is_crowd).isEmpty():
+        return members
+    marked = stage(salted_join(members, outside, ["pivot"], ["id"]), "crowds")
+    crowds = marked.where(is_crowd)
+    reaching = _within_reach(stage(crowds.join(_overlaps(crowds, texts, similarity), "id"), "overlaps"), similarity)
+    return stage(marked.where(~is_crowd).select(*members.columns).union(reaching.select(*members.columns)), "hopeful")
+
+
+def _overlaps(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each id: at most ``shared`` of a text's shingles are in another component, and at least ``own`` in none."""
+    roots = members.select("id", "root").distinct()
+    schema = "shingle long, id long, root long, size long"
+    shingles = map_texts(roots.join(texts, "id"), partial(_shingle_rows, similarity=similarity), schema)
+    spans = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("crosses")).where("crosses")
+    counted = (
+        salted_join(shingles, spans, ["shingle"], ["id"], "left")
+        .groupBy("id")
+        .agg(F.count("crosses").alias("shared"), F.min("size").alias("size"))
+    )
+    return counted.select("id", "shared", F.greatest(F.col("size") - F.col("shared"), F.lit(0)).alias("own"))
+
+
+def _within_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may be linked with the most promising one of another component: that with the least ``own``."""
+
+    def may_link(partner_own: str) -> Column:
+        return 100 * F.col("shared") >= similarity.percent * (F.col("shared") + F.col("own") + F.col(partner_own))
+
+    best = members.groupBy("pivot").agg(F.min(F.struct("own", "root")).alias("best"))
+    members = stage(salted_join(members, best, ["pivot"], ["id"]), "overlaps")
+    is_in_best = F.col("root") == F.col("best.root")
+    second = members.where(~is_in_best).groupBy("pivot").agg(F.min("own").alias("second_own"))
+    return (
+        salted_join(members, second, ["pivot"], ["id"])
+        .where(F.when(is_in_best, may_link("second_own")).otherwise(may_link("best.own")))
+        .withColumn("distinctive", ~may_link("own"))
+    )
+
+
 def _shingle_rows(docs: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     sets = shingle_sets(docs["text"], similarity.shingle_words)
     sizes = np.array([len(shingles) for shingles in sets], np.int64)
     owners = np.concatenate([np.repeat(np.arange(len(sets)), sizes), np.arange(len(sets))])
     shingles = pa.concat_arrays([pa.array(np.concatenate(sets)), pa.nulls(len(sets), pa.int64())])
-    return pa.record_batch({"shingle": shingles, "id": docs["id"].take(owners), "size": sizes[owners]})
+    keys = {name: docs[name].take(owners) for name in docs.schema.names if name != "text"}
+    return pa.record_batch({"shingle": shingles, **keys, "size": sizes[owners]})
 
 
 def _tiles(members: DataFrame, block_size: int) -> DataFrame:

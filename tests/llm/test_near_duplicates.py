@@ -6,6 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from feedstats.llm import near_duplicates
 from feedstats.llm.jobs import near_duplicate_groups
 from feedstats.llm.near_duplicates import drop_near_duplicates, mark_near_duplicates
 from feedstats.llm.shingles import Similarity, signatures
@@ -71,6 +72,21 @@ def test_a_crowd_of_variants_around_the_threshold_loses_no_link_between_blocks(s
     assert_like_brute_force(spark, docs, similarity, block_size=block_size)
 
 
+def test_two_large_groups_just_below_the_threshold_are_not_compared_block_by_block(spark, monkeypatch):
+    endings = [prose("one group", 8), prose("another", 26)]
+    docs = [(n, f"{prose('both', 190)} {endings[n % 2]} copy{n}") for n in range(160)]
+    assert {row[2] for row in brute_force(docs, STRICT)} == {0, 1}
+    seated, verify = [], near_duplicates._verify
+
+    def counting(members, *arguments):
+        seated.append(members.count())
+        return verify(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    assert_like_brute_force(spark, docs, STRICT, block_size=8)
+    assert seated[1:] == [0]
+
+
 def test_dropping_keeps_one_unchanged_row_of_each_group(spark):
     kept = [(row["doc_id"], row["text"]) for row in results(drop_near_duplicates(documents(spark, edge_cases())))]
     wanted = {doc_id for doc_id, *_, is_kept in brute_force(edge_cases(), Similarity()) if is_kept}
