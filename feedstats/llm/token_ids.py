@@ -24,9 +24,8 @@ _ACCENTED, _NOT_LETTERS = 0xC3, b"\x97\xb7"
 # The last but one byte, in UTF-8, of each white-space character beyond ASCII.
 _BEFORE_WIDE_SPACE = b"\xc2\x80\x81\x9a\xa0"
 # A made-up text with each kind of place where ``_cuts`` cuts.
-_TRIAL = "It's the  end.\n\n Of it, 3.14; a:b  c!\t(d)?\r\nÉté à Zoë:  www.example.com... \n  x = [1,2]\n.\n" + "".join(
-    f" it{sign}s 1{sign}0 é{sign}{sign}" for sign in string.punctuation
-)
+_TRIAL = "It's the  end.\n\n Of it, 3.14; a:b  c!\t(d)?\r\nÉté à Zoë:  www.example.com... \n  x = [1,2]\n.\n"
+_TRIAL += "".join(f" it{sign}s 1{sign}0 é{sign}{sign}" for sign in string.punctuation)
 
 
 class WordwiseEncoder:
