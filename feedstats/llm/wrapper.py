@@ -5,6 +5,7 @@ are added. A node of the template whose text recurs from page to page is constan
 others are slots. A page's article lies where the slots with the most varying text are.
 """
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -23,18 +24,20 @@ _FURNITURE = frozenset(
 _ARTICLE_TAGS = ("article", "main")
 _TABLE_TAGS = ("table", "tbody", "td", "tfoot", "thead", "tr")
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
-# A longer row of siblings is taken for a list. That bounds the cost of matching.
-_MAX_SIBLINGS = 64
 # What fewer pages than this have in common, or do not, may be chance.
 _LEAST_EVIDENCE = 6
 
 
 @dataclass(eq=False)
 class _TemplateNode:
-    """``texts`` counts the pages that have each text here, under the text and its characters outside links."""
+    """``texts`` counts the pages that have each text here, under the text and its characters outside links.
+
+    ``places`` tells where the children with each label are.
+    """
 
     label: tuple[str, str]
     children: list["_TemplateNode"] = field(default_factory=list)
+    places: dict[tuple[str, str], list[int]] = field(default_factory=dict)
     texts: Counter[tuple[str, int]] = field(default_factory=Counter)
     pages: int = 0
 
@@ -56,12 +59,16 @@ class _TemplateNode:
 
 @dataclass(eq=False)
 class _PageNode:
-    """An element, or a list of like siblings. ``blocks`` has its own text by the places in the page."""
+    """An element, or a list of like siblings. ``blocks`` has its own text by the places in the page.
+
+    ``ceiling`` is the most pairs that it could make with any node of the template.
+    """
 
     label: tuple[str, str]
     children: list["_PageNode"] = field(default_factory=list)
     blocks: dict[int, Block] = field(default_factory=dict)
     slot: _TemplateNode | None = None
+    ceiling: float = 0.0
 
     @property
     def tag(self) -> str:
@@ -102,9 +109,13 @@ class _PageNode:
 def extract_articles(pages: Sequence[Page]) -> list[str]:
     """The main text of each of these distinct pages, one block per line."""
     trees = [_tree(page) for page in pages]
-    template = _TemplateNode(("body", ""))
-    for tree in trees:
+    template, known_texts = _TemplateNode(("body", "")), set()
+    for page, tree in zip(pages, trees):
+        for node in reversed(list(tree.walk())):
+            is_known = any(block.text in known_texts for block in node.blocks.values())
+            node.ceiling = sum(child.ceiling for child in node.children) + 1 + is_known / 2
         _align(tree, template, _match(tree, template)[1])
+        known_texts.update(block.text for block in page.blocks)
     return [_article(tree) for tree in trees]
 
 
@@ -119,12 +130,9 @@ def _tree(page: Page) -> _PageNode:
 
 def _fold_lists(node: _PageNode) -> _PageNode:
     """Merge the paragraphs, items or rows under one parent, so that pages align however many of them each has."""
-    is_long = len(node.children) > _MAX_SIBLINGS
     merged: dict[object, _PageNode] = {}
     for child in node.children:
-        if is_long:
-            child.label = (child.tag, min(_FURNITURE.intersection(child.label[1].split()), default=""))
-        is_item = is_long or child.tag == "tr" or child.tag not in LAYOUT_TAGS
+        is_item = child.tag == "tr" or child.tag not in LAYOUT_TAGS
         first = merged.setdefault(child.label if is_item else child, child)
         if first is not child:
             first.children += child.children
@@ -136,22 +144,24 @@ def _fold_lists(node: _PageNode) -> _PageNode:
 def _match(node: _PageNode, slot: _TemplateNode) -> tuple[float, tuple | None]:
     """Simple tree matching: the most pairs of equally labelled nodes that keep parents and order.
 
-    Returns their number, and the matched children as a chain of (child, its slot, their own chain, the rest).
+    Returns their number, and the matched children as a chain of (child, its slot's place, their chain, the rest).
     A text that the slot has had before adds half a pair, which tells apart siblings that look alike.
+    A child is compared only with the slots of its label, and only where it could better the best match so far.
     """
-    best = [(0.0, None)] * (len(slot.children) + 1)
+    scores, chains = [0.0] * (len(slot.children) + 1), [None] * (len(slot.children) + 1)
     for child in node.children:
-        row = best[:1]
-        for place, candidate in enumerate(slot.children):
-            choice = row[place] if row[place][0] > best[place + 1][0] else best[place + 1]
-            if child.label == candidate.label:
-                pairs, chain = _match(child, candidate)
-                if best[place][0] + pairs > choice[0]:
-                    choice = (best[place][0] + pairs, (child, candidate, chain, best[place][1]))
-            row.append(choice)
-        best = row
+        if child.label not in slot.places:
+            continue
+        earlier_scores, earlier_chains = scores[:], chains[:]
+        for place in slot.places[child.label]:
+            if earlier_scores[place] + child.ceiling > scores[place + 1]:
+                pairs, chain = _match(child, slot.children[place])
+                score, start = earlier_scores[place] + pairs, place + 1
+                stop = bisect_left(scores, score, start)
+                scores[start:stop] = [score] * (stop - start)
+                chains[start:stop] = [(child, place, chain, earlier_chains[place])] * (stop - start)
     is_familiar = any(block[1:] in slot.texts for block in node.blocks.values())
-    return best[-1][0] + 1 + is_familiar / 2, best[-1][1]
+    return scores[-1] + 1 + is_familiar / 2, chains[-1]
 
 
 def _align(node: _PageNode, slot: _TemplateNode, chain: tuple | None) -> None:
@@ -161,15 +171,21 @@ def _align(node: _PageNode, slot: _TemplateNode, chain: tuple | None) -> None:
     slot.pages += bool(node.blocks)
     matches = {}
     while chain:
-        child, candidate, inner, chain = chain
-        matches[child] = (candidate, inner)
-    place = 0
+        child, place, inner, chain = chain
+        matches[child] = (place, inner)
+    slots, taken = [], 0
     for child in node.children:
-        if child not in matches:
-            matches[child] = (_TemplateNode(child.label), None)
-            slot.children.insert(place, matches[child][0])
-        place = slot.children.index(matches[child][0]) + 1
-        _align(child, *matches[child])
+        place, inner = matches.get(child, (None, None))
+        if place is None:
+            slots.append(_TemplateNode(child.label))
+        else:
+            slots += slot.children[taken : place + 1]
+            taken = place + 1
+        _align(child, slots[-1], inner)
+    if len(matches) < len(node.children):
+        slot.children, slot.places = slots + slot.children[taken:], {}
+        for place, candidate in enumerate(slot.children):
+            slot.places.setdefault(candidate.label, []).append(place)
 
 
 def _article(root: _PageNode) -> str:

@@ -40,8 +40,8 @@ LAYOUTS = {
 }
 
 
-def page_and_article(layout: str, n: int) -> tuple[str, str]:
-    blocks = [prose((layout, n, place), 30 if place else 6) for place in range(2 + n % 5)]
+def page_and_article(layout: str, n: int, more_paragraphs: int = 0, more_boxes: int = 0) -> tuple[str, str]:
+    blocks = [prose((layout, n, place), 30 if place else 6) for place in range(2 + n % 5 + more_paragraphs)]
     page = LAYOUTS[layout].format(
         n=n,
         title=blocks[0],
@@ -49,7 +49,7 @@ def page_and_article(layout: str, n: int) -> tuple[str, str]:
         menu="".join(f'<a href="/{n}">{word}</a> ' for word in prose(("menu", n), 8).split()),
         teasers=f'<li><a href="/">{prose(("teaser", n), 9)}</a>',
         posts="".join(f"<li><p>{prose(('post', n, post), 40)}</p>" for post in range(5)),
-        boxes="".join(f"<div><p>{prose(('box', n, box), 25)}</p></div>" for box in range(n % 4)),
+        boxes="".join(f"<div><p>{prose(('box', n, box), 25)}</p></div>" for box in range(n % 4 + more_boxes)),
         sometimes=f"<div>{prose('offer', 9)}</div>" * (n % 3 == 0),
         notice=prose("notice", 12),
         advert=prose(("advert", n % 3), 15),
@@ -70,6 +70,20 @@ def test_the_pages_of_a_host_reveal_their_articles(layout):
     assert articles(*markup) == list(expected)
 
 
+@pytest.mark.parametrize(("paragraphs", "boxes"), [(60, 0), (70, 0), (0, 70), (70, 70)])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_long_articles_and_long_threads_are_told_from_the_template(layout, paragraphs, boxes):
+    markup, expected = zip(*(page_and_article(layout, n, paragraphs, boxes) for n in range(12)))
+    assert articles(*markup) == list(expected)
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_one_long_page_among_short_ones(layout):
+    cases = [page_and_article(layout, n) for n in range(12)] + [page_and_article(layout, 12, 70, 70)]
+    markup, expected = zip(*cases)
+    assert articles(*markup) == list(expected)
+
+
 def test_a_page_by_itself_needs_telling_names_or_an_article_that_is_set_apart():
     alone = {layout: page_and_article(layout, 1) for layout in LAYOUTS}
     found = [layout for layout, (page, article) in alone.items() if articles(page) == [article]]
