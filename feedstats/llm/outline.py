@@ -3,6 +3,8 @@
 import json
 import re
 import zlib
+from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
 from typing import NamedTuple
 
@@ -44,8 +46,6 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Deeper elements still part their blocks, but these count for the ancestor at this depth.
-_MAX_DEPTH = 100
 
 
 class Element(NamedTuple):
@@ -94,12 +94,36 @@ def parse_outline(html: str) -> Page:
     return builder.page
 
 
+class _OpenTags:
+    """A stack of tags that finds the innermost of a kind at once, however deep it is."""
+
+    def __init__(self):
+        self._tags: list[str] = []
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
+
+    def __len__(self) -> int:
+        return len(self._tags)
+
+    def push(self, tag: str) -> None:
+        self._tags.append(tag)
+        self._depths[tag].append(len(self._tags))
+
+    def depth_of(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost of these, counted from 1. It is 0 if none is open."""
+        return max((depths[-1] for tag in tags if (depths := self._depths.get(tag))), default=0)
+
+    def close_from(self, depth: int) -> None:
+        while len(self._tags) >= depth:
+            self._depths[self._tags.pop()].pop()
+
+
 class _OutlineBuilder:
     def __init__(self):
         self.page = Page([Element("body", "", -1)], [])
-        self._open = [("body", 0)]
-        self._too_deep = 0
-        self._muted: list[str] = []
+        self._open = _OpenTags()
+        # The places of the root and of the open elements, by their depth.
+        self._path = [0]
+        self._muted = _OpenTags()
         self._parts: list[str] = []
         self._in_link = False
         self._link_chars = 0
@@ -112,28 +136,24 @@ class _OutlineBuilder:
             if tag in ("br", "hr") and not self._muted:
                 self.end_block()
         elif self._muted or tag in _MUTED_TAGS:
-            if len(self._muted) < _MAX_DEPTH:
-                self._muted.append(tag)
+            self._muted.push(tag)
         elif tag in LAYOUT_TAGS or tag in _FLOW_TAGS:
             names = " ".join(given.get(name, "") for name in ("id", "class", "role"))
             self._begin(tag, " ".join(_NAME_WORDS.findall(names)).lower() + (" hidden" if is_hidden else ""))
         elif is_hidden:
-            self._muted.append(tag)
+            self._muted.push(tag)
         elif tag == "a":
             self._in_link = "href" in given
 
     def end_tag(self, tag: str) -> None:
-        if tag in self._muted:
-            while self._muted.pop() != tag:
-                pass
+        if self._muted and (depth := self._muted.depth_of([tag])):
+            self._muted.close_from(depth)
         elif tag == "a":
             self._in_link = False
         elif tag in LAYOUT_TAGS or tag in _FLOW_TAGS:
             self.end_block()
-            if self._too_deep:
-                self._too_deep -= 1
-            elif self._close({tag}, {"table"} - {tag}):
-                self._muted.clear()
+            if self._close({tag}, {"table"} - {tag}):
+                self._muted.close_from(1)
                 self._in_link = False
 
     def add_text(self, escaped: str) -> None:
@@ -144,28 +164,24 @@ class _OutlineBuilder:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.page.blocks.append(Block(self._open[-1][1], text, max(len(text) - self._link_chars, 0)))
+            self.page.blocks.append(Block(self._path[-1], text, max(len(text) - self._link_chars, 0)))
         self._parts, self._link_chars = [], 0
 
     def _begin(self, tag: str, names: str) -> None:
         self.end_block()
-        if self._open[-1][0] == "p":
-            self._open.pop()
+        if self.page.elements[self._path[-1]].tag == "p":
+            self._close({"p"}, set())
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        if len(self._open) > _MAX_DEPTH:
-            self._too_deep += 1
-        else:
-            self.page.elements.append(Element(tag, names, self._open[-1][1]))
-            self._open.append((tag, len(self.page.elements) - 1))
+        self.page.elements.append(Element(tag, names, self._path[-1]))
+        self._open.push(tag)
+        self._path.append(len(self.page.elements) - 1)
 
     def _close(self, tags: set[str], fences: set[str]) -> bool:
         """End the innermost open element among ``tags`` and all within it, unless a fence is nearer."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth][0] in tags:
-                del self._open[depth:]
-                self._too_deep = 0
-                return True
-            if self._open[depth][0] in fences:
-                break
-        return False
+        depth = self._open.depth_of(tags)
+        if depth <= self._open.depth_of(fences):
+            return False
+        self._open.close_from(depth)
+        del self._path[depth:]
+        return True

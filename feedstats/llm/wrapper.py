@@ -3,13 +3,16 @@
 Each page's tree is aligned with a growing template by simple tree matching (Yang, 1991), and its unmatched nodes
 are added. A node of the template whose text recurs from page to page is constant and belongs to the template. The
 others are slots. A page's article lies where the slots with the most varying text are.
+
+Unclosed tags can nest a page to any depth, so nothing here recurses on Python's stack.
 """
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from math import inf
 
 from feedstats.llm.outline import LAYOUT_TAGS, Block, Page
 
@@ -27,6 +30,22 @@ _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # What fewer pages than this have in common, or do not, may be chance.
 _LEAST_EVIDENCE = 6
 
+_Match = tuple[float, tuple | None]
+
+
+class _SubtreeProperty(cached_property):
+    """A cached property that builds on that of the node's children. It is worked out from the leaves up."""
+
+    def __get__(self, node, owner=None):
+        if node is None:
+            return self
+        pending = [node]
+        for inner in pending:
+            pending += [child for child in inner.children if self.attrname not in vars(child)]
+        for inner in reversed(pending):
+            vars(inner)[self.attrname] = self.func(inner)
+        return vars(node)[self.attrname]
+
 
 @dataclass(eq=False)
 class _TemplateNode:
@@ -74,7 +93,7 @@ class _PageNode:
     def tag(self) -> str:
         return self.label[0]
 
-    @cached_property
+    @_SubtreeProperty
     def plain_chars(self) -> int:
         return sum(block.plain_chars for block in self.blocks.values()) + sum(c.plain_chars for c in self.children)
 
@@ -82,11 +101,11 @@ class _PageNode:
     def own_variation(self) -> float:
         return self.slot.variation if self.blocks else 0.0
 
-    @cached_property
+    @_SubtreeProperty
     def variation(self) -> float:
         return self.own_variation + sum(child.variation for child in self.children)
 
-    @cached_property
+    @_SubtreeProperty
     def heaviest(self) -> "_PageNode":
         """The node at or below this one whose own text varies most."""
         return max([self, *(child.heaviest for child in self.children)], key=lambda node: node.own_variation)
@@ -100,10 +119,44 @@ class _PageNode:
     def is_headline(self) -> bool:
         return self.tag == "h1" and not self.slot.is_constant
 
+    @_SubtreeProperty
+    def has_proven_headline(self) -> bool:
+        is_proven = self.is_headline and self.slot.pages >= _LEAST_EVIDENCE
+        return is_proven or any(child.has_proven_headline for child in self.children)
+
+    @_SubtreeProperty
+    def has_headline(self) -> bool:
+        return self.is_headline or any(child.has_headline for child in self.children)
+
+    @_SubtreeProperty
+    def tags(self) -> set[str]:
+        return {self.tag}.union(*(child.tags for child in self.children))
+
+    @_SubtreeProperty
+    def article_weight(self) -> tuple[float, int]:
+        """The most variation, and the most characters outside links, of the nodes here marked as an article."""
+        if self.tag in _ARTICLE_TAGS:
+            return self.variation, self.plain_chars
+        variations, chars = zip((0.0, 0), *(child.article_weight for child in self.children))
+        return max(variations), max(chars)
+
+    @_SubtreeProperty
+    def link_excess(self) -> int:
+        """Positive if more than three quarters of the text at and below this node is in links."""
+        own = sum(len(block.text) - 4 * block.plain_chars for block in self.blocks.values())
+        return own + sum(child.link_excess for child in self.children)
+
+    @_SubtreeProperty
+    def first_place(self) -> float:
+        return min([inf, *self.blocks, *(child.first_place for child in self.children)])
+
     def walk(self) -> Iterator["_PageNode"]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        """This node and all below it in page order. A node's children may be replaced while it is visited."""
+        pending = [self]
+        while pending:
+            node = pending.pop()
+            yield node
+            pending += reversed(node.children)
 
 
 def extract_articles(pages: Sequence[Page]) -> list[str]:
@@ -114,7 +167,9 @@ def extract_articles(pages: Sequence[Page]) -> list[str]:
         for node in reversed(list(tree.walk())):
             is_known = any(block.text in known_texts for block in node.blocks.values())
             node.ceiling = sum(child.ceiling for child in node.children) + 1 + is_known / 2
-        _align(tree, template, _match(tree, template)[1])
+        pending = [(tree, template, _match(tree, template)[1])]
+        while pending:
+            pending += _align(*pending.pop())
         known_texts.update(block.text for block in page.blocks)
     return [_article(tree) for tree in trees]
 
@@ -125,10 +180,12 @@ def _tree(page: Page) -> _PageNode:
         nodes[element.parent].children.append(node)
     for place, block in enumerate(page.blocks):
         nodes[block.element].blocks[place] = block
-    return _fold_lists(nodes[0])
+    for node in nodes[0].walk():
+        _fold_lists(node)
+    return nodes[0]
 
 
-def _fold_lists(node: _PageNode) -> _PageNode:
+def _fold_lists(node: _PageNode) -> None:
     """Merge the paragraphs, items or rows under one parent, so that pages align however many of them each has."""
     merged: dict[object, _PageNode] = {}
     for child in node.children:
@@ -137,15 +194,29 @@ def _fold_lists(node: _PageNode) -> _PageNode:
         if first is not child:
             first.children += child.children
             first.blocks |= child.blocks
-    node.children = [_fold_lists(child) for child in merged.values()]
-    return node
+    node.children = list(merged.values())
 
 
-def _match(node: _PageNode, slot: _TemplateNode) -> tuple[float, tuple | None]:
+def _match(node: _PageNode, slot: _TemplateNode) -> _Match:
     """Simple tree matching: the most pairs of equally labelled nodes that keep parents and order.
 
     Returns their number, and the matched children as a chain of (child, its slot's place, their chain, the rest).
     A text that the slot has had before adds half a pair, which tells apart siblings that look alike.
+    """
+    pending, answer = [_match_children(node, slot)], None
+    while pending:
+        try:
+            pending.append(_match_children(*pending[-1].send(answer)))
+            answer = None
+        except StopIteration as finished:
+            pending.pop()
+            answer = finished.value
+    return answer
+
+
+def _match_children(node: _PageNode, slot: _TemplateNode) -> Generator[tuple[_PageNode, _TemplateNode], _Match, _Match]:
+    """One level of the matching. It yields each child and slot whose own match it needs, and is sent that match.
+
     A child is compared only with the slots of its label, and only where it could better the best match so far.
     """
     scores, chains = [0.0] * (len(slot.children) + 1), [None] * (len(slot.children) + 1)
@@ -155,7 +226,7 @@ def _match(node: _PageNode, slot: _TemplateNode) -> tuple[float, tuple | None]:
         earlier_scores, earlier_chains = scores[:], chains[:]
         for place in slot.places[child.label]:
             if earlier_scores[place] + child.ceiling > scores[place + 1]:
-                pairs, chain = _match(child, slot.children[place])
+                pairs, chain = yield child, slot.children[place]
                 score, start = earlier_scores[place] + pairs, place + 1
                 stop = bisect_left(scores, score, start)
                 scores[start:stop] = [score] * (stop - start)
@@ -164,8 +235,11 @@ def _match(node: _PageNode, slot: _TemplateNode) -> tuple[float, tuple | None]:
     return scores[-1] + 1 + is_familiar / 2, chains[-1]
 
 
-def _align(node: _PageNode, slot: _TemplateNode, chain: tuple | None) -> None:
-    """Enter the node's texts in its slot. A child without a match gets a new slot, after that of its sibling."""
+def _align(node: _PageNode, slot: _TemplateNode, chain: tuple | None) -> list[tuple]:
+    """Enter the node's texts in its slot. A child without a match gets a new slot, after that of its sibling.
+
+    Returns each child with its slot and its chain, to be aligned in turn.
+    """
     node.slot = slot
     slot.texts.update({block[1:] for block in node.blocks.values()})
     slot.pages += bool(node.blocks)
@@ -173,7 +247,7 @@ def _align(node: _PageNode, slot: _TemplateNode, chain: tuple | None) -> None:
     while chain:
         child, place, inner, chain = chain
         matches[child] = (place, inner)
-    slots, taken = [], 0
+    below, slots, taken = [], [], 0
     for child in node.children:
         place, inner = matches.get(child, (None, None))
         if place is None:
@@ -181,15 +255,21 @@ def _align(node: _PageNode, slot: _TemplateNode, chain: tuple | None) -> None:
         else:
             slots += slot.children[taken : place + 1]
             taken = place + 1
-        _align(child, slots[-1], inner)
+        below.append((child, slots[-1], inner))
     if len(matches) < len(node.children):
         slot.children, slot.places = slots + slot.children[taken:], {}
         for place, candidate in enumerate(slot.children):
             slot.places.setdefault(candidate.label, []).append(place)
+    return below
 
 
 def _article(root: _PageNode) -> str:
-    _drop_furniture(root, root.plain_chars, in_article=False)
+    page_chars, pending = root.plain_chars, [(root, False)]
+    while pending:
+        node, in_article = pending.pop()
+        _drop_furniture(node, page_chars, in_article)
+        pending += [(child, in_article or child.tag in _ARTICLE_TAGS) for child in node.children]
+
     region, headline = root, []
     while region.tag != "article" and (inner := _dominant_child(region)):
         earlier = [node for child in region.children[: region.children.index(inner)] for node in child.walk()]
@@ -210,15 +290,12 @@ def _drop_furniture(node: _PageNode, page_chars: int, in_article: bool) -> None:
         elif not signs or _holds_article(child, page_chars):
             kept.append(child)
     node.children = kept
-    for child in node.children:
-        _drop_furniture(child, page_chars, in_article or child.tag in _ARTICLE_TAGS)
 
 
 def _holds_article(node: _PageNode, page_chars: int) -> bool:
     """It has the main element, or a headline and prose, where the headline is seen to vary or the text is the bulk."""
-    tags = {inner.tag for inner in node.walk()}
-    has_headline = any(inner.is_headline and inner.slot.pages >= _LEAST_EVIDENCE for inner in node.walk())
-    return "main" in tags or ({"h1", "p"} <= tags and (has_headline or 2 * node.plain_chars > page_chars))
+    is_credible = node.has_proven_headline or 2 * node.plain_chars > page_chars
+    return "main" in node.tags or ({"h1", "p"} <= node.tags and is_credible)
 
 
 def _dominant_child(node: _PageNode) -> _PageNode | None:
@@ -231,15 +308,15 @@ def _dominant_child(node: _PageNode) -> _PageNode | None:
     if not parts:
         return None
 
-    def is_article(inner: _PageNode) -> bool:
-        is_weighty = 4 * inner.variation > node.variation or 2 * inner.plain_chars > node.plain_chars
-        return inner.tag in _ARTICLE_TAGS and is_weighty
+    def has_article(part: _PageNode) -> bool:
+        variation, plain_chars = part.article_weight
+        return 4 * variation > node.variation or 2 * plain_chars > node.plain_chars
 
     def is_headed(part: _PageNode) -> bool:
         is_weighty = 4 * part.heaviest.own_variation > node.heaviest.own_variation
-        return is_weighty and not part.heaviest.is_headline and any(inner.is_headline for inner in part.walk())
+        return is_weighty and not part.heaviest.is_headline and part.has_headline
 
-    marked = [part for part in parts if any(map(is_article, part.walk()))] or list(filter(is_headed, parts))
+    marked = list(filter(has_article, parts)) or list(filter(is_headed, parts))
     best = max(marked or parts, key=lambda part: part.heaviest.own_variation)
     others = [child for child in node.children if child is not best and child.variation]
     is_named = best.label[1] or best.tag in ("article", "section")
@@ -250,32 +327,30 @@ def _dominant_child(node: _PageNode) -> _PageNode | None:
     return best if marked or (not has_prose and (stands_out or 2 * best.variation > node.variation)) else None
 
 
-def _content(node: _PageNode, body: _PageNode, in_prose: bool = True) -> Iterator[tuple[int, Block]]:
-    """The blocks in the slots at and below the node, without boxes of links and threads.
+def _content(region: _PageNode, body: _PageNode) -> Iterator[tuple[int, Block]]:
+    """The blocks in the slots at and below the region, without boxes of links and threads.
 
     ``body`` is the slot that varies most. Headings, lists and tables amid its prose belong to the article even if
     other pages have the same, as all of it does if the pages are copies of a few articles.
     """
-    is_box = node.tag in LAYOUT_TAGS or node.tag in ("body", "ol", "ul")
-    if is_box and not (node.heaviest is body and body.variation) and (_is_links(node) or _is_thread(node, body)):
-        return
-    is_slot = node is body or not node.slot.is_constant or (node.tag == "h1" and len(node.slot.texts) > 1)
-    for place, block in node.blocks.items():
-        is_own = body.slot.is_constant or place in body.extent or node.slot.texts[block[1:]] == 1
-        if (is_slot or (in_prose and is_own)) and not node.slot.always_has(block):
-            yield place, block
-    for child in node.children:
-        is_prose = child.tag in _TABLE_TAGS or (child.tag not in LAYOUT_TAGS and not child.label[1])
-        yield from _content(child, body, child.heaviest is body or (in_prose and is_prose))
-
-
-def _is_links(box: _PageNode) -> bool:
-    blocks = [block for inner in box.walk() for block in inner.blocks.values()]
-    return 4 * sum(block.plain_chars for block in blocks) < sum(len(block.text) for block in blocks)
+    pending = [(region, True)]
+    while pending:
+        node, in_prose = pending.pop()
+        is_box = node.tag in LAYOUT_TAGS or node.tag in ("body", "ol", "ul")
+        holds_body = node.heaviest is body and body.variation
+        if is_box and not holds_body and (node.link_excess > 0 or _is_thread(node, body)):
+            continue
+        is_slot = node is body or not node.slot.is_constant or (node.tag == "h1" and len(node.slot.texts) > 1)
+        for place, block in node.blocks.items():
+            is_own = body.slot.is_constant or place in body.extent or node.slot.texts[block[1:]] == 1
+            if (is_slot or (in_prose and is_own)) and not node.slot.always_has(block):
+                yield place, block
+        for child in node.children:
+            is_prose = child.tag in _TABLE_TAGS or (child.tag not in LAYOUT_TAGS and not child.label[1])
+            pending.append((child, child.heaviest is body or (in_prose and is_prose)))
 
 
 def _is_thread(box: _PageNode, body: _PageNode) -> bool:
     """Whether the box follows the body and holds, on any page, a row of like boxes such as readers' comments."""
     labels = Counter(slot.label for slot in box.slot.children if slot.label[0] in ("article", "div"))
-    places = [place for inner in box.walk() for place in inner.blocks]
-    return max(labels.values(), default=0) > 1 and min(places, default=0) >= body.extent.stop
+    return max(labels.values(), default=0) > 1 and box.first_place >= body.extent.stop

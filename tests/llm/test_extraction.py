@@ -84,6 +84,18 @@ def test_one_long_page_among_short_ones(layout):
     assert articles(*markup) == list(expected)
 
 
+@pytest.mark.parametrize("depth", [100, 1_500])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_unclosed_boxes_around_a_layout_do_not_change_its_articles(layout, depth):
+    markup, expected = zip(*(page_and_article(layout, n) for n in range(12)))
+    assert articles(*("<div>" * depth + page for page in markup)) == list(expected)
+
+
+def test_hidden_and_muted_text_stays_out_at_any_depth():
+    muted = "<svg>" * 150 + "</svg>" * 149 + "drawn</svg>"
+    assert articles("<div>" * 150 + f"<p>a</p><p hidden>b</p><nav>c</nav><p>d{muted}</p>") == ["a\nd"]
+
+
 def test_a_page_by_itself_needs_telling_names_or_an_article_that_is_set_apart():
     alone = {layout: page_and_article(layout, 1) for layout in LAYOUTS}
     found = [layout for layout, (page, article) in alone.items() if articles(page) == [article]]
