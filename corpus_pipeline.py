@@ -34,7 +34,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of an item of the benchmark, in any order."""
+    """Drop the documents that hold half or more of a benchmark item in any order, or 13 of its tokens in a row."""
     marked = mark_contaminated(_shielded(docs), read_table(spark, sf_dir, "benchmark"))
     return _like(docs, marked.where("NOT contaminated"))
 

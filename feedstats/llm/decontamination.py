@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstats.folders import stage
@@ -29,15 +29,17 @@ _TILE = pa.struct({"item_start": pa.int64(), "doc_start": pa.int64(), "length":
 class Overlap:
     """A document leaks an item if tiles of ``min_tile`` tokens or more cover ``min_percent`` of the item's tokens.
 
+    It also does if one tile has ``min_passage`` tokens or more, however long the item is.
     Tokens are lower-case words, split at ASCII white space and punctuation.
     """
 
     min_tile: int = 5
     min_percent: int = 50
+    min_passage: int = 13
 
     def __post_init__(self):
-        if self.min_tile < 1 or not 0 < self.min_percent <= 100:
-            raise ValueError(f"both values must be positive, and the percent at most 100: {self}")
+        if min(self.min_tile, self.min_passage) < 1 or not 0 < self.min_percent <= 100:
+            raise ValueError(f"all values must be positive, and the percent at most 100: {self}")
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -45,18 +47,20 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
     Results: ``contaminated`` and ``n_items`` leaked. For the best covered of them, or on a tie the one with the
     least id, also ``item_id``, ``coverage`` from 0 to 1, and the ``tiles`` in the order they were laid, counted in
-    tokens. These three are null for a clean document.
+    tokens. For a clean document these three tell of the item that it covers best, and are null if it shares no
+    tile with any.
 
     A null text, or one shorter than a tile, neither leaks nor can be leaked. Items with the same tokens count as
     one, under their least id. Either id may be null or recur: each row is judged by its own text.
     """
     rows = Rows(docs)
-    leaks = _leaks(rows, _items(benchmark, overlap), overlap)
-    best = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "tiles"))
-    verdicts = stage(leaks.groupBy(*ROW_KEY).agg(F.count("*").alias("n_items"), best.alias("best")), "leaks")
+    matches = _matches(rows, _items(benchmark, overlap), overlap)
+    rank = F.struct((~F.col("leaks")).alias("clean"), (-F.col("coverage")).alias("shortfall"))
+    best = F.min(F.struct(rank.alias("rank"), "item_id", "coverage", "tiles"))
+    verdicts = stage(matches.groupBy(*ROW_KEY).agg(F.count_if("leaks").alias("n_items"), best.alias("best")), "leaks")
     return rows.restore(
         sparse_left_join(rows.keyed(), verdicts, ROW_KEY),
-        contaminated=F.col("n_items").isNotNull(),
+        contaminated=F.coalesce("n_items", F.lit(0)) > 0,
         n_items=F.coalesce("n_items", F.lit(0)),
         **{name: F.col("best")[name] for name in ("item_id", "coverage", "tiles")},
     )
@@ -80,9 +84,10 @@ def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     return stage(distinct.withColumn("item", F.monotonically_increasing_id()), "items").where("size(seeds) > 0")
 
 
-def _leaks(rows: Rows, items: DataFrame, overlap: Overlap) -> DataFrame:
-    """One row for each document and item that it leaks."""
-    seeds = items.select("item", F.size("item_tokens").alias("size"), F.posexplode("seeds").alias("place", "seed"))
+def _matches(rows: Rows, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Tiled pairs of a document and an item. They include all ``leaks``, and the item that a document covers best."""
+    size = F.size("item_tokens").cast("long")
+    seeds = items.select("item", "item_id", size.alias("size"), F.posexplode("seeds").alias("place", "seed"))
     excerpts = _excerpts(rows, BlockedBloomFilter(seeds, F.col("seed")), overlap)
     found_seeds = excerpts.select(*ROW_KEY, F.explode(F.array_distinct("seeds")).alias("seed"))
     pairs = salted_join(found_seeds, _telling_seeds(seeds, overlap), ["seed"], ROW_KEY).drop("seed").distinct()
@@ -96,27 +101,56 @@ def _leaks(rows: Rows, items: DataFrame, overlap: Overlap) -> DataFrame:
     # Marked as such, the function is not copied into the filter and run twice.
     tiles = tile.asNondeterministic()("item_tokens", "tokens", "places")
     tiled = F.aggregate("tiles.length", F.lit(0).cast("long"), lambda total, length: total + length)
+    has_passage = F.exists("tiles.length", lambda length: length >= overlap.min_passage)
     return (
         pairs.join(excerpts, list(ROW_KEY))
         .withColumn("tiles", tiles)
-        .where(100 * tiled >= overlap.min_percent * F.size("item_tokens").cast("long"))
-        .withColumn("coverage", tiled / F.size("item_tokens"))
+        .where(F.size("tiles") > 0)
+        .withColumns({"coverage": tiled / size, "leaks": has_passage | (100 * tiled >= overlap.min_percent * size)})
     )
 
 
 def _telling_seeds(seeds: DataFrame, overlap: Overlap) -> DataFrame:
-    """The seeds to join on: any document that leaks an item has one of them.
+    """The seeds to join on: a document has one of those of each item that it leaks, and of the one it covers best.
 
     A phrase that many items share, such as an instruction, would pair each of them with every document that has
-    it. So an item does without its shared seeds, unless they alone cover enough of it for a leak.
+    it. So an item does without its shared seeds, unless they alone are enough for a leak.
+
+    Items with the same pattern of shared seeds get equal tiles from a document that has none of their own seeds.
+    The shortest is then covered best, so it keeps its shared seeds and stands for the others. These take its own
+    seeds instead, and so meet the documents for which it cannot stand.
     """
-    shared = seeds.groupBy("seed").agg((F.min("item") < F.max("item")).alias("shared")).where("shared")
+    items = stage(_seeds_by_sharing(seeds, overlap), "item-seeds")
+    shortest = F.min(F.struct("size", "item_id", "shared", "item", "own")).alias("shortest")
+    patterns = items.where("size(pattern) > 0").groupBy("pattern").agg(shortest)
+    items = salted_join(items, patterns, ["pattern"], ["item"], "left")
+
+    reach = max(overlap.min_passage - overlap.min_tile, 0)
+    spans = F.transform("shared.place", lambda place, index: F.get("shared", index + reach)["place"] - place)
+    covered = F.aggregate("pattern.step", F.lit(0), lambda total, step: total + F.least(step, F.lit(overlap.min_tile)))
+    may_leak = F.array_contains(spans, reach) | (100 * covered.cast("long") >= overlap.min_percent * F.col("size"))
+    keeps_shared = may_leak | (F.col("item") == F.coalesce("shortest.item", "item"))
+    further = F.when(keeps_shared, F.col("shared.seed")).otherwise(F.col("shortest.own"))
+    return items.select("item", F.explode(F.array_union("own", further)).alias("seed"))
+
+
+def _seeds_by_sharing(seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each item's ``own`` seeds, and those ``shared`` with other items in the order of their places.
+
+    The ``pattern`` has each shared seed with its step from the one before. All steps over a gap count alike.
+    """
+    shared = seeds.groupBy("seed").agg((F.min("item") < F.max("item")).alias("is_shared")).where("is_shared")
     seeds = salted_join(seeds, shared, ["seed"], ["item"], "left")
-    tokens_under = F.when(F.col("shared"), F.sequence("place", F.col("place") + overlap.min_tile - 1))
-    shared_tokens = F.size(F.array_distinct(F.flatten(F.collect_list(tokens_under))))
-    chosen = F.when(100.0 * shared_tokens >= float(overlap.min_percent) * F.min("size"), F.collect_set("seed"))
-    chosen = chosen.otherwise(F.collect_set(F.when(F.col("shared").isNull(), F.col("seed"))))
-    return seeds.groupBy("item").agg(chosen.alias("seeds")).select("item", F.explode("seeds").alias("seed"))
+    items = seeds.groupBy("item", "item_id", "size").agg(
+        F.collect_set(F.when(F.col("is_shared").isNull(), F.col("seed"))).alias("own"),
+        F.sort_array(F.collect_list(F.when(F.col("is_shared"), F.struct("place", "seed")))).alias("shared"),
+    )
+
+    def stepped(one: Column, index: Column) -> Column:
+        step = F.least(one["place"] - F.get("shared", index - 1)["place"], F.lit(overlap.min_tile + 1))
+        return F.struct(one["seed"].alias("seed"), step.alias("step"))
+
+    return items.withColumn("pattern", F.transform("shared", stepped))
 
 
 def _excerpts(rows: Rows, known_seeds: BlockedBloomFilter, overlap: Overlap) -> DataFrame:

@@ -1,3 +1,4 @@
+import random
 import re
 from itertools import product
 
@@ -66,13 +67,57 @@ def test_whole_reordered_and_partial_leaks_among_odd_rows(spark):
     rows = results(mark_contaminated(documents(spark, docs), benchmark(spark, items)))
     leaks = {row["doc_id"]: (row["n_items"], row["item_id"], row["coverage"]) for row in rows if row["contaminated"]}
     whole = dict.fromkeys((1, 2, 9, None), (1, 3, 1.0))
-    assert leaks == whole | {3: (1, 3, 0.5), 6: (1, None, 1.0), 7: (1, 30, 12 / 13), 8: (2, 30, 12 / 13)}
-    assert (len(rows), sum(row["contaminated"] for row in rows)) == (len(docs), 9)
+    partial = {3: (1, 3, 0.5), 4: (1, 3, 19 / 40)}
+    assert leaks == whole | partial | {6: (1, None, 1.0), 7: (1, 30, 12 / 13), 8: (2, 30, 12 / 13)}
+    assert (len(rows), sum(row["contaminated"] for row in rows)) == (len(docs), 10)
     tiles = {row["doc_id"]: [tuple(tile.values()) for tile in row["tiles"] or ()] for row in rows}
     assert tiles[1] == [(0, 10, 40)]
     assert tiles[2] == [(0, 27, 8), (8, 9, 8), (16, 36, 8), (24, 18, 8), (32, 0, 8)]
 
 
+def verdicts(spark, docs: list[tuple], items: list[tuple]) -> dict[int, tuple]:
+    rows = results(mark_contaminated(documents(spark, docs), benchmark(spark, items)))
+    return {row["doc_id"]: (row["contaminated"], row["n_items"], row["item_id"], row["coverage"]) for row in rows}
+
+
+def test_a_passage_leaks_a_long_item_and_less_still_shows_its_coverage(spark):
+    items = [(1, prose("reading", 200))]
+    items += [(10 + n, f"{prose('shared', 13)} {prose(n, 60 - n)}") for n in range(3)]
+    items += [(20 + n, f"{prose('phrase', 8)} {prose(('other', n), 60 - n)}") for n in range(3)]
+    texts = [prose("reading", 13), prose("reading", 12), prose("shared", 13), prose("phrase", 8), prose("reading", 4)]
+    texts.append(f"{prose('reading', 13)} {prose('phrase', 8)}")
+    assert verdicts(spark, list(enumerate(texts)), items) == {
+        0: (True, 1, 1, 13 / 200),
+        1: (False, 0, 1, 12 / 200),
+        2: (True, 3, 12, 13 / 71),
+        3: (False, 0, 22, 8 / 66),
+        4: (False, 0, None, None),
+        5: (True, 1, 1, 13 / 200),
+    }
+
+
+def test_items_with_phrases_in_common_are_judged_as_by_brute_force(spark):
+    draw, phrases = random.Random(0), [prose(("phrase", length), length) for length in (5, 8, 12, 14)]
+    parts = ((draw.choice(phrases), prose(n, draw.randint(1, 40)), draw.choice(phrases)) for n in range(60))
+    items = [" ".join(part).split() for part in parts]
+
+    def cutting() -> list[str]:
+        item = draw.choice(items)
+        return item[draw.randrange(len(item)) :][: draw.randint(3, 15)]
+
+    def verdict(text: list[str]) -> tuple:
+        found = []
+        for item_id, item in enumerate(items):
+            if lengths := [length for *_, length in plain_tiles(item, text, 5)]:
+                found.append((2 * sum(lengths) >= len(item) or max(lengths) >= 13, sum(lengths) / len(item), item_id))
+        leaks, coverage, item_id = max(found, key=lambda match: match[:2], default=(False, None, None))
+        return leaks, sum(match[0] for match in found), item_id, coverage
+
+    texts = [cutting() + cutting() for _ in range(300)]
+    found = verdicts(spark, *(list(enumerate(map(" ".join, side))) for side in (texts, items)))
+    assert found == dict(enumerate(map(verdict, texts)))
+
+
 def test_no_documents_or_no_items(spark):
     assert results(mark_contaminated(documents(spark, []), benchmark(spark, [(1, prose(1, 20))]))) == []
     marked = mark_contaminated(documents(spark, [(1, prose(1, 20))]), benchmark(spark, []))
@@ -88,7 +133,8 @@ def test_the_job_marks_the_documents_that_brute_force_does(spark, sample_dir):
     for doc in sample_rows(sample_dir, "documents"):
         text, seeds = tokens(doc)
         for item in (item for item, item_seeds in items if seeds & item_seeds):
-            if 2 * sum(length for *_, length in plain_tiles(item, text, 5)) >= len(item):
+            lengths = [length for *_, length in plain_tiles(item, text, 5)]
+            if 2 * sum(lengths) >= len(item) or max(lengths) >= 13:
                 expected.add(doc["doc_id"])
     assert expected == {row.doc_id for row in benchmark_leaks(spark, sample_dir).where("contaminated").collect()}
     assert expected
